@@ -1,0 +1,90 @@
+"""A bronze layer for loads that overlap with each other and with readers.
+
+Each load writes to a folder of its own and then publishes one small file that lists its
+periods. A reader takes each period from the published load with the latest stamp. Since the
+file appears at once, a load is seen whole or not at all; since data is never overwritten, a
+running query is never disturbed; and since the stamps decide, writers need no lock and their
+order of finishing does not matter.
+"""
+
+from __future__ import annotations
+
+import uuid
+from datetime import datetime
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tierwell.functions.names import quoted
+from tierwell.operators.conform import load_stamp
+from tierwell.periods import PERIOD_COLUMNS, STAMP_COLUMN, Period, Periods, parse_periods
+from tierwell.errors import naming_data_faults
+from tierwell.plans.bronze import bronze_rows
+from tierwell.plans.lake import Lake
+from tierwell.session import metadata_frame
+from tierwell.sources.filesystem import StoragePath
+from tierwell.sources.monthly import MonthlySource
+
+_MANIFEST_SCHEMA = f"period string, {STAMP_COLUMN} timestamp, load_id string, folder string"
+
+
+class StagedLoad(NamedTuple):
+    """A load whose rows are written but not yet visible."""
+
+    load_id: str
+    stamp: datetime
+    periods: list[Period]
+
+
+class SnapshotBronze:
+    def __init__(self, lake: Lake) -> None:
+        self.spark = lake.spark
+        self.dataset = lake.dataset
+        root = StoragePath(lake.spark, f"{lake.bronze.location}_snapshots")
+        self._data, self._manifests = root / "data", root / "published"
+        self._types = {**lake.dataset.types, "year": "string", "month": "string", STAMP_COLUMN: "timestamp"}
+
+    def load_periods(
+        self, source: MonthlySource, periods: Periods, loaded_at: datetime | None = None
+    ) -> None:
+        self.publish(self.stage(source, periods, loaded_at))
+
+    def stage(
+        self, source: MonthlySource, periods: Periods, loaded_at: datetime | None = None
+    ) -> StagedLoad:
+        load = StagedLoad(uuid.uuid4().hex, load_stamp(loaded_at), parse_periods(periods))
+        rows = bronze_rows(self.dataset, source.scan(load.periods), load.stamp, self._types)
+        with naming_data_faults():
+            rows.write.partitionBy(*PERIOD_COLUMNS).parquet(f"{self._data}/load_id={load.load_id}")
+        return load
+
+    def publish(self, load: StagedLoad) -> None:
+        entries = [
+            (str(period), load.stamp, load.load_id, self._folder(load, period))
+            for period in load.periods
+        ]
+        manifest = metadata_frame(self.spark, entries, _MANIFEST_SCHEMA)
+        manifest.coalesce(1).write.parquet(f"{self._manifests}/{load.load_id}")
+
+    def snapshot(self) -> DataFrame:
+        """Bronze as published at this moment. Later loads do not change the returned rows."""
+        schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in self._types.items())
+        folders = [f"{self._data}/{folder}" for folder in self._current_folders()]
+        if not folders:
+            return metadata_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(f"{schema}, load_id string").option("basePath", str(self._data))
+        return reader.parquet(*folders).select(*map(quoted, self._types))
+
+    def _folder(self, load: StagedLoad, period: Period) -> str | None:
+        """Where a period's rows lie; none if its file was empty."""
+        folder = f"load_id={load.load_id}/year={period.year:04d}/month={period.month:02d}"
+        return folder if (self._data / folder).exists() else None
+
+    def _current_folders(self) -> list[str]:
+        if not self._manifests.exists():
+            return []
+        reader = self.spark.read.schema(_MANIFEST_SCHEMA).option("recursiveFileLookup", True)
+        latest = F.max_by("folder", F.struct(STAMP_COLUMN, "load_id"))
+        current = reader.parquet(str(self._manifests)).groupBy("period").agg(latest)
+        return [folder for _, folder in current.collect() if folder]
