@@ -10,11 +10,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_data import write_awkward_data
 from tierwell import TAXI, Lake, LandingFolder, Namespace
 from tierwell.session import build_session
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -43,6 +42,17 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    return write_awkward_data(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward"])
+def data_dir(request: pytest.FixtureRequest, data_root: Path, awkward_dir: Path) -> Path:
+    """A whole data folder: first the sample data, then the small one full of awkward cases."""
+    return data_root / "sf0.01" if request.param == "sample" else awkward_dir
+
+
 @pytest.fixture
 def namespace(spark: SparkSession, tmp_path: Path) -> Namespace:
     return Namespace(spark, f"test_{uuid.uuid4().hex}", tmp_path / "lake")

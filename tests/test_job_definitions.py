@@ -9,8 +9,7 @@ DEFINITIONS = all_definitions()
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_job_matches_its_definition_on_sample_data(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
+def test_job_matches_its_definition(spark, data_dir, name):
     actual = job_named(name)(spark, str(data_dir)).toArrow()
     assert actual.num_rows > 0
     assert_same_rows(actual, run_sql(DEFINITIONS[name], data_dir))
