@@ -12,6 +12,7 @@ from tierwell.analytics.trips import picked_up_in_period, pickup_daypart, pickup
 from tierwell.datasets.taxi import DROPOFF, PICKUP
 from tierwell.functions.clock import am_pm, iso_weekday
 from tierwell.operators.timeline import daily_peak_overlap
+from tierwell.tables.scratch import stored
 
 _WEEK = range(7)
 _SAME_WEEKDAY = (7, 14, 21, 28)
@@ -28,7 +29,7 @@ def daily_series(trips: DataFrame, low: float = 0.5, high: float = 1.5) -> DataF
     A day is unusual if its trips are below ``low`` or above ``high`` times the mean of the same
     weekday in the four weeks before. Only trips picked up in their file's month count.
     """
-    days = totals_by(picked_up_in_period(trips), F.col(PICKUP).cast("date").alias("day"))
+    days = stored(totals_by(picked_up_in_period(trips), F.col(PICKUP).cast("date").alias("day")))
     span = days.agg(F.min("day").alias("first"), F.max("day").alias("last"))
     calendar = span.select(
         "first", F.explode(F.sequence(F.lit(0), F.datediff("last", "first"))).alias("age")

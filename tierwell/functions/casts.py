@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tierwell.errors import BAD_VALUE_PREFIX, BadRequest
 from tierwell.functions.clock import utc_wall_clock
-from tierwell.functions.money import is_finite
+from tierwell.functions.names import column, quoted, text_literal
 
 # Each numeric type can be cast to any later one without failing.
 _WIDENING_ORDER = ("tinyint", "smallint", "int", "bigint", "float", "double")
@@ -28,26 +30,25 @@ def _widens(source: str, target: str) -> bool:
     return source in _WIDENING_ORDER and target in _WIDENING_ORDER[_WIDENING_ORDER.index(source) :]
 
 
-def strict_cast(value: Column, source: str, target: str, place: Column) -> Column:
-    """Cast from type ``source`` to ``target``, failing the job on a value that does not fit.
+def strict_cast(name: str, types: Mapping[str, str], target: str) -> Column:
+    """A column as type ``target``, failing the job on a value that does not fit.
 
-    ``place`` says in the error where the value was found; it is evaluated only then.
+    ``types`` are those of all columns of the rows. The error names the value and its column,
+    and also its period if the rows have one.
     """
+    source, value = types[name], quoted(name)
     if source == target:
-        return value
+        return column(name)
     if _widens(source, target):
-        return value.cast(target)
+        return F.expr(f"CAST({value} AS {target})")
     if (source, target) == ("timestamp", "timestamp_ntz"):
-        return utc_wall_clock(value)
-    complaint = F.format_string(
-        f"{BAD_VALUE_PREFIX} %s: '%s' does not fit {target}.", place, value.cast("string")
-    )
-    return F.coalesce(value.try_cast(target), F.when(value.isNotNull(), F.raise_error(complaint)))
-
-
-def stated_text(text: Column) -> Column:
-    """Text without surrounding spaces; null if nothing is left."""
-    return F.nullif(F.trim(text), F.lit(""))
+        return utc_wall_clock(column(name))
+    words = [text_literal(f"{BAD_VALUE_PREFIX} {name}")]
+    if "year" in types and "month" in types:
+        words.append("format_string(' of period %s-%s', year, month)")
+    words += ["': '", f"CAST({value} AS STRING)", text_literal(f" does not fit {target}.")]
+    complaint = f"raise_error(concat({', '.join(words)}))"
+    return F.expr(f"coalesce(try_cast({value} AS {target}), if({value} IS NULL, NULL, {complaint}))")
 
 
 def parse_text(text: Column, target: str) -> Column:
@@ -58,5 +59,4 @@ def parse_text(text: Column, target: str) -> Column:
     """
     if target not in _TEXT_FORMATS:
         raise BadRequest(f"no text format is defined for type {target}")
-    value = F.when(text.rlike(rf"\A{_TEXT_FORMATS[target]}\z"), text.try_cast(target))
-    return F.when(is_finite(value), value) if target == "double" else value
+    return F.when(text.rlike(rf"\A{_TEXT_FORMATS[target]}\z"), text.try_cast(target))

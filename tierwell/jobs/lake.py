@@ -57,7 +57,7 @@ def lineitem_layered_run(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "lineitem")
     files = lines.withColumn(FILE_COLUMN, LINEITEM.naming.name_for_time(F.col("l_shipdate")))
     landing = space.landing()
-    Extract(files, LINEITEM.naming).unpack(landing)
+    Extract(files.hint("rebalance", FILE_COLUMN), LINEITEM.naming).unpack(landing)
     run_lake(LINEITEM, landing.path, space.namespace, loaded_at=FIRST_LOAD)
     latest = landing.periods()[-1:]
     views = run_lake(LINEITEM, landing.path, space.namespace, INCREMENTAL, latest, SECOND_LOAD)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -37,26 +37,22 @@ class AdditiveModel:
     binary: bool = False
     hash_bits: int = 16
     prior_rows: float = 2.0
-    max_iterations: int = 30
+    max_iterations: int = 15
 
     def train(self, rows: DataFrame, path: object) -> None:
         """Fit the model and save it, terms included, in a new folder.
 
         Rows that agree in all terms are merged into one weighted example first. That leaves the
-        optimum as it is, and the optimizer's passes no longer grow with the number of rows.
+        optimum as it is, and the more rows there are, the more it shortens the optimizer's passes.
         """
-        names = [f"_term_{number}" for number in range(len(self.terms))]
-        categories = (
-            f"coalesce(CAST({term} AS STRING), '') AS {name}"
-            for name, term in zip(names, self.terms, strict=True)
-        )
-        describe = SQLTransformer(statement=f"SELECT *, {', '.join(categories)} FROM __THIS__")
-        encode = FeatureHasher(inputCols=names, outputCol="_features", numFeatures=2**self.hash_bits)
+        hashes = ", ".join(f"xxhash64({number}, {term})" for number, term in enumerate(self.terms))
+        describe = SQLTransformer(statement=f"SELECT *, array({hashes}) AS _terms FROM __THIS__")
+        encode = HashingTF(inputCol="_terms", outputCol="_features", numFeatures=2**self.hash_bits)
 
         target = F.expr(self.target).cast("double")
         examples = (
             describe.transform(rows)
-            .groupBy(*names, *([target.alias("_class")] if self.binary else []))
+            .groupBy("_terms", *([target.alias("_class")] if self.binary else []))
             .agg(F.avg(target).alias("label"), F.count("*").alias("weight"))
         )
         with scratch_folder(rows.sparkSession) as scratch:

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwell.errors import BadValue, ExtraColumn, MissingColumn
-from tierwell.functions.casts import parse_text, stated_text, strict_cast
+from tierwell.functions.casts import parse_text, strict_cast
+from tierwell.functions.money import is_finite
 from tierwell.functions.names import column, quoted
 from tierwell.periods import PERIOD_COLUMNS, STAMP_COLUMN
 
@@ -32,17 +33,6 @@ def require_columns(rows: DataFrame, names: Iterable[str], origin: str = "the in
         raise MissingColumn(f"column {', '.join(absent)} is missing from {origin}")
 
 
-def typed_column(rows: DataFrame, name: str, target: str) -> Column:
-    """A column as type ``target``. A value that does not fit fails, naming column and period."""
-    types = dict(rows.dtypes)
-    if types[name] == target:
-        return column(name)
-    place = F.lit(name)
-    if types.keys() >= set(PERIOD_COLUMNS):
-        place = F.format_string("%s of period %s-%s", place, *PERIOD_COLUMNS)
-    return strict_cast(column(name), types[name], target, place)
-
-
 def conform(rows: DataFrame, types: Mapping[str, str], origin: str = "the input") -> DataFrame:
     """The declared columns in their declared order and types, then all others as they are.
 
@@ -53,7 +43,7 @@ def conform(rows: DataFrame, types: Mapping[str, str], origin: str = "the input"
     require_columns(rows, types, origin)
     actual = dict(rows.dtypes)
     declared = [
-        quoted(name) if actual[name] == target else typed_column(rows, name, target).alias(name)
+        quoted(name) if actual[name] == target else strict_cast(name, actual, target).alias(name)
         for name, target in types.items()
     ]
     try:
@@ -64,37 +54,45 @@ def conform(rows: DataFrame, types: Mapping[str, str], origin: str = "the input"
 
 
 def conform_text(rows: DataFrame, types: Mapping[str, str], origin: str = "the input") -> DataFrame:
-    """Like ``conform``, but unreadable text becomes null and is named in ``bad_columns``."""
-    rows = lowercase_names(rows, origin)
-    texts = _texts_to_parse(rows, types)
-    parsed = {name: parse_text(text, types[name]) for name, text in texts.items()}
-    stated = {f"_stated_{name}": text.isNotNull() for name, text in texts.items()}
-    lost = [F.when(column(f"_stated_{name}") & column(name).isNull(), name) for name in texts]
-    reported = rows.withColumns(parsed | stated).withColumn(BAD_COLUMNS, F.concat_ws(",", *lost))
-    return conform(reported.drop(*stated), types, origin)
+    """Like ``conform``, but unreadable text becomes null and is named in ``bad_columns``.
+
+    Spaces around a value are ignored, and a blank value is null without being unreadable.
+    """
+    parsed, names = _with_parsed_text(lowercase_names(rows, origin), types)
+    typed = parsed.drop(*names).withColumnsRenamed({f"_parsed_{name}": name for name in names})
+    return conform(typed, types, origin)
 
 
 def unreadable_text(
     rows: DataFrame, types: Mapping[str, str], origin: str = "the input"
 ) -> DataFrame:
     """The rows in which ``conform_text`` loses a value, with the declared columns as text."""
-    rows = lowercase_names(rows, origin)
-    lost = [
-        F.when(text.isNotNull() & parse_text(text, types[name]).isNull(), name)
-        for name, text in _texts_to_parse(rows, types).items()
-    ]
-    reported = rows.withColumn(BAD_COLUMNS, F.concat_ws(",", *lost)).where(F.col(BAD_COLUMNS) != "")
-    as_text = conform(reported, dict.fromkeys(types, "string"), origin)
-    return as_text.select(*map(quoted, types), *PERIOD_COLUMNS, BAD_COLUMNS)
+    parsed, _ = _with_parsed_text(lowercase_names(rows, origin), types)
+    # A filter would be pushed below the parsing and repeat all of it; a generator stays put.
+    if_any = F.explode(F.array_remove(F.array(BAD_COLUMNS), ""))
+    as_text = conform(parsed, dict.fromkeys(types, "string"), origin)
+    return as_text.select(*map(quoted, types), *PERIOD_COLUMNS, if_any.alias(BAD_COLUMNS))
+
 
+def _with_parsed_text(rows: DataFrame, types: Mapping[str, str]) -> tuple[DataFrame, list[str]]:
+    """Add ``_parsed_<name>`` for each text column that needs another type, and ``bad_columns``.
 
-def _texts_to_parse(rows: DataFrame, types: Mapping[str, str]) -> dict[str, Column]:
+    Each step is a projection of its own. As one expression per column, the generated code
+    would repeat its work and grow too large for the JVM to compile.
+    """
     actual = dict(rows.dtypes)
-    return {
-        name: stated_text(column(name))
-        for name, target in types.items()
-        if actual.get(name) == "string" and target != "string"
-    }
+    names = [name for name in types if actual.get(name) == "string" and types[name] != "string"]
+    trimmed, parsed, finite, lost = {}, {}, {}, []
+    for name in names:
+        text, value = f"_trimmed_{name}", f"_parsed_{name}"
+        trimmed[text] = F.trim(column(name))
+        parsed[value] = parse_text(column(text), types[name])
+        if types[name] == "double":
+            finite[value] = F.when(is_finite(column(value)), column(value))
+        lost.append(F.when((column(text) != "") & column(value).isNull(), name))
+    steps = rows.withColumns(trimmed).withColumns(parsed).withColumns(finite)
+    bad_columns = F.concat_ws(",", F.array_compact(F.array(*lost).cast("array<string>")))
+    return steps.withColumn(BAD_COLUMNS, bad_columns).drop(*trimmed), names
 
 
 def load_stamp(loaded_at: datetime | None = None) -> datetime:

@@ -1,7 +1,8 @@
 """Exact order statistics that never sort a whole group in one task.
 
-Both operators count equal values first and then cut the value axis into blocks. Running
-totals are taken across the blocks' sums, and within each block on its own.
+Values are grouped into blocks by their square root, so both the number of blocks and the number
+of whole values in a block grow only with the square root of the largest value. Running totals
+are taken across the blocks' sizes, and within each block on its own.
 """
 
 from __future__ import annotations
@@ -14,6 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwell.periods import period_columns, period_index
+from tierwell.tables.scratch import stored
+
+
+def _block(value: Column) -> Column:
+    """Keeps the order of values, including the infinities and NaN."""
+    return F.rint(F.signum(value) * F.sqrt(F.abs(value.cast("double"))))
 
 
 def exact_percentiles(
@@ -22,100 +29,82 @@ def exact_percentiles(
     value: str,
     percents: Mapping[str, int],
     min_count: int = 1,
-    block_width: float = 4096,
 ) -> DataFrame:
-    """Per group of at least ``min_count`` values: ``value_count`` and one column per percentile.
+    """Per group of at least ``min_count`` whole numbers: ``value_count`` and the percentiles.
+
+    Percentile ``p`` of ``n`` values is the one at position ``ceil(p * n / 100)``; nothing is
+    interpolated. Rows with a null key or value are left out.
 
-    The percentile ``p`` of ``n`` values is the one at position ``ceil(p * n / 100)``; nothing is
-    interpolated. Null values and rows with a null key are left out.
+    A first pass counts the blocks and so finds those in which a percentile lies. A second pass
+    ranks only the values in these blocks, which costs less than shuffling all values once.
     """
-    counts = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_block", F.rint(F.col(value) / block_width))
-    )
-    group = Window.partitionBy(*keys)
-    blocks = (
-        counts.groupBy(*keys, "_block")
-        .agg(F.sum("_copies").alias("_size"))
-        .withColumns(
-            {
-                "value_count": F.sum("_size").over(group),
-                "_below": F.sum("_size").over(group.orderBy("_block")) - F.col("_size"),
-            }
-        )
-    )
+    values = rows.select(*keys, value, _block(F.col(value)).alias("_block"))
+    values = values.where(F.col(value).isNotNull())
+    group, size, below = Window.partitionBy(*keys), F.col("count"), F.col("_below")
 
     def reaches(position: Column, percent: int) -> Column:
         return position * 100 >= F.greatest(F.col("value_count") * percent, F.lit(1))
 
-    below, through = F.col("_below"), F.col("_below") + F.col("_size")
     holds_a_percentile = reduce(
-        operator.or_,
-        (reaches(through, percent) & ~reaches(below, percent) for percent in percents.values()),
+        operator.or_, (reaches(below + size, p) & ~reaches(below, p) for p in percents.values())
+    )
+    wanted_blocks = stored(
+        values.groupBy(*keys, "_block")
+        .count()
+        .withColumn("value_count", F.sum(size).over(group))
+        .withColumn("_below", F.sum(size).over(group.orderBy("_block")) - size)
+        .where((F.col("value_count") >= min_count) & holds_a_percentile)
+        .drop("count")
+    )
+    position = below + F.sum(size).over(Window.partitionBy(*keys, "_below").orderBy(value))
+    percentiles = (
+        F.min(F.when(reaches(F.col("_position"), percent), F.col(value))).alias(name)
+        for name, percent in percents.items()
     )
-    wanted = blocks.where((F.col("value_count") >= min_count) & holds_a_percentile)
-    position = below + F.sum("_copies").over(Window.partitionBy(*keys, "_block").orderBy(value))
     return (
-        counts.join(wanted, [*keys, "_block"])
+        values.join(wanted_blocks, [*keys, "_block"])
+        .groupBy(*keys, "value_count", "_below", value)
+        .count()
         .withColumn("_position", position)
         .groupBy(*keys, "value_count")
-        .agg(
-            *(
-                F.min(F.when(reaches(F.col("_position"), percent), F.col(value))).alias(name)
-                for name, percent in percents.items()
-            )
-        )
+        .agg(*percentiles)
     )
 
 
-def drift_between_periods(rows: DataFrame, value: str, block_width: float = 10) -> DataFrame:
+def drift_between_periods(rows: DataFrame, value: str, unit: float = 0.01) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance between each period and the calendar month before.
 
     Returns ``year, month, row_count, previous_rows, ks_distance`` where both have rows.
+    ``unit`` is the usual step between values; it shapes the blocks but never the result.
     """
-    counts = (
+    period, count, none = F.col("period"), F.col("count"), F.lit(0).cast("bigint")
+    histogram = stored(
         rows.where(F.col(value).isNotNull())
         .groupBy(period_index().alias("period"), F.col(value).alias("value"))
         .count()
     )
-    period, count, none = F.col("period"), F.col("count"), F.lit(0).cast("bigint")
-    steps = counts.select(
+    in_both_roles = F.stack(F.lit(2), period, count, none, period + 1, none, count)
+    steps = histogram.select(
         "value",
-        F.rint(F.col("value") / block_width).alias("block"),
-        F.stack(F.lit(2), period, count, none, period + 1, none, count).alias("period", "new", "old"),
+        _block(F.col("value") / unit).alias("block"),
+        in_both_roles.alias("period", "new", "old"),
     )
-    sides = ("new", "old")
+
     whole = Window.partitionBy("period")
-    blocks = (
-        steps.groupBy("period", "block")
-        .agg(*(F.sum(side).alias(side) for side in sides))
-        .select(
-            "period",
-            "block",
-            *(F.sum(side).over(whole).alias(f"{side}_rows") for side in sides),
-            *(
-                (F.sum(side).over(whole.orderBy("block")) - F.col(side)).alias(f"{side}_below")
-                for side in sides
-            ),
-        )
-        .where((F.col("new_rows") > 0) & (F.col("old_rows") > 0))
-    )
-    up_to_value = Window.partitionBy("period", "block").orderBy("value")
-    new_share, old_share = (
-        (F.col(f"{side}_below") + F.sum(side).over(up_to_value)) / F.col(f"{side}_rows")
-        for side in sides
-    )
+    blocks = steps.groupBy("period", "block").agg(F.sum("new").alias("new"), F.sum("old").alias("old"))
+    for side in ("new", "old"):
+        below = F.sum(side).over(whole.orderBy("block")) - F.col(side)
+        blocks = blocks.withColumns({f"{side}_rows": F.sum(side).over(whole), f"{side}_below": below})
+    blocks = blocks.where("new_rows > 0 AND old_rows > 0").drop("new", "old")
+
+    def share_up_to_value(side: str) -> Column:
+        in_block = F.sum(side).over(Window.partitionBy("period", "block").orderBy("value"))
+        return (F.col(f"{side}_below") + in_block) / F.col(f"{side}_rows")
+
     return (
         steps.join(blocks, ["period", "block"])
-        .withColumn("distance", F.abs(new_share - old_share))
-        .groupBy("period", "new_rows", "old_rows")
+        .withColumn("distance", F.abs(share_up_to_value("new") - share_up_to_value("old")))
+        .groupBy(*period_columns(period), "new_rows", "old_rows")
         .agg(F.max("distance").alias("ks_distance"))
-        .select(
-            *period_columns(period),
-            F.col("new_rows").alias("row_count"),
-            F.col("old_rows").alias("previous_rows"),
-            "ks_distance",
-        )
+        .withColumnsRenamed({"new_rows": "row_count", "old_rows": "previous_rows"})
     )

@@ -10,8 +10,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierwell.functions.casts import strict_cast
 from tierwell.functions.names import quoted
-from tierwell.operators.conform import conform, require_columns, typed_column
+from tierwell.operators.conform import conform, require_columns
 
 
 @dataclass(frozen=True)
@@ -67,8 +68,9 @@ class Curation:
 
     def _tests(self, rows: DataFrame) -> dict[str, Column]:
         require_columns(rows, dict.fromkeys([*self.types, *(rule.column for rule in self.rules)]))
-        types = {**dict(rows.dtypes), **self.types}
+        actual = dict(rows.dtypes)
+        curated = {**actual, **self.types}
         return {
-            rule.name: rule.test(typed_column(rows, rule.column, types[rule.column]))
+            rule.name: rule.test(strict_cast(rule.column, actual, curated[rule.column]))
             for rule in self.rules
         }

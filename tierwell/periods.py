@@ -117,12 +117,18 @@ class FileNaming:
         return Period(int(found.group(1)), int(found.group(2))) if found else None
 
     def matches(self, name: Column) -> Column:
-        return name.rlike(rf"\A{self._pattern}\z")
+        return name.startswith(self.prefix) & name.rlike(rf"\A{self._pattern}\z")
 
     def period_columns(self, name: Column) -> dict[str, Column]:
-        """Zero-padded ``year`` and ``month`` of a name that is known to match."""
-        start = len(self.prefix) + 1
-        return {"year": F.substring(name, start, 4), "month": F.substring(name, start + 5, 2)}
+        """Zero-padded ``year`` and ``month`` of a name that is known to match.
+
+        Such a name is ASCII, and cutting bytes is several times cheaper than cutting text.
+        """
+        start, ascii_name = len(self.prefix) + 1, name.cast("binary")
+        return {
+            "year": F.substring(ascii_name, start, 4).cast("string"),
+            "month": F.substring(ascii_name, start + 5, 2).cast("string"),
+        }
 
     def name_for_time(self, time: Column) -> Column:
         """The name of the file for the calendar month of a time; null for a null time."""

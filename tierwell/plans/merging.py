@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwell.operators.changes import upserted, without_key_in
+from tierwell.operators.changes import row_changes, upserted
 from tierwell.periods import PERIOD_COLUMNS, Period, periods_of
 from tierwell.tables.table import PeriodTable, clustered_by_period
 
@@ -32,10 +32,9 @@ def append_unseen(
 
     Only the periods of the incoming rows are searched; pass them as ``touched`` if known.
     """
-    unseen = incoming.distinct()
-    if table.exists():
-        seen = table.read(periods_of(incoming) if touched is None else touched)
-        unseen = without_key_in(unseen, seen, incoming.columns)
+    table.create(incoming.schema)
+    seen = table.read(periods_of(incoming) if touched is None else touched)
+    unseen = row_changes(seen, incoming).where("old_copies = 0").drop("old_copies", "new_copies")
     table.append(clustered_by_period(unseen))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,8 +14,7 @@ class StoragePath:
     """A file or folder on HDFS, an object store or a local disk. Moves metadata only."""
 
     def __init__(self, spark: SparkSession, path: object) -> None:
-        self._spark = spark
-        unqualified = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        unqualified = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._system = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(unqualified)
 
@@ -22,7 +22,9 @@ class StoragePath:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> StoragePath:
-        return StoragePath(self._spark, f"{self}/{name}")
+        child = copy.copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         return self._system.exists(self._path)

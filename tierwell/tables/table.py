@@ -85,12 +85,8 @@ class Table:
 
     def create(self, schema: StructType) -> None:
         """Declare the table if it is absent."""
-        partitions = ", ".join(self.partition_columns)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.identifier} ({_column_list(schema)}) USING parquet "
-            + (f"PARTITIONED BY ({partitions}) " if partitions else "")
-            + f"LOCATION {text_literal(self.location)}"
-        )
+        if not self.exists():
+            self._declare(schema)
 
     def refresh(self) -> None:
         """Forget the cached list of the table's files."""
@@ -102,10 +98,19 @@ class Table:
     def replace_all(self, rows: DataFrame) -> None:
         self._save(rows, "overwrite")
 
+    def _declare(self, schema: StructType) -> None:
+        StoragePath(self.spark, self.location).make_folder()
+        partitions = ", ".join(self.partition_columns)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.identifier} ({_column_list(schema)}) USING parquet "
+            + (f"PARTITIONED BY ({partitions}) " if partitions else "")
+            + f"LOCATION {text_literal(self.location)}"
+        )
+
     def _save(self, rows: DataFrame, mode: str) -> None:
         self._check_writable(rows)
         self._writer(rows, mode).parquet(self.location)
-        self.create(rows.schema)
+        self._declare(rows.schema)
         self.refresh()
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
@@ -118,7 +123,7 @@ class Table:
         return self.spark.catalog.tableExists(self.identifier)
 
     def _adopt(self, stored: DataFrame) -> None:
-        self.create(stored.schema)
+        self._declare(stored.schema)
 
     def _is_foreign(self) -> bool:
         """Whether the name is taken by a table that is not laid out the way this class writes."""
@@ -247,7 +252,7 @@ class PeriodTable(Table):
         return {Period.from_index(index) for index in met.get["all"]}
 
     def _register(self, schema: StructType, periods: Iterable[Period]) -> None:
-        self.create(schema)
+        self._declare(schema)
         if partitions := " ".join(self._partition(period) for period in periods):
             self.spark.sql(f"ALTER TABLE {self.identifier} ADD IF NOT EXISTS {partitions}")
         self.refresh()
