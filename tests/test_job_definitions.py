@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.support import assert_same_rows, job_named, run_sql
+from tests.support import assert_same_rows, run_sql
+from tierwell.jobs.catalog import all_jobs
 from tierwell.jobs.definitions import all_definitions
 
 DEFINITIONS = all_definitions()
@@ -10,6 +11,6 @@ DEFINITIONS = all_definitions()
 
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_job_matches_its_definition(spark, data_dir, name):
-    actual = job_named(name)(spark, str(data_dir)).toArrow()
+    actual = all_jobs()[name](spark, str(data_dir)).toArrow()
     assert actual.num_rows > 0
     assert_same_rows(actual, run_sql(DEFINITIONS[name], data_dir))

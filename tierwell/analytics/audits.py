@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwell.analytics.trips import month_offset, picked_up_in_period, with_route, with_zones
@@ -66,11 +66,15 @@ def plausibility(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def _charged_cents(bronze: DataFrame) -> Column:
+    """The sum of a row's charges, in which a null, absent or non-finite one counts as nothing."""
+    return sum(F.zeroifnull(cents(F.col(name))) for name in CHARGES if name in bronze.columns)
+
+
 def billing_gaps(bronze: DataFrame) -> DataFrame:
     """Per period and vendor: bronze rows whose total is not the sum of their charges, in cents."""
-    charged = sum(F.zeroifnull(cents(F.col(name))) for name in CHARGES if name in bronze.columns)
     total, gap = F.col("total_amount"), F.col("gap")
-    gaps = bronze.where(is_finite(total)).withColumn("gap", cents(total) - charged)
+    gaps = bronze.where(is_finite(total)).withColumn("gap", cents(total) - _charged_cents(bronze))
     measures = {
         "checked_rows": F.count("*"),
         "under_rows": F.count_if(gap < 0),
@@ -84,6 +88,21 @@ def billing_gaps(bronze: DataFrame) -> DataFrame:
     )
 
 
+def rejected_revenue(rejected: DataFrame) -> DataFrame:
+    """Per period and set of broken rules: the rows and money that never reach the metrics.
+
+    ``billed_cents`` sums the totals. For rows without a usable total, ``rebuilt_cents`` sums
+    their charges instead.
+    """
+    billed = cents(F.col("total_amount"))
+    rebuilt = F.when(billed.isNull(), _charged_cents(rejected)).otherwise(0)
+    return rejected.groupBy(*period_columns(period_index()), "reasons").agg(
+        F.count("*").alias("rejected_rows"),
+        F.sum(F.zeroifnull(billed)).alias("billed_cents"),
+        F.sum(rebuilt).alias("rebuilt_cents"),
+    )
+
+
 def vendor_silences(bronze: DataFrame, longer_than: timedelta = timedelta(hours=6)) -> DataFrame:
     """Stretches without a pickup from a vendor, among bronze rows picked up in their own period."""
     reported = picked_up_in_period(bronze).where(F.col("vendorid").isNotNull())

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwell.analytics.business import totals_by
-from tierwell.datasets.taxi import TRIP_KEY
+from tierwell.datasets.taxi import PICKUP, TRIP_KEY
+from tierwell.functions.clock import month_index
 from tierwell.functions.money import sum_to_cent
 from tierwell.periods import PERIOD_COLUMNS, period_columns, period_index
 
@@ -47,6 +48,21 @@ def trend_by_period(trips: DataFrame) -> DataFrame:
     )
 
 
+def by_file_and_pickup_month(trips: DataFrame) -> DataFrame:
+    """Each month's trips and mean amount by the month of the file, and by that of the pickup."""
+    filed, picked_up = period_index().alias("filed"), month_index(F.col(PICKUP)).alias("picked_up")
+    counted_twice = totals_by(trips, filed, picked_up).unpivot(
+        ["trip_count", "revenue"], ["filed", "picked_up"], "basis", "period"
+    )
+    measures = []
+    for basis in ("filed", "picked_up"):
+        on_basis = F.col("basis") == basis
+        count, revenue = (F.sum(F.when(on_basis, F.col(name))) for name in ("trip_count", "revenue"))
+        measures.append(F.zeroifnull(count).alias(f"{basis}_trips"))
+        measures.append((revenue / count).alias(f"{basis}_mean_amount"))
+    return counted_twice.groupBy(*period_columns(F.col("period"))).agg(*measures)
+
+
 def tips_by_payment_type(trips: DataFrame) -> DataFrame:
     """Per period and payment type: trips, their share, revenue, and tips per unit of fare."""
     tippable = (F.col("fare_amount") > 0) & F.col("tip_amount").isNotNull()

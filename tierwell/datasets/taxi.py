@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tierwell.datasets.dataset import Dataset
+from tierwell.functions.clock import DAYPARTS
 from tierwell.operators.rules import Curation, above_zero, not_null
 from tierwell.periods import STAMP_COLUMN, FileNaming
 
@@ -60,6 +61,7 @@ TRIP_RULES = (
 
 AMOUNT_VIEW = "gold_media_valor_total_mes"
 PASSENGERS_VIEW = "gold_media_passageiros_hora"
+DAYPART_VIEW = "gold_demanda_faixa_horaria"
 
 MEAN_AMOUNT_BY_MONTH_AND_LOAD = """
     SELECT month AS des_mes, avg(total_amount) AS val_media_total_mes, dat_import
@@ -76,6 +78,14 @@ MEAN_MAY_PASSENGERS_BY_HOUR_AND_LOAD = """
     ORDER BY num_horas, dat_import
 """
 
+DEMAND_BY_DAYPART = f"""
+    SELECT array{DAYPARTS}[CAST(hour(tpep_pickup_datetime) / 6 AS INT)] AS des_periodo,
+           count(*) AS num_qtd_corridas, sum(total_amount) AS val_total_periodo
+    FROM {{silver}}
+    GROUP BY ALL
+    ORDER BY num_qtd_corridas DESC, des_periodo
+"""
+
 TAXI = Dataset(
     name="taxi",
     naming=FileNaming("yellow_tripdata_"),

@@ -58,6 +58,11 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.drop("null_year", "null_month")
 
 
+def quarantine_revenue_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much revenue do silver's rules keep out of the metrics, and for which reasons?"""
+    return audits.rejected_revenue(TAXI.silver.rejected(read_bronze(spark, data_dir)))
+
+
 def reload_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly which rows would reloading the resent months add to bronze or remove from it?"""
 

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from tierwell.analytics import business
 from tierwell.analytics.trips import trip_mart, valid_trips
-from tierwell.datasets.taxi import AMOUNT_VIEW, PASSENGERS_VIEW, TAXI
+from tierwell.datasets.taxi import (
+    AMOUNT_VIEW,
+    DAYPART_VIEW,
+    DEMAND_BY_DAYPART,
+    PASSENGERS_VIEW,
+    TAXI,
+)
 from tierwell.jobs.inputs import (
     RELOADED_PERIODS,
     SECOND_LOAD,
@@ -67,6 +73,14 @@ def gold_may_passengers_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return space.namespace.read(PASSENGERS_VIEW)
 
 
+def gold_daypart_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand per part of the day as a third view, published before a reload and read after it."""
+    space = _published(spark, data_dir)
+    space.lake.publish_views({DAYPART_VIEW: DEMAND_BY_DAYPART})
+    _reload_silver(space)
+    return space.namespace.read(DAYPART_VIEW)
+
+
 def gold_view_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first twenty rows of each published view, as a check at the end of a run."""
     rows = stacked_views(_published(spark, data_dir).lake.views())

@@ -12,6 +12,7 @@ from tierwell.jobs.summaries import stacked_views
 from tierwell.periods import PERIOD_COLUMNS, STAMP_COLUMN, in_periods
 from tierwell.plans import bronze
 from tierwell.plans.run import INCREMENTAL, resume_lake, run_lake
+from tierwell.plans.status import period_status
 from tierwell.sources.extract import FILE_COLUMN, Extract
 
 
@@ -51,6 +52,14 @@ def lake_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lake_period_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month needs next, when only one of the resent files has got as far as bronze."""
+    space = Workspace(spark, data_dir)
+    landing = space.seed_and_resend(RELOADED_PERIODS[:1], with_silver=True)
+    bronze.load_periods(space.lake, landing, RELOADED_PERIODS[:1], SECOND_LOAD)
+    return period_status(space.lake, landing)
+
+
 def lineitem_layered_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run order lines through the same layers: a full run, then the latest month once more."""
     space = Workspace(spark, data_dir, LINEITEM)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping
 from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierwell.analytics.business import MAY
 from tierwell.datasets.taxi import TAXI
+from tierwell.errors import ExtraColumn
 from tierwell.jobs.inputs import (
     EMPTIED_PERIOD,
     FIRST_LOAD,
@@ -26,22 +30,28 @@ from tierwell.periods import PERIOD_COLUMNS, STAMP_COLUMN, parse_periods
 from tierwell.plans import bronze
 from tierwell.plans.snapshots import SnapshotBronze
 from tierwell.plans.undo import ReversibleLoads
-from tierwell.plans.upkeep import archive_old_periods
+from tierwell.plans.upkeep import archive_old_periods, move_periods
 from tierwell.session import in_parallel
 from tierwell.tables.namespace import Namespace
 from tierwell.tables.scratch import stored
 from tierwell.tables.table import PeriodTable, clustered_by_period
 
+log = logging.getLogger(__name__)
+
 # Two reloads that have one month in common; the second includes a faulty file.
 EARLIER_RELOAD = parse_periods(["2023-01", "2023-05"])
 LATER_RELOAD = parse_periods(["2023-03", "2023-05", "2023-06"])
 
 
-def _by_stage(summaries: dict[str, DataFrame]) -> DataFrame:
-    labelled = (rows.select(F.lit(stage).alias("stage"), "*") for stage, rows in summaries.items())
+def _labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
     return reduce(DataFrame.unionByName, labelled)
 
 
+def _summaries(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    return _labelled(label, {name: load_summary(rows) for name, rows in tables.items()})
+
+
 def bronze_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a bronze that holds an earlier load from a landing folder with two layouts."""
     space = Workspace(spark, data_dir)
@@ -112,9 +122,15 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
         space.seed_bronze,
     )
     for landing, loaded_at in ((extended, SECOND_LOAD), (retyped, THIRD_LOAD)):
-        bronze.load_periods(space.lake, landing, landing.periods(), loaded_at, allow_new_columns=True)
+        load = partial(bronze.load_periods, space.lake, landing, landing.periods(), loaded_at)
+        try:
+            load()
+        except ExtraColumn as refusal:
+            log.info("Refused because %s; loading again with new columns allowed", refusal)
+            load(allow_new_columns=True)
     fee = F.col("cbd_congestion_fee")
-    return load_summary(space.lake.bronze.read(), F.count(fee).alias("fee_rows"), F.sum(fee).alias("fee_sum"))
+    fees = F.count(fee).alias("fee_rows"), F.sum(fee).alias("fee_sum")
+    return load_summary(space.lake.bronze.read(), *fees)
 
 
 def bronze_text_load_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +158,8 @@ def bronze_rollback_load(spark: SparkSession, data_dir: str) -> DataFrame:
     loads.load_periods(landing, LATER_RELOAD, THIRD_LOAD)
     before = stored(load_summary(space.lake.bronze.read()), f"{space.root}/before_undo")
     loads.undo_last()
-    return _by_stage({"before_undo": before, "after_undo": load_summary(space.lake.bronze.read())})
+    after = load_summary(space.lake.bronze.read())
+    return _labelled("stage", {"before_undo": before, "after_undo": after})
 
 
 def bronze_concurrent_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,11 +185,10 @@ def bronze_concurrent_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
     readers["after_later_load"] = table.snapshot()
     table.publish(earlier)
     readers["after_both_loads"] = table.snapshot()
-    return _by_stage({stage: load_summary(rows) for stage, rows in readers.items()})
+    return _summaries("stage", readers)
 
 
-def bronze_retention_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep twelve months in bronze, archive the older ones, and show where each month is."""
+def _archived(spark: SparkSession, data_dir: str) -> tuple[PeriodTable, PeriodTable]:
     space = Workspace(spark, data_dir)
     space.seed_bronze()
     table = space.lake.bronze
@@ -180,9 +196,25 @@ def bronze_retention_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = PeriodTable(cold_storage, table.name, padded=True)
     archive.create(table.read().schema)
     archive_old_periods(table, archive, keep_months=12)
-    places = _by_stage({"bronze": load_summary(table.read()), "archive": load_summary(archive.read())})
-    stored_in = F.col("stage").alias("stored_in")
-    return places.select(*PERIOD_COLUMNS, stored_in, STAMP_COLUMN, "row_count", "amount_sum")
+    return table, archive
+
+
+def _whereabouts(table: PeriodTable, archive: PeriodTable) -> DataFrame:
+    places = _summaries("stored_in", {"bronze": table.read(), "archive": archive.read()})
+    return places.select(*PERIOD_COLUMNS, "stored_in", STAMP_COLUMN, "row_count", "amount_sum")
+
+
+def bronze_retention_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep twelve months in bronze, archive the older ones, and show where each month is."""
+    return _whereabouts(*_archived(spark, data_dir))
+
+
+def bronze_restore_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the archived Mays back, which the hourly passenger metric needs from every year."""
+    table, archive = _archived(spark, data_dir)
+    if mays := [period for period in archive.periods() if period.month == MAY]:
+        move_periods(archive, table, mays)
+    return _whereabouts(table, archive)
 
 
 def bronze_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:

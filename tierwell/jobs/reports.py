@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwell.analytics import demand, revenue, zones
+from tierwell.datasets.taxi import PICKUP, TAXI
 from tierwell.jobs.inputs import read_table, read_trips, read_zones
+from tierwell.operators.conform import conform
 
 
 def trip_time_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw record, valid or not, with its pickup hour, AM or PM and part of the day."""
-    return demand.time_labels(read_table(spark, data_dir, "trips"))
+    records = conform(read_table(spark, data_dir, "trips"), {PICKUP: TAXI.types[PICKUP]})
+    return demand.time_labels(records)
 
 
 def daily_demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +36,11 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.trend_by_period(read_trips(spark, data_dir))
 
 
+def monthly_mean_by_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How would each month's mean amount change if trips counted in the month of their pickup?"""
+    return revenue.by_file_and_pickup_month(read_trips(spark, data_dir))
+
+
 def payment_tip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's trips, revenue and tipping by payment type."""
     return revenue.tips_by_payment_type(read_trips(spark, data_dir))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import calendar
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,72 +12,76 @@ from pyspark.sql import functions as F
 from tierwell.analytics.trips import picked_up_in_period
 from tierwell.datasets.taxi import PICKUP
 from tierwell.functions.clock import hour_start
-from tierwell.periods import PERIOD_COLUMNS, Period, period_index, periods_of
-from tierwell.session import metadata_frame
+from tierwell.periods import Period, period_index
 from tierwell.tables.scratch import stored
 
-HALF_LIFE_MONTHS = 4
-SAME_MONTH_BOOST = 16
-
-
-def _day_weights(history: Sequence[Period], target: Period) -> list[tuple[int, int, int, float]]:
-    """What one day of each period and weekday counts for; all days of a weekday add up to 1."""
-    weights = {
-        period: 0.5 ** ((history[-1].index - period.index) / HALF_LIFE_MONTHS)
-        * (SAME_MONTH_BOOST if period.month == target.month else 1)
-        for period in history
-    }
-    totals = [0.0] * 7
-    for period, weight in weights.items():
-        first_weekday, days = calendar.monthrange(period.year, period.month)
-        for day in range(days):
-            totals[(first_weekday + day) % 7] += weight
-    return [
-        (period.year, period.month, weekday, weight / totals[weekday])
-        for period, weight in weights.items()
-        for weekday in range(7)
-    ]
+RECENT_MONTHS = 3
+
+
+def _weekdays(period: Period) -> list[int]:
+    """The weekday of each day of a period, Monday being 0."""
+    first, days = calendar.monthrange(period.year, period.month)
+    return [(first + day) % 7 for day in range(days)]
+
+
+def expected_level(history: Mapping[Period, int], target: Period) -> float:
+    """The daily trips expected in the target month, relative to the mean day of the history.
+
+    The recent months give the trend. Where the year before covers them and the target too, the
+    step between the two in that year gives the season.
+    """
+
+    def per_day(periods: Sequence[Period]) -> float:
+        return sum(map(history.get, periods)) / sum(len(_weekdays(period)) for period in periods)
+
+    known = sorted(history)
+    if not known:
+        return 0.0
+    recent = known[-RECENT_MONTHS:]
+    level = per_day(recent) / per_day(known)
+    a_year_earlier = [Period(period.year - 1, period.month) for period in (*recent, target)]
+    if history.keys() >= set(a_year_earlier):
+        level *= per_day(a_year_earlier[-1:]) / per_day(a_year_earlier[:-1])
+    return level
 
 
 def forecast_borough_hours(trips: DataFrame, zones: DataFrame, target: Period) -> DataFrame:
     """``forecast_trips`` beside ``actual_trips`` for each borough and hour of the target month.
 
-    The forecast is a weighted mean over the same hour of the week in earlier periods, empty
-    hours included. Recent months weigh more, for the trend, and so does the same month of
-    earlier years, for the season.
+    The forecast is the borough's mean for that hour of the week over all earlier periods, empty
+    hours included, scaled to the level that the whole city is expected to have.
     """
-    boroughs = zones.where(F.col("borough").isNotNull())
+    period = F.col("period")
     hours = stored(
         picked_up_in_period(trips.where(period_index() <= target.index))
-        .join(boroughs, F.col("pulocationid") == F.col("location_id"))
-        .groupBy("borough", *PERIOD_COLUMNS, hour_start(F.col(PICKUP)).alias("hour_start"))
+        .join(zones.where("borough IS NOT NULL"), F.col("pulocationid") == F.col("location_id"))
+        .withColumns({"period": period_index(), "hour_start": hour_start(F.col(PICKUP))})
+        .groupBy("borough", "period", "hour_start")
         .agg(F.count("*").alias("actual_trips"))
     )
+    past = hours.where(period < target.index)
+    totals = past.groupBy(period).sum("actual_trips").collect()
+    history = {Period.from_index(index): total for index, total in totals}
+    days = Counter(weekday for known in history for weekday in _weekdays(known))
+    level = expected_level(history, target)
+    weight = F.get(F.lit([level / max(days[weekday], 1) for weekday in range(7)]), "weekday")
+
     hour_of_week = {"weekday": F.weekday("hour_start"), "hour": F.hour("hour_start")}
-    past = hours.where(period_index() < target.index)
-    weights = metadata_frame(
-        trips.sparkSession,
-        _day_weights(periods_of(past), target),
-        "year int, month int, weekday int, weight double",
-    )
     rhythm = (
         past.withColumns(hour_of_week)
-        .join(weights, [*PERIOD_COLUMNS, "weekday"])
         .groupBy("borough", *hour_of_week)
-        .agg(F.sum(F.col("actual_trips") * F.col("weight")).alias("forecast_trips"))
+        .agg(F.sum(F.col("actual_trips") * weight).alias("forecast_trips"))
     )
     first_hour = F.lit(f"{target}-01").cast("timestamp_ntz")
-    hour_count = 24 * calendar.monthrange(target.year, target.month)[1]
-    grid = (
+    offsets = F.sequence(F.lit(0), F.lit(24 * len(_weekdays(target)) - 1))
+    return (
         past.select("borough")
         .distinct()
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(hour_count - 1))))
+        .withColumn("offset", F.explode(offsets))
         .withColumn("hour_start", F.timestamp_add("HOUR", "offset", first_hour))
         .withColumns(hour_of_week)
-    )
-    return (
-        grid.join(rhythm, ["borough", *hour_of_week], "left")
-        .join(hours.where(period_index() == target.index), ["borough", "hour_start"], "left")
+        .join(rhythm, ["borough", *hour_of_week], "left")
+        .join(hours.where(period == target.index), ["borough", "hour_start"], "left")
         .select("borough", "hour_start", "actual_trips", "forecast_trips")
         .fillna(0)
     )

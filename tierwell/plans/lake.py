@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwell.datasets.dataset import Dataset
+from tierwell.errors import BadRequest
 from tierwell.tables.namespace import Namespace
 from tierwell.tables.table import PeriodTable
 
@@ -40,12 +42,23 @@ class Lake:
         """The original text of rows in which a lenient load could not read every value."""
         return PeriodTable(self.namespace, f"unreadable_{self.dataset.name}", padded=True)
 
-    def publish_views(self) -> None:
-        """Create or replace the gold views. They follow silver without being published again."""
-        self.silver.read()
-        for name, query in self.dataset.views.items():
+    def publish_views(self, views: Mapping[str, str] | None = None) -> None:
+        """Create or replace views over silver, by default those of the dataset.
+
+        A view follows later changes to silver without being published again.
+        """
+        if not self.silver.exists():
+            raise BadRequest(f"there is no table {self.silver.identifier} to publish views over")
+        for name, query in (views or self.dataset.views).items():
             self.namespace.publish_view(name, query.replace("{silver}", self.silver.identifier))
 
+    def reopen(self) -> None:
+        """Declare the stored layers again, for SQL in a session that has no metastore."""
+        for table in (self.bronze, self.quarantine, self.unreadable):
+            table.exists()
+        if self.silver.exists() and self.dataset.views.keys() - self.namespace.objects().keys():
+            self.publish_views()
+
     def views(self) -> dict[str, DataFrame]:
         """The published gold views, read by name."""
         return {name: self.namespace.read(name) for name in self.dataset.views}

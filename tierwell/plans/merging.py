@@ -7,22 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwell.operators.changes import row_changes, upserted
+from tierwell.operators.changes import row_changes, without_key_in
 from tierwell.periods import PERIOD_COLUMNS, Period, periods_of
 from tierwell.tables.table import PeriodTable, clustered_by_period
 
 
-def upsert(table: PeriodTable, incoming: DataFrame, keys: Sequence[str]) -> None:
-    """Store the incoming rows in place of those with the same period and key.
+def upsert(
+    table: PeriodTable, incoming: DataFrame, keys: Sequence[str], keys_repeat: bool = True
+) -> None:
+    """Store every incoming row, and remove every old row with the same period and key.
 
-    Only periods with incoming rows are read and rewritten.
+    Only periods with incoming rows are read and rewritten. The incoming rows are written as
+    they are partitioned; just their keys are shuffled.
     """
-    if not table.exists():
-        table.append(clustered_by_period(incoming))
-        return
+    table.create(incoming.schema)
     touched = periods_of(incoming)
-    merged = upserted(table.read(touched), incoming, [*PERIOD_COLUMNS, *keys])
-    table.replace_periods(clustered_by_period(merged), touched)
+    kept = without_key_in(table.read(touched), incoming, [*PERIOD_COLUMNS, *keys], keys_repeat)
+    table.replace_periods(clustered_by_period(kept).unionByName(incoming), touched)
 
 
 def append_unseen(

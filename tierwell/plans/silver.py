@@ -8,16 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwell.periods import STAMP_COLUMN, Period, Periods, in_periods, parse_periods, period_index
+from tierwell.operators.changes import row_changes
+from tierwell.periods import STAMP_COLUMN, Period, Periods, in_periods, parse_periods, periods_of
 from tierwell.plans.derived import DerivedTable
 from tierwell.plans.lake import Lake
-from tierwell.tables.table import PeriodTable
 
 log = logging.getLogger(__name__)
 
 
 def _outputs(lake: Lake, keep_rejected: bool = False) -> list[DerivedTable]:
-    """Silver comes last: its stamps are what marks a period as done."""
     curation = lake.dataset.silver
     silver = DerivedTable(lake.silver, curation.curate)
     if keep_rejected or lake.quarantine.exists():
@@ -49,20 +48,25 @@ def refresh(lake: Lake, periods: Periods) -> DataFrame:
 
 
 def stale_periods(lake: Lake, skip: Sequence[Period] = ()) -> list[Period]:
-    """Periods whose load stamps differ between bronze and silver. Reads the stamp column only."""
-
-    def stamps(table: PeriodTable, layer: int) -> DataFrame:
-        rows = table.read().where(~in_periods(skip))
-        return rows.select(period_index().alias("period"), STAMP_COLUMN, F.lit(layer).alias("layer"))
-
-    in_one_layer = (
-        stamps(lake.bronze, 1)
-        .union(stamps(lake.silver, 2))
-        .groupBy("period", STAMP_COLUMN)
-        .agg((F.min("layer") == F.max("layer")).alias("alone"))
-        .where("alone")
-    )
-    return sorted({Period.from_index(row.period) for row in in_one_layer.select("period").distinct().collect()})
+    """Periods in which silver, or the quarantine, does not stem from the loads that bronze holds.
+
+    The search reads only the stamp column. The few periods that it turns up are then checked
+    against the rules, since a load may rightly have left no row in one of the tables.
+    """
+    stale: set[Period] = set()
+    for output in _outputs(lake):
+        others = ~in_periods([*skip, *stale])
+        bronze, stored = lake.bronze.read(), output.table.read()
+        if suspects := _differing_stamps(bronze.where(others), stored.where(others)):
+            expected = output.derive(lake.bronze.read(suspects))
+            stale.update(_differing_stamps(expected, output.table.read(suspects)))
+    return sorted(stale)
+
+
+def _differing_stamps(left: DataFrame, right: DataFrame) -> list[Period]:
+    marks = (F.col("year").cast("int"), F.col("month").cast("int"), STAMP_COLUMN)
+    changes = row_changes(left.select(*marks), right.select(*marks))
+    return periods_of(changes.where("old_copies = 0 OR new_copies = 0"))
 
 
 def catch_up(lake: Lake, reloaded: Sequence[Period] = ()) -> list[Period]:

@@ -17,7 +17,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from tierwell.analytics.business import hourly_totals, metrics_from_totals, totals_by
 from tierwell.datasets.taxi import PICKUP, TRIP_KEY, TRIP_TYPES
 from tierwell.functions.clock import hour_start
-from tierwell.operators.changes import with_key_in
 from tierwell.periods import periods_of
 from tierwell.plans.merging import append_unseen, upsert
 from tierwell.tables.scratch import scratch_folder
@@ -51,7 +50,8 @@ def zone_hourly_demand(table: PeriodTable, trips: DataFrame) -> dict[str, DataSt
         with scratch_folder(table.spark) as scratch:
             batch.write.parquet(f"{scratch}/changed")
             changed = table.spark.read.schema(batch.schema).parquet(f"{scratch}/changed")
-            upsert(table, changed, ["pulocationid", "hour_start"])
+            keys = ["pulocationid", "hour_start"]
+            upsert(table, clustered_by_period(changed), keys, keys_repeat=False)
 
     return {"zone_hours": hours.writeStream.outputMode("update").foreachBatch(publish)}
 
@@ -80,7 +80,7 @@ def refund_matches(matches: PeriodTable, ledger: PeriodTable, trips: DataFrame)
 def match_refunds(matches: PeriodTable, ledger: PeriodTable, entries: DataFrame, _: int) -> None:
     """A repeated batch repeats its ledger entries, which changes no match."""
     touched = periods_of(entries)
-    ledger.append(clustered_by_period(entries))
-    seen, is_refund = ledger.read(touched), F.col("is_refund")
-    charges, refunds = (seen.where(side).drop("is_refund") for side in (~is_refund, is_refund))
-    append_unseen(matches, with_key_in(charges, refunds, charges.columns), touched)
+    ledger.append(clustered_by_period(entries.distinct()))
+    sides = ledger.read(touched).groupBy(entries.drop("is_refund").columns)
+    matched = sides.agg((F.min("is_refund") != F.max("is_refund")).alias("has_both"))
+    append_unseen(matches, matched.where("has_both").drop("has_both"), touched)
