@@ -19,7 +19,12 @@ FIRST_TYPES = {
     {"vendorid": "VendorID", "pulocationid": "PULocationID"}.get(name, name): kind
     for name, kind in {**TAXI.types, "payment_type": "bigint"}.items()
 }
-RETYPED_TYPES = {**FIRST_TYPES, "VendorID": "int", "passenger_count": "bigint", "ratecodeid": "bigint"}
+RETYPED_TYPES = {
+    **FIRST_TYPES,
+    "VendorID": "int",
+    "passenger_count": "bigint",
+    "ratecodeid": "bigint",
+}
 
 ZONES = [1, 2, 3, 4, 5, -7, 2**53, 2**53 + 1]
 FOREIGN_NAMES = [
@@ -102,21 +107,25 @@ def _trip_tables(chance: random.Random) -> dict[str, pa.Table]:
             row["cbd_congestion_fee"] = chance.choice([None, 0.0, 0.75])
         return files
 
-    first = files("2021-12", "2022-01", "2022-05", "2022-08", "2023-01", "2023-03", "2023-04", "2023-05")
+    first = files("2021-12", "2022-01", "2022-05", "2022-08")
+    first |= files("2023-01", "2023-03", "2023-04", "2023-05")
     first["2022-05"] += [trip("2022-05-02 23:55", total_amount=7.0)] * 400
     first["2022-06"] = [trip("2022-06-02", total_amount=5.5), trip("2022-06-02", total_amount=-5.5)]
-    first["2022-07"] = [trip("2022-07-02", total_amount=amount) for amount in (3.0, math.nan, math.inf)]
+    first["2022-07"] = [trip("2022-07-02", total_amount=total) for total in (3, math.nan, math.inf)]
     first["2022-09"] = [trip(passenger_count=0), trip(**{PICKUP: None}), trip(**{DROPOFF: None})]
     first["2023-04"] += first["2022-01"][:30]
     first["2023-05"] += [
-        {**row, "total_amount": -row["total_amount"]} for row in first["2021-12"][:30] if row["total_amount"]
+        {**row, "total_amount": -row["total_amount"]}
+        for row in first["2021-12"][:30]
+        if row["total_amount"]
     ]
     resent = files("2023-01", "2023-06")
     resent["2023-01"] += first["2023-01"][10:]
     resent["2023-03"] = first["2023-03"][:20]
     resent["2023-05"] = first["2023-05"][:40] + [trip(tip_amount=1.0)] * 300
     foreign = arrow_table(
-        [{**trip(), "source_file": name} for name in FOREIGN_NAMES], {"source_file": "string", **FIRST_TYPES}
+        [{**trip(), "source_file": name} for name in FOREIGN_NAMES],
+        {"source_file": "string", **FIRST_TYPES},
     )
     text = {"2024-07": [_as_text(chance, row) for row in _month_of_trips(chance, "2024-07", 400)]}
     return {

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -21,6 +23,8 @@ from tierwell.tables.table import Table
 
 T1, T2, T3 = (datetime(2025, 4, day, 6, tzinfo=UTC) for day in (1, 2, 3))
 
+FILE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in TAXI.types.items())
+
 ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
@@ -35,7 +39,9 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
-def trip(pickup: str | datetime = "2023-05-10 08:00", minutes: float = 10, **values: object) -> dict:
+def trip(
+    pickup: str | datetime = "2023-05-10 08:00", minutes: float = 10, **values: object
+) -> dict:
     """A valid trip, changed by ``values``."""
     start = at(pickup) if isinstance(pickup, str) else pickup
     usual = {
@@ -90,8 +96,13 @@ def stacked(files: Mapping[str, Iterable[dict]], types: Mapping[str, str] = TAXI
     return arrow_table(rows, {"source_file": "string", **types})
 
 
+def extract_of(spark: SparkSession, files: Mapping[str, Iterable[dict]]) -> Extract:
+    rows = spark.createDataFrame(stacked(files), f"source_file string, {FILE_SCHEMA}")
+    return Extract(rows, TAXI.naming)
+
+
 def bronze_of(spark: SparkSession, files: Mapping[str, Iterable[dict]]) -> DataFrame:
-    return bronze_rows(TAXI, Extract(spark.createDataFrame(stacked(files)), TAXI.naming).scan(), T1)
+    return bronze_rows(TAXI, extract_of(spark, files).scan(), T1)
 
 
 def trips_of(spark: SparkSession, files: Mapping[str, Iterable[dict]]) -> DataFrame:
@@ -100,7 +111,8 @@ def trips_of(spark: SparkSession, files: Mapping[str, Iterable[dict]]) -> DataFr
 
 def tuples(rows: DataFrame) -> list[tuple]:
     """All rows in a fixed order, nulls last."""
-    return sorted(map(tuple, rows.collect()), key=lambda row: [(value is None, value) for value in row])
+    found = map(tuple, rows.collect())
+    return sorted(found, key=lambda row: [(value is None, value) for value in row])
 
 
 def contents(rows: Table | DataFrame) -> list[tuple[str, float, datetime]]:
@@ -145,6 +157,18 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 def _in_utc(table: pa.Table) -> pa.Table:
     kinds = [
-        ARROW_TYPES["timestamp"] if getattr(kind, "tz", None) else kind for kind in table.schema.types
+        ARROW_TYPES["timestamp"] if getattr(kind, "tz", None) else kind
+        for kind in table.schema.types
     ]
     return table.cast(pa.schema(zip(table.column_names, kinds, strict=True)))
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def amounts(*values: float) -> list[dict]:
+    """One valid trip for each total."""
+    return [trip(total_amount=value) for value in values]

@@ -40,14 +40,16 @@ def test_compaction_keeps_rows_and_bounds_files(spark, data_dir):
 
 
 def test_estimated_percentiles_are_within_one_percent_of_rank(spark, data_dir):
-    trips, found = silver(data_dir), estimates.approx_amount_percentiles(spark, str(data_dir)).collect()
+    trips = silver(data_dir)
+    found = estimates.approx_amount_percentiles(spark, str(data_dir)).collect()
     assert len(found) == grain_count(trips)
     for row in found:
         amounts = np.sort(rows_of_grain(trips, row).total_amount)
         assert row.trip_count == len(amounts)
         for fraction, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
-            assert np.searchsorted(amounts, estimate, "left") <= (fraction + 0.01) * len(amounts) + 1
-            assert np.searchsorted(amounts, estimate, "right") >= (fraction - 0.01) * len(amounts) - 1
+            below, up_to = (np.searchsorted(amounts, estimate, side) for side in ("left", "right"))
+            assert below <= (fraction + 0.01) * len(amounts) + 1
+            assert up_to >= (fraction - 0.01) * len(amounts) - 1
 
 
 def test_estimated_route_counts_are_within_five_percent(spark, data_dir):
@@ -102,12 +104,13 @@ def test_clusters_are_stable_and_tight(spark, data_dir):
     trips = silver(data_dir, "pulocationid IS NOT NULL")
     counts = pd.crosstab(trips.pulocationid, trips.num_horas)
     counts = counts[counts.sum(axis=1) >= 50]
-    found = reports.zone_profile_clusters(spark, str(data_dir)).toPandas().sort_values("pulocationid")
+    found = reports.zone_profile_clusters(spark, str(data_dir)).orderBy("pulocationid").toPandas()
     assert found.pulocationid.tolist() == counts.index.tolist()
     assert found.trip_count.tolist() == counts.sum(axis=1).tolist()
     assert found.cluster_id.unique().tolist() == [1, 2, 3, 4]
 
-    profiles, own = counts.div(counts.sum(axis=1), axis=0).to_numpy(), found.cluster_id.to_numpy() - 1
+    profiles = counts.div(counts.sum(axis=1), axis=0).to_numpy()
+    own = found.cluster_id.to_numpy() - 1
     centres = np.array([profiles[own == cluster].mean(axis=0) for cluster in range(4)])
     distances = np.linalg.norm(profiles[:, None] - centres, axis=2)
     to_own = distances[np.arange(len(own)), own]
@@ -177,7 +180,8 @@ def test_forecast_covers_every_borough_and_hour(spark, data_dir):
     hours = borough_hours(data_dir)
     found = predictions.hourly_demand_forecast(spark, str(data_dir)).toArrow().to_pandas()
     boroughs = sorted(set(hours[hours.period < "2023-05"].borough))
-    grid = pd.MultiIndex.from_product([boroughs, pd.date_range("2023-05-01", periods=744, freq="h")])
+    may = pd.date_range("2023-05-01", periods=744, freq="h")
+    grid = pd.MultiIndex.from_product([boroughs, may])
     actual = hours.set_index(["borough", "hour_start"]).trips.reindex(grid, fill_value=0)
     assert len(found) == len(grid)
     assert found.set_index(["borough", "hour_start"]).actual_trips.to_dict() == actual.to_dict()
@@ -188,6 +192,7 @@ def test_forecast_beats_the_boroughs_mean_hour(spark, data_root):
     history = borough_hours(data_root / "sf0.1").query("period < '2023-05'")
     training_hours = sum(24 * pd.Period(period).days_in_month for period in set(history.period))
     flat = history.groupby("borough").trips.sum() / training_hours
-    found = predictions.hourly_demand_forecast(spark, str(data_root / "sf0.1")).toArrow().to_pandas()
-    errors = (found.forecast_trips - found.actual_trips, found.borough.map(flat) - found.actual_trips)
-    assert np.linalg.norm(errors[0]) <= 0.7 * np.linalg.norm(errors[1])
+    forecast = predictions.hourly_demand_forecast(spark, str(data_root / "sf0.1"))
+    found = forecast.toArrow().to_pandas()
+    error = np.linalg.norm(found.forecast_trips - found.actual_trips)
+    assert error <= 0.7 * np.linalg.norm(found.borough.map(flat) - found.actual_trips)

@@ -56,8 +56,9 @@ def plausibility(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
     flagged = F.col("is_flagged")
     kept_amount, kept_trips = (F.sum(F.when(~flagged, F.col(name))) for name in ("amount", "trips"))
+    totals = [*PERIOD_COLUMNS, "trips", "amount"]
     return (
-        patterns.unpivot([*PERIOD_COLUMNS, "trips", "amount"], list(doubts), "rule_name", "is_flagged")
+        patterns.unpivot(totals, list(doubts), "rule_name", "is_flagged")
         .groupBy(*PERIOD_COLUMNS, "rule_name")
         .agg(
             F.sum(F.when(flagged, F.col("trips")).otherwise(0)).alias("flagged"),
@@ -117,10 +118,11 @@ def amount_outliers(trips: DataFrame, fence: int = 3, min_trips: int = 5) -> Dat
         .where((total > 0) & is_finite(total))
         .select(*ROUTE, PICKUP, cents(total).alias("amount_cents"))
     )
-    quartiles = exact_percentiles(charges, ROUTE, "amount_cents", {"q1_cents": 25, "q3_cents": 75}, min_trips)
+    percents = {"q1_cents": 25, "q3_cents": 75}
+    quartiles = exact_percentiles(charges, ROUTE, "amount_cents", percents, min_trips)
     # Stored, the quartiles have a known size: if it is small the trips need no shuffle at all,
     # and if it is not, adaptive execution can split a busy route.
     quartiles = stored(quartiles.drop("value_count"))
     low, high = F.col("q1_cents"), F.col("q3_cents")
     margin = fence * (high - low)
-    return charges.join(quartiles, list(ROUTE)).where((amount < low - margin) | (amount > high + margin))
+    return charges.join(quartiles, list(ROUTE)).where(~amount.between(low - margin, high + margin))

@@ -39,7 +39,10 @@ def demand_by_daypart(trips: DataFrame) -> DataFrame:
     """Trips and revenue in each part of the day, busiest first."""
     return (
         trips.groupBy(pickup_daypart())
-        .agg(F.count("*").alias("num_qtd_corridas"), F.sum("total_amount").alias("val_total_periodo"))
+        .agg(
+            F.count("*").alias("num_qtd_corridas"),
+            F.sum("total_amount").alias("val_total_periodo"),
+        )
         .orderBy(F.desc("num_qtd_corridas"), "des_periodo")
     )
 
@@ -98,8 +101,10 @@ def restated_metrics(current: DataFrame, resent: DataFrame, periods: Sequence[Pe
         metrics_from_totals(totals, "side")
         .groupBy("metric", "bucket")
         .agg(
-            *(F.zeroifnull(on_side(side, "trip_count")).alias(f"{side}_trips") for side in ("old", "new")),
-            *(on_side(side, "metric_value").alias(f"{side}_value") for side in ("old", "new")),
+            F.zeroifnull(on_side("old", "trip_count")).alias("old_trips"),
+            F.zeroifnull(on_side("new", "trip_count")).alias("new_trips"),
+            on_side("old", "metric_value").alias("old_value"),
+            on_side("new", "metric_value").alias("new_value"),
         )
     )
 
@@ -120,6 +125,6 @@ def dashboard_cube(trips: DataFrame) -> DataFrame:
     }
     return (
         finest.cube(*dimensions)
-        .agg(grouped_by.alias("grouped_by"), *(value.alias(name) for name, value in measures.items()))
+        .agg(grouped_by.alias("grouped_by"), *(measures[name].alias(name) for name in measures))
         .select("grouped_by", *dimensions, *measures)
     )

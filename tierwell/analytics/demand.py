@@ -20,7 +20,8 @@ _SAME_WEEKDAY = (7, 14, 21, 28)
 
 def time_labels(rows: DataFrame) -> DataFrame:
     """Each row's pickup with its hour, half of the day and part of the day; null if unknown."""
-    return rows.select(PICKUP, pickup_hour(), am_pm(F.hour(PICKUP)).alias("des_am_pm"), pickup_daypart())
+    half = am_pm(F.hour(PICKUP)).alias("des_am_pm")
+    return rows.select(PICKUP, pickup_hour(), half, pickup_daypart())
 
 
 def daily_series(trips: DataFrame, low: float = 0.5, high: float = 1.5) -> DataFrame:
@@ -80,4 +81,5 @@ def weekday_hour_grid(trips: DataFrame) -> DataFrame:
 def peak_fleet(trips: DataFrame, longest_hours: int = 24) -> DataFrame:
     """Per day, the most trips under way at once. Longer trips are taken for meters left running."""
     plausible = trips.where(F.col(DROPOFF) <= F.timestamp_add("HOUR", F.lit(longest_hours), PICKUP))
-    return daily_peak_overlap(plausible, PICKUP, DROPOFF).toDF("service_date", "peak_trips", "peak_at")
+    peaks = daily_peak_overlap(plausible, PICKUP, DROPOFF)
+    return peaks.toDF("service_date", "peak_trips", "peak_at")

@@ -37,12 +37,13 @@ def trend_by_period(trips: DataFrame) -> DataFrame:
             ratio_to(12).alias("previous_year_ratio"),
         )
     )
+    year_to_date = Window.partitionBy("year").orderBy("month")
     return periods.where(F.col("trip_count").isNotNull()).select(
         *PERIOD_COLUMNS,
         "trip_count",
         "revenue",
         (F.col("revenue") / F.col("trip_count")).alias("mean_amount"),
-        F.sum("revenue").over(Window.partitionBy("year").orderBy("month")).alias("year_to_date_revenue"),
+        F.sum("revenue").over(year_to_date).alias("year_to_date_revenue"),
         "previous_month_ratio",
         "previous_year_ratio",
     )
@@ -57,7 +58,8 @@ def by_file_and_pickup_month(trips: DataFrame) -> DataFrame:
     measures = []
     for basis in ("filed", "picked_up"):
         on_basis = F.col("basis") == basis
-        count, revenue = (F.sum(F.when(on_basis, F.col(name))) for name in ("trip_count", "revenue"))
+        count = F.sum(F.when(on_basis, F.col("trip_count")))
+        revenue = F.sum(F.when(on_basis, F.col("revenue")))
         measures.append(F.zeroifnull(count).alias(f"{basis}_trips"))
         measures.append((revenue / count).alias(f"{basis}_mean_amount"))
     return counted_twice.groupBy(*period_columns(F.col("period"))).agg(*measures)
@@ -75,7 +77,8 @@ def tips_by_payment_type(trips: DataFrame) -> DataFrame:
             sum_to_cent("total_amount").alias("revenue"),
             (tips / fares).alias("tip_rate"),
         )
-        .select(*PERIOD_COLUMNS, "payment_type", "trip_count", share.alias("trip_share"), "revenue", "tip_rate")
+        .withColumn("trip_share", share)
+        .select(*PERIOD_COLUMNS, "payment_type", "trip_count", "trip_share", "revenue", "tip_rate")
     )
 
 
@@ -92,10 +95,11 @@ def net_of_refunds(trips: DataFrame) -> DataFrame:
     others = F.col("records") - F.col("refunds")
     pairs = F.least(others, F.col("refunds"))
     left = others - pairs
+    net_amount = F.sum(F.when(left > 0, left * F.col("amount")))
     return matches.groupBy(*PERIOD_COLUMNS).agg(
         F.sum("records").alias("trip_count"),
         F.sum(pairs).alias("cancelled_pairs"),
         F.sum(F.col("refunds") - pairs).alias("unmatched_refunds"),
         F.sum(left).alias("net_trips"),
-        F.try_divide(F.sum(F.when(left > 0, left * F.col("amount"))), F.sum(left)).alias("net_mean_amount"),
+        F.try_divide(net_amount, F.sum(left)).alias("net_mean_amount"),
     )

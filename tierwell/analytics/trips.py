@@ -46,10 +46,11 @@ def timed_routes(trips: DataFrame) -> DataFrame:
 
 
 def with_zones(rows: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add ``borough``, ``zone`` and ``service`` for ``pickup_`` and ``dropoff_``, null if unlisted."""
+    """Add the borough, zone name and service zone of both ends; null for an unlisted zone."""
     for end, key in (("pickup", "pulocationid"), ("dropoff", "dolocationid")):
         lookup = zones.select("location_id", "borough", "zone_name", "service_zone")
-        rows = rows.join(lookup.toDF(key, f"{end}_borough", f"{end}_zone", f"{end}_service"), key, "left")
+        lookup = lookup.toDF(key, f"{end}_borough", f"{end}_zone", f"{end}_service")
+        rows = rows.join(lookup, key, "left")
     return rows
 
 

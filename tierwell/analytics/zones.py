@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwell.analytics.business import totals_by
-from tierwell.analytics.trips import pickup_daypart, pickup_hour, timed_routes, with_route, with_zones
+from tierwell.analytics.trips import (
+    pickup_daypart,
+    pickup_hour,
+    timed_routes,
+    with_route,
+    with_zones,
+)
 from tierwell.datasets.taxi import DROPOFF, PICKUP, ROUTE
 from tierwell.functions.money import sum_to_cent
 from tierwell.operators.clustering import k_means
@@ -32,8 +38,8 @@ def busiest_pickup_zones(trips: DataFrame, zones: DataFrame, top: int = 10) -> D
 
 def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Traffic between each pair of boroughs. Zones are looked up per route, not per trip."""
-    ends = ("pickup", "dropoff")
-    boroughs = (F.coalesce(f"{end}_borough", F.lit("Unknown")).alias(f"{end}_borough") for end in ends)
+    ends = ("pickup_borough", "dropoff_borough")
+    boroughs = (F.coalesce(end, F.lit("Unknown")).alias(end) for end in ends)
     at_airport = (F.col("pickup_service") == "airport") | (F.col("dropoff_service") == "airport")
     from_borough = F.sum("trip_count").over(Window.partitionBy("pickup_borough"))
     return (
@@ -69,9 +75,8 @@ def hourly_net_flow(trips: DataFrame) -> DataFrame:
 def route_durations(trips: DataFrame) -> DataFrame:
     """The exact median and 90th percentile of travel time per route and part of the day."""
     timed = timed_routes(trips).select(*ROUTE, pickup_daypart(), "duration_seconds")
-    percentiles = exact_percentiles(
-        timed, [*ROUTE, "des_periodo"], "duration_seconds", {"median_seconds": 50, "p90_seconds": 90}
-    )
+    percents = {"median_seconds": 50, "p90_seconds": 90}
+    percentiles = exact_percentiles(timed, [*ROUTE, "des_periodo"], "duration_seconds", percents)
     return percentiles.withColumnRenamed("value_count", "trip_count")
 
 
@@ -83,14 +88,16 @@ def flow_rank(trips: DataFrame) -> DataFrame:
 
 def fastest_connections(trips: DataFrame, min_trips: int = 3) -> DataFrame:
     """The least travel time between zones, chaining the median times of well-travelled routes."""
-    medians = exact_percentiles(timed_routes(trips), ROUTE, "duration_seconds", {"cost": 50}, min_trips)
+    timed = timed_routes(trips)
+    medians = exact_percentiles(timed, ROUTE, "duration_seconds", {"cost": 50}, min_trips)
     links = medians.select(*ROUTE, "cost").toDF("source", "target", "cost")
     return shortest_paths(links).toDF("from_zone", "to_zone", "seconds", "links")
 
 
 def demand_shape_clusters(trips: DataFrame, clusters: int = 4, min_trips: int = 50) -> DataFrame:
     """Pickup zones grouped by how their trips spread over the 24 hours of the day."""
-    hours = trips.where(F.col("pulocationid").isNotNull()).groupBy("pulocationid", pickup_hour()).count()
+    located = trips.where(F.col("pulocationid").isNotNull())
+    hours = located.groupBy("pulocationid", pickup_hour()).count()
     shares = (
         F.sum(F.when(F.col("num_horas") == hour, F.col("count")).otherwise(0)) / F.sum("count")
         for hour in range(24)

@@ -48,7 +48,8 @@ def strict_cast(name: str, types: Mapping[str, str], target: str) -> Column:
         words.append("format_string(' of period %s-%s', year, month)")
     words += ["': '", f"CAST({value} AS STRING)", text_literal(f" does not fit {target}.")]
     complaint = f"raise_error(concat({', '.join(words)}))"
-    return F.expr(f"coalesce(try_cast({value} AS {target}), if({value} IS NULL, NULL, {complaint}))")
+    unless_null = f"if({value} IS NULL, NULL, {complaint})"
+    return F.expr(f"coalesce(try_cast({value} AS {target}), {unless_null})")
 
 
 def parse_text(text: Column, target: str) -> Column:

@@ -16,7 +16,7 @@ def is_finite(number: Column) -> Column:
 def cents(amount: Column) -> Column:
     """A finite amount in whole cents, halves going away from zero; otherwise null.
 
-    ``round`` would give the same values, but builds a decimal for each of them.
+    Spark's rounding function gives the same values, but builds a decimal for each of them.
     """
     scaled = amount * 100
     whole = scaled.cast("bigint")

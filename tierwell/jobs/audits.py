@@ -31,7 +31,7 @@ from tierwell.sources.uploads import audit_uploads
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which uploads are current, superseded or ignored, and how many rows did each bring?"""
-    extracts = in_parallel(spark, *(partial(read_extract, spark, data_dir, name) for name in EXTRACTS))
+    extracts = [read_extract(spark, data_dir, name) for name in EXTRACTS]
     return audit_uploads(read_table(spark, data_dir, "landing_files"), TAXI.naming, extracts)
 
 
@@ -43,7 +43,8 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
         drift = schema_drift(space.landing(name), TAXI.types)
         return drift.select(F.lit(name).alias("table_name"), "*")
 
-    return reduce(DataFrame.union, in_parallel(spark, *(partial(report, name) for name in EXTRACTS)))
+    reports = in_parallel(spark, *(partial(report, name) for name in EXTRACTS))
+    return reduce(DataFrame.union, reports)
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

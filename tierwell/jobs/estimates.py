@@ -36,7 +36,8 @@ def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of different routes per month, per year and overall, from one sketch per month."""
     summaries = sketches.distinct_summaries(with_route(read_trips(spark, data_dir)), *ROUTE)
-    estimates = sketches.estimate_distinct(_store(spark, data_dir, "gold_route_sketches", summaries))
+    summaries = _store(spark, data_dir, "gold_route_sketches", summaries)
+    estimates = sketches.estimate_distinct(summaries)
     return estimates.withColumnsRenamed({"row_count": "trip_count", "distinct_count": "routes"})
 
 

@@ -105,7 +105,9 @@ class Workspace:
     def silver_rows(self, name: str, loaded_at: datetime) -> DataFrame:
         return TAXI.silver.curate(read_bronze(self.spark, self.data_dir, name, loaded_at=loaded_at))
 
-    def seed_and_resend(self, expected: Iterable[Period], with_silver: bool = False) -> LandingFolder:
+    def seed_and_resend(
+        self, expected: Iterable[Period], with_silver: bool = False
+    ) -> LandingFolder:
         """Bring the lake to its state after the first load, and land the resent files."""
         seeds = [self.seed_bronze, self.seed_silver] if with_silver else [self.seed_bronze]
         land = partial(self.landing, "trips_resent", expected=expected)

@@ -27,8 +27,9 @@ def lake_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace three months of a loaded lake with their resent files, and read both gold views."""
     space = Workspace(spark, data_dir)
     landing = space.seed_and_resend(RELOADED_PERIODS, with_silver=True)
-    views = run_lake(TAXI, landing.path, space.namespace, INCREMENTAL, RELOADED_PERIODS, SECOND_LOAD)
-    return stacked_views(views)
+    return stacked_views(
+        run_lake(TAXI, landing.path, space.namespace, INCREMENTAL, RELOADED_PERIODS, SECOND_LOAD)
+    )
 
 
 def lake_inspect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,9 +55,8 @@ def _summaries(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
 def bronze_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a bronze that holds an earlier load from a landing folder with two layouts."""
     space = Workspace(spark, data_dir)
-    landing, _ = in_parallel(
-        spark, partial(space.landing, "trips", "trips_retyped"), partial(space.seed_bronze, "trips_resent")
-    )
+    land = partial(space.landing, "trips", "trips_retyped")
+    landing, _ = in_parallel(spark, land, partial(space.seed_bronze, "trips_resent"))
     bronze.load_full(space.lake, landing, SECOND_LOAD + timedelta(milliseconds=750))
     return space.lake.bronze.read().select(TAXI.bronze_columns)
 

@@ -1,4 +1,4 @@
-"""Models trained on earlier months and judged on the newest month of the first delivery."""
+"""Models trained on earlier months and tried on the newest month of the first delivery."""
 
 from __future__ import annotations
 
@@ -16,7 +16,8 @@ HELD_OUT = Period(2023, 5)
 
 
 def _history_and_held_out(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return trips.where(period_index() < HELD_OUT.index), trips.where(period_index() == HELD_OUT.index)
+    period = period_index()
+    return trips.where(period < HELD_OUT.index), trips.where(period == HELD_OUT.index)
 
 
 def total_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,4 +48,5 @@ def tip_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips expected in each borough and hour of the month, beside those that came."""
-    return forecast_borough_hours(read_trips(spark, data_dir), read_zones(spark, data_dir), HELD_OUT)
+    trips, zones = read_trips(spark, data_dir), read_zones(spark, data_dir)
+    return forecast_borough_hours(trips, zones, HELD_OUT)

@@ -6,7 +6,7 @@ WITH texts AS MATERIALIZED (
     FROM (UNPIVOT texts ON COLUMNS(* EXCLUDE (id, source_file, store_and_fwd_flag))
           INTO NAME name VALUE text)
     WHERE trim(text, ' ') <> ''
-), judged AS (
+), checked AS (
     SELECT cells.*, ordinal_position, coalesce(CASE
         WHEN name LIKE 'tpep%' THEN
             regexp_full_match(text, '[0-9]{4}(-[0-9]{2}){2} ([01][0-9]|2[0-3])(:[0-5][0-9]){2}')
@@ -22,7 +22,7 @@ WITH texts AS MATERIALIZED (
 ), records AS (
     SELECT id, map_from_entries(list((name, text)) FILTER (readable)) AS good,
            string_agg(name, ',' ORDER BY ordinal_position) FILTER (NOT readable) AS bad
-    FROM judged GROUP BY id
+    FROM checked GROUP BY id
 )
 SELECT good['vendorid']::BIGINT AS vendorid,
        good['tpep_pickup_datetime']::TIMESTAMP AS tpep_pickup_datetime,

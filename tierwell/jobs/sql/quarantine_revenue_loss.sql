@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT year::INT AS year, month::INT AS month,
            concat_ws(',', if(total_amount IS NULL, 'null_amount', NULL),
                      if(passenger_count >= 1, NULL, 'no_passengers'),
@@ -14,4 +14,4 @@ WITH judged AS (
 SELECT year, month, reasons, count(*) AS rejected_rows,
        coalesce(sum(billed), 0)::BIGINT AS billed_cents,
        coalesce(sum(charged) FILTER (billed IS NULL), 0)::BIGINT AS rebuilt_cents
-FROM judged WHERE reasons <> '' GROUP BY ALL
+FROM checked WHERE reasons <> '' GROUP BY ALL

@@ -5,7 +5,7 @@ WITH clocks AS (
                OVER (ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before,
            max(max(tpep_pickup_datetime::DATE) FILTER (in_period)) OVER () AS final
     FROM silver GROUP BY period
-), judged AS (
+), checked AS (
     SELECT tpep_pickup_datetime::DATE AS pickup_date, total_amount,
            coalesce(pickup_date + 3 < final, false) AS closed,
            coalesce(pickup_date + 3 < before, false) AS late
@@ -15,4 +15,4 @@ SELECT pickup_date, closed, count(*) FILTER (NOT late) AS trip_count,
        round(sum(if(late, 0, total_amount)), 2) AS revenue, count(*) FILTER (late) AS late_trips,
        round(sum(if(late, total_amount, 0)), 2) AS late_revenue,
        if(late_trips > 0, strftime(pickup_date, '%Y-%m'), NULL) AS reload_period
-FROM judged GROUP BY pickup_date, closed
+FROM checked GROUP BY pickup_date, closed

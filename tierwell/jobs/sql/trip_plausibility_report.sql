@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT year, month, total_amount,
            total_amount <= 0 AS non_positive_amount,
            duration <= 0 AS not_after_pickup,
@@ -11,5 +11,5 @@ WITH judged AS (
 )
 SELECT year, month, rule_name, count(*) FILTER (met) AS flagged,
        avg(total_amount) FILTER (NOT met) AS mean_amount_without
-FROM judged UNPIVOT (met FOR rule_name IN (COLUMNS(* EXCLUDE (year, month, total_amount))))
+FROM checked UNPIVOT (met FOR rule_name IN (COLUMNS(* EXCLUDE (year, month, total_amount))))
 GROUP BY ALL

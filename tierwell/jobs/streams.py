@@ -6,12 +6,11 @@ their checkpoints, take in what has arrived and stop, just as a scheduled job wo
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tierwell.analytics.trips import valid_trips
 from tierwell.datasets.taxi import SILVER_TYPES, TAXI, TRIP_KEY
@@ -21,23 +20,26 @@ from tierwell.periods import PERIOD_COLUMNS
 from tierwell.session import in_parallel
 from tierwell.streaming import layers, trips
 from tierwell.streaming.cutoff import DailyCutoff
-from tierwell.streaming.sinks import drain
+from tierwell.streaming.sinks import Writers, drain
 from tierwell.tables.table import Table
 
-Writers = Mapping[str, DataStreamWriter]
+WAVES = 2
 
 
-def replay(space: Workspace, build: Callable[..., Writers], *names: str, waves: int = 2) -> None:
+def replay(
+    space: Workspace, build: Callable[..., Writers], *names: str, keeps_state: bool = False
+) -> None:
     """Drain the writers that ``build`` makes from one bronze stream per extract, wave by wave."""
+    spark = space.spark
+    state_partitions = spark.sparkContext.defaultParallelism if keeps_state else None
     feeds = [(space.extract(name), space.landing()) for name in names]
-    arrivals = [extract.replay(landing, waves) for extract, landing in feeds]
-    next_wave = [partial(next, arriving, None) for arriving in arrivals]
-    while None not in in_parallel(space.spark, *next_wave):
+    next_wave = [partial(next, extract.replay(landing, WAVES), None) for extract, landing in feeds]
+    while None not in in_parallel(spark, *next_wave):
         streams = (
             layers.bronze_stream(TAXI, landing, extract.file_schema, FIRST_LOAD)
             for extract, landing in feeds
         )
-        drain(build(*streams), f"{space.root}/checkpoints")
+        drain(spark, build(*streams), f"{space.root}/checkpoints", state_partitions)
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,8 @@ def stream_period_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir)
 
     def keep_latest(first: DataFrame, resent: DataFrame) -> Writers:
-        first, resent = first.withColumn("delivery", F.lit(1)), resent.withColumn("delivery", F.lit(2))
+        first = first.withColumn("delivery", F.lit(1))
+        resent = resent.withColumn("delivery", F.lit(2))
         return layers.keep_latest_delivery(space.lake.bronze, first.unionByName(resent))
 
     replay(space, keep_latest, "trips", "trips_resent")
@@ -74,7 +77,11 @@ def stream_gold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of the three business metrics current as trips arrive."""
     space = Workspace(spark, data_dir)
     table = Table(space.namespace, "gold_live_metrics")
-    replay(space, lambda bronze: trips.business_metrics(table, valid_trips(bronze)), "trips")
+
+    def aggregate(bronze: DataFrame) -> Writers:
+        return trips.business_metrics(table, valid_trips(bronze))
+
+    replay(space, aggregate, "trips", keeps_state=True)
     return table.read()
 
 
@@ -82,7 +89,11 @@ def stream_zone_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep demand per zone and clock hour current, revising hours when late trips arrive."""
     space = Workspace(spark, data_dir)
     table = space.table("gold_zone_hours")
-    replay(space, lambda bronze: trips.zone_hourly_demand(table, valid_trips(bronze)), "trips")
+
+    def aggregate(bronze: DataFrame) -> Writers:
+        return trips.zone_hourly_demand(table, valid_trips(bronze))
+
+    replay(space, aggregate, "trips", keeps_state=True)
     return table.read().drop(*PERIOD_COLUMNS)
 
 
@@ -98,7 +109,7 @@ def stream_refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link refunds to their charges as they arrive, whichever comes first."""
     space = Workspace(spark, data_dir)
     matches, ledger = space.table("refund_matches"), space.table("charges_and_refunds")
-    replay(space, lambda bronze: trips.refund_matches(matches, ledger, valid_trips(bronze)), "trips")
+    replay(space, lambda rows: trips.refund_matches(matches, ledger, valid_trips(rows)), "trips")
     return matches.read().select(*TRIP_KEY, "refunded_amount")
 
 

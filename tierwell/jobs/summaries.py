@@ -20,10 +20,12 @@ def load_summary(rows: DataFrame, *measures: Column, by: str = STAMP_COLUMN) ->
 
 def stacked_views(views: Mapping[str, DataFrame]) -> DataFrame:
     """Both taxi views in one shape: ``view_name, bucket, des_am_pm, mean_value, dat_import``."""
+    no_label = F.lit(None).cast("string")
     amounts = views[AMOUNT_VIEW].select(
-        F.lit(AMOUNT_VIEW), "des_mes", F.lit(None).cast("string"), "val_media_total_mes", STAMP_COLUMN
+        F.lit(AMOUNT_VIEW), "des_mes", no_label, "val_media_total_mes", STAMP_COLUMN
     )
     passengers = views[PASSENGERS_VIEW].select(
         F.lit(PASSENGERS_VIEW), "num_horas", "des_am_pm", "val_media_passageiros_hora", STAMP_COLUMN
     )
-    return amounts.union(passengers).toDF("view_name", "bucket", "des_am_pm", "mean_value", STAMP_COLUMN)
+    both = amounts.union(passengers)
+    return both.toDF("view_name", "bucket", "des_am_pm", "mean_value", STAMP_COLUMN)

@@ -56,7 +56,7 @@ class AdditiveModel:
             .agg(F.avg(target).alias("label"), F.count("*").alias("weight"))
         )
         with scratch_folder(rows.sparkSession) as scratch:
-            examples, row_count = stored_and_measured(examples, F.sum("weight"), scratch / "examples")
+            examples, row_count = stored_and_measured(examples, F.sum("weight"), scratch / "rows")
             if not row_count:
                 raise BadRequest("there are no rows to learn from")
             estimator = (LogisticRegression if self.binary else LinearRegression)(

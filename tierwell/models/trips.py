@@ -59,7 +59,8 @@ def predict_price(trips: DataFrame, path: object) -> DataFrame:
 
 def train_duration(trips: DataFrame, path: object) -> None:
     """Learns from ``timed_routes``. Both directions of a route share one effect."""
-    terms = (_ZONE_PAIR, "pulocationid", "dolocationid", "pulocationid = dolocationid", _HOUR_BY_DAY_KIND)
+    within_zone = "pulocationid = dolocationid"
+    terms = (_ZONE_PAIR, "pulocationid", "dolocationid", within_zone, _HOUR_BY_DAY_KIND)
     target = _clipped_log("duration_seconds", 30, 4 * 3600)
     AdditiveModel(terms, target, hash_bits=18, prior_rows=0.3).train(trips, path)
 
@@ -72,7 +73,8 @@ def predict_duration(trips: DataFrame, path: object) -> DataFrame:
 def card_paid(trips: DataFrame) -> DataFrame:
     """Charges paid by card, the only ones whose tip is recorded, with ``tipped``."""
     by_card = charged(trips).where(F.col("payment_type") == CARD_PAYMENT)
-    return by_card.where(F.col("tip_amount").isNotNull()).withColumn("tipped", F.col("tip_amount") > 0)
+    tip = F.col("tip_amount")
+    return by_card.where(tip.isNotNull()).withColumn("tipped", tip > 0)
 
 
 def train_tipping(trips: DataFrame, path: object) -> None:

@@ -49,7 +49,8 @@ def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
     One aggregation over both sides replaces an outer join, and folds copies before the shuffle.
     """
-    both = old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
+    both = old.withColumn("_is_new", F.lit(False))
+    both = both.unionByName(new.withColumn("_is_new", F.lit(True)))
     is_new = F.col("_is_new")
     return (
         both.groupBy(*map(quoted, old.columns))

@@ -91,10 +91,12 @@ def drift_between_periods(rows: DataFrame, value: str, unit: float = 0.01) -> Da
     )
 
     whole = Window.partitionBy("period")
-    blocks = steps.groupBy("period", "block").agg(F.sum("new").alias("new"), F.sum("old").alias("old"))
+    sizes = (F.sum(side).alias(side) for side in ("new", "old"))
+    blocks = steps.groupBy("period", "block").agg(*sizes)
     for side in ("new", "old"):
         below = F.sum(side).over(whole.orderBy("block")) - F.col(side)
-        blocks = blocks.withColumns({f"{side}_rows": F.sum(side).over(whole), f"{side}_below": below})
+        total = F.sum(side).over(whole)
+        blocks = blocks.withColumns({f"{side}_rows": total, f"{side}_below": below})
     blocks = blocks.where("new_rows > 0 AND old_rows > 0").drop("new", "old")
 
     def share_up_to_value(side: str) -> Column:

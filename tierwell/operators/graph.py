@@ -59,7 +59,8 @@ def _random_walk(edges: DataFrame, damping: float) -> DataFrame:
     """
     nodes = edges.select(F.explode(F.array("source", "target")).alias("target")).distinct()
     hub = F.lit(None).cast(edges.schema["source"].dataType)
-    followed = edges.select("source", "target", "weight").union(nodes.select(hub, "target", F.lit(1)))
+    from_hub = nodes.select(hub, "target", F.lit(1))
+    followed = edges.select("source", "target", "weight").union(from_hub)
     totals = (
         followed.select("source", "weight")
         .union(nodes.select("target", F.lit(0)))
@@ -82,16 +83,14 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     """
     with scratch_folder(links.sparkSession) as scratch:
         links = stored(links.where(F.col("source") != F.col("target")), scratch / "links")
-        onward = links.select(
-            F.col("source").alias("target"), F.col("target").alias("next"), F.col("cost").alias("step")
-        )
+        onward = links.selectExpr("source AS target", "target AS next", "cost AS step")
         best = links.select("source", "target", "cost", F.lit(1).alias("hops"))
         for hops in itertools.count(2):
             extended = (
                 best.where(F.col("hops") == hops - 1)
                 .join(onward, "target")
                 .where(F.col("source") != F.col("next"))
-                .select("source", F.col("next").alias("target"), (F.col("cost") + F.col("step")).alias("offer"))
+                .selectExpr("source", "next AS target", "cost + step AS offer")
             )
             known_is_best = F.coalesce(F.min("cost") <= F.min("offer"), F.min("offer").isNull())
             merged = (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,7 +64,9 @@ def profile_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def reconcile_layers(bronze: DataFrame, silver: DataFrame, curation: Curation, amount: str) -> DataFrame:
+def reconcile_layers(
+    bronze: DataFrame, silver: DataFrame, curation: Curation, amount: str
+) -> DataFrame:
     """Per period of bronze: rows and money in both layers, and how often each rule fails.
 
     Each layer is measured on its own, so a silver that has fallen behind shows as a difference.

@@ -22,11 +22,13 @@ FREQUENT_ITEMS_TRACKED = 6000
 
 
 def _summarize(rows: DataFrame, sketch: Column) -> DataFrame:
-    return rows.groupBy(*PERIOD_COLUMNS).agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
+    periods = rows.groupBy(*PERIOD_COLUMNS)
+    return periods.agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
 
 
 def _roll_up(summaries: DataFrame, merged: Column) -> DataFrame:
-    grain = F.when(F.grouping("year") == 1, "all").when(F.grouping("month") == 1, "year").otherwise("month")
+    all_years, all_months = F.grouping("year") == 1, F.grouping("month") == 1
+    grain = F.when(all_years, "all").when(all_months, "year").otherwise("month")
     return summaries.rollup(*PERIOD_COLUMNS).agg(
         grain.alias("grain"), F.sum("row_count").alias("row_count"), merged.alias("sketch")
     )
@@ -68,7 +70,7 @@ def frequent_item_summaries(rows: DataFrame, item: Column) -> DataFrame:
 
 
 def estimate_frequent_items(summaries: DataFrame, min_share: float) -> DataFrame:
-    """Per ``year``: each ``item`` whose ``estimate`` reaches a share of the year's ``row_count``."""
+    """Per ``year``: each ``item`` whose ``estimate`` reaches a share of its ``row_count``."""
     tracked = F.lit(FREQUENT_ITEMS_TRACKED)
     years = summaries.groupBy("year").agg(
         F.sum("row_count").alias("row_count"),

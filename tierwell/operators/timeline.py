@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tierwell.functions.clock import day_start, epoch_seconds, whole_seconds_between
 
 
-def silent_stretches(rows: DataFrame, keys: Sequence[str], time: str, longer_than: timedelta) -> DataFrame:
+def silent_stretches(
+    rows: DataFrame, keys: Sequence[str], time: str, longer_than: timedelta
+) -> DataFrame:
     """Neighbouring times of a key that lie too far apart: ``gap_start, gap_end, gap_seconds``.
 
     Time is cut into slots shorter than the limit. No gap fits inside a slot, so only each slot's
@@ -24,8 +26,9 @@ def silent_stretches(rows: DataFrame, keys: Sequence[str], time: str, longer_tha
         .agg(F.min(time).alias("gap_end"), F.max(time).alias("_last"))
     )
     start, end = F.col("gap_start"), F.col("gap_end")
+    in_order = Window.partitionBy(*keys).orderBy("_slot")
     return (
-        slots.withColumn("gap_start", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_slot")))
+        slots.withColumn("gap_start", F.lag("_last").over(in_order))
         .where(end - start > F.lit(longer_than))
         .select(*keys, start, end, whole_seconds_between(start, end).alias("gap_seconds"))
     )
@@ -44,21 +47,20 @@ def daily_peak_overlap(rows: DataFrame, start: str, end: str, slot_seconds: int
     )
     midnight = F.timestamp_add("DAY", F.col("_night"), day_start(opens))
     same_day_close = F.when(day_start(closes) == midnight, closes)
+    both_ends = F.stack(F.lit(2), F.greatest(opens, midnight), F.lit(1), same_day_close, F.lit(-1))
+    at = F.col("at")
     changes = (
         pieces.where(midnight < closes)
-        .select(
-            F.stack(F.lit(2), F.greatest(opens, midnight), F.lit(1), same_day_close, F.lit(-1)).alias("at", "change")
-        )
-        .where(F.col("at").isNotNull())
-        .groupBy("at")
+        .select(both_ends.alias("at", "change"))
+        .where(at.isNotNull())
+        .groupBy(at)
         .agg(F.sum("change").alias("change"))
-        .withColumns(
-            {"day": F.col("at").cast("date"), "slot": F.floor(epoch_seconds(F.col("at")) / slot_seconds)}
-        )
+        .withColumns({"day": at.cast("date"), "slot": F.floor(epoch_seconds(at) / slot_seconds)})
     )
-    first_highest = F.min(F.struct((-F.col("level")).alias("depth"), "at"))
+    within_slot = Window.partitionBy("day", "slot").orderBy(at)
+    first_highest = F.min(F.struct((-F.col("level")).alias("depth"), at))
     slots = (
-        changes.withColumn("level", F.sum("change").over(Window.partitionBy("day", "slot").orderBy("at")))
+        changes.withColumn("level", F.sum("change").over(within_slot))
         .groupBy("day", "slot")
         .agg(F.sum("change").alias("change"), first_highest.alias("top"))
     )

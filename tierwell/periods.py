@@ -100,6 +100,9 @@ class FileNaming:
         if not re.fullmatch(r"[A-Za-z0-9._-]*", self.prefix + self.suffix):
             raise BadRequest("file names may hold only ASCII letters, digits, '.', '_' and '-'")
 
+    def __str__(self) -> str:
+        return f"{self.prefix}YYYY-MM{self.suffix}"
+
     @property
     def _pattern(self) -> str:
         return re.escape(self.prefix) + _PERIOD_PATTERN + re.escape(self.suffix)

@@ -25,7 +25,15 @@ from tierwell.operators.conform import (
     stamped,
     unreadable_text,
 )
-from tierwell.periods import PERIOD_COLUMNS, STAMP_COLUMN, Period, Periods, in_periods, parse_periods, periods_of
+from tierwell.periods import (
+    PERIOD_COLUMNS,
+    STAMP_COLUMN,
+    Period,
+    Periods,
+    in_periods,
+    parse_periods,
+    periods_of,
+)
 from tierwell.plans.lake import Lake
 from tierwell.plans.merging import upsert
 from tierwell.session import metadata_frame
@@ -55,7 +63,8 @@ def bronze_rows(
         accepted = set.intersection(*(set(frame.columns) for frame in frames))
     else:
         accepted = set(known_types)
-        extras = {name: known_types[name] for name in known_types if name not in dataset.bronze_columns}
+        usual = dataset.bronze_columns
+        extras = {name: kind for name, kind in known_types.items() if name not in usual}
         frames = [_with_extras(frame, dataset, extras) for frame in frames]
     for layout, frame in zip(layouts, frames, strict=True):
         if not allow_new_columns and (new := sorted(set(frame.columns) - accepted)):

@@ -1,9 +1,10 @@
-"""Judging resent files before they may replace published data."""
+"""Checking resent files before they may replace published data."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,20 @@ from tierwell.plans.lake import Lake
 from tierwell.session import metadata_frame
 from tierwell.sources.monthly import MonthlySource
 
-_VERDICT_SCHEMA = (
+_ASSESSMENT_SCHEMA = (
     "year int, month int, old_rows bigint, new_rows bigint, valid_rows bigint, decision string"
 )
 
 
+class Assessment(NamedTuple):
+    year: int
+    month: int
+    old_rows: int
+    new_rows: int
+    valid_rows: int
+    decision: str
+
+
 @dataclass(frozen=True)
 class QualityGate:
     """A file passes if enough of its rows are valid and it is not much smaller than the last."""
@@ -32,33 +42,41 @@ class QualityGate:
             and 100 * new_rows >= self.min_size_percent * old_rows
         )
 
+    def assess(self, lake: Lake, source: MonthlySource) -> list[Assessment]:
+        """Measure each monthly file and decide on it, changing nothing."""
+        index, periods = period_index(), source.periods()
+        if not periods:
+            return []
+        rows = bronze.bronze_rows(lake.dataset, source.scan(), allow_new_columns=True)
+        is_valid = lake.dataset.silver.passes(rows)
+        measured = rows.groupBy(index).agg(F.struct(F.count("*"), F.count_if(is_valid)))
+        offered, stored = dict(measured.collect()), {}
+        if lake.bronze.exists():
+            stored = dict(lake.bronze.read(periods).groupBy(index).count().collect())
+
+        files = []
+        for period in periods:
+            counts = (stored.get(period.index, 0), *offered.get(period.index, (0, 0)))
+            decision = "published" if self.passes(*counts) else "held"
+            files.append(Assessment(period.year, period.month, *counts, decision))
+        return files
+
     def publish(
         self, lake: Lake, source: MonthlySource, loaded_at: datetime | None = None
     ) -> DataFrame:
         """Load the files that pass into bronze and silver, and hold back the others.
 
-        All decisions are taken before the first write. Returns one row per file with rows,
-        including the number of rows that its period has in silver afterwards.
+        All decisions are taken before the first write. Returns them, each with the number of
+        rows that its period has in silver afterwards.
         """
-        rows = bronze.bronze_rows(lake.dataset, source.scan())
-        period = period_index().alias("period")
-        offered = rows.groupBy(period).agg(F.count("*"), F.count_if(lake.dataset.silver.passes(rows)))
-        files = {Period.from_index(index): counts for index, *counts in offered.collect()}
-        stored = {}
-        if lake.bronze.exists():
-            stored = dict(lake.bronze.read(files).groupBy(period).count().collect())
-
-        verdicts, accepted = [], []
-        for file, (new_rows, valid_rows) in sorted(files.items()):
-            counts = (stored.get(file.index, 0), new_rows, valid_rows)
-            if self.passes(*counts):
-                accepted.append(file)
-            verdicts.append((file.year, file.month, *counts, "published" if file in accepted else "held"))
-        if accepted:
-            silver.refresh(lake, bronze.load_periods(lake, source, accepted, loaded_at))
-
-        report = metadata_frame(lake.spark, verdicts, _VERDICT_SCHEMA)
+        files = self.assess(lake, source)
+        passed = [file for file in files if file.decision == "published"]
+        if periods := [Period(file.year, file.month) for file in passed]:
+            silver.refresh(lake, bronze.load_periods(lake, source, periods, loaded_at))
+
+        report = metadata_frame(lake.spark, files, _ASSESSMENT_SCHEMA)
         if not lake.silver.exists():
             return report.withColumn("silver_rows", F.lit(0).cast("bigint"))
-        kept = lake.silver.read(files).groupBy(*PERIOD_COLUMNS).agg(F.count("*").alias("silver_rows"))
+        assessed = lake.silver.read(Period(file.year, file.month) for file in files)
+        kept = assessed.groupBy(*PERIOD_COLUMNS).agg(F.count("*").alias("silver_rows"))
         return report.join(kept, list(PERIOD_COLUMNS), "left").fillna(0, "silver_rows")

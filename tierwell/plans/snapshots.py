@@ -16,10 +16,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierwell.errors import naming_data_faults
 from tierwell.functions.names import quoted
 from tierwell.operators.conform import load_stamp
 from tierwell.periods import PERIOD_COLUMNS, STAMP_COLUMN, Period, Periods, parse_periods
-from tierwell.errors import naming_data_faults
 from tierwell.plans.bronze import bronze_rows
 from tierwell.plans.lake import Lake
 from tierwell.session import metadata_frame
@@ -43,7 +43,8 @@ class SnapshotBronze:
         self.dataset = lake.dataset
         root = StoragePath(lake.spark, f"{lake.bronze.location}_snapshots")
         self._data, self._manifests = root / "data", root / "published"
-        self._types = {**lake.dataset.types, "year": "string", "month": "string", STAMP_COLUMN: "timestamp"}
+        marks = {"year": "string", "month": "string", STAMP_COLUMN: "timestamp"}
+        self._types = {**lake.dataset.types, **marks}
 
     def load_periods(
         self, source: MonthlySource, periods: Periods, loaded_at: datetime | None = None
@@ -73,8 +74,9 @@ class SnapshotBronze:
         folders = [f"{self._data}/{folder}" for folder in self._current_folders()]
         if not folders:
             return metadata_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(f"{schema}, load_id string").option("basePath", str(self._data))
-        return reader.parquet(*folders).select(*map(quoted, self._types))
+        reader = self.spark.read.schema(f"{schema}, load_id string")
+        rows = reader.option("basePath", str(self._data)).parquet(*folders)
+        return rows.select(*map(quoted, self._types))
 
     def _folder(self, load: StagedLoad, period: Period) -> str | None:
         """Where a period's rows lie; none if its file was empty."""

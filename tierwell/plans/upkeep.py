@@ -70,18 +70,20 @@ def move_periods(origin: PeriodTable, target: PeriodTable, periods: Periods) ->
     target.replace_periods(rows, periods, widen=True)
     before, after = (table.read(periods).select(*PERIOD_COLUMNS) for table in (origin, target))
     if short := row_changes(before, after).first():
-        raise LakeError(f"the copy of {short.year}-{short.month} in {target.location} is incomplete")
+        raise LakeError(f"the copy of {short.year}-{short.month} in {target.name} is incomplete")
     origin.drop_periods(periods)
     return periods
 
 
-def archive_old_periods(table: PeriodTable, archive: PeriodTable, keep_months: int = 12) -> list[Period]:
+def archive_old_periods(
+    table: PeriodTable, archive: PeriodTable, keep_months: int = 12
+) -> list[Period]:
     """Keep the latest period and the calendar months before it; move the rest to an archive."""
     if keep_months < 1:
         raise BadRequest("at least one month must be kept")
     stored = table.periods()
     old = [period for period in stored if period.index <= stored[-1].index - keep_months]
-    return old and move_periods(table, archive, old)
+    return move_periods(table, archive, old) if old else []
 
 
 def export_periods(table: PeriodTable, periods: Periods, folder: object) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 T = TypeVar("T")
@@ -18,13 +18,29 @@ MAX_PARALLEL_JOBS = 8
 
 
 def build_session(
-    name: str = "tierwell", master: str | None = None, settings: Mapping[str, object] | None = None
+    name: str = "tierwell", master: str | None = None, config: Mapping[str, object] | None = None
 ) -> SparkSession:
     """Start a session. No result depends on a setting, so any existing session does as well."""
     builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map=dict(config or {})).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
@@ -36,6 +52,6 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
 
 def metadata_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A DataFrame of a few bookkeeping rows. Going through Arrow needs no Python worker."""
-    fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    fields, rows = StructType.fromDDL(schema), list(rows)
+    columns = {name: [row[position] for row in rows] for position, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields)

@@ -27,7 +27,8 @@ def schema_drift(landing: LandingFolder, types: Mapping[str, str]) -> DataFrame:
             name, found = field.name.lower(), field.dataType.simpleString()
             declared = types.get(name)
             status = "extra" if declared is None else "same" if declared == found else "retyped"
-            report.append((file.name, field.name, position, found, declared, status, name != field.name))
+            renamed = name != field.name
+            report.append((file.name, field.name, position, found, declared, status, renamed))
         present = {name.lower() for name in file.schema.names}
         for name in (name for name in types if name not in present):
             report.append((file.name, name, None, None, types[name], "missing", False))

@@ -55,7 +55,7 @@ class LandingFolder:
         for file in self.files(periods):
             by_schema[file.schema.json()].append(file)
         if not by_schema:
-            raise MissingFile(f"{self.path} holds no file named like {self.naming.glob}")
+            raise MissingFile(f"{self.path} holds no file named {self.naming}")
         return [self._layout(files) for files in by_schema.values()]
 
     def stream(self, schema: StructType, max_batch_bytes: int | None = None) -> DataFrame:
@@ -69,8 +69,9 @@ class LandingFolder:
 
     def add_empty_file(self, period: Period, schema: StructType) -> None:
         """Deliver a valid file without rows. Loading it clears its period."""
-        no_rows = self.spark.range(0).select(*(F.lit(None).cast(field.dataType) for field in schema))
-        no_rows.toDF(*schema.names).write.parquet(f"{self.path}/{self.naming.name_of(period)}")
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+        no_rows = self.spark.range(0).select(*nulls)
+        no_rows.write.parquet(f"{self.path}/{self.naming.name_of(period)}")
 
     def _open(self, period: Period) -> MonthlyFile:
         name = self.naming.name_of(period)

@@ -45,6 +45,7 @@ def audit_uploads(uploads: DataFrame, naming: FileNaming, extracts: Sequence[Ext
     )
     sizes = reduce(DataFrame.union, held).groupBy("held_in", "file_name").count()
     monthly = F.col("current_id").isNotNull()
+    period = F.when(monthly, F.concat_ws("-", *naming.period_columns(name).values()))
     status = (
         F.when(~monthly, "ignored")
         .when(F.col("upload_id") == F.col("current_id"), "current")
@@ -56,7 +57,7 @@ def audit_uploads(uploads: DataFrame, naming: FileNaming, extracts: Sequence[Ext
         .select(
             "upload_id",
             "file_name",
-            F.when(monthly, F.concat_ws("-", *naming.period_columns(name).values())).alias("period"),
+            period.alias("period"),
             status.alias("status"),
             F.coalesce("count", F.lit(0)).alias("row_count"),
         )

@@ -8,15 +8,17 @@ of their periods, so files that arrive in order give the same result however the
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tierwell.analytics.trips import month_offset
 from tierwell.datasets.taxi import PICKUP
 from tierwell.periods import Period, per_period, period_index, periods_of
 from tierwell.plans.merging import append_batch
+from tierwell.streaming.sinks import Writers
 from tierwell.tables.namespace import Namespace
 from tierwell.tables.table import PeriodTable, clustered_by_period
 
@@ -34,32 +36,27 @@ class DailyCutoff:
         self.totals = PeriodTable(namespace, "gold_daily_totals")
         self.late_trips = PeriodTable(namespace, "late_trips")
 
-    def writers(self, trips: DataFrame) -> dict[str, DataStreamWriter]:
+    def writers(self, trips: DataFrame) -> Writers:
         self.totals.create(StructType.fromDDL(_TOTALS_SCHEMA))
         return {"daily_cutoff": trips.writeStream.foreachBatch(self.apply)}
 
     def apply(self, trips: DataFrame, batch_id: int) -> None:
-        """Only earlier batches set the clock, so a repeated batch is split the same way again."""
+        """Add a batch to the totals, and divert its trips of closed days."""
         day, trusted = F.col(PICKUP).cast("date"), month_offset() == 0
-        files = trips.groupBy(period_index()).agg(F.max(F.when(trusted, F.unix_date(day)))).collect()
-        clock, clock_at = self._clock(F.col("batch_id") < batch_id), {}
-        for index, latest in sorted(files):
-            if clock is not None:
-                clock_at[Period.from_index(index)] = clock
-            clock = max((value for value in (clock, latest) if value is not None), default=None)
-
-        touched = [Period.from_index(index) for index, _ in files]
-        is_late = self._is_closed(day, per_period(clock_at))
-        totals = trips.groupBy("year", "month", day.alias("pickup_date"), is_late.alias("is_late")).agg(
+        latest_days = trips.groupBy(period_index()).agg(F.max(F.when(trusted, F.unix_date(day))))
+        files = {Period.from_index(index): latest for index, latest in latest_days.collect()}
+        is_late = self._is_closed(day, per_period(self._clocks_on_arrival(files, batch_id)))
+        days = trips.groupBy("year", "month", day.alias("pickup_date"), is_late.alias("is_late"))
+        totals = days.agg(
             F.max(trusted).alias("moves_clock"),
             F.count("*").alias("trips"),
             F.sum("total_amount").alias("amount"),
         )
-        append_batch(self.late_trips, clustered_by_period(trips.where(is_late)), batch_id, touched)
-        append_batch(self.totals, clustered_by_period(totals), batch_id, touched)
+        for table, rows in ((self.late_trips, trips.where(is_late)), (self.totals, totals)):
+            append_batch(table, clustered_by_period(rows), batch_id, list(files))
 
     def report(self) -> DataFrame:
-        """Per day: whether it is closed, its totals, what came too late, and the month to reload."""
+        """Per day: whether it is closed, its totals, what came too late and the month to reload."""
         day, late = F.col("pickup_date"), F.col("is_late")
 
         def total(name: str, side: Column) -> Column:
@@ -79,8 +76,19 @@ class DailyCutoff:
 
     def periods_to_reload(self) -> list[Period]:
         """The months whose closed days lack trips that came too late."""
-        late = self.totals.read().where("is_late")
-        return periods_of(late.select(F.year("pickup_date").alias("year"), F.month("pickup_date").alias("month")))
+        late, day = self.totals.read().where("is_late"), F.col("pickup_date")
+        return periods_of(late.withColumns({"year": F.year(day), "month": F.month(day)}))
+
+    def _clocks_on_arrival(
+        self, latest_days: Mapping[Period, int | None], batch_id: int
+    ) -> dict[Period, int]:
+        """The clock as each file of a batch finds it, whether or not the batch has run before."""
+        clock, clocks = self._clock(F.col("batch_id") < batch_id), {}
+        for period, latest in sorted(latest_days.items()):
+            if clock is not None:
+                clocks[period] = clock
+            clock = max((day for day in (clock, latest) if day is not None), default=None)
+        return clocks
 
     def _is_closed(self, day: Column, clock: Column) -> Column:
         return (F.unix_date(day) + self.grace_days < clock).eqNullSafe(True)

@@ -7,7 +7,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tierwell.datasets.dataset import Dataset
@@ -17,7 +16,7 @@ from tierwell.plans.lake import Lake
 from tierwell.plans.merging import append_batch, with_batch_id
 from tierwell.sources.landing import LandingFolder
 from tierwell.sources.monthly import Layout
-from tierwell.streaming.sinks import appending_to
+from tierwell.streaming.sinks import Writers, appending_to
 from tierwell.tables.table import PeriodTable
 
 
@@ -28,17 +27,20 @@ def bronze_stream(
     loaded_at: datetime | None = None,
     max_batch_bytes: int | None = None,
 ) -> DataFrame:
-    """Arriving files of one declared layout as bronze rows. Union the streams of several layouts."""
+    """Arriving files of one declared layout as bronze rows, all with the same stamp.
+
+    Give each layout a landing folder and a stream of its own, and union the streams.
+    """
     layout = Layout(str(landing.path), landing.stream(schema, max_batch_bytes))
     return bronze_rows(dataset, [layout], loaded_at)
 
 
-def ingest(lake: Lake, bronze: DataFrame) -> dict[str, DataStreamWriter]:
+def ingest(lake: Lake, bronze: DataFrame) -> Writers:
     """Append a stream of bronze rows to bronze."""
     return {"bronze": appending_to(lake.bronze, bronze)}
 
 
-def curate(lake: Lake, bronze: DataFrame) -> dict[str, DataStreamWriter]:
+def curate(lake: Lake, bronze: DataFrame) -> Writers:
     """Append each bronze row of a stream to either silver or the quarantine. Keeps no state."""
     curation = lake.dataset.silver
     return {
@@ -47,7 +49,7 @@ def curate(lake: Lake, bronze: DataFrame) -> dict[str, DataStreamWriter]:
     }
 
 
-def keep_latest_delivery(table: PeriodTable, bronze: DataFrame) -> dict[str, DataStreamWriter]:
+def keep_latest_delivery(table: PeriodTable, bronze: DataFrame) -> Writers:
     """Keep in each period only the rows with its highest ``delivery`` number, in any order."""
     table.create(with_batch_id(bronze, 0).schema)
     return {"deliveries": bronze.writeStream.foreachBatch(partial(apply_deliveries, table))}

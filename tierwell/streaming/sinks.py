@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tierwell.errors import BadRequest, naming_data_faults
 from tierwell.periods import PERIOD_COLUMNS
+from tierwell.session import settings
 from tierwell.tables.table import PeriodTable
 
+Writers = Mapping[str, DataStreamWriter]
+
 
 def appending_to(table: PeriodTable, stream: DataFrame) -> DataStreamWriter:
     """Append each row exactly once. The table then belongs to this stream alone.
@@ -25,16 +28,25 @@ def appending_to(table: PeriodTable, stream: DataFrame) -> DataStreamWriter:
     return writer.option("path", table.location)
 
 
-def drain(writers: Mapping[str, DataStreamWriter], checkpoints: object) -> None:
+def drain(
+    spark: SparkSession,
+    writers: Writers,
+    checkpoints: object,
+    state_partitions: int | None = None,
+) -> None:
     """Run named writers side by side over all input that has arrived, then stop them.
 
     Each keeps its progress under its name in ``checkpoints`` and resumes there next time.
+    Every state partition writes files in every batch, so aggregates with a small state should
+    ask for fewer ``state_partitions`` than the session uses for shuffles of whole tables.
     """
     queries = []
+    sizing = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
     try:
-        for name, writer in writers.items():
-            writer = writer.option("checkpointLocation", f"{checkpoints}/{name}")
-            queries.append(writer.trigger(availableNow=True).start())
+        with settings(spark, sizing):
+            for name, writer in writers.items():
+                writer = writer.option("checkpointLocation", f"{checkpoints}/{name}")
+                queries.append(writer.trigger(availableNow=True).start())
         with naming_data_faults():
             for query in queries:
                 query.awaitTermination()

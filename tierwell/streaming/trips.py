@@ -12,13 +12,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tierwell.analytics.business import hourly_totals, metrics_from_totals, totals_by
 from tierwell.datasets.taxi import PICKUP, TRIP_KEY, TRIP_TYPES
 from tierwell.functions.clock import hour_start
 from tierwell.periods import periods_of
 from tierwell.plans.merging import append_unseen, upsert
+from tierwell.streaming.sinks import Writers
 from tierwell.tables.scratch import scratch_folder
 from tierwell.tables.table import PeriodTable, Table, clustered_by_period
 
@@ -27,7 +27,7 @@ def _by_month_of(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumns({"year": F.year(time), "month": F.month(time)})
 
 
-def business_metrics(table: Table, trips: DataFrame) -> dict[str, DataStreamWriter]:
+def business_metrics(table: Table, trips: DataFrame) -> Writers:
     """Keep the three business metrics current. The state is 24 totals per period."""
     totals = hourly_totals(trips)
     table.create(metrics_from_totals(totals).schema)
@@ -38,7 +38,7 @@ def business_metrics(table: Table, trips: DataFrame) -> dict[str, DataStreamWrit
     return {"metrics": totals.writeStream.outputMode("complete").foreachBatch(publish)}
 
 
-def zone_hourly_demand(table: PeriodTable, trips: DataFrame) -> dict[str, DataStreamWriter]:
+def zone_hourly_demand(table: PeriodTable, trips: DataFrame) -> Writers:
     """Keep totals per pickup zone and clock hour, rewriting only months with changed hours."""
     located = trips.where(F.col("pulocationid").isNotNull())
     hours = totals_by(located, "pulocationid", hour_start(F.col(PICKUP)).alias("hour_start"))
@@ -56,14 +56,15 @@ def zone_hourly_demand(table: PeriodTable, trips: DataFrame) -> dict[str, DataSt
     return {"zone_hours": hours.writeStream.outputMode("update").foreachBatch(publish)}
 
 
-def distinct_records(table: PeriodTable, trips: DataFrame) -> dict[str, DataStreamWriter]:
+def distinct_records(table: PeriodTable, trips: DataFrame) -> Writers:
     """Append each trip record when it is first seen. Copies share a pickup, hence a partition."""
     records = _by_month_of(trips.select(*TRIP_TYPES), PICKUP)
     table.create(records.schema)
-    return {"records": records.writeStream.foreachBatch(lambda batch, _: append_unseen(table, batch))}
+    writer = records.writeStream.foreachBatch(lambda batch, _: append_unseen(table, batch))
+    return {"records": writer}
 
 
-def refund_matches(matches: PeriodTable, ledger: PeriodTable, trips: DataFrame) -> dict[str, DataStreamWriter]:
+def refund_matches(matches: PeriodTable, ledger: PeriodTable, trips: DataFrame) -> Writers:
     """Append each trip and amount once it has both a charge and a refund, in whichever order.
 
     ``ledger`` remembers the charges and refunds seen so far.

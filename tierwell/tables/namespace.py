@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ class Namespace:
         """The folder under which the tables lie. Creates the namespace if it is absent."""
         self.create()
         described = dict(self.spark.sql(f"DESCRIBE SCHEMA {self._identifier}").collect())
-        actual = str(StoragePath(self.spark, described["Location"]))
+        actual = str(StoragePath(self.spark, unquote(described["Location"])))
         if self._requested_location not in (None, actual):
             raise BadRequest(f"namespace {self.name} already exists at {actual}")
         return actual
@@ -77,5 +78,6 @@ class Namespace:
         counted = [metadata_frame(self.spark, [], _INVENTORY_SCHEMA)]
         for name, kind in self.objects().items():
             rows = self.read(name)
-            counted.append(rows.agg(F.lit(name), F.lit(kind), F.lit(len(rows.columns)), F.count("*")))
+            described = map(F.lit, (name, kind, len(rows.columns)))
+            counted.append(rows.agg(*described, F.count("*")))
         return reduce(DataFrame.union, counted)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tierwell.errors import BAD_VALUE_PREFIX, BadRequest, naming_data_faults
-from tierwell.functions.names import column, quoted, text_literal
+from tierwell.functions.names import text_literal
 from tierwell.periods import PERIOD_COLUMNS, Period, in_periods, period_index, periods_of
 from tierwell.sources.filesystem import StoragePath
 from tierwell.tables.namespace import Namespace
@@ -166,9 +166,11 @@ class PeriodTable(Table):
         return rows if periods is None else rows.where(in_periods(periods))
 
     def periods(self) -> list[Period]:
-        """The periods that hold rows, according to the catalog. Reads no data."""
+        """The periods that hold rows, taken from the catalog unless a stream writes them."""
         if not self.exists():
             return []
+        if self.is_streamed():
+            return periods_of(self.read())
         listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
         return sorted(
             Period(*(int(part.split("=")[1]) for part in name.split("/"))) for (name,) in listed
@@ -213,7 +215,10 @@ class PeriodTable(Table):
     def drop_periods(self, periods: Iterable[Period]) -> None:
         """Remove all rows of some periods."""
         periods = set(periods)
-        for period in periods and periods.intersection(self.periods()):
+        if not periods:
+            return
+        self._refuse_if_streamed()
+        for period in sorted(periods.intersection(self.periods())):
             # Dropping a partition of an external table keeps its files, so empty it first.
             nulls = ", ".join("NULL" for _ in self.read().drop(*PERIOD_COLUMNS).columns)
             partition = self._partition(period)
@@ -241,9 +246,9 @@ class PeriodTable(Table):
         stray = F.format_string(
             f"{BAD_VALUE_PREFIX} year or month: period %s-%s is not being written.", *PERIOD_COLUMNS
         )
-        checked = rows.withColumn("year", F.when(allowed, column("year")).otherwise(F.raise_error(stray)))
-        met = Observation()
-        writer = self._writer(checked.observe(met, F.collect_set(period_index()).alias("all")), mode)
+        year = F.when(allowed, F.col("year")).otherwise(F.raise_error(stray))
+        met, periods = Observation(), F.collect_set(period_index()).alias("all")
+        writer = self._writer(rows.withColumn("year", year).observe(met, periods), mode)
         writer = writer.partitionBy(*PERIOD_COLUMNS).option("partitionOverwriteMode", "dynamic")
         if max_file_rows:
             writer = writer.option("maxRecordsPerFile", max_file_rows)
