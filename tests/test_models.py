@@ -1,8 +1,9 @@
 import math
+from datetime import timedelta
 
 import pytest
 
-from tests.support import trip, trips_of
+from tests.support import at, trip, trips_of
 from tierwell import Period
 from tierwell.analytics.trips import timed_routes
 from tierwell.errors import BadRequest
@@ -71,12 +72,25 @@ def test_training_without_history_is_refused(spark, tmp_path):
         models.train_price(trips_of(spark, {}), APRIL, tmp_path / "model")
 
 
-def test_the_expected_level_repeats_last_years_step():
-    days = {2: 28, 3: 31, 4: 30, 5: 31}
-    history = {Period(2022, month): days[month] * (15 if month == 5 else 10) for month in days}
-    history |= {Period(2023, month): days[month] * 20 for month in (2, 3, 4)}
-    mean_day = sum(history.values()) / (120 + 89)
-    assert expected_level(history, MAY) * mean_day == pytest.approx(30)
+@pytest.mark.parametrize(("last_may", "expected"), [(12, 24), (9, 18), (15, 20), (5, 20)])
+def test_the_expected_level_repeats_last_years_step_if_it_is_believable(last_may, expected):
+    days = {2: 28, 3: 31, 4: 30}
+    history = {Period(2022, month): days[month] * 10 for month in days}
+    history |= {Period(2023, month): days[month] * 20 for month in days}
+    history[Period(2022, 5)] = 31 * last_may
+    mean_day = sum(history.values()) / (2 * 89 + 31)
+    assert expected_level(history, MAY) * mean_day == pytest.approx(expected)
+
+
+def test_a_burst_of_copies_does_not_return_in_the_forecast(spark):
+    zones = metadata_frame(spark, [(1, "North")], "location_id bigint, borough string")
+    files = {
+        period: [trip(at(f"{period}-01") + timedelta(hours=hour)) for hour in range(24 * days)]
+        for period, days in (("2023-03", 31), ("2023-04", 30))
+    }
+    files["2023-04"] += [trip("2023-04-03 08:15")] * 900
+    forecast = forecast_borough_hours(trips_of(spark, files), zones, MAY).collect()
+    assert [row.forecast_trips for row in forecast] == pytest.approx([1.0] * 744)
 
 
 def test_the_forecast_counts_empty_hours_and_learns_nothing_from_its_own_month(spark):

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, tuples
+from tierwell import Period
 from tierwell.operators import sketches
 from tierwell.operators.changes import without_key_in
 from tierwell.operators.clustering import k_means
@@ -18,8 +19,10 @@ from tierwell.operators.distributions import drift_between_periods, exact_percen
 from tierwell.operators.graph import page_rank, shortest_paths
 from tierwell.operators.sampling import sample_rows
 from tierwell.operators.timeline import daily_peak_overlap, silent_stretches
+from tierwell.plans.derived import DerivedTable
 from tierwell.session import metadata_frame, settings
 from tierwell.tables.scratch import stored
+from tierwell.tables.table import PeriodTable
 
 MIDNIGHT = at("1969-12-30")
 
@@ -197,3 +200,17 @@ def test_sketches_stay_small_and_accurate_when_they_overflow(spark):
     assert overall.distinct_count == pytest.approx(len(counts), rel=0.05)
     heavy = sketches.estimate_frequent_items(frequent, 0.0015).select("item", "estimate")
     assert dict(heavy.collect()) == pytest.approx({7: counts[7], 8: counts[8]}, abs=300)
+
+
+def test_a_reload_replaces_one_periods_sketch_and_leaves_no_trace_of_the_old(spark, namespace):
+    def rows(*items):
+        return metadata_frame(spark, items, "year int, month int, x string")
+
+    summaries = DerivedTable(
+        PeriodTable(namespace, "sketches"),
+        lambda rows: sketches.frequent_item_summaries(rows, F.col("x")),
+    )
+    summaries.rebuild(rows((2023, 1, "kept"), (2023, 2, "old")))
+    reloaded = rows((2023, 1, "not listed"), (2023, 2, "new"), (2023, 2, "kept"))
+    found = sketches.estimate_frequent_items(summaries.refresh(reloaded, [Period(2023, 2)]), 0.1)
+    assert tuples(found) == [(2023, "kept", 2, 3), (2023, "new", 1, 3)]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import local_path, stored_files, tuples
 from tierwell import Namespace, Period
 from tierwell.errors import BadRequest, BadValue
+from tierwell.plans.merging import append_batch, append_unseen
 from tierwell.session import metadata_frame, settings
 from tierwell.tables import scratch
 from tierwell.tables.table import PeriodTable, Table
@@ -100,6 +101,25 @@ def test_an_append_ignores_what_a_killed_job_left_behind(spark, table):
     assert values(table) == "abc"
 
 
+@pytest.mark.parametrize(
+    "append",
+    [append_unseen, lambda table, rows: append_batch(table, rows, 7, [JANUARY, MARCH])],
+    ids=["unseen rows", "numbered batch"],
+)
+def test_a_repeated_append_sees_files_that_never_reached_the_catalog(spark, namespace, append):
+    table = PeriodTable(namespace, "events", padded=True)
+    append(table, rows_of(spark, a=1, c=3))
+    spark.sql(f"ALTER TABLE {table.identifier} DROP PARTITION (year = '2023', month = '03')")
+    append(table, rows_of(spark, a=1, c=3))
+    assert values(table) == "ac"
+
+
+def test_a_dropped_table_does_not_come_back(table):
+    for _ in range(2):
+        table.drop()
+        assert not table.exists()
+
+
 def test_a_namespace_lists_reads_and_drops_its_objects(spark, table):
     namespace = table.namespace
     spark.range(1).createOrReplaceTempView("not_part_of_the_lake")

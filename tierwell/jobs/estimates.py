@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tierwell.jobs.inputs import Workspace, read_trips
 from tierwell.operators import sketches
 from tierwell.operators.sampling import sample_rows
 from tierwell.periods import PERIOD_COLUMNS
+from tierwell.plans.derived import DerivedTable
 
 # Routes with 0.2% of a year's trips must be reported and those below 0.1% must not. The cut
 # lies midway, further from either than the sketch can err.
@@ -19,33 +22,45 @@ HEAVY_ROUTE_SHARE = 0.0015
 SAMPLE_FRACTION = 0.1
 
 
-def _store(spark: SparkSession, data_dir: str, name: str, rows: DataFrame) -> DataFrame:
-    table = Workspace(spark, data_dir).table(name)
-    table.replace_all(rows)
-    return table.read()
+def _build(
+    space: Workspace, name: str, derive: Callable[[DataFrame], DataFrame], trips: DataFrame
+) -> DataFrame:
+    """Store a table that ``DerivedTable.refresh`` can renew month by month after a reload."""
+    return DerivedTable(space.table(name), derive, shrinks=True).rebuild(trips)
 
 
 def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tail amounts per month, per year and overall, from one sketch per month."""
-    summaries = sketches.quantile_summaries(read_trips(spark, data_dir), "total_amount")
-    summaries = _store(spark, data_dir, "gold_amount_sketches", summaries)
+    summaries = _build(
+        Workspace(spark, data_dir),
+        "gold_amount_sketches",
+        lambda trips: sketches.quantile_summaries(trips, "total_amount"),
+        read_trips(spark, data_dir),
+    )
     estimates = sketches.estimate_quantiles(summaries, {"p50": 0.5, "p90": 0.9, "p99": 0.99})
     return estimates.withColumnRenamed("row_count", "trip_count")
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of different routes per month, per year and overall, from one sketch per month."""
-    summaries = sketches.distinct_summaries(with_route(read_trips(spark, data_dir)), *ROUTE)
-    summaries = _store(spark, data_dir, "gold_route_sketches", summaries)
+    summaries = _build(
+        Workspace(spark, data_dir),
+        "gold_route_sketches",
+        lambda trips: sketches.distinct_summaries(with_route(trips), *ROUTE),
+        read_trips(spark, data_dir),
+    )
     estimates = sketches.estimate_distinct(summaries)
     return estimates.withColumnsRenamed({"row_count": "trip_count", "distinct_count": "routes"})
 
 
 def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's heaviest routes, from one sketch per month."""
-    trips = with_route(read_trips(spark, data_dir))
-    summaries = sketches.frequent_item_summaries(trips, F.concat_ws(">", *ROUTE))
-    summaries = _store(spark, data_dir, "gold_frequent_route_sketches", summaries)
+    summaries = _build(
+        Workspace(spark, data_dir),
+        "gold_frequent_route_sketches",
+        lambda trips: sketches.frequent_item_summaries(with_route(trips), F.concat_ws(">", *ROUTE)),
+        read_trips(spark, data_dir),
+    )
     ends = F.split("item", ">").cast("array<bigint>")
     return sketches.estimate_frequent_items(summaries, HEAVY_ROUTE_SHARE).select(
         "year",
@@ -57,12 +72,15 @@ def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_monthly_mean_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a repeatable tenth of silver, and estimate each month's mean amount from it."""
-    trips = read_trips(spark, data_dir)
-    sample = sample_rows(trips, SAMPLE_FRACTION).select(*SILVER_TYPES)
-    estimates = (
-        _store(spark, data_dir, "silver_taxi_sample", sample)
-        .groupBy(*PERIOD_COLUMNS)
-        .agg(F.count("*").alias("sample_rows"), F.avg("total_amount").alias("estimated_mean"))
+    silver = read_trips(spark, data_dir).select(*SILVER_TYPES)
+    sample = _build(
+        Workspace(spark, data_dir),
+        "silver_taxi_sample",
+        lambda trips: sample_rows(trips, SAMPLE_FRACTION),
+        silver,
+    )
+    estimates = sample.groupBy(*PERIOD_COLUMNS).agg(
+        F.count("*").alias("sample_rows"), F.avg("total_amount").alias("estimated_mean")
     )
-    sizes = trips.groupBy(*PERIOD_COLUMNS).agg(F.count("*").alias("trip_count"))
+    sizes = silver.groupBy(*PERIOD_COLUMNS).agg(F.count("*").alias("trip_count"))
     return sizes.join(estimates, list(PERIOD_COLUMNS), "left").fillna(0, "sample_rows")

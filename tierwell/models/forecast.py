@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import calendar
+import statistics
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
@@ -16,6 +17,10 @@ from tierwell.periods import Period, period_index
 from tierwell.tables.scratch import stored
 
 RECENT_MONTHS = 3
+SPIKE_QUANTILE = 0.999
+
+# A larger step between months is taken for a faulty file rather than for the season.
+LARGEST_SEASONAL_STEP = 1.25
 
 
 def _weekdays(period: Period) -> list[int]:
@@ -27,22 +32,34 @@ def _weekdays(period: Period) -> list[int]:
 def expected_level(history: Mapping[Period, int], target: Period) -> float:
     """The daily trips expected in the target month, relative to the mean day of the history.
 
-    The recent months give the trend. Where the year before covers them and the target too, the
-    step between the two in that year gives the season.
+    The median of the recent months gives the trend. Where the year before covers them and the
+    target too, the step between the two in that year gives the season.
     """
+    if not history:
+        return 0.0
+    days = {period: len(_weekdays(period)) for period in history}
 
     def per_day(periods: Sequence[Period]) -> float:
-        return sum(map(history.get, periods)) / sum(len(_weekdays(period)) for period in periods)
+        return statistics.median(history[period] / days[period] for period in periods)
 
-    known = sorted(history)
-    if not known:
-        return 0.0
-    recent = known[-RECENT_MONTHS:]
-    level = per_day(recent) / per_day(known)
+    recent = sorted(history)[-RECENT_MONTHS:]
     a_year_earlier = [Period(period.year - 1, period.month) for period in (*recent, target)]
+    season = 1.0
     if history.keys() >= set(a_year_earlier):
-        level *= per_day(a_year_earlier[-1:]) / per_day(a_year_earlier[:-1])
-    return level
+        step = per_day(a_year_earlier[-1:]) / per_day(a_year_earlier[:-1])
+        if 1 / LARGEST_SEASONAL_STEP <= step <= LARGEST_SEASONAL_STEP:
+            season = step
+    return per_day(recent) * season * sum(days.values()) / sum(history.values())
+
+
+def _without_spikes(hours: DataFrame) -> DataFrame:
+    """Count a borough's most extreme hours as merely very busy ones.
+
+    Otherwise one burst of repeated records would come back in every week of the forecast.
+    """
+    busy = F.percentile_approx("actual_trips", SPIKE_QUANTILE).alias("busy")
+    limited = hours.join(hours.groupBy("borough").agg(busy), "borough")
+    return limited.withColumn("actual_trips", F.least("actual_trips", "busy"))
 
 
 def forecast_borough_hours(trips: DataFrame, zones: DataFrame, target: Period) -> DataFrame:
@@ -59,7 +76,7 @@ def forecast_borough_hours(trips: DataFrame, zones: DataFrame, target: Period) -
         .groupBy("borough", "period", "hour_start")
         .agg(F.count("*").alias("actual_trips"))
     )
-    past = hours.where(period < target.index)
+    past = _without_spikes(hours.where(period < target.index))
     totals = past.groupBy(period).sum("actual_trips").collect()
     history = {Period.from_index(index): total for index, total in totals}
     days = Counter(weekday for known in history for weekday in _weekdays(known))

@@ -80,10 +80,6 @@ def _with_extras(rows: DataFrame, dataset: Dataset, extras: Mapping[str, str]) -
     return conform(rows.withColumns(absent), {**dataset.types, **extras})
 
 
-def _stored_types(table: PeriodTable) -> dict[str, str] | None:
-    return dict(table.read().dtypes) if table.exists() else None
-
-
 def load_full(
     lake: Lake,
     source: MonthlySource,
@@ -105,7 +101,7 @@ def load_periods(
 ) -> list[Period]:
     """Replace the listed periods with their files, and return them. An empty file clears one."""
     periods = parse_periods(periods)
-    known = _stored_types(lake.bronze)
+    known = lake.bronze.types()
     rows = bronze_rows(lake.dataset, source.scan(periods), loaded_at, known, allow_new_columns)
     lake.bronze.replace_periods(rows, periods, widen=allow_new_columns)
     log.info("Replaced %s in %s", ", ".join(map(str, periods)), lake.bronze.identifier)
@@ -120,7 +116,7 @@ def append_files(
 ) -> None:
     """Add the listed files, or all, to what bronze holds. Stamps tell deliveries apart."""
     layouts = source.scan(None if periods is None else parse_periods(periods))
-    lake.bronze.append(bronze_rows(lake.dataset, layouts, loaded_at, _stored_types(lake.bronze)))
+    lake.bronze.append(bronze_rows(lake.dataset, layouts, loaded_at, lake.bronze.types()))
 
 
 def merge_files(
@@ -130,7 +126,7 @@ def merge_files(
     if not lake.dataset.match_key:
         raise BadRequest(f"dataset {lake.dataset.name} has no match key to merge on")
     layouts = source.scan(parse_periods(periods))
-    incoming = bronze_rows(lake.dataset, layouts, loaded_at, _stored_types(lake.bronze))
+    incoming = bronze_rows(lake.dataset, layouts, loaded_at, lake.bronze.types())
     upsert(lake.bronze, incoming, lake.dataset.match_key)
 
 
@@ -173,7 +169,7 @@ def load_text(
     """
     periods = parse_periods(periods)
     dataset, layouts = lake.dataset, source.scan(periods)
-    known = _stored_types(lake.bronze)
+    known = lake.bronze.types()
     known = known and {**known, BAD_COLUMNS: "string"}
     typed = bronze_rows(dataset, layouts, loaded_at, known, conform_layout=conform_text)
     texts = bronze_rows(dataset, layouts, loaded_at, conform_layout=unreadable_text)

@@ -33,8 +33,7 @@ def append_unseen(
 
     Only the periods of the incoming rows are searched; pass them as ``touched`` if known.
     """
-    table.create(incoming.schema)
-    seen = table.read(periods_of(incoming) if touched is None else touched)
+    seen = _stored_rows(table, incoming, periods_of(incoming) if touched is None else touched)
     unseen = row_changes(seen, incoming).where("old_copies = 0").drop("old_copies", "new_copies")
     table.append(clustered_by_period(unseen))
 
@@ -53,8 +52,15 @@ def append_batch(
     question without reading rows.
     """
     rows = with_batch_id(incoming, batch_id)
-    same_batch = F.col("batch_id") == batch_id
-    if table.exists() and table.read(touched).where(same_batch).count():
-        table.replace_periods(table.read(touched).where(~same_batch).unionByName(rows), touched)
+    held, same_batch = _stored_rows(table, rows, touched), F.col("batch_id") == batch_id
+    if held.where(same_batch).count():
+        table.replace_periods(held.where(~same_batch).unionByName(rows), touched)
     else:
         table.append(rows)
+
+
+def _stored_rows(table: PeriodTable, like: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """All that earlier attempts have stored in some periods, however they ended."""
+    table.create(like.schema)
+    table.recover(periods)
+    return table.read(periods)

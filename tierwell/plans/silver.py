@@ -75,7 +75,7 @@ def catch_up(lake: Lake, reloaded: Sequence[Period] = ()) -> list[Period]:
     ``reloaded`` periods are known to have changed. Any others that an earlier run left behind
     are found from the stored tables.
     """
-    if not lake.silver.has_columns_of(lake.dataset.silver.curate(lake.bronze.read())):
+    if lake.silver.types() != dict(lake.dataset.silver.types):
         rebuild(lake)
         return lake.silver.periods()
     behind = sorted({*reloaded, *stale_periods(lake, skip=reloaded)})

@@ -16,6 +16,13 @@ T = TypeVar("T")
 
 MAX_PARALLEL_JOBS = 8
 
+# Applied unless the cluster says otherwise. A task's rows belong to very few periods, so it can
+# keep their files open rather than sort; and stamps get Parquet statistics, which INT96 lacks.
+PREFERRED_SETTINGS = {
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 
 def build_session(
     name: str = "tierwell", master: str | None = None, config: Mapping[str, object] | None = None
@@ -24,7 +31,10 @@ def build_session(
     builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(config or {})).getOrCreate()
+    spark = builder.config(map=dict(config or {})).getOrCreate()
+    for key, value in PREFERRED_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 @contextmanager

@@ -69,7 +69,7 @@ class Namespace:
         return kinds
 
     def drop(self, name: str) -> None:
-        """Take a table or view out of the catalog, if it is there."""
+        """Take a table or view out of the catalog, if it is there. A lake table's files stay."""
         if kind := self.objects().get(name):
             self.spark.sql(f"DROP {kind} IF EXISTS {self.qualified(name)}")
 

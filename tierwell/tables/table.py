@@ -79,9 +79,13 @@ class Table:
         """Whether Spark's streaming file sink writes this table."""
         return StoragePath(self.spark, f"{self.location}/_spark_metadata").exists()
 
+    def types(self) -> dict[str, str] | None:
+        """The type of each column; none if the table does not exist."""
+        return dict(self.spark.table(self.identifier).dtypes) if self.exists() else None
+
     def has_columns_of(self, rows: DataFrame) -> bool:
         """Whether the table exists with the same column names and types, in any order."""
-        return self.exists() and dict(self.spark.table(self.identifier).dtypes) == dict(rows.dtypes)
+        return self.types() == dict(rows.dtypes)
 
     def create(self, schema: StructType) -> None:
         """Declare the table if it is absent."""
@@ -96,6 +100,7 @@ class Table:
         self._save(rows, "append")
 
     def replace_all(self, rows: DataFrame) -> None:
+        """Replace the rows. The old ones go first, so use this for results that can be rebuilt."""
         self._save(rows, "overwrite")
 
     def _declare(self, schema: StructType) -> None:
@@ -159,6 +164,7 @@ class PeriodTable(Table):
     def __init__(self, namespace: Namespace, name: str, padded: bool = False) -> None:
         super().__init__(namespace, name)
         self.padded = padded
+        self._period_type = "string" if padded else "int"
 
     def read(self, periods: Iterable[Period] | None = None) -> DataFrame:
         """All rows, or only the partitions of some periods."""
@@ -201,7 +207,10 @@ class PeriodTable(Table):
         self.drop_periods(set(periods) - written)
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Make the table hold exactly these rows and columns, whatever it held before."""
+        """Make the table hold exactly these rows and columns, whatever it held before.
+
+        A table of the same name that is stored in another way is dropped before the write.
+        """
         if self._declared() and self._is_foreign():
             self.namespace.drop(self.name)
         self._refuse_if_streamed()
@@ -225,6 +234,19 @@ class PeriodTable(Table):
             self.spark.sql(f"INSERT OVERWRITE {self.identifier} {partition} SELECT {nulls} LIMIT 0")
             self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {partition}")
 
+    def drop(self) -> None:
+        """Remove the table with all its rows, if it exists."""
+        self.drop_periods(self.periods())
+        self.namespace.drop(self.name)
+
+    def recover(self, periods: Iterable[Period]) -> None:
+        """Declare periods whose files were committed by a job that died before it could do so."""
+        folder = StoragePath(self.spark, self.location)
+        unlisted = set(periods).difference(self.periods())
+        files = "year={}/month={}/part-*"
+        if found := [each for each in unlisted if folder.holds(files.format(*self._values(each)))]:
+            self._register(self.read().schema, found)
+
     def _add_columns(self, schema: StructType) -> None:
         present = self.read().columns
         if fields := [field for field in schema if field.name not in present]:
@@ -238,9 +260,8 @@ class PeriodTable(Table):
         max_file_rows: int | None = None,
     ) -> set[Period]:
         """Write in one pass, which also checks each row's period and notes the periods met."""
-        period_type = "string" if self.padded else "int"
-        if any(dict(rows.dtypes).get(name) != period_type for name in PERIOD_COLUMNS):
-            raise BadRequest(f"{self.identifier} needs year and month of type {period_type}")
+        if any(dict(rows.dtypes).get(name) != self._period_type for name in PERIOD_COLUMNS):
+            raise BadRequest(f"{self.identifier} needs year and month of type {self._period_type}")
         if allowed is None:
             allowed = F.col("year").isNotNull() & F.col("month").isNotNull()
         stray = F.format_string(
@@ -263,11 +284,13 @@ class PeriodTable(Table):
         self.refresh()
 
     def _adopt(self, stored: DataFrame) -> None:
-        period_type = "string" if self.padded else "int"
-        typed = stored.withColumns({name: F.col(name).cast(period_type) for name in PERIOD_COLUMNS})
-        self._register(typed.schema, periods_of(stored))
+        typed = {name: F.col(name).cast(self._period_type) for name in PERIOD_COLUMNS}
+        self._register(stored.withColumns(typed).schema, periods_of(stored))
 
     def _partition(self, period: Period) -> str:
+        return "PARTITION (year = '{}', month = '{}')".format(*self._values(period))
+
+    def _values(self, period: Period) -> tuple[str, str]:
         if self.padded:
-            return f"PARTITION (year = '{period.year:04d}', month = '{period.month:02d}')"
-        return f"PARTITION (year = {period.year}, month = {period.month})"
+            return f"{period.year:04d}", f"{period.month:02d}"
+        return str(period.year), str(period.month)
