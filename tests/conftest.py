@@ -29,6 +29,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": tmp_path_factory.mktemp("shared"),
             "spark.ui.showConsoleProgress": False,
             "spark.python.sql.dataFrameDebugging.enabled": False,
+            "spark.sql.artifact.isolation.enabled": False,
+            "spark.sql.codegen.cache.maxEntries": 2000,
             "spark.log.level": "OFF",
         },
     )

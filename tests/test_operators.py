@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tests.support import at, tuples
 from tierwell import Period
 from tierwell.operators import sketches
-from tierwell.operators.changes import without_key_in
 from tierwell.operators.clustering import k_means
 from tierwell.operators.distributions import drift_between_periods, exact_percentiles
 from tierwell.operators.graph import page_rank, shortest_paths
@@ -152,22 +151,6 @@ def test_clusters_are_filled_and_numbered_by_their_lowest_key(spark, positions,
     assert tuples(found) == list(enumerate(expected))
 
 
-@pytest.mark.parametrize("hot_key_is_known", [False, True])
-def test_a_hot_key_is_spread_over_tasks_without_changing_the_result(spark, hot_key_is_known):
-    rows = spark.range(0, 60_000, numPartitions=30).selectExpr("if(id % 2 = 0, NULL, id) AS key")
-    known = [(1,), (1,), (-5,)] + [(None,)] * hot_key_is_known
-    plain_shuffle = {
-        "spark.sql.adaptive.enabled": False,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.shuffle.partitions": 16,
-    }
-    with settings(spark, plain_shuffle):
-        kept = without_key_in(rows, metadata_frame(spark, known, "key bigint"), ["key"])
-        tasks = dict(kept.groupBy(F.spark_partition_id()).count().collect())
-    assert sum(tasks.values()) == (29_999 if hot_key_is_known else 59_999)
-    assert max(tasks.values()) < 10_000
-
-
 def test_a_sample_treats_copies_separately_and_ignores_how_files_are_split(spark, tmp_path):
     rows = spark.range(0, 40_000, numPartitions=2).selectExpr("id", "2023 AS year", "1 AS month")
     rows.write.option("parquet.block.size", 8192).parquet(str(tmp_path / "rows"))

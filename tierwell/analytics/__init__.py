@@ -1,6 +1,6 @@
 """Reports on taxi trips, as functions of DataFrames.
 
 Unless stated otherwise, ``trips`` are rows that pass silver's rules, with a whole
-``passenger_count`` and the ``year`` and ``month`` of their file as numbers. Each report
-aggregates before it joins, ranks or sorts, so only the first stage grows with the trips.
+``passenger_count`` and the ``year`` and ``month`` of their file as numbers. Reports aggregate
+before they rank or sort, and join single trips only through ``tierwell.operators.joins``.
 """

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tierwell.datasets.taxi import DROPOFF, PICKUP, SILVER_TYPES, TAXI
 from tierwell.functions.clock import daypart, month_index, seconds_between, whole_seconds_between
 from tierwell.operators.conform import conform
+from tierwell.operators.joins import fits_broadcast, join_lookup
 from tierwell.periods import PERIOD_COLUMNS, period_index
 
 
@@ -47,10 +48,11 @@ def timed_routes(trips: DataFrame) -> DataFrame:
 
 def with_zones(rows: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the borough, zone name and service zone of both ends; null for an unlisted zone."""
+    zones = zones.select("location_id", "borough", "zone_name", "service_zone")
+    is_small = fits_broadcast(zones)
     for end, key in (("pickup", "pulocationid"), ("dropoff", "dolocationid")):
-        lookup = zones.select("location_id", "borough", "zone_name", "service_zone")
-        lookup = lookup.toDF(key, f"{end}_borough", f"{end}_zone", f"{end}_service")
-        rows = rows.join(lookup, key, "left")
+        lookup = zones.toDF(key, f"{end}_borough", f"{end}_zone", f"{end}_service")
+        rows = join_lookup(rows, lookup, [key], "left", is_small)
     return rows
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tierwell.analytics.trips import picked_up_in_period
 from tierwell.datasets.taxi import PICKUP
 from tierwell.functions.clock import hour_start
+from tierwell.operators.joins import join_lookup
 from tierwell.periods import Period, period_index
 from tierwell.tables.scratch import stored
 
@@ -69,9 +70,10 @@ def forecast_borough_hours(trips: DataFrame, zones: DataFrame, target: Period) -
     hours included, scaled to the level that the whole city is expected to have.
     """
     period = F.col("period")
+    trips = picked_up_in_period(trips.where(period_index() <= target.index))
+    boroughs = zones.select(F.col("location_id").alias("pulocationid"), "borough").dropna()
     hours = stored(
-        picked_up_in_period(trips.where(period_index() <= target.index))
-        .join(zones.where("borough IS NOT NULL"), F.col("pulocationid") == F.col("location_id"))
+        join_lookup(trips, boroughs, ["pulocationid"])
         .withColumns({"period": period_index(), "hour_start": hour_start(F.col(PICKUP))})
         .groupBy("borough", "period", "hour_start")
         .agg(F.count("*").alias("actual_trips"))

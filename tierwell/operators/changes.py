@@ -1,48 +1,15 @@
-"""Comparing and combining sets of rows that have no unique key."""
+"""Comparing and deduplicating sets of rows that have no unique key."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwell.functions.names import column, quoted
+from tierwell.functions.names import quoted
 from tierwell.periods import period_columns, period_index
 
-# A key is hot from this share of the rows on, and is then spread over this many tasks.
-HOT_KEY_SHARE = 0.002
-HOT_KEY_SPLITS = 4096
-
-
-def without_key_in(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str], keys_repeat: bool = True
-) -> DataFrame:
-    """The rows whose key does not occur in ``others``, null matching null.
-
-    ``others`` is cut to its distinct keys before the shuffle. If ``keys_repeat``, a sketch of
-    ``rows`` first finds their hot keys, which are salted so that none lands in a single task.
-    """
-    names = [quoted(key) for key in keys]
-    key_hash = F.xxhash64(*names)
-    is_hot = key_hash.isin(_hot_values(rows, key_hash) if keys_repeat else [])
-    own_salt = F.when(is_hot, F.spark_partition_id() % HOT_KEY_SPLITS).otherwise(0)
-    all_salts = F.sequence(F.lit(0), F.when(is_hot, HOT_KEY_SPLITS - 1).otherwise(0))
-
-    salted_keys = [*keys, "_salt"]
-    known = others.select(*names).distinct().withColumn("_salt", F.explode(all_salts))
-    known = known.toDF(*(f"_other_{key}" for key in salted_keys))
-    same_key = [column(key).eqNullSafe(column(f"_other_{key}")) for key in salted_keys]
-    return rows.withColumn("_salt", own_salt).join(known, same_key, "left_anti").drop("_salt")
-
-
-def _hot_values(rows: DataFrame, value: Column) -> list[int]:
-    most = math.ceil(1 / HOT_KEY_SHARE)
-    top = F.call_function("approx_top_k", value, F.lit(most), F.lit(10 * most))
-    total, frequent = rows.agg(F.count("*"), top).first()
-    return [item for item, count in frequent if count > max(total * HOT_KEY_SHARE, HOT_KEY_SPLITS)]
-
 
 def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The distinct rows whose number of copies differs, with ``old_copies`` and ``new_copies``.

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierwell.operators.joins import join_lookup
 from tierwell.periods import period_columns, period_index
 from tierwell.tables.scratch import stored
 
@@ -62,7 +63,7 @@ def exact_percentiles(
         for name, percent in percents.items()
     )
     return (
-        values.join(wanted_blocks, [*keys, "_block"])
+        join_lookup(values, wanted_blocks, [*keys, "_block"])
         .groupBy(*keys, "value_count", "_below", value)
         .count()
         .withColumn("_position", position)

@@ -39,7 +39,7 @@ from tierwell.plans.merging import upsert
 from tierwell.session import metadata_frame
 from tierwell.sources.monthly import Layout, MonthlySource
 from tierwell.sources.uploads import uploaded_periods
-from tierwell.tables.table import PeriodTable, Table, clustered_by_period
+from tierwell.tables.table import Table, clustered_by_period
 
 log = logging.getLogger(__name__)
 

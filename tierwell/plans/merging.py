@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwell.operators.changes import row_changes, without_key_in
+from tierwell.operators.changes import row_changes
+from tierwell.operators.joins import without_key_in
 from tierwell.periods import PERIOD_COLUMNS, Period, periods_of
 from tierwell.tables.table import PeriodTable, clustered_by_period
 
