@@ -32,7 +32,8 @@ def task_sizes(rows):
 @pytest.mark.parametrize("hot_key_is_known", [False, True])
 def test_an_anti_join_spreads_a_hot_null_key(spark, hot_key_is_known):
     known = metadata_frame(spark, [(1,), (1,), (-5,)] + [(None,)] * hot_key_is_known, "key bigint")
-    sizes = task_sizes(joins.without_key_in(half_with_key(spark, "NULL"), known, ["key"]))
+    rows = half_with_key(spark, "NULL")
+    sizes = task_sizes(joins.without_key_in(rows, known, ["key"], F.spark_partition_id()))
     assert sum(sizes) == (29_999 if hot_key_is_known else 59_999)
     assert max(sizes) < 10_000
 

@@ -103,6 +103,13 @@ def test_a_quarantine_once_asked_for_is_kept_up_to_date(built, landing):
     assert sorted(contents(built.silver) + contents(built.quarantine)) == contents(built.bronze)
 
 
+def test_the_quarantine_gains_a_column_along_with_bronze(built, landing):
+    silver.rebuild(built, keep_rejected=True)
+    deliver(landing, "2025-01", [{**INVALID, "fee": 0.75}], {**TAXI.types, "fee": "double"})
+    run_lake(TAXI, landing.path, built.namespace, "incremental", ["2025-01"], T2, True)
+    assert tuples(built.quarantine.read().select("year", "fee")) == [("2023", None), ("2025", 0.75)]
+
+
 @pytest.mark.parametrize(
     ("old", "new", "valid", "passes"),
     [(125, 100, 85, True), (126, 100, 85, False), (125, 100, 84, False), (0, 1, 1, True)],

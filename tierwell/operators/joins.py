@@ -46,35 +46,37 @@ def join_lookup(
     """An inner or left join to a lookup table that is cheap to read again.
 
     The lookup is broadcast if its measured size allows; pass ``is_small`` if ``fits_broadcast``
-    has already been asked. Otherwise both sides are shuffled, with hot keys salted.
+    has already been asked. Otherwise both sides are shuffled, with hot keys salted by task.
     """
     if fits_broadcast(lookup) if is_small is None else is_small:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    rows, lookup = _salted(rows, lookup, keys)
+    rows, lookup = _salted(rows, lookup, keys, F.spark_partition_id())
     return rows.join(lookup, [*keys, _SALT], how).drop(_SALT)
 
 
 def without_key_in(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str], keys_repeat: bool = True
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], spread: Column | None = None
 ) -> DataFrame:
     """The rows whose key does not occur in ``others``, null matching null.
 
-    ``others`` is cut to its distinct keys before the shuffle. The search for hot keys can be
-    skipped if no keys repeat.
+    ``others`` is cut to its distinct keys before the shuffle. If keys repeat in ``rows``, pass
+    as ``spread`` a number that differs between them and stays the same when a task is retried.
     """
     known = others.select(*map(quoted, keys)).distinct()
-    if keys_repeat:
-        rows, known = _salted(rows, known, keys)
+    if spread is not None:
+        rows, known = _salted(rows, known, keys, spread)
     same_key = [column(key).eqNullSafe(column(f"_other_{key}")) for key in known.columns]
     known = known.toDF(*(f"_other_{key}" for key in known.columns))
     return rows.join(known, same_key, "left_anti").drop(_SALT)
 
 
-def _salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Salt the rows of hot keys by their input task, and repeat those keys for every salt."""
+def _salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Salt the rows of hot keys by ``spread``, and repeat those keys for every salt."""
     key_hash = F.xxhash64(*(column(key).try_cast(rows.schema[key].dataType) for key in keys))
     is_hot = key_hash.isin(_hot_values(rows, key_hash))
-    own_salt = F.when(is_hot, F.spark_partition_id() % HOT_KEY_SPLITS).otherwise(0)
+    own_salt = F.when(is_hot, F.pmod(spread, F.lit(HOT_KEY_SPLITS))).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, HOT_KEY_SPLITS - 1).otherwise(0))
     return rows.withColumn(_SALT, own_salt), lookup.withColumn(_SALT, F.explode(all_salts))
 

@@ -1,7 +1,7 @@
 """Loading monthly files into bronze.
 
-Every load finds its files and checks their columns before it writes, and then runs as one
-Spark job. Input splits already belong to single periods, so only a merge needs a shuffle.
+Every load finds its files and checks their columns before it writes. Input splits already
+belong to single periods, so rows go from the files to the table without a shuffle.
 """
 
 from __future__ import annotations

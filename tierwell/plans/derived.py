@@ -30,9 +30,13 @@ class DerivedTable:
         return self.table.read()
 
     def refresh(self, source: DataFrame, periods: Sequence[Period]) -> DataFrame:
-        """Replace some periods, reading only those of ``source``, and return the table."""
+        """Replace some periods, reading only those of ``source``, and return the table.
+
+        Columns that the input has gained and passes on are added to the table.
+        """
         if periods:
-            self.table.replace_periods(self._rows(source.where(in_periods(periods))), periods)
+            rows = self._rows(source.where(in_periods(periods)))
+            self.table.replace_periods(rows, periods, widen=True)
         return self.table.read()
 
     def _rows(self, source: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tierwell.operators.changes import row_changes
 from tierwell.operators.joins import without_key_in
+from tierwell.operators.sampling import position_hash
 from tierwell.periods import PERIOD_COLUMNS, Period, periods_of
 from tierwell.tables.table import PeriodTable, clustered_by_period
 
@@ -23,7 +24,8 @@ def upsert(
     """
     table.create(incoming.schema)
     touched = periods_of(incoming)
-    kept = without_key_in(table.read(touched), incoming, [*PERIOD_COLUMNS, *keys], keys_repeat)
+    spread = position_hash() if keys_repeat else None
+    kept = without_key_in(table.read(touched), incoming, [*PERIOD_COLUMNS, *keys], spread)
     table.replace_periods(clustered_by_period(kept).unionByName(incoming), touched)
 
 
@@ -46,7 +48,7 @@ def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
 def append_batch(
     table: PeriodTable, incoming: DataFrame, batch_id: int, touched: Sequence[Period]
 ) -> None:
-    """Append rows of the ``touched`` periods, marked with a ``batch_id``.
+    """Append rows of the ``touched`` periods, marked with the ``batch_id`` of one stream.
 
     If an earlier attempt at the same batch left rows behind, their periods are rewritten
     without them. Otherwise stored files stay as they are, and Parquet statistics answer the
