@@ -74,6 +74,15 @@ def test_a_resume_finds_changed_new_emptied_and_spoiled_periods(built, resent):
     assert stored_files(built.silver) == done
 
 
+def test_a_resume_notices_a_correction_that_only_takes_a_row_out_of_silver(built, resent):
+    deliver(resent, "2023-06", [trip(vendorid=1), trip(vendorid=2)])
+    run_lake(TAXI, resent.path, built.namespace, "incremental", ["2023-06"], T2)
+    deliver(resent, "2023-06", [trip(vendorid=2, passenger_count=0)])
+    bronze.merge_files(built, resent, ["2023-06"], T3)
+    assert resume_lake(built) == [Period(2023, 6)]
+    assert_equals_a_rebuild(built)
+
+
 def test_a_rebuild_leaves_no_earlier_period_behind(built):
     built.bronze.drop_periods([Period(2022, 5)])
     silver.rebuild(built)

@@ -23,7 +23,6 @@ from tierwell.operators.changes import row_changes
 from tierwell.operators.distributions import drift_between_periods
 from tierwell.operators.profile import profile_columns, reconcile_layers
 from tierwell.periods import PERIOD_COLUMNS
-from tierwell.plans.bronze import bronze_rows
 from tierwell.session import in_parallel
 from tierwell.sources.drift import schema_drift
 from tierwell.sources.uploads import audit_uploads
@@ -68,8 +67,8 @@ def reload_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly which rows would reloading the resent months add to bronze or remove from it?"""
 
     def rows_in(name: str) -> DataFrame:
-        files = read_extract(spark, data_dir, name).scan(RELOADED_PERIODS)
-        return bronze_rows(TAXI, files).select(*TAXI.types, *PERIOD_COLUMNS)
+        rows = read_bronze(spark, data_dir, name, periods=RELOADED_PERIODS)
+        return rows.select(*TAXI.types, *PERIOD_COLUMNS)
 
     return row_changes(rows_in("trips"), rows_in("trips_resent"))
 

@@ -23,7 +23,7 @@ from tierwell.jobs.inputs import (
     read_zones,
 )
 from tierwell.jobs.summaries import stacked_views
-from tierwell.periods import STAMP_COLUMN, in_periods
+from tierwell.periods import STAMP_COLUMN
 from tierwell.plans.bronze import bronze_rows
 from tierwell.plans.derived import DerivedTable
 from tierwell.tables.table import Table
@@ -55,7 +55,7 @@ def _published(spark: SparkSession, data_dir: str) -> Workspace:
 
 
 def _reload_silver(space: Workspace) -> None:
-    resent = space.silver_rows("trips_resent", SECOND_LOAD).where(in_periods(RELOADED_PERIODS))
+    resent = space.silver_rows("trips_resent", SECOND_LOAD, RELOADED_PERIODS)
     space.lake.silver.replace_periods(resent, RELOADED_PERIODS)
 
 
@@ -106,8 +106,8 @@ def gold_incremental_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_metric_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the three business metrics would change if the resent months were loaded."""
-    current, resent = (read_trips(spark, data_dir, name) for name in ("trips", "trips_resent"))
-    return business.restated_metrics(current, resent, RELOADED_PERIODS)
+    resent = read_trips(spark, data_dir, "trips_resent", RELOADED_PERIODS)
+    return business.restated_metrics(read_trips(spark, data_dir), resent, RELOADED_PERIODS)
 
 
 def gold_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ the zone lookup and ``lineitem`` a table of order lines.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -48,17 +48,23 @@ def read_extract(spark: SparkSession, data_dir: str, name: str = "trips") -> Ext
 
 
 def read_bronze(
-    spark: SparkSession, data_dir: str, *names: str, loaded_at: datetime = FIRST_LOAD
+    spark: SparkSession,
+    data_dir: str,
+    *names: str,
+    periods: Sequence[Period] | None = None,
+    loaded_at: datetime = FIRST_LOAD,
 ) -> DataFrame:
     """The monthly files of some extracts, ``trips`` by default, as bronze would hold them."""
     extracts = (read_extract(spark, data_dir, name) for name in names or ["trips"])
-    layouts = [layout for extract in extracts for layout in extract.scan()]
+    layouts = [layout for extract in extracts for layout in extract.scan(periods)]
     return bronze.bronze_rows(TAXI, layouts, loaded_at, allow_new_columns=True)
 
 
-def read_trips(spark: SparkSession, data_dir: str, name: str = "trips") -> DataFrame:
+def read_trips(
+    spark: SparkSession, data_dir: str, name: str = "trips", periods: Sequence[Period] | None = None
+) -> DataFrame:
     """The trips of an extract that pass silver's rules."""
-    return valid_trips(read_bronze(spark, data_dir, name))
+    return valid_trips(read_bronze(spark, data_dir, name, periods=periods))
 
 
 def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +108,11 @@ class Workspace:
         """Fill silver as the first load of ``trips`` would."""
         self.lake.silver.replace_all(self.silver_rows("trips", FIRST_LOAD))
 
-    def silver_rows(self, name: str, loaded_at: datetime) -> DataFrame:
-        return TAXI.silver.curate(read_bronze(self.spark, self.data_dir, name, loaded_at=loaded_at))
+    def silver_rows(
+        self, name: str, loaded_at: datetime, periods: Sequence[Period] | None = None
+    ) -> DataFrame:
+        layouts = self.extract(name).scan(periods)
+        return TAXI.silver.curate(bronze.bronze_rows(TAXI, layouts, loaded_at))
 
     def seed_and_resend(
         self, expected: Iterable[Period], with_silver: bool = False

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwell.analytics.trips import timed_routes
@@ -15,14 +17,16 @@ from tierwell.tables.scratch import new_folder
 HELD_OUT = Period(2023, 5)
 
 
-def _history_and_held_out(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
-    period = period_index()
-    return trips.where(period < HELD_OUT.index), trips.where(period == HELD_OUT.index)
+def _history_and_held_out(
+    spark: SparkSession, data_dir: str, choose: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    history = read_trips(spark, data_dir).where(period_index() < HELD_OUT.index)
+    return choose(history), choose(read_trips(spark, data_dir, periods=[HELD_OUT]))
 
 
 def total_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each charged trip should have cost, beside what was billed."""
-    history, newest = _history_and_held_out(models.charged(read_trips(spark, data_dir)))
+    history, newest = _history_and_held_out(spark, data_dir, models.charged)
     path = new_folder(spark)
     models.train_price(history, Period.from_index(HELD_OUT.index - 1), path)
     priced = models.predict_price(newest, path)
@@ -31,7 +35,7 @@ def total_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each trip was expected to take at pickup, beside how long it took."""
-    history, newest = _history_and_held_out(timed_routes(read_trips(spark, data_dir)))
+    history, newest = _history_and_held_out(spark, data_dir, timed_routes)
     path = new_folder(spark)
     models.train_duration(history, path)
     timed = models.predict_duration(newest, path)
@@ -40,7 +44,7 @@ def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tip_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each card-paid trip was to be tipped, beside whether it was."""
-    history, newest = _history_and_held_out(models.card_paid(read_trips(spark, data_dir)))
+    history, newest = _history_and_held_out(spark, data_dir, models.card_paid)
     path = new_folder(spark)
     models.train_tipping(history, path)
     return models.predict_tipping(newest, path).select(PICKUP, *ROUTE, "tipped", "tip_probability")

@@ -50,23 +50,25 @@ def refresh(lake: Lake, periods: Periods) -> DataFrame:
 def stale_periods(lake: Lake, skip: Sequence[Period] = ()) -> list[Period]:
     """Periods in which silver, or the quarantine, does not stem from the loads that bronze holds.
 
-    The search reads only the stamp column. The few periods that it turns up are then checked
-    against the rules, since a load may rightly have left no row in one of the tables.
+    Each load leaves a stamp of its own, so the search reads only the stamp column. The few
+    periods that it turns up are then counted under the rules, since a load may rightly have
+    left no row in one of the tables.
     """
     stale: set[Period] = set()
+    bronze = lake.bronze.read()
     for output in _outputs(lake):
-        others = ~in_periods([*skip, *stale])
-        bronze, stored = lake.bronze.read(), output.table.read()
-        if suspects := _differing_stamps(bronze.where(others), stored.where(others)):
-            expected = output.derive(lake.bronze.read(suspects))
-            stale.update(_differing_stamps(expected, output.table.read(suspects)))
+        stored, others = output.table.read(), ~in_periods([*skip, *stale])
+        sizes = _differing_load_sizes(bronze.where(others), stored.where(others))
+        if suspects := periods_of(sizes.where("old_copies = 0 OR new_copies = 0")):
+            suspect = in_periods(suspects)
+            expected = output.derive(bronze.where(suspect))
+            stale.update(periods_of(_differing_load_sizes(expected, stored.where(suspect))))
     return sorted(stale)
 
 
-def _differing_stamps(left: DataFrame, right: DataFrame) -> list[Period]:
+def _differing_load_sizes(left: DataFrame, right: DataFrame) -> DataFrame:
     marks = (F.col("year").cast("int"), F.col("month").cast("int"), STAMP_COLUMN)
-    changes = row_changes(left.select(*marks), right.select(*marks))
-    return periods_of(changes.where("old_copies = 0 OR new_copies = 0"))
+    return row_changes(left.select(*marks), right.select(*marks))
 
 
 def catch_up(lake: Lake, reloaded: Sequence[Period] = ()) -> list[Period]:

@@ -14,6 +14,8 @@ from tierwell.operators.sampling import position_hash
 from tierwell.periods import PERIOD_COLUMNS, Period, Periods, parse_periods, per_period
 from tierwell.tables.table import PeriodTable
 
+ROWS_PER_TASK = 5_000_000
+
 
 def file_layout(table: PeriodTable, sums: Sequence[str] = ()) -> DataFrame:
     """Per period: its rows, the sums of some columns, its files and its largest file's rows."""
@@ -40,16 +42,18 @@ def compact(table: PeriodTable, max_file_rows: int) -> list[Period]:
     """
     if max_file_rows < 1:
         raise BadRequest("a file must be allowed at least one row")
-    slots = {}
+    slots, row_count = {}, 0
     for period in file_layout(table).collect():
         needed = math.ceil(period.row_count / max_file_rows)
         if period.files >= 2 * needed or period.largest_file_rows > max_file_rows:
             slots[Period(int(period.year), int(period.month))] = needed
+            row_count += period.row_count
     if not slots:
         return []
     periods = sorted(slots)
+    tasks = max(math.ceil(row_count / ROWS_PER_TASK), table.spark.sparkContext.defaultParallelism)
     rows = table.read(periods).withColumn("_slot", F.pmod(position_hash(), per_period(slots)))
-    dealt = rows.repartition(sum(slots.values()), *PERIOD_COLUMNS, "_slot").drop("_slot")
+    dealt = rows.repartition(tasks, *PERIOD_COLUMNS, "_slot").drop("_slot")
     table.replace_periods(dealt, periods, max_file_rows=max_file_rows)
     return periods
 
