@@ -39,7 +39,7 @@ def stored(rows: DataFrame, path: object | None = None) -> DataFrame:
     """Write rows to a new folder and read them back, which cuts their lineage durably."""
     spark = rows.sparkSession
     path = str(path or new_folder(spark))
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
