@@ -6,8 +6,9 @@ import pytest
 from tests.support import at, trip, trips_of
 from tierwell import Period
 from tierwell.analytics.trips import timed_routes
-from tierwell.errors import BadRequest
+from tierwell.errors import BadRequest, NotConverged
 from tierwell.models import trips as models
+from tierwell.models.additive import AdditiveModel
 from tierwell.models.forecast import expected_level, forecast_borough_hours
 from tierwell.session import metadata_frame
 
@@ -72,14 +73,36 @@ def test_training_without_history_is_refused(spark, tmp_path):
         models.train_price(trips_of(spark, {}), APRIL, tmp_path / "model")
 
 
-@pytest.mark.parametrize(("last_may", "expected"), [(12, 24), (9, 18), (15, 20), (5, 20)])
-def test_the_expected_level_repeats_last_years_step_if_it_is_believable(last_may, expected):
-    days = {2: 28, 3: 31, 4: 30}
-    history = {Period(2022, month): days[month] * 10 for month in days}
-    history |= {Period(2023, month): days[month] * 20 for month in days}
-    history[Period(2022, 5)] = 31 * last_may
-    mean_day = sum(history.values()) / (2 * 89 + 31)
-    assert expected_level(history, MAY) * mean_day == pytest.approx(expected)
+def test_large_fares_and_distances_are_learned_but_a_wild_bill_is_not(spark, tmp_path):
+    fares = {2.0: 10.0, 300.0: 1500.0, 600.0: 3000.0}
+    usual = [trip(trip_distance=miles, total_amount=fare) for miles, fare in fares.items()]
+    wild = [trip(total_amount=fare) for fare in (1e12, math.inf, math.nan)]
+    models.train_price(trips_of(spark, {"2023-04": usual * 300 + wild}), APRIL, tmp_path / "model")
+    found = predictions(spark, models.predict_price, tmp_path / "model", usual)
+    assert found == pytest.approx(list(fares.values()), rel=0.05)
+
+
+def test_a_five_hour_route_is_learned_as_such(spark, tmp_path):
+    routes = [trip(minutes=0.2), trip(minutes=300, pulocationid=3, dolocationid=4)]
+    history = timed_routes(trips_of(spark, {"2023-04": routes * 50}))
+    models.train_duration(history, tmp_path / "model")
+    found = predictions(spark, models.predict_duration, tmp_path / "model", routes)
+    assert found == pytest.approx([12, 5 * 3600], rel=0.05)
+
+
+def test_a_fit_that_is_cut_short_raises_and_saves_nothing(spark, tmp_path):
+    model = AdditiveModel(["id % 7", "id % 11"], "id % 7 + id % 11", iteration_limit=1)
+    with pytest.raises(NotConverged):
+        model.train(spark.range(100), tmp_path / "model")
+    assert not (tmp_path / "model").exists()
+
+
+@pytest.mark.parametrize("step", [0.5, 0.9, 1.24, 1.26, 1.3, 1.5])
+def test_the_expected_level_repeats_last_years_step_in_full(step):
+    usual_days = {Period(2022, month): 10 for month in (2, 3, 4)} | {Period(2022, 5): 10 * step}
+    usual_days |= {Period(2023, month): 20 for month in (2, 3, 4)}
+    mean_day = sum(usual_days.values()) / len(usual_days)
+    assert expected_level(usual_days, MAY) * mean_day == pytest.approx(20 * step)
 
 
 def test_a_burst_of_copies_does_not_return_in_the_forecast(spark):

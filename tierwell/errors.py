@@ -54,6 +54,10 @@ class BadValue(LakeError):
     cause = "bad_value"
 
 
+class NotConverged(RuntimeError):
+    """An iterative fit reached its safety limit while it was still improving."""
+
+
 _TASK_FAILURES = (
     (re.compile(rf"({BAD_VALUE_PREFIX} .*?) SQLSTATE", re.DOTALL), BadValue),
     (re.compile(r"\[FAILED_READ_FILE\.FILE_NOT_EXIST\] (.*)"), MissingFile),

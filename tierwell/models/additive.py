@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwell.errors import BadRequest
+from tierwell.errors import BadRequest, NotConverged
+from tierwell.functions.money import is_finite
 from tierwell.tables.scratch import scratch_folder, stored_and_measured
 
 
@@ -30,6 +31,10 @@ class AdditiveModel:
         binary: Whether to predict a probability by logistic regression.
         hash_bits: The effects share ``2 ** hash_bits`` slots, which bounds the model's size.
         prior_rows: How many rows' worth of evidence pulls each effect towards zero.
+        huber_error: Beyond this error a numeric target pulls no harder, so a wild value cannot
+            drag its effects far, while a value that many rows agree on is learned in full.
+        tolerance: A fit ends when a step improves the loss by less than this share.
+        iteration_limit: A fit that has not ended by then raises ``NotConverged``.
     """
 
     terms: Sequence[str]
@@ -37,38 +42,52 @@ class AdditiveModel:
     binary: bool = False
     hash_bits: int = 16
     prior_rows: float = 2.0
-    max_iterations: int = 15
+    huber_error: float = 0.5
+    tolerance: float = 1e-4
+    iteration_limit: int = 2_000
 
     def train(self, rows: DataFrame, path: object) -> None:
         """Fit the model and save it, terms included, in a new folder.
 
         Rows that agree in all terms are merged into one weighted example first. That leaves the
         optimum as it is, and the more rows there are, the more it shortens the optimizer's passes.
+        A numeric target is fitted twice, the second time with Huber's weights for the first fit's
+        errors. A target that is null, NaN or infinite teaches nothing.
         """
         hashes = ", ".join(f"xxhash64({number}, {term})" for number, term in enumerate(self.terms))
         describe = SQLTransformer(statement=f"SELECT *, array({hashes}) AS _terms FROM __THIS__")
         encode = HashingTF(inputCol="_terms", outputCol="_features", numFeatures=2**self.hash_bits)
 
-        target = F.expr(self.target).cast("double")
-        examples = (
-            describe.transform(rows)
-            .groupBy("_terms", *([target.alias("_class")] if self.binary else []))
-            .agg(F.avg(target).alias("label"), F.count("*").alias("weight"))
+        target = F.expr(self.target).cast("double").alias("label")
+        rows = describe.transform(rows).select("_terms", target).where(is_finite(F.col("label")))
+        fitted = self._fit(rows, encode, F.lit(1.0))
+        if not self.binary:
+            error = F.abs(F.col("label") - F.col("_prediction"))
+            weight = self.huber_error / F.greatest(error, F.lit(self.huber_error))
+            fitted = self._fit(fitted.transform(encode.transform(rows)), encode, weight)
+        PipelineModel([describe, encode, fitted]).save(str(path))
+
+    def _fit(self, rows: DataFrame, encode: HashingTF, weight: Column) -> Model:
+        label = F.col("label")
+        examples = rows.groupBy("_terms", *([label.alias("_class")] if self.binary else [])).agg(
+            (F.sum(weight * label) / F.sum(weight)).alias("label"), F.sum(weight).alias("weight")
         )
         with scratch_folder(rows.sparkSession) as scratch:
             examples, row_count = stored_and_measured(examples, F.sum("weight"), scratch / "rows")
             if not row_count:
                 raise BadRequest("there are no rows to learn from")
-            estimator = (LogisticRegression if self.binary else LinearRegression)(
+            fitted = (LogisticRegression if self.binary else LinearRegression)(
                 featuresCol="_features",
                 predictionCol="_prediction",
                 weightCol="weight",
                 regParam=self.prior_rows / row_count,
                 standardization=False,
-                maxIter=self.max_iterations,
-            )
-            fitted = estimator.fit(encode.transform(examples))
-        PipelineModel([describe, encode, fitted]).save(str(path))
+                tol=self.tolerance,
+                maxIter=self.iteration_limit,
+            ).fit(encode.transform(examples))
+        if fitted.summary.totalIterations >= self.iteration_limit:
+            raise NotConverged(f"the fit was still improving after {self.iteration_limit} steps")
+        return fitted
 
 
 def score(rows: DataFrame, path: object, name: str) -> DataFrame:

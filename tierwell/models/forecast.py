@@ -18,10 +18,9 @@ from tierwell.periods import Period, period_index
 from tierwell.tables.scratch import stored
 
 RECENT_MONTHS = 3
-SPIKE_QUANTILE = 0.999
 
-# A larger step between months is taken for a faulty file rather than for the season.
-LARGEST_SEASONAL_STEP = 1.25
+# The share of the weeks, at either end, that the mean for an hour of the week leaves out.
+TRIMMED_SHARE = 1 / 8
 
 
 def _weekdays(period: Period) -> list[int]:
@@ -30,44 +29,47 @@ def _weekdays(period: Period) -> list[int]:
     return [(first + day) % 7 for day in range(days)]
 
 
-def expected_level(history: Mapping[Period, int], target: Period) -> float:
-    """The daily trips expected in the target month, relative to the mean day of the history.
+def expected_level(usual_days: Mapping[Period, float], target: Period) -> float:
+    """The daily trips expected in the target month, relative to the mean of all earlier months.
 
     The median of the recent months gives the trend. Where the year before covers them and the
     target too, the step between the two in that year gives the season.
     """
-    if not history:
+    if not usual_days:
         return 0.0
-    days = {period: len(_weekdays(period)) for period in history}
 
     def per_day(periods: Sequence[Period]) -> float:
-        return statistics.median(history[period] / days[period] for period in periods)
+        return statistics.median(usual_days[period] for period in periods)
 
-    recent = sorted(history)[-RECENT_MONTHS:]
+    recent = sorted(usual_days)[-RECENT_MONTHS:]
     a_year_earlier = [Period(period.year - 1, period.month) for period in (*recent, target)]
     season = 1.0
-    if history.keys() >= set(a_year_earlier):
-        step = per_day(a_year_earlier[-1:]) / per_day(a_year_earlier[:-1])
-        if 1 / LARGEST_SEASONAL_STEP <= step <= LARGEST_SEASONAL_STEP:
-            season = step
-    return per_day(recent) * season * sum(days.values()) / sum(history.values())
+    if usual_days.keys() >= set(a_year_earlier):
+        season = per_day(a_year_earlier[-1:]) / per_day(a_year_earlier[:-1])
+    return per_day(recent) * season / statistics.mean(usual_days.values())
 
 
-def _without_spikes(hours: DataFrame) -> DataFrame:
-    """Count a borough's most extreme hours as merely very busy ones.
+def _usual_days(hours: DataFrame) -> dict[Period, float]:
+    """Each month's median trips on a day with any, which neither a burst nor a cut file moves."""
+    day = F.col("hour_start").cast("date")
+    days = hours.groupBy("period", day).agg(F.sum("actual_trips").alias("trips"))
+    medians = days.groupBy("period").agg(F.median("trips")).collect()
+    return {Period.from_index(index): median for index, median in medians}
 
-    Otherwise one burst of repeated records would come back in every week of the forecast.
-    """
-    busy = F.percentile_approx("actual_trips", SPIKE_QUANTILE).alias("busy")
-    limited = hours.join(hours.groupBy("borough").agg(busy), "borough")
-    return limited.withColumn("actual_trips", F.least("actual_trips", "busy"))
+
+def _trimmed_mean(counts: Column, weeks: Column) -> Column:
+    """Of one hour of the week, from its counts in those of the ``weeks`` that had any trips."""
+    all_weeks = F.concat(F.array_repeat(F.lit(0), weeks - F.size(counts)), F.sort_array(counts))
+    ends = F.floor(weeks * TRIMMED_SHARE).cast("int")
+    middle = F.slice(all_weeks, ends + 1, weeks - 2 * ends)
+    return F.aggregate(middle, F.lit(0.0), lambda total, count: total + count) / F.size(middle)
 
 
 def forecast_borough_hours(trips: DataFrame, zones: DataFrame, target: Period) -> DataFrame:
     """``forecast_trips`` beside ``actual_trips`` for each borough and hour of the target month.
 
-    The forecast is the borough's mean for that hour of the week over all earlier periods, empty
-    hours included, scaled to the level that the whole city is expected to have.
+    The forecast is the borough's trimmed mean for that hour of the week over all earlier periods,
+    empty hours included, scaled to the level that the whole city is expected to have.
     """
     period = F.col("period")
     trips = picked_up_in_period(trips.where(period_index() <= target.index))
@@ -78,18 +80,18 @@ def forecast_borough_hours(trips: DataFrame, zones: DataFrame, target: Period) -
         .groupBy("borough", "period", "hour_start")
         .agg(F.count("*").alias("actual_trips"))
     )
-    past = _without_spikes(hours.where(period < target.index))
-    totals = past.groupBy(period).sum("actual_trips").collect()
-    history = {Period.from_index(index): total for index, total in totals}
+    past = hours.where(period < target.index)
+    history = _usual_days(past)
     days = Counter(weekday for known in history for weekday in _weekdays(known))
-    level = expected_level(history, target)
-    weight = F.get(F.lit([level / max(days[weekday], 1) for weekday in range(7)]), "weekday")
+    weeks = F.get(F.lit([days[weekday] for weekday in range(7)]), "weekday")
+    forecast = _trimmed_mean(F.col("counts"), weeks) * expected_level(history, target)
 
     hour_of_week = {"weekday": F.weekday("hour_start"), "hour": F.hour("hour_start")}
     rhythm = (
         past.withColumns(hour_of_week)
         .groupBy("borough", *hour_of_week)
-        .agg(F.sum(F.col("actual_trips") * weight).alias("forecast_trips"))
+        .agg(F.collect_list("actual_trips").alias("counts"))
+        .withColumn("forecast_trips", forecast)
     )
     first_hour = F.lit(f"{target}-01").cast("timestamp_ntz")
     offsets = F.sequence(F.lit(0), F.lit(24 * len(_weekdays(target)) - 1))

@@ -1,7 +1,8 @@
 """What a trip should cost, how long it will take, and whether it will be tipped.
 
 Each model has a function that picks the trips it is about, one that trains and saves it, and
-one that scores trips with the saved model.
+one that scores trips with the saved model. Prices and durations are learned as logarithms, so that
+effects multiply.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ FLAT_FARE_RATE = 2
 
 _HOUR = f"hour({PICKUP})"
 _HOUR_BY_DAY_KIND = f"{_HOUR} + if(weekday({PICKUP}) >= 5, 24, 0)"
-_MILES = "if(trip_distance > 0 AND trip_distance <= 200, trip_distance, NULL)"
+_MILES = "if(trip_distance > 0, trip_distance, NULL)"
 _SECONDS = f"CAST({DROPOFF} - {PICKUP} AS BIGINT)"
 _SPEED = f"if({_SECONDS} > 0, {_MILES} * 3600 / {_SECONDS}, NULL)"
 _ZONE_PAIR = "array(least(pulocationid, dolocationid), greatest(pulocationid, dolocationid))"
@@ -29,11 +30,6 @@ def _band(value: str, steps: int) -> str:
     return f"floor(log2(1 + {value}) * {steps})"
 
 
-def _clipped_log(value: str, low: float, high: float) -> str:
-    """On this scale effects multiply, and a wild value cannot drag a mean far."""
-    return f"ln(least(greatest({value}, {low}), {high}))"
-
-
 def charged(trips: DataFrame) -> DataFrame:
     return trips.where(F.col("total_amount") > 0)
 
@@ -49,7 +45,7 @@ def train_price(trips: DataFrame, latest: Period, path: object) -> None:
         "vendorid",
         _HOUR_BY_DAY_KIND,
     )
-    AdditiveModel(terms, _clipped_log("total_amount", 1, 1000)).train(trips, path)
+    AdditiveModel(terms, "ln(total_amount)").train(trips, path)
 
 
 def predict_price(trips: DataFrame, path: object) -> DataFrame:
@@ -61,8 +57,7 @@ def train_duration(trips: DataFrame, path: object) -> None:
     """Learns from ``timed_routes``. Both directions of a route share one effect."""
     within_zone = "pulocationid = dolocationid"
     terms = (_ZONE_PAIR, "pulocationid", "dolocationid", within_zone, _HOUR_BY_DAY_KIND)
-    target = _clipped_log("duration_seconds", 30, 4 * 3600)
-    AdditiveModel(terms, target, hash_bits=18, prior_rows=0.3).train(trips, path)
+    AdditiveModel(terms, "ln(duration_seconds)", hash_bits=18, prior_rows=0.3).train(trips, path)
 
 
 def predict_duration(trips: DataFrame, path: object) -> DataFrame:
@@ -83,7 +78,7 @@ def train_tipping(trips: DataFrame, path: object) -> None:
         "pulocationid",
         "dolocationid",
         "vendorid",
-        "least(passenger_count, 3)",
+        "passenger_count",
         _HOUR,
         _band(_MILES, 2),
         _band(_SPEED, 3),

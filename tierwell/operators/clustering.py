@@ -9,10 +9,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierwell.errors import NotConverged
 from tierwell.session import in_parallel
 from tierwell.tables.scratch import stored
 
-_MAX_ITERATIONS = 500
+ITERATION_LIMIT = 2_000
 
 
 def k_means(rows: DataFrame, key: str, features: str, clusters: int, starts: int = 8) -> DataFrame:
@@ -34,9 +35,11 @@ def k_means(rows: DataFrame, key: str, features: str, clusters: int, starts: int
             k=differing,
             initSteps=clusters,
             tol=0.0,
-            maxIter=_MAX_ITERATIONS,
+            maxIter=ITERATION_LIMIT,
             seed=seed,
         ).fit(points)
+        if model.summary.numIter >= ITERATION_LIMIT:
+            raise NotConverged(f"the centres were still moving after {ITERATION_LIMIT} steps")
         filled = sum(size > 0 for size in model.summary.clusterSizes)
         return differing - filled, model.summary.trainingCost, seed, model
 
