@@ -11,8 +11,16 @@ from tierwell.errors import BAD_VALUE_PREFIX, BadRequest
 from tierwell.functions.clock import utc_wall_clock
 from tierwell.functions.names import column, quoted, text_literal
 
-# Each numeric type can be cast to any later one without failing.
-_WIDENING_ORDER = ("tinyint", "smallint", "int", "bigint", "float", "double")
+# The types that hold every value of a numeric type.
+_WIDER_TYPES = {
+    "tinyint": ("smallint", "int", "bigint", "float", "double"),
+    "smallint": ("int", "bigint", "float", "double"),
+    "int": ("bigint", "double"),
+    "float": ("double",),
+}
+
+# These round up to a float just past their type's range, which Spark casts back to them.
+_LARGEST = {"int": 2**31 - 1, "bigint": 2**63 - 1}
 
 # The only spellings that are trusted in text deliveries, by target type.
 _INTEGER = r"[+-]?[0-9]+"
@@ -26,20 +34,32 @@ _TEXT_FORMATS = {
 }
 
 
-def _widens(source: str, target: str) -> bool:
-    return source in _WIDENING_ORDER and target in _WIDENING_ORDER[_WIDENING_ORDER.index(source) :]
-
-
-def strict_cast(name: str, types: Mapping[str, str], target: str) -> Column:
-    """A column as type ``target``, failing the job on a value that does not fit.
+def exact_cast(name: str, types: Mapping[str, str], target: str) -> Column:
+    """A column as type ``target``, failing the job on a value that the cast would change.
 
     ``types`` are those of all columns of the rows. The error names the value and its column,
     and also its period if the rows have one.
     """
+    source, value = types[name], quoted(name)
+    cast = f"try_cast({value} AS {target})"
+    if "string" in (source, target):
+        return _checked(name, types, target, cast)
+    comes_back = f"try_cast({cast} AS {source}) = {value}"
+    if source in _LARGEST and target in ("float", "double"):
+        comes_back += f" AND {value} != {_LARGEST[source]}"
+    return _checked(name, types, target, f"if({comes_back}, {cast}, NULL)")
+
+
+def truncating_cast(name: str, types: Mapping[str, str], target: str) -> Column:
+    """Like ``exact_cast``, but precision may be lost: 1.9 becomes the integer 1."""
+    return _checked(name, types, target, f"try_cast({quoted(name)} AS {target})")
+
+
+def _checked(name: str, types: Mapping[str, str], target: str, cast_or_null: str) -> Column:
     source, value = types[name], quoted(name)
     if source == target:
         return column(name)
-    if _widens(source, target):
+    if target in _WIDER_TYPES.get(source, ()):
         return F.expr(f"CAST({value} AS {target})")
     if (source, target) == ("timestamp", "timestamp_ntz"):
         return utc_wall_clock(column(name))
@@ -49,7 +69,7 @@ def strict_cast(name: str, types: Mapping[str, str], target: str) -> Column:
     words += ["': '", f"CAST({value} AS STRING)", text_literal(f" does not fit {target}.")]
     complaint = f"raise_error(concat({', '.join(words)}))"
     unless_null = f"if({value} IS NULL, NULL, {complaint})"
-    return F.expr(f"coalesce(try_cast({value} AS {target}), {unless_null})")
+    return F.expr(f"coalesce({cast_or_null}, {unless_null})")
 
 
 def parse_text(text: Column, target: str) -> Column:

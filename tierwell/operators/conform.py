@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwell.errors import BadValue, ExtraColumn, MissingColumn
-from tierwell.functions.casts import parse_text, strict_cast
+from tierwell.functions.casts import exact_cast, parse_text
 from tierwell.functions.money import is_finite
 from tierwell.functions.names import column, quoted
 from tierwell.periods import PERIOD_COLUMNS, STAMP_COLUMN
@@ -33,17 +33,22 @@ def require_columns(rows: DataFrame, names: Iterable[str], origin: str = "the in
         raise MissingColumn(f"column {', '.join(absent)} is missing from {origin}")
 
 
-def conform(rows: DataFrame, types: Mapping[str, str], origin: str = "the input") -> DataFrame:
+def conform(
+    rows: DataFrame,
+    types: Mapping[str, str],
+    origin: str = "the input",
+    cast: Callable[[str, Mapping[str, str], str], Column] = exact_cast,
+) -> DataFrame:
     """The declared columns in their declared order and types, then all others as they are.
 
     Names match without regard to case and come out in lower case. Conforming twice equals
-    conforming once.
+    conforming once. By default a value that its declared type cannot hold fails the job.
     """
     rows = lowercase_names(rows, origin)
     require_columns(rows, types, origin)
     actual = dict(rows.dtypes)
     declared = [
-        quoted(name) if actual[name] == target else strict_cast(name, actual, target).alias(name)
+        quoted(name) if actual[name] == target else cast(name, actual, target).alias(name)
         for name, target in types.items()
     ]
     try:

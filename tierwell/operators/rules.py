@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwell.functions.casts import strict_cast
+from tierwell.functions.casts import truncating_cast
 from tierwell.functions.names import quoted
 from tierwell.operators.conform import conform, require_columns
 
@@ -47,7 +47,8 @@ class Curation:
 
     def curate(self, rows: DataFrame) -> DataFrame:
         """The rows that pass, narrowed to the kept columns and retyped."""
-        return conform(self.valid(rows).select(*map(quoted, self.types)), self.types)
+        kept = self.valid(rows).select(*map(quoted, self.types))
+        return conform(kept, self.types, cast=truncating_cast)
 
     def valid(self, rows: DataFrame) -> DataFrame:
         """The rows that pass, unchanged."""
@@ -66,11 +67,15 @@ class Curation:
         """For each rule, whether a row breaks it. Never null."""
         return {name: ~test.eqNullSafe(True) for name, test in self._tests(rows).items()}
 
+    def definition(self, rows: DataFrame) -> str:
+        """The kept columns and the rules' expressions as text, which changes when they do."""
+        return repr((dict(self.types), self._tests(rows)))
+
     def _tests(self, rows: DataFrame) -> dict[str, Column]:
         require_columns(rows, dict.fromkeys([*self.types, *(rule.column for rule in self.rules)]))
         actual = dict(rows.dtypes)
         curated = {**actual, **self.types}
         return {
-            rule.name: rule.test(strict_cast(rule.column, actual, curated[rule.column]))
+            rule.name: rule.test(truncating_cast(rule.column, actual, curated[rule.column]))
             for rule in self.rules
         }
