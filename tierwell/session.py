@@ -27,7 +27,10 @@ PREFERRED_SETTINGS = {
 def build_session(
     name: str = "tierwell", master: str | None = None, config: Mapping[str, object] | None = None
 ) -> SparkSession:
-    """Start a session. No result depends on a setting, so any existing session does as well."""
+    """Start a session. No result depends on a setting, so any classic session does as well.
+
+    A Spark Connect session does not: files are listed through the session's own JVM.
+    """
     builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tierwell.errors import BadRequest
+from tierwell.functions.names import quoted
+from tierwell.session import settings
 from tierwell.sources.filesystem import StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE_FOLDER, _SCOPE_NAME = "tierwell.scratch.folder", "tierwell.scratch.name"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only local sessions may leave it unset."""
@@ -27,7 +32,30 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/tierwell-{uuid.uuid4().hex}"
+    parent = spark.conf.get(_SCOPE_FOLDER, None) or shared_folder(spark)
+    return f"{parent}/tierwell-{uuid.uuid4().hex}"
+
+
+def new_namespace_name(spark: SparkSession, prefix: str) -> str:
+    """A name in the catalog that nothing else uses, for a namespace in a ``new_folder``."""
+    return f"{prefix}_{spark.conf.get(_SCOPE_NAME, '')}{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the scratch folders and namespaces that the session makes in a ``with`` block.
+
+    Results may read from these, so collect them or write them elsewhere before the block ends.
+    A scope covers all threads of its session; give jobs that run side by side a session each.
+    """
+    name = uuid.uuid4().hex
+    with scratch_folder(spark) as folder:
+        try:
+            with settings(spark, {_SCOPE_FOLDER: f"{folder}/scope", _SCOPE_NAME: name}):
+                yield
+        finally:
+            for (namespace,) in spark.sql(f"SHOW SCHEMAS LIKE '*_{name}*'").collect():
+                spark.sql(f"DROP SCHEMA {quoted(namespace)} CASCADE")
 
 
 def scratch_folder(spark: SparkSession) -> AbstractContextManager[StoragePath]:
@@ -36,10 +64,14 @@ def scratch_folder(spark: SparkSession) -> AbstractContextManager[StoragePath]:
 
 
 def stored(rows: DataFrame, path: object | None = None) -> DataFrame:
-    """Write rows to a new folder and read them back, which cuts their lineage durably."""
+    """Write rows to a new folder and read them back, which cuts their lineage durably.
+
+    The shuffles that led to them are freed at once, instead of at the next garbage collection.
+    """
     spark = rows.sparkSession
     path = str(path or new_folder(spark))
-    rows.write.parquet(path, compression="zstd")
+    with settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
+        rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
