@@ -86,6 +86,15 @@ def deliver(
     return file
 
 
+def deliver_part(
+    landing: LandingFolder, period: str, rows: Iterable[dict], types: Mapping[str, str] = TAXI.types
+) -> None:
+    """Add one more part to a month that is delivered as a folder."""
+    folder = local_path(landing.path) / landing.naming.name_of(Period.parse(period))
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, types), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+
+
 def stacked(files: Mapping[str, Iterable[dict]], types: Mapping[str, str] = TAXI.types) -> pa.Table:
     """An extract of monthly files, given by period."""
     rows = [

@@ -9,6 +9,7 @@ from tests.support import (
     amounts,
     contents,
     deliver,
+    deliver_part,
     extract_of,
     local_path,
     stored_files,
@@ -28,6 +29,7 @@ from tierwell.periods import parse_periods
 from tierwell.plans import bronze
 from tierwell.session import metadata_frame
 from tierwell.sources.drift import schema_drift
+from tierwell.sources.extract import Extract
 
 WITH_FEE = {**TAXI.types, "Fee": "double"}
 TEXT_AMOUNT = {**TAXI.types, "total_amount": "string"}
@@ -237,3 +239,37 @@ def test_the_drift_report_also_shows_missing_columns(landing):
         ("c", None, None, "int", "missing", False),
         ("more", 3, "string", None, "extra", False),
     ]
+
+
+@pytest.mark.parametrize(
+    ("name", "kind", "fits", "changes"),
+    [
+        ("pulocationid", "double", 132.0, 132.7),
+        ("passenger_count", "bigint", 2**60, 2**53 + 1),
+        ("total_amount", "bigint", -(2**63), 2**63 - 1),
+    ],
+)
+def test_a_value_that_its_cast_would_change_is_refused(loaded, landing, name, kind, fits, changes):
+    rows = [trip(**{name: value}) for value in (None, fits, changes)]
+    deliver(landing, "2023-01", rows, {**TAXI.types, name: kind})
+    with pytest.raises(BadValue, match=f"{name} of period 2023-01: {changes} "):
+        bronze.load_full(loaded, landing, T2)
+    assert contents(loaded.bronze) == FIRST
+
+
+def test_every_part_of_a_folder_is_read_under_its_own_schema(loaded, resent):
+    deliver_part(resent, "2023-03", amounts(3))
+    deliver_part(resent, "2023-03", amounts(4), {**TAXI.types, "total_amount": "bigint"})
+    bronze.load_periods(loaded, resent, ["2023-03"], T2)
+    deliver_part(resent, "2023-03", amounts(5), NO_AMOUNT)
+    with pytest.raises(MissingColumn, match="total_amount is missing from .*03.parquet/part-2"):
+        bronze.load_periods(loaded, resent, ["2023-03"], T3)
+    assert contents(loaded.bronze) == [*FIRST, ("2023-03", 3.0, T2), ("2023-03", 4.0, T2)]
+
+
+def test_an_extract_lands_every_name_that_is_safe_and_reports_the_rest(spark, landing, caplog):
+    safe = [".hidden", "100% = a copy (1).parquet", "x" * 230]
+    names = [(name, 1) for name in [*safe, "../escape", "..", "x" * 300, "", None]]
+    extract = Extract(metadata_frame(spark, names, "source_file string, n int"), TAXI.naming)
+    assert extract.unpack(landing) == sorted(landing.path.entries()) == safe
+    assert "unsafe names" in caplog.text

@@ -1,8 +1,10 @@
 import pytest
 
-from tests.support import T1, T2, amounts, contents, deliver, trip
+from tests.support import T1, T2, amounts, contents, deliver, local_path, trip
+from tierwell import TAXI
 from tierwell.cli import main
 from tierwell.jobs.catalog import all_jobs
+from tierwell.tables.scratch import shared_folder
 
 
 @pytest.fixture
@@ -51,3 +53,23 @@ def test_jobs_are_listed_and_run_by_name(spark, tierwell, awkward_dir, tmp_path)
     assert len(tierwell("jobs").splitlines()) == len(all_jobs())
     tierwell("job", "daypart_demand", awkward_dir, "--output", tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 4
+
+
+def test_a_job_releases_its_own_scratch_data_and_no_other(spark, lake, tierwell, awkward_dir):
+    def scratch():
+        folders = set(local_path(shared_folder(spark)).iterdir())
+        return folders, set(spark.sql("SHOW SCHEMAS").collect())
+
+    lake.namespace.create()
+    earlier = all_jobs()["silver_rebuild"](spark, str(awkward_dir))
+    before = scratch()
+    assert "total_amount" in tierwell("job", "silver_rebuild", awkward_dir)
+    assert scratch() == before
+    assert earlier.count() > 0
+
+
+def test_status_and_drift_are_printed_in_full(tierwell, landing):
+    for period in ("2023-01", "2024-01"):
+        deliver(landing, period, amounts(1), {**TAXI.types, "vendorid": "int"})
+    assert tierwell("--rows", 1, "status", landing.path).count("|load ") == 2
+    assert tierwell("--rows", 1, "drift", landing.path).count("retyped") == 2

@@ -6,8 +6,9 @@ import pytest
 
 from tests.support import T1, T2, T3, amounts, contents, deliver, tuples
 from tierwell.errors import BadRequest, MissingFile
-from tierwell.plans import bronze
-from tierwell.plans.snapshots import SnapshotBronze
+from tierwell.plans import bronze, silver
+from tierwell.plans.erasure import erase
+from tierwell.plans.overlapping import OverlappingLoads
 from tierwell.plans.undo import ReversibleLoads
 
 
@@ -55,26 +56,44 @@ def test_an_undo_does_not_overwrite_a_load_that_it_knows_nothing_of(lake, landin
         ReversibleLoads(lake).undo_last()
 
 
+def test_an_undo_does_not_bring_erased_rows_back(lake, landing):
+    loads = ReversibleLoads(lake)
+    load(loads, landing, {"2023-01": [1, 13]}, T1)
+    load(loads, landing, {"2023-01": [2]}, T2)
+    erase(lake, "total_amount = 13")
+    loads.undo_last()
+    assert contents(lake.bronze) == [("2023-01", 1.0, T1)]
+
+
+def test_silver_follows_overlapping_loads_through_bronzes_name(lake, landing):
+    load(OverlappingLoads(lake), landing, {"2023-01": [1], "2023-02": [2]}, T1)
+    silver.rebuild(lake)
+    load(OverlappingLoads(lake), landing, {"2023-01": [], "2023-03": [3]}, T2)
+    assert list(map(str, silver.catch_up(lake))) == ["2023-01", "2023-03"]
+    assert contents(lake.silver) == [("2023-02", 2.0, T1), ("2023-03", 3.0, T2)]
+    assert lake.namespace.objects()["bronze_taxi"] == "view"
+
+
 def test_the_later_stamp_wins_even_with_an_empty_file_and_an_earlier_finish(lake, landing, resent):
-    table = SnapshotBronze(lake)
-    assert contents(table.snapshot()) == []
+    table = OverlappingLoads(lake)
+    assert not lake.bronze.exists()
     load(table, resent, {"2023-01": [], "2023-02": [3]}, T3)
-    opened_early = table.snapshot()
+    opened_early = lake.bronze.read()
     load(table, landing, {"2023-01": [2], "2023-02": [2], "2023-03": [2]}, T2)
     table.stage(landing, ["2023-01"], T3.replace(year=2030))
-    assert contents(table.snapshot()) == [("2023-02", 3.0, T3), ("2023-03", 2.0, T2)]
+    assert contents(lake.bronze.read()) == [("2023-02", 3.0, T3), ("2023-03", 2.0, T2)]
     assert contents(opened_early) == [("2023-02", 3.0, T3)]
 
 
 def test_a_reader_never_sees_part_of_a_load(lake, landing):
-    table, files = SnapshotBronze(lake), {"2023-01": [1, 1], "2023-02": [1], "2023-03": [1]}
+    table, files = OverlappingLoads(lake), {"2023-01": [1, 1], "2023-02": [1], "2023-03": [1]}
     load(table, landing, files, T1)
     stamps = [T2.replace(hour=hour) for hour in (9, 3, 7, 5, 8, 4)]
     with ThreadPoolExecutor(2) as pool:
         writers = [pool.submit(table.load_periods, landing, files, stamp) for stamp in stamps]
         while not all(writer.done() for writer in writers):
-            seen = [stamp for _, _, stamp in contents(table.snapshot())]
+            seen = [stamp for _, _, stamp in contents(lake.bronze.read())]
             assert seen == [seen[0]] * 4
         for writer in writers:
             writer.result()
-    assert [stamp for _, _, stamp in contents(table.snapshot())] == [max(stamps)] * 4
+    assert [stamp for _, _, stamp in contents(lake.bronze.read())] == [max(stamps)] * 4

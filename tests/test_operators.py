@@ -165,6 +165,16 @@ def test_a_sample_treats_copies_separately_and_ignores_how_files_are_split(spark
     assert tuples(sample("*", seed=1)) != chosen
 
 
+def test_two_rebuilds_of_a_table_give_the_same_sample(spark, tmp_path):
+    def sample(files):
+        stamp = f"timestamp_seconds({files}) AS dat_import"
+        rows = spark.range(3_000).selectExpr("id % 2000 AS id", "2023 AS year", "1 AS month", stamp)
+        rows.repartition(files).write.parquet(path := str(tmp_path / str(files)))
+        return tuples(sample_rows(spark.read.parquet(path), 0.1).select("id"))
+
+    assert sample(files=2) == sample(files=3) != []
+
+
 def test_sketches_stay_small_and_accurate_when_they_overflow(spark):
     value = "if(id % 3 = 0, 7, if(id % 250 = 1, 8, id))"
     columns = ("2023 AS year", "int(id % 7 + 1) AS month", f"{value} AS x")

@@ -1,6 +1,7 @@
 """Silver and gold follow bronze, whichever way it changes."""
 
 import math
+from dataclasses import replace
 
 import pytest
 
@@ -8,8 +9,10 @@ from tests.support import T1, T2, T3, amounts, contents, deliver, stored_files,
 from tierwell import TAXI, Period, resume_lake, run_lake
 from tierwell.datasets.taxi import AMOUNT_VIEW, PASSENGERS_VIEW
 from tierwell.errors import BadRequest, BadValue, MissingColumn
+from tierwell.operators.rules import Rule
 from tierwell.periods import parse_periods
 from tierwell.plans import bronze, silver
+from tierwell.plans.erasure import erase
 from tierwell.plans.gate import QualityGate
 from tierwell.plans.status import period_status
 
@@ -83,6 +86,45 @@ def test_a_resume_notices_a_correction_that_only_takes_a_row_out_of_silver(built
     assert_equals_a_rebuild(built)
 
 
+def test_a_resume_notices_changes_that_come_under_the_same_stamp(built, resent):
+    deliver(resent, "2023-01", amounts(2, 3))
+    deliver(resent, "2023-05", amounts(10, -5))
+    bronze.append_files(built, resent, ["2023-01"], T1)
+    bronze.load_periods(built, resent, ["2023-05"], T1)
+    assert resume_lake(built) == parse_periods(["2023-01", "2023-05"])
+    assert_equals_a_rebuild(built)
+
+
+def test_a_changed_rule_reaches_old_months_although_its_name_stays(built):
+    for limit, kept in ((20, [1, -4, 10]), (5, [1, -4]), (99, [30, 1, -4, 10])):
+        rule = Rule("too_dear", "total_amount", lambda total, limit=limit: total < limit)
+        curation = replace(TAXI.silver, rules=[*TAXI.silver.rules, rule])
+        silver.catch_up(replace(built, dataset=replace(TAXI, silver=curation)))
+        assert [amount for _, amount, _ in contents(built.silver)] == kept
+
+
+def test_an_idle_resume_opens_no_data_file(built):
+    for file in {**stored_files(built.bronze), **stored_files(built.silver)}:
+        file.write_text("made up for the test: reading this would fail")
+    assert resume_lake(built) == []
+
+
+def test_erased_rows_leave_every_layer_and_no_load_brings_them_back(built, landing):
+    def without_a_match():
+        may = stored_files(built.bronze, "year=2023/month=05")
+        return may | stored_files(built.silver, "year=2023")
+
+    silver.rebuild(built, keep_rejected=True)
+    spared, request = without_a_match(), "nullif(total_amount, 1) >= 30"
+    assert erase(built, request) == parse_periods(["2022-05", "2023-01"])
+    assert erase(built, request) == []
+    assert without_a_match() == spared
+    left = [("2023-01", 1.0, T1), ("2023-05", -4.0, T1), ("2023-05", 10.0, T1)]
+    assert (contents(built.bronze), contents(built.quarantine)) == (left, [])
+    run_lake(TAXI, landing.path, built.namespace, loaded_at=T1)
+    assert contents(built.bronze) == contents(built.silver) == left
+
+
 def test_a_rebuild_leaves_no_earlier_period_behind(built):
     built.bronze.drop_periods([Period(2022, 5)])
     silver.rebuild(built)
@@ -152,3 +194,26 @@ def test_the_status_names_each_periods_next_step(built, resent):
         (2023, 5, 2, 2, 2, "none"),
         (2023, 6, 1, 0, 0, "load"),
     ]
+
+
+def next_steps(lake, source):
+    return [row.next_step for row in period_status(lake, source).collect()]
+
+
+def test_the_status_counts_absent_layers_and_folders_as_empty(lake, landing, resent):
+    assert next_steps(lake, landing) == []
+    deliver(landing, "2023-01", amounts(1))
+    assert next_steps(lake, landing) == ["load"]
+    bronze.load_full(lake, landing, T1)
+    assert next_steps(lake, landing) == ["curate"]
+    silver.rebuild(lake)
+    assert (next_steps(lake, landing), next_steps(lake, resent)) == (["none"], ["find_file"])
+
+
+def test_the_status_tells_corrected_files_from_reordered_and_merged_ones(built, landing):
+    deliver(landing, "2022-05", [trip(vendorid=2)])
+    bronze.merge_files(built, landing, ["2022-05"], T2)
+    resume_lake(built)
+    deliver(landing, "2023-01", [*amounts(2), INVALID])
+    deliver(landing, "2023-05", amounts(-4, 10))
+    assert next_steps(built, landing) == ["none", "load", "none"]

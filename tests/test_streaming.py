@@ -7,11 +7,22 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import FILE_SCHEMA, T1, amounts, at, bronze_of, contents, deliver, trip, tuples
+from tests.support import (
+    FILE_SCHEMA,
+    T1,
+    amounts,
+    at,
+    bronze_of,
+    contents,
+    deliver,
+    plan_of,
+    trip,
+    tuples,
+)
 from tierwell import TAXI, Period
 from tierwell.analytics.trips import valid_trips
 from tierwell.errors import BadRequest
-from tierwell.plans import bronze, silver
+from tierwell.plans import bronze, merging, silver
 from tierwell.streaming import layers, trips
 from tierwell.streaming.cutoff import DailyCutoff
 from tierwell.streaming.sinks import drain
@@ -81,6 +92,15 @@ def test_the_highest_delivery_wins_when_files_span_batches(spark, lake, order):
     assert months == [("01", 2, 2), ("02", 1, 2), ("03", 2, 1)]
 
 
+def test_one_stream_takes_every_further_delivery_of_a_month(spark, lake, landing, tmp_path):
+    for number, expected in ((2, 2.0), (1, 2.0), (10, 10.0)):
+        deliver(landing.delivery(number), "2023-01", amounts(number))
+        schema = StructType.fromDDL(FILE_SCHEMA)
+        stream = layers.bronze_stream(TAXI, landing, schema, T1, by_delivery=True)
+        drain(spark, layers.keep_latest_delivery(lake.bronze, stream), tmp_path / "checkpoints")
+        assert contents(lake.bronze) == [("2023-01", expected, T1)]
+
+
 def test_live_metrics_merge_years_across_restarts(namespace, feed):
     table = Table(namespace, "metrics")
     files = {"2023-05": amounts(10, 20), "2022-05": [trip(passenger_count=4, total_amount=-3.0)]}
@@ -116,14 +136,26 @@ def test_a_record_passes_once_however_far_apart_its_copies_are(namespace, feed):
     assert tuples(table.read().select("store_and_fwd_flag")) == [("N",), ("n",)]
 
 
+def test_one_late_row_does_not_shuffle_its_stored_month(spark, namespace):
+    table = PeriodTable(namespace, "records")
+    month = spark.range(3_000).selectExpr(
+        "id", "make_date(2023, 1, int(id % 31 + 1)) AS day", "2023 AS year", "1 AS month"
+    )
+    merging.append_unseen(table, month)
+    consulted = merging.remembered_like(table, month.where("id = 40"))
+    assert ") Exchange" not in plan_of(consulted).partition(") Range")[0]
+    assert "EqualTo(day,2023-01-10)" in plan_of(consulted)
+    assert tuples(consulted.select("id")) == [(40,)]
+
+
 def test_a_refund_is_matched_once_whichever_side_comes_first(namespace, feed):
-    matches, ledger = PeriodTable(namespace, "matches"), PeriodTable(namespace, "ledger")
+    matches, *seen = (PeriodTable(namespace, name) for name in ("matches", "charges", "refunds"))
     totals = {"2023-01": [-1, 2, 3, -3, -3, -4, 0], "2023-02": [1, -2, 3, -3, 5, -0.0]}
     files = {
         period: [trip(vendorid=None, total_amount=total) for total in totals[period]]
         for period in totals
     }
-    feed(lambda stream: trips.refund_matches(matches, ledger, valid_trips(stream)), files)
+    feed(lambda stream: trips.refund_matches(matches, *seen, valid_trips(stream)), files)
     assert tuples(matches.read().select("refunded_amount")) == [(1.0,), (2.0,), (3.0,)]
 
 
@@ -135,11 +167,31 @@ def test_closed_days_never_change_and_wrong_clocks_close_nothing(namespace, feed
     }
     feed(lambda stream: cutoff.writers(TAXI.silver.curate(stream)), files)
     assert tuples(cutoff.report().drop("revenue", "late_revenue")) == [
-        (date(2023, 1, 27), True, 1, 1, "2023-01"),
-        (date(2023, 1, 28), True, 1, 0, None),
+        (date(2023, 1, 27), True, 1, 1, "2023-02"),
+        (date(2023, 1, 28), False, 1, 0, None),
         (date(2023, 1, 31), False, 1, 0, None),
         (date(2023, 2, 1), False, 1, 0, None),
         (date(2036, 1, 1), False, 1, 0, None),
     ]
     assert contents(cutoff.late_trips) == [("2023-02", 10.0, T1)]
-    assert cutoff.periods_to_reload() == [Period(2023, 1)]
+    assert cutoff.periods_to_reload() == [Period(2023, 2)]
+
+
+@pytest.mark.parametrize("batches", [[(0, 1, 2)], [(0,), (1,), (2,)], [(2, 1), (0,)]])
+def test_lateness_ignores_batching_and_a_reload_recovers_late_trips(spark, namespace, batches):
+    parts = [("2023-01", "2023-01-31"), ("2023-01", "2023-01-02"), ("2023-03", "2023-01-02")]
+
+    def trips_in(numbers):
+        files = {}
+        for period, pickup in (parts[number] for number in numbers):
+            files.setdefault(period, []).append(trip(pickup))
+        return TAXI.silver.curate(bronze_of(spark, files))
+
+    cutoff = DailyCutoff(namespace)
+    for batch_id, numbers in enumerate(batches):
+        cutoff.apply(trips_in(numbers), batch_id)
+    counts = "trip_count", "late_trips", "reload_periods"
+    assert tuples(cutoff.report().select(*counts)) == [(1, 0, None), (1, 1, "2023-03")]
+    cutoff.reload(trips_in(range(3)), cutoff.periods_to_reload())
+    assert tuples(cutoff.report().select(*counts)) == [(1, 0, None), (2, 0, None)]
+    assert contents(cutoff.late_trips) == []

@@ -108,9 +108,11 @@ def test_an_append_ignores_what_a_killed_job_left_behind(spark, table):
 )
 def test_a_repeated_append_sees_files_that_never_reached_the_catalog(spark, namespace, append):
     table = PeriodTable(namespace, "events", padded=True)
-    append(table, rows_of(spark, a=1, c=3))
+    day = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.lit(1))
+    rows = rows_of(spark, a=1, c=3).withColumn("day", day)
+    append(table, rows)
     spark.sql(f"ALTER TABLE {table.identifier} DROP PARTITION (year = '2023', month = '03')")
-    append(table, rows_of(spark, a=1, c=3))
+    append(table, rows)
     assert values(table) == "ac"
 
 

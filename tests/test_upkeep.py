@@ -2,7 +2,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import stored_files, tuples
+from tests.support import local_path, stored_files, tuples
 from tierwell import LakeError, Period
 from tierwell.errors import BadRequest
 from tierwell.periods import parse_periods
@@ -73,3 +73,18 @@ def test_an_export_holds_each_period_once_and_overwrites_nothing(table, tmp_path
     with pytest.raises(AnalysisException, match="already exists"):
         upkeep.export_periods(table, ["2023-05"], tmp_path / "out")
     assert upkeep.export_periods(table, ["2030-01"], tmp_path / "empty").isEmpty()
+
+
+def test_a_rewrite_that_dies_in_its_swap_is_finished_by_the_next_run(table, monkeypatch):
+    def die_after_removing_the_old_files(*_):
+        for file in stored_files(table, "year=2022"):
+            file.unlink()
+        raise ConnectionError("made up for the test")
+
+    rows = tuples(table.read())
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(table, "_write", die_after_removing_the_old_files)
+        upkeep.compact(table, max_file_rows=2)
+    upkeep.compact(table, max_file_rows=2)
+    assert tuples(table.read()) == rows
+    assert not list(local_path(f"{table.location}_rewrites").glob("*/pending"))

@@ -9,7 +9,10 @@ from tierwell.analytics.business import totals_by
 from tierwell.datasets.taxi import PICKUP, TRIP_KEY
 from tierwell.functions.clock import month_index
 from tierwell.functions.money import sum_to_cent
+from tierwell.operators.changes import values_hash
+from tierwell.operators.joins import join_lookup
 from tierwell.periods import PERIOD_COLUMNS, period_columns, period_index
+from tierwell.tables.scratch import stored
 
 # A sum this close to zero is amounts that cancel, plus floating-point noise.
 _NO_REVENUE = 1e-9
@@ -86,11 +89,21 @@ def net_of_refunds(trips: DataFrame) -> DataFrame:
     """Per period: trips and mean amount after refunds cancel their charges one for one.
 
     Charges and refunds are counted per trip and absolute amount rather than paired, so any
-    number of equal records costs one row.
+    number of equal records costs one row. Trips that no refund names are summed up by period.
     """
     amount = F.col("total_amount")
-    matches = trips.groupBy(*PERIOD_COLUMNS, *TRIP_KEY, F.abs(amount).alias("amount")).agg(
-        F.count("*").alias("records"), F.count_if(amount < 0).alias("refunds")
+    trips = trips.withColumn("amount", F.abs(amount))
+    trips = trips.withColumn("hash", values_hash([*TRIP_KEY, "amount"]))
+    refunded = stored(trips.where(amount < 0).select("hash", F.lit(True).alias("named")).distinct())
+    key = F.when(F.col("named"), F.struct(*TRIP_KEY, "amount"))
+    matches = (
+        join_lookup(trips, refunded, ["hash"], "left")
+        .groupBy(*PERIOD_COLUMNS, key)
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(amount < 0).alias("refunds"),
+            F.avg("amount").alias("amount"),
+        )
     )
     others = F.col("records") - F.col("refunds")
     pairs = F.least(others, F.col("refunds"))

@@ -15,7 +15,7 @@ from tierwell.datasets.taxi import TAXI
 from tierwell.errors import LakeError
 from tierwell.jobs.catalog import all_jobs
 from tierwell.periods import Period
-from tierwell.plans import silver, upkeep
+from tierwell.plans import erasure, silver, upkeep
 from tierwell.plans.lake import Lake
 from tierwell.plans.run import FULL, INCREMENTAL, resume_lake, run_lake
 from tierwell.plans.status import period_status
@@ -23,6 +23,7 @@ from tierwell.session import build_session
 from tierwell.sources.drift import schema_drift
 from tierwell.sources.landing import LandingFolder
 from tierwell.tables.namespace import Namespace
+from tierwell.tables.scratch import scratch_scope
 
 DATASETS = {dataset.name: dataset for dataset in (TAXI, LINEITEM)}
 
@@ -38,10 +39,10 @@ def _landing(options: Options) -> LandingFolder:
     return LandingFolder(build_session(), options.landing, DATASETS[options.dataset].naming)
 
 
-def _show(options: Options, results: Mapping[str, DataFrame]) -> None:
+def _show(results: Mapping[str, DataFrame], limit: int | None = None) -> None:
     for title, rows in results.items():
         print(title)
-        rows.show(options.rows, truncate=False)
+        rows.show(rows.count() if limit is None else limit, truncate=False)
 
 
 def _print_periods(what: str, periods: Sequence[Period]) -> None:
@@ -60,7 +61,7 @@ def run(options: Options) -> None:
         options.loaded_at,
         options.allow_new_columns,
     )
-    _show(options, views)
+    _show(views, options.rows)
 
 
 def resume(options: Options) -> None:
@@ -69,22 +70,27 @@ def resume(options: Options) -> None:
 
 
 def curate(options: Options) -> None:
-    """Rebuild all of silver from bronze, as is needed after the rules have changed."""
+    """Rebuild all of silver from bronze, and keep the rejected rows if asked to."""
     lake = _lake(options)
     silver.rebuild(lake, options.keep_rejected)
     lake.publish_views()
 
 
+def erase(options: Options) -> None:
+    """Remove the rows that meet an SQL condition from every layer, now and in later loads."""
+    _print_periods("Erased from", erasure.erase(_lake(options), options.condition))
+
+
 def status(options: Options) -> None:
     """Show what each month needs next."""
     months = period_status(_lake(options), _landing(options))
-    _show(options, {"Months": months.orderBy("year", "month")})
+    _show({"Months": months.orderBy("year", "month")})
 
 
 def drift(options: Options) -> None:
     """Show the columns of monthly files that differ from the declared types."""
     report = schema_drift(_landing(options), DATASETS[options.dataset].types)
-    _show(options, {"Differences": report.where("status <> 'same'")})
+    _show({"Differences": report.where("status <> 'same'")})
 
 
 def inspect(options: Options) -> None:
@@ -93,7 +99,7 @@ def inspect(options: Options) -> None:
     lake.reopen()
     lake.namespace.use()
     rows = lake.spark.sql(options.sql) if options.sql else lake.namespace.inventory()
-    _show(options, {lake.namespace.name: rows})
+    _show({lake.namespace.name: rows}, options.rows if options.sql else None)
 
 
 def compact(options: Options) -> None:
@@ -114,11 +120,13 @@ def jobs(_: Options) -> None:
 
 def job(options: Options) -> None:
     """Run one of the ready-to-run jobs on a data folder."""
-    rows = all_jobs()[options.name](build_session(), options.data_dir)
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        _show(options, {options.name: rows})
+    spark = build_session()
+    with scratch_scope(spark):
+        rows = all_jobs()[options.name](spark, options.data_dir)
+        if options.output:
+            rows.write.parquet(options.output)
+        else:
+            _show({options.name: rows}, options.rows)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -126,7 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--dataset", choices=DATASETS, default=TAXI.name)
     parser.add_argument("--namespace", help="the lake's database; by default the dataset's name")
     parser.add_argument("--location", help="its folder; by default in Spark's warehouse")
-    parser.add_argument("--rows", type=int, default=50, help="how many rows of a result to show")
+    parser.add_argument("--rows", type=int, default=50, help="rows to show of a view, query or job")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(action: Callable[[Options], None]) -> argparse.ArgumentParser:
@@ -142,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--allow-new-columns", action="store_true")
     command(resume)
     command(curate).add_argument("--keep-rejected", action="store_true")
+    command(erase).add_argument("condition")
     command(status).add_argument("landing")
     command(drift).add_argument("landing")
     command(inspect).add_argument("--sql")

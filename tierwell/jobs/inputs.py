@@ -19,13 +19,13 @@ from tierwell.analytics.trips import valid_trips
 from tierwell.datasets.dataset import Dataset
 from tierwell.datasets.taxi import TAXI
 from tierwell.periods import Period, parse_periods
-from tierwell.plans import bronze
+from tierwell.plans import bronze, silver
 from tierwell.plans.lake import Lake
 from tierwell.session import in_parallel
 from tierwell.sources.extract import Extract
 from tierwell.sources.landing import LandingFolder
 from tierwell.tables.namespace import Namespace
-from tierwell.tables.scratch import new_folder
+from tierwell.tables.scratch import new_folder, new_namespace_name
 from tierwell.tables.table import PeriodTable
 
 FIRST_LOAD = datetime(2025, 4, 1, 6, tzinfo=UTC)
@@ -78,7 +78,8 @@ class Workspace:
         self.spark = spark
         self.data_dir = data_dir
         self.root = new_folder(spark)
-        self.namespace = Namespace(spark, f"{dataset.name}_{uuid.uuid4().hex}", f"{self.root}/lake")
+        name = new_namespace_name(spark, dataset.name)
+        self.namespace = Namespace(spark, name, f"{self.root}/lake")
         self.lake = Lake(self.namespace, dataset)
 
     def extract(self, name: str) -> Extract:
@@ -120,4 +121,7 @@ class Workspace:
         """Bring the lake to its state after the first load, and land the resent files."""
         seeds = [self.seed_bronze, self.seed_silver] if with_silver else [self.seed_bronze]
         land = partial(self.landing, "trips_resent", expected=expected)
-        return in_parallel(self.spark, land, *seeds)[0]
+        landing = in_parallel(self.spark, land, *seeds)[0]
+        if with_silver:
+            silver.note_up_to_date(self.lake, self.lake.bronze.marks())
+        return landing

@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwell.datasets.lineitem import LINEITEM, MONTHLY_LINES_VIEW
-from tierwell.datasets.taxi import TAXI
+from tierwell.datasets.taxi import DROPOFF, PICKUP, TAXI
+from tierwell.functions.money import sum_to_cent
 from tierwell.jobs.inputs import FIRST_LOAD, RELOADED_PERIODS, SECOND_LOAD, Workspace, read_table
-from tierwell.jobs.summaries import stacked_views
+from tierwell.jobs.summaries import labelled, stacked_views
+from tierwell.operators.rules import Rule
 from tierwell.periods import PERIOD_COLUMNS, STAMP_COLUMN, in_periods
 from tierwell.plans import bronze
+from tierwell.plans.erasure import erase
+from tierwell.plans.lake import Lake
 from tierwell.plans.run import INCREMENTAL, resume_lake, run_lake
 from tierwell.plans.status import period_status
 from tierwell.sources.extract import FILE_COLUMN, Extract
+from tierwell.tables.scratch import stored
+
+WITHDRAWN_TRIPS = f"vendorid = 1 AND date({PICKUP}) BETWEEN DATE '2023-01-01' AND DATE '2023-03-31'"
 
 
 def lake_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +62,46 @@ def lake_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lake_rule_change_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run incrementally under changed rules, then under the usual ones; all of silver follows."""
+    space = Workspace(spark, data_dir)
+    landing = space.seed_and_resend(RELOADED_PERIODS, with_silver=True)
+    rules = [rule for rule in TAXI.silver.rules if rule.column != "passenger_count"]
+    rules.append(Rule("no_duration", DROPOFF, lambda dropoff: dropoff > F.col(PICKUP)))
+    changed, stages = replace(TAXI, silver=replace(TAXI.silver, rules=rules)), {}
+    for stage, dataset in (("changed", changed), ("restored", TAXI)):
+        run_lake(dataset, landing.path, space.namespace, INCREMENTAL, RELOADED_PERIODS, SECOND_LOAD)
+        months = space.lake.silver.read().groupBy(*PERIOD_COLUMNS, STAMP_COLUMN)
+        stages[stage] = stored(
+            months.agg(
+                F.count("*").alias("trip_count"),
+                sum_to_cent("total_amount").alias("revenue"),
+                F.avg("passenger_count").alias("mean_passengers"),
+            )
+        )
+    return labelled("stage", stages)
+
+
+def lake_erase_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase a vendor's withdrawn trips from every layer; a later reload leaves them out too."""
+    space = Workspace(spark, data_dir)
+    landing = space.seed_and_resend(RELOADED_PERIODS, with_silver=True)
+    space.lake.publish_views()
+    erase(space.lake, WITHDRAWN_TRIPS)
+    erased = stored(_layer_sizes(space.lake))
+    run_lake(TAXI, landing.path, space.namespace, INCREMENTAL, RELOADED_PERIODS, SECOND_LOAD)
+    return labelled("stage", {"erased": erased, "reloaded": _layer_sizes(space.lake)})
+
+
+def _layer_sizes(lake: Lake) -> DataFrame:
+    load = [F.col("year").cast("int"), F.col("month").cast("int"), STAMP_COLUMN]
+    delivered = lake.bronze.read().groupBy(*load).agg(F.count("*").alias("bronze_rows"))
+    sizes = F.count("*").alias("silver_rows"), sum_to_cent("total_amount").alias("revenue")
+    curated = lake.silver.read().groupBy(*load).agg(*sizes)
+    both = delivered.join(curated, [*PERIOD_COLUMNS, STAMP_COLUMN], "left")
+    return both.withColumns({name: F.zeroifnull(name) for name in ("silver_rows", "revenue")})
+
+
 def lake_period_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each month needs next, when only one of the resent files has got as far as bronze."""
     space = Workspace(spark, data_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from datetime import timedelta
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,18 +23,18 @@ from tierwell.jobs.inputs import (
     read_bronze,
     read_table,
 )
-from tierwell.jobs.summaries import load_summary
+from tierwell.jobs.summaries import labelled, load_summary
 from tierwell.operators.changes import first_copies
 from tierwell.operators.conform import BAD_COLUMNS
 from tierwell.periods import PERIOD_COLUMNS, STAMP_COLUMN, parse_periods
 from tierwell.plans import bronze
-from tierwell.plans.snapshots import SnapshotBronze
+from tierwell.plans.overlapping import OverlappingLoads
 from tierwell.plans.undo import ReversibleLoads
 from tierwell.plans.upkeep import archive_old_periods, move_periods
 from tierwell.session import in_parallel
 from tierwell.tables.namespace import Namespace
 from tierwell.tables.scratch import stored
-from tierwell.tables.table import PeriodTable, clustered_by_period
+from tierwell.tables.table import PeriodTable
 
 log = logging.getLogger(__name__)
 
@@ -43,13 +43,8 @@ EARLIER_RELOAD = parse_periods(["2023-01", "2023-05"])
 LATER_RELOAD = parse_periods(["2023-03", "2023-05", "2023-06"])
 
 
-def _labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
-    labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
-    return reduce(DataFrame.unionByName, labelled)
-
-
 def _summaries(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    return _labelled(label, {name: load_summary(rows) for name, rows in tables.items()})
+    return labelled(label, {name: load_summary(rows) for name, rows in tables.items()})
 
 
 def bronze_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +153,7 @@ def bronze_rollback_load(spark: SparkSession, data_dir: str) -> DataFrame:
     before = stored(load_summary(space.lake.bronze.read()), f"{space.root}/before_undo")
     loads.undo_last()
     after = load_summary(space.lake.bronze.read())
-    return _labelled("stage", {"before_undo": before, "after_undo": after})
+    return labelled("stage", {"before_undo": before, "after_undo": after})
 
 
 def bronze_concurrent_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,22 +163,22 @@ def bronze_concurrent_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
     load has overtaken the other, and after both. All three finish reading only at the end.
     """
     space = Workspace(spark, data_dir)
-    table, first = SnapshotBronze(space.lake), space.extract("trips")
+    loads, first = OverlappingLoads(space.lake), space.extract("trips")
     landing, _ = in_parallel(
         spark,
         partial(space.landing, "trips_resent", expected=EARLIER_RELOAD + LATER_RELOAD),
-        lambda: table.load_periods(first, first.periods(), FIRST_LOAD),
+        lambda: loads.load_periods(first, first.periods(), FIRST_LOAD),
     )
     earlier, later = in_parallel(
         spark,
-        partial(table.stage, landing, EARLIER_RELOAD, SECOND_LOAD),
-        partial(table.stage, landing, LATER_RELOAD, THIRD_LOAD),
+        partial(loads.stage, landing, EARLIER_RELOAD, SECOND_LOAD),
+        partial(loads.stage, landing, LATER_RELOAD, THIRD_LOAD),
     )
-    readers = {"while_loading": table.snapshot()}
-    table.publish(later)
-    readers["after_later_load"] = table.snapshot()
-    table.publish(earlier)
-    readers["after_both_loads"] = table.snapshot()
+    readers = {"while_loading": space.lake.bronze.read()}
+    loads.publish(later)
+    readers["after_later_load"] = space.lake.bronze.read()
+    loads.publish(earlier)
+    readers["after_both_loads"] = space.lake.bronze.read()
     return _summaries("stage", readers)
 
 
@@ -220,5 +215,5 @@ def bronze_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each distinct record once, in the earliest month that has it, with its copies."""
     table = Workspace(spark, data_dir).table("bronze_taxi_distinct", padded=True)
     records = first_copies(read_bronze(spark, data_dir), list(TAXI.types))
-    table.replace_all(clustered_by_period(records))
+    table.replace_all(records)
     return table.read().select(records.columns)

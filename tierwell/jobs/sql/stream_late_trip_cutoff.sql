@@ -1,18 +1,11 @@
--- Holds for files that arrive in the order of their periods.
-WITH clocks AS (
-    SELECT period,
-           max(max(tpep_pickup_datetime::DATE) FILTER (in_period))
-               OVER (ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before,
-           max(max(tpep_pickup_datetime::DATE) FILTER (in_period)) OVER () AS final
-    FROM silver GROUP BY period
-), checked AS (
-    SELECT tpep_pickup_datetime::DATE AS pickup_date, total_amount,
-           coalesce(pickup_date + 3 < final, false) AS closed,
-           coalesce(pickup_date + 3 < before, false) AS late
-    FROM silver JOIN clocks USING (period)
+WITH checked AS (
+    SELECT tpep_pickup_datetime::DATE AS pickup_date, total_amount, period,
+           pickup_date + 3 < max(make_date(year, month, 1)) OVER () - 1 AS closed,
+           pickup_date + 3 < make_date(year, month, 1) - 1 AS late
+    FROM silver
 )
 SELECT pickup_date, closed, count(*) FILTER (NOT late) AS trip_count,
        round(sum(if(late, 0, total_amount)), 2) AS revenue, count(*) FILTER (late) AS late_trips,
        round(sum(if(late, total_amount, 0)), 2) AS late_revenue,
-       if(late_trips > 0, strftime(pickup_date, '%Y-%m'), NULL) AS reload_period
+       string_agg(DISTINCT period, ',' ORDER BY period) FILTER (late) AS reload_periods
 FROM checked GROUP BY pickup_date, closed

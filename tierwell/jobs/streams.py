@@ -63,13 +63,12 @@ def stream_silver_curate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_period_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let resent months replace their first delivery, even where they arrive before it."""
     space = Workspace(spark, data_dir)
-
-    def keep_latest(first: DataFrame, resent: DataFrame) -> Writers:
-        first = first.withColumn("delivery", F.lit(1))
-        resent = resent.withColumn("delivery", F.lit(2))
-        return layers.keep_latest_delivery(space.lake.bronze, first.unionByName(resent))
-
-    replay(space, keep_latest, "trips", "trips_resent")
+    landing, first, resent = space.landing(), space.extract("trips"), space.extract("trips_resent")
+    waves = first.replay(landing.delivery(1), WAVES), resent.replay(landing.delivery(2), WAVES)
+    for _ in zip(*waves, strict=True):
+        rows = layers.bronze_stream(TAXI, landing, first.file_schema, FIRST_LOAD, by_delivery=True)
+        writers = layers.keep_latest_delivery(space.lake.bronze, rows)
+        drain(spark, writers, f"{space.root}/checkpoints")
     return load_summary(space.lake.bronze.read(), by="delivery")
 
 
@@ -108,13 +107,14 @@ def stream_deduplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link refunds to their charges as they arrive, whichever comes first."""
     space = Workspace(spark, data_dir)
-    matches, ledger = space.table("refund_matches"), space.table("charges_and_refunds")
-    replay(space, lambda rows: trips.refund_matches(matches, ledger, valid_trips(rows)), "trips")
+    matches, charges, refunds = map(space.table, ("refund_matches", "charges", "refunds"))
+    match = partial(trips.refund_matches, matches, charges, refunds)
+    replay(space, lambda bronze: match(valid_trips(bronze)), "trips")
     return matches.read().select(*TRIP_KEY, "refunded_amount")
 
 
 def stream_late_trip_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Close each day three days after its end, set later trips aside and name months to reload."""
+    """Close days after three days of grace, set later trips aside and name the files to reload."""
     space = Workspace(spark, data_dir)
     cutoff = DailyCutoff(space.namespace, grace_days=3)
     replay(space, lambda bronze: cutoff.writers(TAXI.silver.curate(bronze)), "trips")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,12 @@ from tierwell.datasets.taxi import AMOUNT_VIEW, PASSENGERS_VIEW
 from tierwell.periods import PERIOD_COLUMNS, STAMP_COLUMN
 
 
+def labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """The frames stacked, each with its name in a first column."""
+    named = (rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+    return reduce(DataFrame.unionByName, named)
+
+
 def load_summary(rows: DataFrame, *measures: Column, by: str = STAMP_COLUMN) -> DataFrame:
     """Rows and summed amount per period and load."""
     return rows.groupBy(*PERIOD_COLUMNS, by).agg(

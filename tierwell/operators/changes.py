@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwell.functions.names import quoted
-from tierwell.periods import period_columns, period_index
+from tierwell.functions.names import column, quoted
+from tierwell.operators.joins import join_lookup
+from tierwell.periods import Period, period_columns, period_index
+from tierwell.tables.scratch import stored
 
 
 def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -26,10 +28,55 @@ def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def values_hash(columns: Sequence[str]) -> Column:
+    """Equal for rows that group together. A plain hash would not see where a null stands."""
+    values = [column(name) for name in columns]
+    return F.xxhash64(*values, *map(F.isnull, values))
+
+
+def differing_periods(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> list[Period]:
+    """The periods whose rows differ in these columns, by count and checksum. No row is shuffled."""
+    signed = (
+        rows.select(
+            period_index().alias("period"),
+            F.lit(sign).alias("sign"),
+            values_hash(columns).cast("decimal(19, 0)").alias("hash"),
+        )
+        for rows, sign in ((old, -1), (new, 1))
+    )
+    differs = (F.sum("sign") != 0) | (F.sum(F.col("sign") * F.col("hash")) != 0)
+    periods = DataFrame.union(*signed).groupBy("period").agg(differs).collect()
+    return sorted(Period.from_index(index) for index, is_different in periods if is_different)
+
+
+def probably_among(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All rows whose values occur in ``others``, and rarely one that only shares their hash.
+
+    If there are few ``others``, the rows are filtered where they lie.
+    """
+    key = values_hash(columns).alias("_hash")
+    wanted = others.select(key).distinct()
+    return join_lookup(rows.select("*", key), wanted, ["_hash"]).drop("_hash")
+
+
+def split_off_repeats(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that surely have no copy, and the rest. Only hashes are shuffled to tell."""
+    hashed = rows.withColumn("_hash", values_hash(columns))
+    repeated = stored(hashed.groupBy("_hash").agg(F.count("*").alias("_rows")).where("_rows > 1"))
+    marked = join_lookup(hashed, repeated, ["_hash"], "left")
+    alone, others = marked.where("_rows IS NULL"), marked.where("_rows IS NOT NULL")
+    return alone.drop("_hash", "_rows"), others.drop("_hash", "_rows")
+
+
 def first_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per distinct value of ``columns``, with its earliest period and its ``copies``."""
+    """One row per distinct value of ``columns``, with its earliest period and its ``copies``.
+
+    Rows without a copy stay in their partitions, and the others come gathered by period.
+    """
     names = [quoted(name) for name in columns]
-    counted = rows.groupBy(*names).agg(
+    alone, others = split_off_repeats(rows, columns)
+    counted = others.groupBy(*names).agg(
         F.min(period_index()).alias("_first"), F.count("*").alias("copies")
     )
-    return counted.select(*names, *period_columns(F.col("_first"), padded=True), "copies")
+    both = counted.hint("rebalance", "_first").union(alone.select(*names, period_index(), F.lit(1)))
+    return both.select(*names, *period_columns(F.col("_first"), padded=True), "copies")

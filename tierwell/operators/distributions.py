@@ -37,7 +37,8 @@ def exact_percentiles(
     interpolated. Rows with a null key or value are left out.
 
     A first pass counts the blocks and so finds those in which a percentile lies. A second pass
-    ranks only the values in these blocks, which costs less than shuffling all values once.
+    ranks only the values in these blocks. Both count before they shuffle, so the shuffles stop
+    growing once a task sees each block many times; on a small input they hold about a row each.
     """
     values = rows.select(*keys, value, _block(F.col(value)).alias("_block"))
     values = values.where(F.col(value).isNotNull())

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierwell.functions.names import quoted
+from tierwell.operators.changes import split_off_repeats, values_hash
+from tierwell.periods import STAMP_COLUMN
+
 _HASH_RANGE = 2**40
+_COPIES_AT_ONCE = 2**16
 
 
 def position_hash(seed: int = 0) -> Column:
@@ -18,5 +23,22 @@ def position_hash(seed: int = 0) -> Column:
 
 
 def sample_rows(rows: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
-    """Keep each stored row independently with the given probability, without a shuffle."""
-    return rows.where(F.pmod(position_hash(seed), F.lit(_HASH_RANGE)) < fraction * _HASH_RANGE)
+    """Keep each row independently with the given probability.
+
+    The draw follows from a row's values, load stamp aside, and its number among its copies. So
+    the same rows give the same sample, however and whenever they were stored.
+    """
+    values = values_hash([name for name in rows.columns if name != STAMP_COLUMN])
+    names = [quoted(name) for name in rows.columns]
+    alone, others = split_off_repeats(rows, rows.columns)
+    last = F.least(F.col("_first") + _COPIES_AT_ONCE - 1, F.col("_copies"))
+    numbered = (
+        others.groupBy(*names)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), "_copies", F.lit(_COPIES_AT_ONCE))))
+        .hint("rebalance")
+        .select(*names, F.explode(F.sequence("_first", last)).alias("_copy"))
+        .union(alone.select(*names, F.lit(1)))
+    )
+    draw = F.pmod(F.xxhash64(F.lit(seed), values, "_copy"), F.lit(_HASH_RANGE))
+    return numbered.where(draw < fraction * _HASH_RANGE).drop("_copy")

@@ -1,13 +1,15 @@
 """Loading monthly files into bronze.
 
 Every load finds its files and checks their columns before it writes. Input splits already
-belong to single periods, so rows go from the files to the table without a shuffle.
+belong to single periods, so rows go from the files to the table without a shuffle. Rows that
+an erasure request covers are left out.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -80,6 +82,16 @@ def _with_extras(rows: DataFrame, dataset: Dataset, extras: Mapping[str, str]) -
     return conform(rows.withColumns(absent), {**dataset.types, **extras})
 
 
+@contextmanager
+def _noting_files(
+    lake: Lake, source: MonthlySource, periods: Sequence[Period] | None = None
+) -> Iterator[None]:
+    """Once a load has succeeded, note its files as they were before it began to read them."""
+    marks = source.marks(periods)
+    yield
+    lake.loaded_files.update(marks, forget=lake.loaded_files.read() if periods is None else periods)
+
+
 def load_full(
     lake: Lake,
     source: MonthlySource,
@@ -88,7 +100,8 @@ def load_full(
 ) -> None:
     """Replace bronze with all monthly files. Periods that no longer have a file disappear."""
     rows = bronze_rows(lake.dataset, source.scan(), loaded_at, None, allow_new_columns)
-    lake.bronze.replace_all(rows)
+    with _noting_files(lake, source):
+        lake.bronze.replace_all(rows.where(~lake.is_withdrawn()))
     log.info("Rebuilt %s", lake.bronze.identifier)
 
 
@@ -103,7 +116,8 @@ def load_periods(
     periods = parse_periods(periods)
     known = lake.bronze.types()
     rows = bronze_rows(lake.dataset, source.scan(periods), loaded_at, known, allow_new_columns)
-    lake.bronze.replace_periods(rows, periods, widen=allow_new_columns)
+    with _noting_files(lake, source, periods):
+        lake.bronze.replace_periods(rows.where(~lake.is_withdrawn()), periods, allow_new_columns)
     log.info("Replaced %s in %s", ", ".join(map(str, periods)), lake.bronze.identifier)
     return periods
 
@@ -115,8 +129,10 @@ def append_files(
     loaded_at: datetime | None = None,
 ) -> None:
     """Add the listed files, or all, to what bronze holds. Stamps tell deliveries apart."""
-    layouts = source.scan(None if periods is None else parse_periods(periods))
-    lake.bronze.append(bronze_rows(lake.dataset, layouts, loaded_at, lake.bronze.types()))
+    periods = None if periods is None else parse_periods(periods)
+    rows = bronze_rows(lake.dataset, source.scan(periods), loaded_at, lake.bronze.types())
+    with _noting_files(lake, source, periods or source.periods()):
+        lake.bronze.append(rows.where(~lake.is_withdrawn()))
 
 
 def merge_files(
@@ -125,9 +141,10 @@ def merge_files(
     """Store the files' rows in place of the rows with the same match key, and keep the rest."""
     if not lake.dataset.match_key:
         raise BadRequest(f"dataset {lake.dataset.name} has no match key to merge on")
-    layouts = source.scan(parse_periods(periods))
-    incoming = bronze_rows(lake.dataset, layouts, loaded_at, lake.bronze.types())
-    upsert(lake.bronze, incoming, lake.dataset.match_key)
+    periods = parse_periods(periods)
+    incoming = bronze_rows(lake.dataset, source.scan(periods), loaded_at, lake.bronze.types())
+    with _noting_files(lake, source, periods):
+        upsert(lake.bronze, incoming.where(~lake.is_withdrawn()), lake.dataset.match_key)
 
 
 def load_full_in_steps(
@@ -142,7 +159,7 @@ def load_full_in_steps(
     if periods_per_step < 1:
         raise BadRequest("a step must hold at least one period")
     table = lake.bronze
-    rows = bronze_rows(lake.dataset, source.scan(), loaded_at)
+    rows = bronze_rows(lake.dataset, source.scan(), loaded_at).where(~lake.is_withdrawn())
     if table.has_columns_of(rows):
         marks = (*PERIOD_COLUMNS, STAMP_COLUMN)
         pending = periods_of(row_changes(table.read().select(*marks), rows.select(*marks)))
@@ -151,10 +168,11 @@ def load_full_in_steps(
     for start in range(0, len(pending), periods_per_step):
         step = pending[start : start + periods_per_step]
         step_rows = rows.where(in_periods(step))
-        if table.has_columns_of(rows):
-            table.replace_periods(step_rows, step)
-        else:
-            table.replace_all(step_rows)
+        with _noting_files(lake, source, step):
+            if table.has_columns_of(rows):
+                table.replace_periods(step_rows, step)
+            else:
+                table.replace_all(step_rows)
         log.info("Committed %s to %s in %s", step[0], step[-1], table.identifier)
     return pending
 
@@ -174,7 +192,8 @@ def load_text(
     typed = bronze_rows(dataset, layouts, loaded_at, known, conform_layout=conform_text)
     texts = bronze_rows(dataset, layouts, loaded_at, conform_layout=unreadable_text)
     lake.unreadable.replace_periods(clustered_by_period(texts), periods)
-    lake.bronze.replace_periods(typed, periods, widen=True)
+    with _noting_files(lake, source, periods):
+        lake.bronze.replace_periods(typed.where(~lake.is_withdrawn()), periods, widen=True)
 
 
 def load_new_uploads(

@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierwell.datasets.dataset import Dataset
 from tierwell.errors import BadRequest
+from tierwell.sources.filesystem import StoragePath
 from tierwell.tables.namespace import Namespace
+from tierwell.tables.notes import PeriodNotes
 from tierwell.tables.table import PeriodTable
 
 
@@ -42,6 +45,29 @@ class Lake:
         """The original text of rows in which a lenient load could not read every value."""
         return PeriodTable(self.namespace, f"unreadable_{self.dataset.name}", padded=True)
 
+    @property
+    def loaded_files(self) -> PeriodNotes:
+        """The mark that each period's file had when it was last taken into bronze."""
+        return PeriodNotes(StoragePath(self.spark, f"{self.bronze.location}_loaded.json"))
+
+    @property
+    def curated(self) -> PeriodNotes:
+        """The rules and stored files with which each period of silver was last found up to date."""
+        return PeriodNotes(StoragePath(self.spark, f"{self.silver.location}_curated.json"))
+
+    @property
+    def erasure_requests(self) -> StoragePath:
+        """A folder with one SQL condition per file, for rows that the lake must not hold."""
+        return StoragePath(self.spark, f"{self.bronze.location}_erasures")
+
+    def is_withdrawn(self) -> Column:
+        """Whether an erasure request covers a bronze row. Never null."""
+        folder, withdrawn = self.erasure_requests, F.lit(False)
+        for name in folder.entries():
+            if name.endswith(".sql"):
+                withdrawn |= F.expr((folder / name).read_text()).eqNullSafe(True)
+        return withdrawn
+
     def publish_views(self, views: Mapping[str, str] | None = None) -> None:
         """Create or replace views over silver, by default those of the dataset.
 

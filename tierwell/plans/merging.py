@@ -7,12 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwell.operators.changes import row_changes
+from tierwell.operators.changes import probably_among, row_changes
 from tierwell.operators.joins import without_key_in
 from tierwell.operators.sampling import position_hash
-from tierwell.periods import PERIOD_COLUMNS, Period, periods_of
+from tierwell.periods import PERIOD_COLUMNS, Period, in_periods, period_index, periods_of
 from tierwell.tables.table import PeriodTable, clustered_by_period
 
+# Tables that remember rows have this date column. It lies within the row's period.
+DAY_COLUMN = "day"
+
 
 def upsert(
     table: PeriodTable, incoming: DataFrame, keys: Sequence[str], keys_repeat: bool = True
@@ -25,20 +28,37 @@ def upsert(
     table.create(incoming.schema)
     touched = periods_of(incoming)
     spread = position_hash() if keys_repeat else None
-    kept = without_key_in(table.read(touched), incoming, [*PERIOD_COLUMNS, *keys], spread)
-    table.replace_periods(clustered_by_period(kept).unionByName(incoming), touched)
 
+    def merged(held: DataFrame) -> DataFrame:
+        kept = without_key_in(held, incoming, [*PERIOD_COLUMNS, *keys], spread)
+        return clustered_by_period(kept).unionByName(incoming)
 
-def append_unseen(
-    table: PeriodTable, incoming: DataFrame, touched: Sequence[Period] | None = None
-) -> None:
-    """Append one copy of each incoming row that the table does not hold yet.
+    table.rewrite_periods(touched, merged)
 
-    Only the periods of the incoming rows are searched; pass them as ``touched`` if known.
-    """
-    seen = _stored_rows(table, incoming, periods_of(incoming) if touched is None else touched)
-    unseen = row_changes(seen, incoming).where("old_copies = 0").drop("old_copies", "new_copies")
-    table.append(clustered_by_period(unseen))
+
+def remember(table: PeriodTable, rows: DataFrame) -> None:
+    """Append rows in the order of their day, so that Parquet statistics can skip other days."""
+    table.append(rows.sortWithinPartitions(*PERIOD_COLUMNS, DAY_COLUMN))
+
+
+def remembered_days(table: PeriodTable, incoming: DataFrame) -> DataFrame:
+    """The stored rows of the days on which there are incoming ones. The calendar bounds those."""
+    days = incoming.groupBy(period_index()).agg(F.collect_set(F.unix_date(DAY_COLUMN))).collect()
+    held = _stored_rows(table, incoming, [Period.from_index(index) for index, _ in days])
+    dates = ", ".join(f"date_from_unix_date({day})" for _, own in days for day in own)
+    return held.where(f"{DAY_COLUMN} IN ({dates or 'NULL'})").select(incoming.columns)
+
+
+def remembered_like(table: PeriodTable, incoming: DataFrame) -> DataFrame:
+    """The stored rows that may equal an incoming one, picked out before any of them is shuffled."""
+    held = remembered_days(table, incoming)
+    return probably_among(held, incoming.where(in_periods(table.periods())), incoming.columns)
+
+
+def append_unseen(table: PeriodTable, incoming: DataFrame) -> None:
+    """Append one copy of each incoming row that the table does not hold yet."""
+    changes = row_changes(remembered_like(table, incoming), incoming)
+    remember(table, clustered_by_period(changes.where("old_copies = 0").select(incoming.columns)))
 
 
 def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
@@ -57,7 +77,7 @@ def append_batch(
     rows = with_batch_id(incoming, batch_id)
     held, same_batch = _stored_rows(table, rows, touched), F.col("batch_id") == batch_id
     if held.where(same_batch).count():
-        table.replace_periods(held.where(~same_batch).unionByName(rows), touched)
+        table.rewrite_periods(touched, lambda own: own.where(~same_batch).unionByName(rows))
     else:
         table.append(rows)
 

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tierwell.operators.changes import row_changes
-from tierwell.periods import STAMP_COLUMN, Period, Periods, in_periods, parse_periods, periods_of
+from tierwell.operators.changes import differing_periods
+from tierwell.periods import Period, Periods, parse_periods
 from tierwell.plans.derived import DerivedTable
 from tierwell.plans.lake import Lake
+from tierwell.tables.notes import mark_of
 
 log = logging.getLogger(__name__)
 
@@ -30,9 +30,10 @@ def rebuild(lake: Lake, keep_rejected: bool = False) -> DataFrame:
     With ``keep_rejected`` all other rows go to the quarantine, which from then on is kept up
     to date along with silver.
     """
-    bronze = lake.bronze.read()
+    sources, bronze = lake.bronze.marks(), lake.bronze.read()
     for output in _outputs(lake, keep_rejected):
         output.rebuild(bronze)
+    note_up_to_date(lake, sources)
     log.info("Rebuilt %s", lake.silver.identifier)
     return lake.silver.read()
 
@@ -40,47 +41,75 @@ def rebuild(lake: Lake, keep_rejected: bool = False) -> DataFrame:
 def refresh(lake: Lake, periods: Periods) -> DataFrame:
     """Curate some periods only. The rules work row by row, so this equals a rebuild."""
     periods = parse_periods(periods)
-    bronze = lake.bronze.read()
+    sources, bronze = lake.bronze.marks(), lake.bronze.read()
     for output in _outputs(lake):
         output.refresh(bronze, periods)
+    note_up_to_date(lake, sources, periods)
     log.info("Refreshed %s in %s", ", ".join(map(str, periods)), lake.silver.identifier)
     return lake.silver.read()
 
 
-def stale_periods(lake: Lake, skip: Sequence[Period] = ()) -> list[Period]:
-    """Periods in which silver, or the quarantine, does not stem from the loads that bronze holds.
+def stale_periods(lake: Lake) -> list[Period]:
+    """Periods in which silver, or the quarantine, is not what the rules now make of bronze.
 
-    Each load leaves a stamp of its own, so the search reads only the stamp column. The few
-    periods that it turns up are then counted under the rules, since a load may rightly have
-    left no row in one of the tables.
+    A period is passed over, without reading a row, if the rules and its files in every layer are
+    those noted when it was last up to date. Any other is compared by content.
     """
-    stale: set[Period] = set()
-    bronze = lake.bronze.read()
-    for output in _outputs(lake):
-        stored, others = output.table.read(), ~in_periods([*skip, *stale])
-        sizes = _differing_load_sizes(bronze.where(others), stored.where(others))
-        if suspects := periods_of(sizes.where("old_copies = 0 OR new_copies = 0")):
-            suspect = in_periods(suspects)
-            expected = output.derive(bronze.where(suspect))
-            stale.update(periods_of(_differing_load_sizes(expected, stored.where(suspect))))
-    return sorted(stale)
-
-
-def _differing_load_sizes(left: DataFrame, right: DataFrame) -> DataFrame:
-    marks = (F.col("year").cast("int"), F.col("month").cast("int"), STAMP_COLUMN)
-    return row_changes(left.select(*marks), right.select(*marks))
+    if not _has_declared_columns(lake):
+        return lake.bronze.periods()
+    return _differing(lake, _changed(lake, lake.bronze.marks()))
 
 
 def catch_up(lake: Lake, reloaded: Sequence[Period] = ()) -> list[Period]:
     """Make silver equal to a rebuild with as little work as possible; return the periods done.
 
-    ``reloaded`` periods are known to have changed. Any others that an earlier run left behind
-    are found from the stored tables.
+    ``reloaded`` periods are known to have changed. The other ``stale_periods`` are found from the
+    stored tables, whether a run stopped early, a month grew or a rule was changed.
     """
-    if lake.silver.types() != dict(lake.dataset.silver.types):
+    if not _has_declared_columns(lake):
         rebuild(lake)
         return lake.silver.periods()
-    behind = sorted({*reloaded, *stale_periods(lake, skip=reloaded)})
+    sources = lake.bronze.marks()
+    suspects = sorted(set(_changed(lake, sources)) - set(reloaded))
+    behind = sorted({*reloaded, *_differing(lake, suspects)})
+    if sound := sorted(set(suspects) - set(behind)):
+        note_up_to_date(lake, sources, sound)
     if behind:
         refresh(lake, behind)
     return behind
+
+
+def note_up_to_date(
+    lake: Lake, sources: Mapping[Period, str], periods: Sequence[Period] | None = None
+) -> None:
+    """Note that some periods of silver, or all, follow from a bronze with these marks."""
+    states = _states(lake, sources)
+    if periods is None:
+        lake.curated.update(states, forget=lake.curated.read())
+    else:
+        lake.curated.update({each: states[each] for each in periods if each in states}, periods)
+
+
+def _has_declared_columns(lake: Lake) -> bool:
+    return lake.silver.types() == dict(lake.dataset.silver.types)
+
+
+def _states(lake: Lake, sources: Mapping[Period, str]) -> dict[Period, str]:
+    rules = lake.dataset.silver.definition(lake.bronze.read())
+    layers = [sources, *(output.table.marks() for output in _outputs(lake))]
+    periods = set().union(*layers)
+    return {each: mark_of([rules, *(layer.get(each) for layer in layers)]) for each in periods}
+
+
+def _changed(lake: Lake, sources: Mapping[Period, str]) -> list[Period]:
+    noted, states = lake.curated.read(), _states(lake, sources)
+    return [period for period in states if noted.get(period) != states[period]]
+
+
+def _differing(lake: Lake, periods: Sequence[Period]) -> list[Period]:
+    stale: set[Period] = set()
+    for output in _outputs(lake) if periods else ():
+        held, expected = output.table.read(periods), output.derive(lake.bronze.read(periods))
+        shared = [name for name in expected.columns if name in held.columns]
+        stale.update(differing_periods(held, expected, shared))
+    return sorted(stale)

@@ -2,42 +2,88 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwell.periods import in_periods, period_columns, period_index
+from tierwell.functions.names import column
+from tierwell.operators.changes import differing_periods
+from tierwell.operators.conform import lowercase_names
+from tierwell.periods import PERIOD_COLUMNS, Period, period_index
 from tierwell.plans.lake import Lake
 from tierwell.plans.silver import stale_periods
+from tierwell.session import metadata_frame
 from tierwell.sources.monthly import MonthlySource
 
-_PLACES = ("file_rows", "bronze_rows", "silver_rows")
+_STATUS_SCHEMA = (
+    "year int, month int, file_rows bigint, bronze_rows bigint, silver_rows bigint,"
+    " next_step string"
+)
 
 
 def period_status(lake: Lake, source: MonthlySource) -> DataFrame:
     """One row per period that has rows anywhere, with its row counts and the next thing to do.
 
-    ``next_step`` is ``load`` if the file and bronze differ in size, ``curate`` if silver is
-    behind bronze, ``find_file`` if only the lake still has the period, so that a full run would
-    lose it, and ``none`` otherwise. Counting the rows reads no data column.
+    ``next_step`` is ``load`` if bronze has not taken in the file as it is now, ``curate`` if
+    silver is behind bronze, ``find_file`` if only the lake still has the period, so that a full
+    run would lose it, and ``none`` otherwise. A layer or folder that is not there counts as empty.
     """
-    held = [(layout.rows, "file_rows") for layout in source.scan()]
-    held += [(lake.bronze.read(), "bronze_rows"), (lake.silver.read(), "silver_rows")]
-    tagged = (
-        rows.select(period_index().alias("period"), F.lit(place).alias("place"))
-        for rows, place in held
-    )
-    counts = (
-        reduce(DataFrame.union, tagged)
-        .groupBy(*period_columns(F.col("period")))
-        .agg(*(F.count_if(F.col("place") == place).alias(place) for place in _PLACES))
-    )
-    has_file = in_periods(source.periods())
-    next_step = (
-        F.when(has_file & (F.col("file_rows") != F.col("bronze_rows")), "load")
-        .when(in_periods(stale_periods(lake)), "curate")
-        .when(~has_file, "find_file")
-        .otherwise("none")
+    files = source.periods()
+    places = [[layout.rows for layout in source.scan()] if files else []]
+    places += [[table.read()] if table.exists() else [] for table in (lake.bronze, lake.silver)]
+    counts = [_rows_per_period(frames) for frames in places]
+    unloaded = _unloaded(lake, source, files, counts[0], counts[1])
+    stale = stale_periods(lake) if lake.bronze.exists() else []
+
+    def next_step(period: Period) -> str:
+        if period in unloaded:
+            return "load"
+        if period in stale:
+            return "curate"
+        return "none" if period in files else "find_file"
+
+    months = (
+        (period.year, period.month, *(own.get(period, 0) for own in counts), next_step(period))
+        for period in sorted(set().union(*counts))
     )
-    return counts.withColumn("next_step", next_step)
+    return metadata_frame(lake.spark, months, _STATUS_SCHEMA)
+
+
+def _rows_per_period(frames: Sequence[DataFrame]) -> dict[Period, int]:
+    """Reads no data column."""
+    if not frames:
+        return {}
+    periods = reduce(DataFrame.union, (rows.select(*PERIOD_COLUMNS) for rows in frames))
+    counted = periods.groupBy(period_index()).count().collect()
+    return {Period.from_index(index): count for index, count in counted}
+
+
+def _unloaded(
+    lake: Lake,
+    source: MonthlySource,
+    files: Sequence[Period],
+    file_rows: dict[Period, int],
+    bronze_rows: dict[Period, int],
+) -> set[Period]:
+    """The periods whose file is neither the one that a load or merge noted nor equal to bronze."""
+    noted = dict(source.marks().items() & lake.loaded_files.read().items())
+    doubtful = [period for period in files if period not in noted or period not in bronze_rows]
+    unloaded = {period for period in doubtful if file_rows.get(period) != bronze_rows.get(period)}
+    same_size = [period for period in doubtful if period in file_rows and period not in unloaded]
+    if not same_size:
+        return unloaded
+
+    def comparable(rows: DataFrame) -> DataFrame:
+        """A file that a load would refuse must not stop the report."""
+        rows = lowercase_names(rows)
+        values = (
+            (column(name) if name in rows.columns else F.lit(None)).try_cast(kind).alias(name)
+            for name, kind in lake.dataset.types.items()
+        )
+        return rows.select(*values, *PERIOD_COLUMNS)
+
+    offered = reduce(DataFrame.union, (comparable(each.rows) for each in source.scan(same_size)))
+    held = lake.bronze.read(same_size)
+    return unloaded.union(differing_periods(held, offered, list(lake.dataset.types)))

@@ -73,9 +73,10 @@ class ReversibleLoads:
         current = table.read(periods)
         if not current.where(F.unix_seconds(STAMP_COLUMN) > last.stamp_seconds).isEmpty():
             raise BadRequest(f"a later load that is not in the journal has changed {last.periods}")
+        self.lake.loaded_files.update({}, forget=periods)
         if last.saved_rows:
             former = self.lake.spark.read.schema(current.schema).parquet(last.saved_rows)
-            table.replace_periods(former, periods)
+            table.replace_periods(former.where(~self.lake.is_withdrawn()), periods)
         else:
             table.drop_periods(periods)
         self._note_undone(last.load_number)

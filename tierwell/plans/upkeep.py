@@ -42,6 +42,7 @@ def compact(table: PeriodTable, max_file_rows: int) -> list[Period]:
     """
     if max_file_rows < 1:
         raise BadRequest("a file must be allowed at least one row")
+    table.finish_rewrite()
     slots, row_count = {}, 0
     for period in file_layout(table).collect():
         needed = math.ceil(period.row_count / max_file_rows)
@@ -52,9 +53,12 @@ def compact(table: PeriodTable, max_file_rows: int) -> list[Period]:
         return []
     periods = sorted(slots)
     tasks = max(math.ceil(row_count / ROWS_PER_TASK), table.spark.sparkContext.defaultParallelism)
-    rows = table.read(periods).withColumn("_slot", F.pmod(position_hash(), per_period(slots)))
-    dealt = rows.repartition(tasks, *PERIOD_COLUMNS, "_slot").drop("_slot")
-    table.replace_periods(dealt, periods, max_file_rows=max_file_rows)
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("_slot", F.pmod(position_hash(), per_period(slots)))
+        return rows.repartition(tasks, *PERIOD_COLUMNS, "_slot").drop("_slot")
+
+    table.rewrite_periods(periods, arrange=dealt, max_file_rows=max_file_rows)
     return periods
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,8 +18,18 @@ from tierwell.sources.monthly import Layout
 
 FILE_COLUMN = "source_file"
 
-# Names that are safe to create in a folder. Every monthly file has one.
-_PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,200}\z"
+log = logging.getLogger(__name__)
+
+_LONGEST_NAME_BYTES = 255
+# The characters that Spark spells as three bytes in the name of a partition folder.
+_ESCAPED = r"""["#%'*=?\[\]^{]"""
+
+
+def _can_be_created(name: Column) -> Column:
+    """Whether any file system takes the name as that of one file in the landing folder."""
+    length = F.length(name) + 2 * F.regexp_count(name, F.lit(_ESCAPED)) + len(FILE_COLUMN) + 1
+    is_path = name.rlike(r"[^ -~]|[/\\:]|\A[.]*\z")
+    return (~is_path & (length <= _LONGEST_NAME_BYTES)).eqNullSafe(True)
 
 
 @dataclass(frozen=True)
@@ -51,6 +63,10 @@ class Extract:
     def periods(self) -> list[Period]:
         return periods_of(self.monthly_rows())
 
+    def marks(self, periods: Sequence[Period] | None = None) -> dict[Period, str]:
+        """An extract knows nothing of its files but their rows."""
+        return {}
+
     def scan(self, periods: Sequence[Period] | None = None) -> list[Layout]:
         """A listed period without rows counts as an empty file: an extract cannot tell."""
         files = self if periods is None else self.only(periods)
@@ -64,17 +80,23 @@ class Extract:
         """Unpack in waves, oldest files first, pausing after each wave to yield its names.
 
         The extract is split in one pass without a shuffle. Each file is then moved into the
-        landing folder, so that a reader never meets a half-written one.
+        landing folder, so that a reader never meets a half-written one. Files whose names cannot be
+        created safely are left out with a warning; no monthly file has such a name.
         """
-        marker = f"{FILE_COLUMN}="
+        marker, name, skipped = f"{FILE_COLUMN}=", F.col(FILE_COLUMN), Observation()
+        is_safe = self.naming.matches(name).eqNullSafe(True) | _can_be_created(name)
+        unsafe_name = F.when(~is_safe, F.coalesce(name, F.lit("")))
+        files = self.rows.observe(skipped, F.min(unsafe_name).alias("first")).where(is_safe)
         with landing.path.temporary_folder() as staging:
-            files = self.rows.where(F.col(FILE_COLUMN).rlike(_PLAIN_NAME))
             files.write.mode("append").partitionBy(FILE_COLUMN).parquet(str(staging))
+            if (first := skipped.get["first"]) is not None:
+                log.warning("Left out files of %s with unsafe names, such as %r", self.name, first)
             entries = (entry for entry in staging.entries() if entry.startswith(marker))
-            names = sorted(entry.removeprefix(marker) for entry in entries)
+            folders = {unquote(entry.removeprefix(marker)): entry for entry in entries}
+            names = sorted(folders)
             size = math.ceil(len(names) / waves)
             for wave in range(waves):
                 arriving = names[wave * size : (wave + 1) * size]
                 for name in arriving:
-                    (staging / f"{marker}{name}").move_to(landing.path / name)
+                    (staging / folders[name]).move_to(landing.path / name)
                 yield arriving

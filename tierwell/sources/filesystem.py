@@ -5,7 +5,7 @@ from __future__ import annotations
 import copy
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,7 +15,8 @@ class StoragePath:
 
     def __init__(self, spark: SparkSession, path: object) -> None:
         unqualified = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-        self._system = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm, self._settings = spark._jvm, spark._jsc.hadoopConfiguration()
+        self._system = unqualified.getFileSystem(self._settings)
         self._path = self._system.makeQualified(unqualified)
 
     def __str__(self) -> str:
@@ -39,6 +40,29 @@ class StoragePath:
         """Whether anything below this folder matches a relative glob."""
         return bool(self._system.globStatus((self / glob)._path))
 
+    def parts(self) -> dict[str, tuple[int, int]]:
+        """The name, size and modification time of this file, or of this folder's data files."""
+        listed = {entry.getPath().getName(): entry for entry in self._system.listStatus(self._path)}
+        return {
+            name: (entry.getLen(), entry.getModificationTime())
+            for name, entry in sorted(listed.items())
+            if not name.startswith(("_", "."))
+        }
+
+    def parquet_schema(self) -> str:
+        """The schema in this file's footer, as Parquet prints it. Starts no Spark job."""
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        footer = reader.readFooter(self._settings, self._path)
+        return footer.getFileMetaData().getSchema().toString()
+
+    def read_text(self) -> str:
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        with closing(self._system.create(self._path, True)) as stream:
+            stream.write(text.encode())
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
@@ -50,11 +74,14 @@ class StoragePath:
             raise OSError(f"could not move {self} to {target}")
 
     @contextmanager
-    def temporary_folder(self) -> Iterator[StoragePath]:
+    def temporary_folder(self, keep_on_error: bool = False) -> Iterator[StoragePath]:
         """Make a new folder inside this one, hidden from readers, and remove it afterwards."""
         folder = self / f"_temporary-{uuid.uuid4().hex}"
         folder.make_folder()
+        keep = keep_on_error
         try:
             yield folder
+            keep = False
         finally:
-            self._system.delete(folder._path, True)
+            if not keep:
+                self._system.delete(folder._path, True)

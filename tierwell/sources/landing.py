@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,16 @@ from tierwell.periods import FileNaming, Period
 from tierwell.session import in_parallel
 from tierwell.sources.filesystem import StoragePath
 from tierwell.sources.monthly import Layout
+from tierwell.tables.notes import mark_of
 
 
 class MonthlyFile(NamedTuple):
+    """A month's file, or those of its parts that share a schema, named after the first."""
+
     period: Period
     name: str
     schema: StructType
+    paths: list[str]
 
 
 class LandingFolder:
@@ -36,6 +41,18 @@ class LandingFolder:
     def periods(self) -> list[Period]:
         return sorted(filter(None, map(self.naming.period_of, self.path.entries())))
 
+    def delivery(self, number: int) -> LandingFolder:
+        """The subfolder for one numbered delivery; see ``stream``."""
+        return LandingFolder(self.spark, self.path / f"delivery={number}", self.naming)
+
+    def marks(self, periods: Sequence[Period] | None = None) -> dict[Period, str]:
+        """For each file that is there, a digest of its parts' sizes and modification times."""
+        return {
+            period: mark_of(list((self.path / self.naming.name_of(period)).parts().values()))
+            for period in self.periods()
+            if periods is None or period in periods
+        }
+
     def files(self, periods: Sequence[Period] | None = None) -> list[MonthlyFile]:
         """The listed periods' files, or all, each with the schema from its own footer."""
         present = self.periods()
@@ -43,7 +60,8 @@ class LandingFolder:
         absent = [self.naming.name_of(period) for period in wanted if period not in present]
         if absent:
             raise MissingFile(f"{', '.join(absent)} not found in {self.path}")
-        return in_parallel(self.spark, *(partial(self._open, period) for period in wanted))
+        opened = in_parallel(self.spark, *(partial(self._open, period) for period in wanted))
+        return [file for files in opened for file in files]
 
     def scan(self, periods: Sequence[Period] | None = None) -> list[Layout]:
         """One scan per distinct schema.
@@ -58,14 +76,25 @@ class LandingFolder:
             raise MissingFile(f"{self.path} holds no file named {self.naming}")
         return [self._layout(files) for files in by_schema.values()]
 
-    def stream(self, schema: StructType, max_batch_bytes: int | None = None) -> DataFrame:
-        """Monthly files of one declared layout as they arrive, with ``year`` and ``month``."""
+    def stream(
+        self, schema: StructType, max_batch_bytes: int | None = None, by_delivery: bool = False
+    ) -> DataFrame:
+        """Monthly files of one declared layout as they arrive, with ``year`` and ``month``.
+
+        A stream never reads a path twice, so it misses a file that is overwritten. Where months
+        are resent, put each delivery into a subfolder ``delivery=N`` and stream ``by_delivery``,
+        which adds that number as the column ``delivery``.
+        """
         reader = self.spark.readStream.schema(schema)
         # By default a file that keeps an old modification time when it is moved in is skipped.
         reader = reader.option("maxFileAge", "36500d")
         if max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-        return self._with_period(reader.parquet(f"{self.path}/{self.naming.glob}"))
+        if not by_delivery:
+            return self._with_period(reader.parquet(f"{self.path}/{self.naming.glob}"))
+        rows = self._with_period(reader.parquet(f"{self.path}/delivery=*/{self.naming.glob}"))
+        after_marker = F.substring_index("_metadata.file_path", "/delivery=", -1)
+        return rows.withColumn("delivery", F.substring_index(after_marker, "/", 1).cast("int"))
 
     def add_empty_file(self, period: Period, schema: StructType) -> None:
         """Deliver a valid file without rows. Loading it clears its period."""
@@ -73,19 +102,27 @@ class LandingFolder:
         no_rows = self.spark.range(0).select(*nulls)
         no_rows.write.parquet(f"{self.path}/{self.naming.name_of(period)}")
 
-    def _open(self, period: Period) -> MonthlyFile:
+    def _open(self, period: Period) -> list[MonthlyFile]:
+        """Reads every part's footer, since Spark would fill a column that one lacks with null."""
         name = self.naming.name_of(period)
+        file, alike = self.path / name, defaultdict(list)
+        parts = file.parts()
         try:
             with naming_data_faults():
-                schema = self.spark.read.parquet(f"{self.path}/{name}").schema
-        except AnalysisException as failure:
+                for part in parts if len(parts) > 1 else ():
+                    alike[(file / part).parquet_schema()].append(f"{name}/{part}")
+                groups = alike.values() if len(alike) > 1 else [[name]]
+                return [self._described(period, names) for names in groups]
+        except (AnalysisException, Py4JJavaError) as failure:
             raise UnreadableFile(f"{name} cannot be read as Parquet: {failure}") from failure
-        return MonthlyFile(period, name, schema)
+
+    def _described(self, period: Period, names: Sequence[str]) -> MonthlyFile:
+        paths = [f"{self.path}/{name}" for name in names]
+        return MonthlyFile(period, names[0], self.spark.read.parquet(paths[0]).schema, paths)
 
     def _layout(self, files: Sequence[MonthlyFile]) -> Layout:
-        folder = str(self.path)
         reader = self.spark.read.schema(files[0].schema)
-        rows = reader.parquet(*(f"{folder}/{file.name}" for file in files))
+        rows = reader.parquet(*(path for file in files for path in file.paths))
         return Layout(", ".join(file.name for file in files), self._with_period(rows))
 
     def _with_period(self, rows: DataFrame) -> DataFrame:

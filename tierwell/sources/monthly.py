@@ -21,5 +21,8 @@ class MonthlySource(Protocol):
     def periods(self) -> list[Period]:
         """The periods for which there is a file."""
 
+    def marks(self, periods: Sequence[Period] | None = None) -> dict[Period, str]:
+        """For the files of which the source can tell: a text that changes when they are resent."""
+
     def scan(self, periods: Sequence[Period] | None = None) -> list[Layout]:
         """Plan a scan of the listed periods' files, or of all monthly files."""

@@ -1,101 +1,96 @@
 """Daily totals that become final after a grace period, with late trips set aside.
 
-The clock is the latest pickup seen so far among trips picked up in their own file's month, so
-a meter with a wrong date cannot close days early, as it would with a watermark. A day closes
-once the clock is ``grace_days`` past its end. The files in one batch are taken in the order
-of their periods, so files that arrive in order give the same result however they are batched.
+Time moves with the files and not with the trips, so a meter with a wrong date cannot close days
+early, as it would with a watermark. A month's file may still add to the last ``grace_days`` of the
+month before and to the day before those; its arrival closes all earlier days to it and to every
+later file. Whether a trip is late thus follows from its own row, however the files are split into
+parts or batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierwell.analytics.trips import month_offset
 from tierwell.datasets.taxi import PICKUP
-from tierwell.periods import Period, per_period, period_index, periods_of
-from tierwell.plans.merging import append_batch
+from tierwell.periods import PERIOD_COLUMNS, Period, Periods, in_periods, parse_periods, periods_of
+from tierwell.plans.merging import append_batch, with_batch_id
 from tierwell.streaming.sinks import Writers
 from tierwell.tables.namespace import Namespace
 from tierwell.tables.table import PeriodTable, clustered_by_period
 
 _TOTALS_SCHEMA = (
-    "pickup_date date, is_late boolean, moves_clock boolean, trips bigint, amount double,"
-    " batch_id bigint, year int, month int"
+    "pickup_date date, is_late boolean, trips bigint, amount double, batch_id bigint,"
+    " year int, month int"
 )
+_NO_BATCH = -1
 
 
 class DailyCutoff:
-    """``totals`` holds each batch's share of each day, ``late_trips`` the diverted trips."""
+    """``totals`` holds each file's and batch's share of each day, ``late_trips`` the diverted."""
 
     def __init__(self, namespace: Namespace, grace_days: int = 3) -> None:
         self.grace_days = grace_days
         self.totals = PeriodTable(namespace, "gold_daily_totals")
         self.late_trips = PeriodTable(namespace, "late_trips")
+        self.totals.create(StructType.fromDDL(_TOTALS_SCHEMA))
 
     def writers(self, trips: DataFrame) -> Writers:
-        self.totals.create(StructType.fromDDL(_TOTALS_SCHEMA))
         return {"daily_cutoff": trips.writeStream.foreachBatch(self.apply)}
 
     def apply(self, trips: DataFrame, batch_id: int) -> None:
         """Add a batch to the totals, and divert its trips of closed days."""
-        day, trusted = F.col(PICKUP).cast("date"), month_offset() == 0
-        latest_days = trips.groupBy(period_index()).agg(F.max(F.when(trusted, F.unix_date(day))))
-        files = {Period.from_index(index): latest for index, latest in latest_days.collect()}
-        is_late = self._is_closed(day, per_period(self._clocks_on_arrival(files, batch_id)))
-        days = trips.groupBy("year", "month", day.alias("pickup_date"), is_late.alias("is_late"))
-        totals = days.agg(
-            F.max(trusted).alias("moves_clock"),
-            F.count("*").alias("trips"),
-            F.sum("total_amount").alias("amount"),
-        )
+        is_late = self._is_closed(F.col(PICKUP).cast("date"), F.col("year"), F.col("month"))
+        files, totals = periods_of(trips), _daily_totals(trips, is_late)
         for table, rows in ((self.late_trips, trips.where(is_late)), (self.totals, totals)):
-            append_batch(table, clustered_by_period(rows), batch_id, list(files))
+            append_batch(table, clustered_by_period(rows), batch_id, files)
 
     def report(self) -> DataFrame:
-        """Per day: whether it is closed, its totals, what came too late and the month to reload."""
+        """Per day: whether it is closed, its totals, what came too late and in which files."""
         day, late = F.col("pickup_date"), F.col("is_late")
+        newest = max(self.totals.periods(), default=Period(1, 1))
+        closed = self._is_closed(day, F.lit(newest.year), F.lit(newest.month))
+        files = F.collect_set(F.when(late, F.format_string("%04d-%02d", *PERIOD_COLUMNS)))
 
         def total(name: str, side: Column) -> Column:
             return F.sum(F.when(side, F.col(name)).otherwise(0))
 
         return (
             self.totals.read()
-            .groupBy(day, self._is_closed(day, F.lit(self._clock(F.lit(True)))).alias("closed"))
+            .groupBy(day, closed.alias("closed"))
             .agg(
                 total("trips", ~late).alias("trip_count"),
                 F.round(total("amount", ~late), 2).alias("revenue"),
                 total("trips", late).alias("late_trips"),
                 F.round(total("amount", late), 2).alias("late_revenue"),
-                F.when(F.max(late), F.substring(day.cast("string"), 1, 7)).alias("reload_period"),
+                F.when(F.max(late), F.array_join(F.sort_array(files), ",")).alias("reload_periods"),
             )
         )
 
     def periods_to_reload(self) -> list[Period]:
-        """The months whose closed days lack trips that came too late."""
-        late, day = self.totals.read().where("is_late"), F.col("pickup_date")
-        return periods_of(late.withColumns({"year": F.year(day), "month": F.month(day)}))
-
-    def _clocks_on_arrival(
-        self, latest_days: Mapping[Period, int | None], batch_id: int
-    ) -> dict[Period, int]:
-        """The clock as each file of a batch finds it, whether or not the batch has run before."""
-        clock, clocks = self._clock(F.col("batch_id") < batch_id), {}
-        for period, latest in sorted(latest_days.items()):
-            if clock is not None:
-                clocks[period] = clock
-            clock = max((day for day in (clock, latest) if day is not None), default=None)
-        return clocks
-
-    def _is_closed(self, day: Column, clock: Column) -> Column:
-        return (F.unix_date(day) + self.grace_days < clock).eqNullSafe(True)
-
-    def _clock(self, batches: Column) -> int | None:
-        """The day, counted from 1970, that the clock has reached after some batches."""
-        if not self.totals.exists():
-            return None
-        trusted = self.totals.read().where(batches & F.col("moves_clock"))
-        return trusted.agg(F.max(F.unix_date("pickup_date"))).first()[0]
+        """The months whose files hold trips that came too late."""
+        return periods_of(self.totals.read().where("is_late"))
+
+    def reload(self, trips: DataFrame, periods: Periods) -> None:
+        """Count some months' files again in full, which folds their late trips into closed days.
+
+        ``trips`` must hold all rows of these files, as silver does. Call this between runs of
+        the stream, after it has committed its last batch.
+        """
+        periods = parse_periods(periods)
+        totals = _daily_totals(trips.where(in_periods(periods)), F.lit(False))
+        self.late_trips.drop_periods(periods)
+        self.totals.replace_periods(clustered_by_period(with_batch_id(totals, _NO_BATCH)), periods)
+
+    def _is_closed(self, day: Column, year: Column, month: Column) -> Column:
+        """Whether the day is closed to the file of this month."""
+        day_before_file = F.unix_date(F.make_date(year, month, F.lit(1))) - 1
+        return F.unix_date(day) + self.grace_days < day_before_file
+
+
+def _daily_totals(trips: DataFrame, is_late: Column) -> DataFrame:
+    day = F.col(PICKUP).cast("date").alias("pickup_date")
+    return trips.groupBy(*PERIOD_COLUMNS, day, is_late.alias("is_late")).agg(
+        F.count("*").alias("trips"), F.sum("total_amount").alias("amount")
+    )

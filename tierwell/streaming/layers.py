@@ -26,12 +26,14 @@ def bronze_stream(
     schema: StructType,
     loaded_at: datetime | None = None,
     max_batch_bytes: int | None = None,
+    by_delivery: bool = False,
 ) -> DataFrame:
     """Arriving files of one declared layout as bronze rows, all with the same stamp.
 
-    Give each layout a landing folder and a stream of its own, and union the streams.
+    Give each layout a landing folder and a stream of its own, and union the streams. For
+    ``by_delivery``, see ``LandingFolder.stream``.
     """
-    layout = Layout(str(landing.path), landing.stream(schema, max_batch_bytes))
+    layout = Layout(str(landing.path), landing.stream(schema, max_batch_bytes, by_delivery))
     return bronze_rows(dataset, [layout], loaded_at)
 
 

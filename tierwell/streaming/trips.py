@@ -3,7 +3,8 @@
 Trips arrive months late and some carry dates years ahead, so a watermark would drop good rows
 and none is used. Aggregates keep state only where the calendar bounds it. Jobs that must
 remember every trip use a table, partitioned by month of pickup, as their memory: a batch
-consults just the months it touches, and executors hold nothing between batches.
+reads just the days it touches, shuffles only the stored rows that it may match, and executors
+hold nothing between batches.
 """
 
 from __future__ import annotations
@@ -16,10 +17,17 @@ from pyspark.sql import functions as F
 from tierwell.analytics.business import hourly_totals, metrics_from_totals, totals_by
 from tierwell.datasets.taxi import PICKUP, TRIP_KEY, TRIP_TYPES
 from tierwell.functions.clock import hour_start
-from tierwell.periods import periods_of
-from tierwell.plans.merging import append_unseen, upsert
+from tierwell.operators.changes import probably_among
+from tierwell.plans.merging import (
+    DAY_COLUMN,
+    append_unseen,
+    remember,
+    remembered_days,
+    remembered_like,
+    upsert,
+)
 from tierwell.streaming.sinks import Writers
-from tierwell.tables.scratch import scratch_folder
+from tierwell.tables.scratch import scratch_folder, stored
 from tierwell.tables.table import PeriodTable, Table, clustered_by_period
 
 
@@ -27,6 +35,10 @@ def _by_month_of(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumns({"year": F.year(time), "month": F.month(time)})
 
 
+def _by_pickup_day(rows: DataFrame) -> DataFrame:
+    return _by_month_of(rows.withColumn(DAY_COLUMN, F.col(PICKUP).cast("date")), PICKUP)
+
+
 def business_metrics(table: Table, trips: DataFrame) -> Writers:
     """Keep the three business metrics current. The state is 24 totals per period."""
     totals = hourly_totals(trips)
@@ -58,30 +70,43 @@ def zone_hourly_demand(table: PeriodTable, trips: DataFrame) -> Writers:
 
 def distinct_records(table: PeriodTable, trips: DataFrame) -> Writers:
     """Append each trip record when it is first seen. Copies share a pickup, hence a partition."""
-    records = _by_month_of(trips.select(*TRIP_TYPES), PICKUP)
+    records = _by_pickup_day(trips.select(*TRIP_TYPES))
     table.create(records.schema)
     writer = records.writeStream.foreachBatch(lambda batch, _: append_unseen(table, batch))
     return {"records": writer}
 
 
-def refund_matches(matches: PeriodTable, ledger: PeriodTable, trips: DataFrame) -> Writers:
+def refund_matches(
+    matches: PeriodTable, charges: PeriodTable, refunds: PeriodTable, trips: DataFrame
+) -> Writers:
     """Append each trip and amount once it has both a charge and a refund, in whichever order.
 
-    ``ledger`` remembers the charges and refunds seen so far.
+    ``charges`` and ``refunds`` remember those seen so far.
     """
     amount = F.col("total_amount")
     entries = trips.where(amount != 0).select(
         *TRIP_KEY, F.abs(amount).alias("refunded_amount"), (amount < 0).alias("is_refund")
     )
-    entries = _by_month_of(entries, PICKUP)
+    entries = _by_pickup_day(entries)
     matches.create(entries.drop("is_refund").schema)
-    return {"refunds": entries.writeStream.foreachBatch(partial(match_refunds, matches, ledger))}
+    match = partial(match_refunds, matches, charges, refunds)
+    return {"refunds": entries.writeStream.foreachBatch(match)}
 
 
-def match_refunds(matches: PeriodTable, ledger: PeriodTable, entries: DataFrame, _: int) -> None:
-    """A repeated batch repeats its ledger entries, which changes no match."""
-    touched = periods_of(entries)
-    ledger.append(clustered_by_period(entries.distinct()))
-    sides = ledger.read(touched).groupBy(entries.drop("is_refund").columns)
-    matched = sides.agg((F.min("is_refund") != F.max("is_refund")).alias("has_both"))
-    append_unseen(matches, matched.where("has_both").drop("has_both"), touched)
+def match_refunds(
+    matches: PeriodTable, charges: PeriodTable, refunds: PeriodTable, entries: DataFrame, _: int
+) -> None:
+    """New charges meet the refunds of their days, and only new refunds look for earlier charges.
+
+    Refunds are rare, so few charges reach a shuffle. A repeated batch is remembered twice, which
+    changes no match.
+    """
+    new_refunds = entries.where("is_refund").drop("is_refund")
+    new_charges = entries.where("NOT is_refund").drop("is_refund")
+    remember(refunds, clustered_by_period(new_refunds))
+    known_refunds = remembered_days(refunds, entries.drop("is_refund"))
+    candidates = probably_among(new_charges, known_refunds, new_charges.columns)
+    candidates = candidates.unionByName(remembered_like(charges, new_refunds))
+    with scratch_folder(matches.spark) as scratch:
+        append_unseen(matches, stored(known_refunds.intersect(candidates), scratch / "matched"))
+    remember(charges, new_charges)

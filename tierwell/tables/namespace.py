@@ -56,7 +56,15 @@ class Namespace:
     def publish_view(self, name: str, query: str) -> None:
         """Create a view, or replace its definition in one step."""
         self.create()
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
+        view = self.qualified(name)
+        # CREATE OR REPLACE drops a view first, and a reader could come by in between.
+        verb = "ALTER VIEW" if self.spark.catalog.tableExists(view) else "CREATE OR REPLACE VIEW"
+        self.spark.sql(f"{verb} {view} AS {query}")
+
+    def names(self, pattern: str) -> list[str]:
+        """The tables and views whose name matches a pattern in which ``*`` stands for anything."""
+        found = self.spark.sql(f"SHOW TABLES IN {self._identifier} LIKE {text_literal(pattern)}")
+        return [name for _, name, temporary in found.collect() if not temporary]
 
     def objects(self) -> dict[str, str]:
         """Each object's name with its kind, ``table`` or ``view``."""

@@ -3,17 +3,19 @@
 On plain Parquet, ``saveAsTable`` in overwrite mode drops the table before it writes and
 ignores ``replaceWhere``. Period tables use Spark's dynamic partition overwrite instead: tasks
 write to a staging folder and partitions are swapped only after every task has succeeded. A
-job that fails changes nothing, and a table can be rewritten from its own rows.
+job that fails before then changes nothing.
 
 The swap is not atomic across partitions, and a table takes one writer at a time. See
-``tierwell.plans.snapshots`` for loads that overlap.
+``tierwell.plans.overlapping`` for loads that overlap.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import secrets
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
@@ -24,6 +26,10 @@ from tierwell.functions.names import text_literal
 from tierwell.periods import PERIOD_COLUMNS, Period, in_periods, period_index, periods_of
 from tierwell.sources.filesystem import StoragePath
 from tierwell.tables.namespace import Namespace
+from tierwell.tables.notes import mark_of
+from tierwell.tables.scratch import scratch_folder, stored
+
+_PARTITION_FOLDER = re.compile(r"/year=(-?[0-9]+)/month=([0-9]+)/[^/]+$")
 
 
 def clustered_by_period(rows: DataFrame) -> DataFrame:
@@ -100,8 +106,9 @@ class Table:
         self._save(rows, "append")
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Replace the rows. The old ones go first, so use this for results that can be rebuilt."""
-        self._save(rows, "overwrite")
+        """Replace the rows. The old ones stay until the new ones lie in the shared folder."""
+        with scratch_folder(self.spark) as scratch:
+            self._save(stored(rows, scratch / "rows"), "overwrite")
 
     def _declare(self, schema: StructType) -> None:
         StoragePath(self.spark, self.location).make_folder()
@@ -127,8 +134,11 @@ class Table:
     def _declared(self) -> bool:
         return self.spark.catalog.tableExists(self.identifier)
 
-    def _adopt(self, stored: DataFrame) -> None:
-        self._declare(stored.schema)
+    def _adopt(self, found: DataFrame) -> None:
+        self._declare(found.schema)
+
+    def _is_view(self) -> bool:
+        return self.spark.catalog.getTable(self.identifier).tableType == "VIEW"
 
     def _is_foreign(self) -> bool:
         """Whether the name is taken by a table that is not laid out the way this class writes."""
@@ -151,8 +161,8 @@ class Table:
         self._refuse_if_streamed()
         if self._is_foreign():
             raise BadRequest(f"{self.identifier} is not a Parquet table at {self.location}")
-        stored, given = set(self.spark.table(self.identifier).dtypes), set(rows.dtypes)
-        if difference := stored - given if widen else stored ^ given:
+        held, given = set(self.spark.table(self.identifier).dtypes), set(rows.dtypes)
+        if difference := held - given if widen else held ^ given:
             raise BadRequest(f"the rows and {self.identifier} differ in {sorted(difference)}")
 
 
@@ -175,15 +185,32 @@ class PeriodTable(Table):
         """The periods that hold rows, taken from the catalog unless a stream writes them."""
         if not self.exists():
             return []
-        if self.is_streamed():
+        if self.is_streamed() or self._is_view():
             return periods_of(self.read())
         listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
         return sorted(
             Period(*(int(part.split("=")[1]) for part in name.split("/"))) for (name,) in listed
         )
 
+    def marks(self) -> dict[Period, str]:
+        """For each period with rows, a text that changes whenever they may have. Reads no row.
+
+        Spark names every file that it writes anew, so a period's file names say all. A view has
+        no files of its own and gets new marks every time.
+        """
+        if not self.exists():
+            return {}
+        if self._is_view():
+            return {period: secrets.token_hex() for period in self.periods()}
+        self.refresh()
+        files = defaultdict(list)
+        for found in map(_PARTITION_FOLDER.search, self.read().inputFiles()):
+            files[Period(*map(int, found.groups()))].append(found.group())
+        return {period: mark_of(sorted(names)) for period, names in files.items()}
+
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files. Stored files are not touched."""
+        self.finish_rewrite()
         self._check_writable(rows)
         self._register(rows.schema, self._write(rows, "append"))
 
@@ -199,12 +226,41 @@ class PeriodTable(Table):
         A listed period without rows is cleared. A row of any other period fails the write.
         With ``widen``, new columns are added in the catalog alone and read as null elsewhere.
         """
-        self._check_writable(rows, widen)
-        written = self._write(rows, "overwrite", in_periods(periods), max_file_rows)
-        self._register(rows.schema, written)
-        if widen:
-            self._add_columns(rows.schema)
-        self.drop_periods(set(periods) - written)
+        self.finish_rewrite()
+        self._swap(rows, periods, widen, max_file_rows)
+
+    def rewrite_periods(
+        self,
+        periods: Sequence[Period],
+        change: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        max_file_rows: int | None = None,
+    ) -> None:
+        """Replace periods with a ``change`` of their own rows, laid out by ``arrange``.
+
+        No source could bring such a period back, so the new rows are first written beside the
+        table and stay there until the swap is over. If it is interrupted, the next write to the
+        table finishes it.
+        """
+        self.finish_rewrite()
+        rows = change(self.read(periods))
+        self._check_writable(rows)
+        with self._rewrites().temporary_folder(keep_on_error=True) as folder:
+            with naming_data_faults():
+                rows = stored(rows, folder / "rows")
+            (folder / "periods").write_text(json.dumps([period.index for period in periods]))
+            (folder / "periods").move_to(folder / "pending")
+            self._swap(arrange(rows), periods, max_file_rows=max_file_rows)
+            (folder / "pending").move_to(folder / "done")
+
+    def finish_rewrite(self) -> None:
+        """Complete a ``rewrite_periods`` that stopped during its swap, if there is one."""
+        rewrites = self._rewrites()
+        for folder in (rewrites / name for name in rewrites.entries()):
+            if (pending := folder / "pending").exists():
+                periods = [Period.from_index(index) for index in json.loads(pending.read_text())]
+                self._swap(self.spark.read.parquet(f"{folder}/rows"), periods)
+                pending.move_to(folder / "done")
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make the table hold exactly these rows and columns, whatever it held before.
@@ -214,25 +270,18 @@ class PeriodTable(Table):
         if self._declared() and self._is_foreign():
             self.namespace.drop(self.name)
         self._refuse_if_streamed()
+        self.finish_rewrite()
         before = set(self.periods())
         written = self._write(rows, "overwrite")
-        self.drop_periods(before - written)
+        self._clear(before - written)
         if self._declared() and not self.has_columns_of(rows):
             self.namespace.drop(self.name)
         self._register(rows.schema, written)
 
     def drop_periods(self, periods: Iterable[Period]) -> None:
         """Remove all rows of some periods."""
-        periods = set(periods)
-        if not periods:
-            return
-        self._refuse_if_streamed()
-        for period in sorted(periods.intersection(self.periods())):
-            # Dropping a partition of an external table keeps its files, so empty it first.
-            nulls = ", ".join("NULL" for _ in self.read().drop(*PERIOD_COLUMNS).columns)
-            partition = self._partition(period)
-            self.spark.sql(f"INSERT OVERWRITE {self.identifier} {partition} SELECT {nulls} LIMIT 0")
-            self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {partition}")
+        self.finish_rewrite()
+        self._clear(set(periods))
 
     def drop(self) -> None:
         """Remove the table with all its rows, if it exists."""
@@ -241,12 +290,41 @@ class PeriodTable(Table):
 
     def recover(self, periods: Iterable[Period]) -> None:
         """Declare periods whose files were committed by a job that died before it could do so."""
+        self.finish_rewrite()
         folder = StoragePath(self.spark, self.location)
         unlisted = set(periods).difference(self.periods())
         files = "year={}/month={}/part-*"
         if found := [each for each in unlisted if folder.holds(files.format(*self._values(each)))]:
             self._register(self.read().schema, found)
 
+    def _rewrites(self) -> StoragePath:
+        return StoragePath(self.spark, f"{self.location}_rewrites")
+
+    def _swap(
+        self,
+        rows: DataFrame,
+        periods: Sequence[Period],
+        widen: bool = False,
+        max_file_rows: int | None = None,
+    ) -> None:
+        self._check_writable(rows, widen)
+        written = self._write(rows, "overwrite", in_periods(periods), max_file_rows)
+        self._register(rows.schema, written)
+        if widen:
+            self._add_columns(rows.schema)
+        self._clear(set(periods) - written)
+
+    def _clear(self, periods: set[Period]) -> None:
+        if not periods:
+            return
+        self._refuse_if_streamed()
+        for period in sorted(periods.intersection(self.periods())):
+            # Dropping a partition of an external table keeps its files, so empty it first.
+            nulls = ", ".join("NULL" for _ in self.read().drop(*PERIOD_COLUMNS).columns)
+            partition = self._partition(period)
+            self.spark.sql(f"INSERT OVERWRITE {self.identifier} {partition} SELECT {nulls} LIMIT 0")
+            self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {partition}")
+
     def _add_columns(self, schema: StructType) -> None:
         present = self.read().columns
         if fields := [field for field in schema if field.name not in present]:
@@ -283,9 +361,9 @@ class PeriodTable(Table):
             self.spark.sql(f"ALTER TABLE {self.identifier} ADD IF NOT EXISTS {partitions}")
         self.refresh()
 
-    def _adopt(self, stored: DataFrame) -> None:
+    def _adopt(self, found: DataFrame) -> None:
         typed = {name: F.col(name).cast(self._period_type) for name in PERIOD_COLUMNS}
-        self._register(stored.withColumns(typed).schema, periods_of(stored))
+        self._register(found.withColumns(typed).schema, periods_of(found))
 
     def _partition(self, period: Period) -> str:
         return "PARTITION (year = '{}', month = '{}')".format(*self._values(period))
