@@ -3,8 +3,9 @@
 A source that is wanted 1.6 times gives every document once for certain. The other 0.6 are a sample
 of fixed size in which a document's inclusion probability is proportional to its words, up to 1.
 Documents are ranked by the odds of a uniform draw divided by their inclusion odds, and the lowest
-ranks are taken (Rosén, 1997). Long documents are thus never left to chance, which keeps the words
-close to the target, at the price of favouring them in the fractional copy.
+ranks are taken (Rosén, 1997). The sample's size is fixed for each stratum of similar lengths, and
+the longest documents are never left to chance. That keeps the words close to the target even in a
+small source, at the price of favouring long documents in the fractional copy.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ from tierwell.llm.columns import null_safe_key, text_or_empty, uniform, unwrappe
 from tierwell.operators.joins import fits_broadcast, join_lookup
 from tierwell.tables.scratch import stored
 
+STRATA_PER_DOUBLING = 2
+
+_STRATUM = ["group", "stratum"]
+
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source`` and ``weight``: the cycle repeated over the sources by code point, null last."""
@@ -38,7 +43,7 @@ def allocate(
     size 0 and gets only its source's whole copies. Rows equal in id, text and source are drawn
     together. The outcome depends on the rows and the seed, not on their order or partitioning.
 
-    The sample is worked out on two numbers per document. It comes back as a cut-off per source,
+    The sample is worked out on two numbers per document. It comes back as a cut-off per stratum,
     so no text is shuffled unless there are too many sources to broadcast.
     """
     if budget < 0 or max_copies < 1:
@@ -48,17 +53,17 @@ def allocate(
         word_count(text_or_empty()).alias("size"),
         uniform(F.lit(seed), "doc_id", "text").alias("draw"),
         F.struct("*").alias("row"),
-    )
-    units = stored(rows.groupBy("group", "size", "draw").agg(F.sum("size").alias("words")))
+    ).withColumn("stratum", F.floor(F.log2(F.col("size") + 1) * STRATA_PER_DOUBLING))
+    units = stored(rows.groupBy(*_STRATUM, "size", "draw").agg(F.sum("size").alias("words")))
     designs = stored(_designs(units, weights, budget, max_copies))
     is_small = fits_broadcast(designs)
-    cutoffs = _cutoffs(join_lookup(units, designs, ["group"], is_small=is_small), is_small)
-    plans = stored(designs.join(cutoffs, "group", "left"))
+    cutoffs = _cutoffs(join_lookup(units, designs, _STRATUM, is_small=is_small), is_small)
+    plans = stored(designs.join(cutoffs, _STRATUM, "left"))
 
     is_drawn = F.when(_inclusion() >= 1, True).when(_inclusion() > 0, _rank() <= F.col("cutoff"))
     copies = F.col("whole") + F.coalesce(is_drawn.cast("int"), F.lit(0))
     added = {name: F.col(name) for name in ("size", "source_size", "target")}
-    rows = join_lookup(rows, plans, ["group"], is_small=is_small)
+    rows = join_lookup(rows, plans, _STRATUM, "left", is_small=is_small)
     return unwrapped(rows, {**added, "copies": copies})
 
 
@@ -105,11 +110,11 @@ def _with_level(
 
 
 def _designs(units: DataFrame, weights: DataFrame, budget: float, max_copies: int) -> DataFrame:
-    """Per source: its target, whole copies, inclusion probability per word and sample size.
+    """Per stratum: its sample size and the source's target, whole copies and chance per word.
 
     The windows here see a row per source, or per distinct document length of one source.
     """
-    sizes = units.groupBy("group", "size").agg(
+    sizes = units.groupBy(*_STRATUM, "size").agg(
         F.sum("words").alias("words"), F.count("*").alias("units")
     )
     weights = weights.groupBy(_group()).agg(F.sum("weight").cast("double").alias("weight"))
@@ -130,40 +135,40 @@ def _designs(units: DataFrame, weights: DataFrame, budget: float, max_copies: in
     rest = F.col("target") - F.col("whole") * F.col("source_size")
     words = F.col("words").cast("double")
     sizes = _with_level(sizes.join(targets, "group"), ["group"], rest, words * F.col("size"), words)
-    uncertain = F.when(_inclusion() < 1, F.col("units"))
+    # Rounding the running total, longest first, lets each stratum make up for those before it.
+    expected = F.sum(F.when(_inclusion() < 1, F.col("units") * _inclusion()).otherwise(0))
+    so_far = F.sum("expected").over(Window.partitionBy("group").orderBy(F.desc("stratum")))
     return (
         sizes.withColumnRenamed("level", "rate")
-        .groupBy(*targets.columns, "rate")
-        .agg(
-            F.round(F.sum(uncertain * _inclusion())).cast("long").alias("sample_size"),
-            F.sqrt(F.sum("units")).alias("resolution"),
-        )
+        .groupBy(*targets.columns, "rate", "stratum")
+        .agg(expected.alias("expected"), F.sqrt(F.sum("units")).alias("resolution"))
+        .withColumn("sample_size", F.round(so_far) - F.round(so_far - F.col("expected")))
     )
 
 
 def _cutoffs(units: DataFrame, few_sources: bool) -> DataFrame:
-    """The rank of the last unit in each source's sample.
+    """The rank of the last unit in each stratum's sample.
 
     Ranks are counted in cells, and only the cell in which the sample ends is sorted. Both the
-    number of cells and the units in one grow with the square root of a source's documents.
+    number of cells and the units in one grow with the square root of a stratum's documents.
     """
     ranked = units.where((_inclusion() > 0) & (_inclusion() < 1)).select(
-        "group",
+        *_STRATUM,
         "sample_size",
         _rank().alias("cutoff"),
         F.floor(_rank() * F.col("resolution")).alias("cell"),
     )
-    before = F.sum("count").over(Window.partitionBy("group").orderBy("cell")) - F.col("count")
+    before = F.sum("count").over(Window.partitionBy(_STRATUM).orderBy("cell")) - F.col("count")
     last_cells = (
-        ranked.groupBy("group", "sample_size", "cell")
+        ranked.groupBy(*_STRATUM, "sample_size", "cell")
         .count()
-        .select("group", "cell", "count", (F.col("sample_size") - before).alias("missing"))
+        .select(*_STRATUM, "cell", "count", (F.col("sample_size") - before).alias("missing"))
         .where("missing BETWEEN 1 AND count")
     )
-    place = F.row_number().over(Window.partitionBy("group").orderBy("cutoff"))
+    place = F.row_number().over(Window.partitionBy(_STRATUM).orderBy("cutoff"))
     return (
-        join_lookup(ranked, last_cells, ["group", "cell"], is_small=few_sources)
+        join_lookup(ranked, last_cells, [*_STRATUM, "cell"], is_small=few_sources)
         .withColumn("place", place)
         .where("place = missing")
-        .select("group", "cutoff")
+        .select(*_STRATUM, "cutoff")
     )

@@ -33,8 +33,8 @@ MIN_EVIDENCE = 7.0
 
 _SLICE_BYTES = 2**21
 _LEARNING_RATE = 0.2
-_WEIGHT_PENALTY = 2e-6
-_PATIENCE, _MIN_GAIN = 30, 1e-5
+_WEIGHT_PENALTY = 2e-5
+_DROPOUT = 0.5
 
 
 @dataclass(frozen=True)
@@ -105,38 +105,44 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def minimise_risk(
-    text: np.ndarray, feature: np.ndarray, is_confirmed: np.ndarray, n_features: int, prior: float
+    text: np.ndarray,
+    feature: np.ndarray,
+    is_confirmed: np.ndarray,
+    n_features: int,
+    prior: float,
+    epochs: int = 250,
 ) -> np.ndarray:
-    """The weights, then the bias, with the lowest non-negative risk under the sigmoid loss.
+    """The weights, then the bias, that minimise the non-negative risk under the sigmoid loss.
 
-    ``text[i]`` holds ``feature[i]``. Adam steps are taken until the risk has stopped falling.
+    ``text[i]`` holds ``feature[i]``. Each epoch is one Adam step that sees a random half of these
+    pairs, so that a word learns to convict on its own. The result is a running mean of the steps.
     """
     as_toxic = prior * is_confirmed / is_confirmed.sum()
     as_clean = ~is_confirmed / (~is_confirmed).sum() - as_toxic
-    current = best = np.append(np.zeros(n_features), _log_odds(prior))
-    lowest, idle, step, mean, square = math.inf, 0, 0, 0.0, 0.0
-    while idle < _PATIENCE:
-        scores = _sigmoid(current[-1] + np.bincount(text, current[feature], len(is_confirmed)))
-        clean_risk, penalty = as_clean @ scores, _WEIGHT_PENALTY * current[:-1].sum()
-        risk = as_toxic @ (1 - scores) + max(clean_risk, 0) + penalty
-        idle += 1
-        if risk < lowest - _MIN_GAIN:
-            best, lowest, idle = current, risk, 0
+    current = averaged = np.append(np.zeros(n_features), _log_odds(prior))
+    random, mean, square = np.random.default_rng(0), 0.0, 0.0
+    for epoch in range(1, epochs + 1):
+        seen = random.random(len(text)) >= _DROPOUT
+        evidence = np.bincount(text[seen], current[feature[seen]], len(is_confirmed))
+        scores = _sigmoid(current[-1] + evidence)
+        clean_risk = as_clean @ scores
         pull = (as_clean - as_toxic if clean_risk >= 0 else -as_clean) * scores * (1 - scores)
-        slopes = np.bincount(feature, pull[text], n_features) + _WEIGHT_PENALTY
-        gradient, step = np.append(slopes, pull.sum()), step + 1
+        slopes = np.bincount(feature[seen], pull[text[seen]], n_features) + _WEIGHT_PENALTY
+        gradient = np.append(slopes, pull.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
-        scale = np.sqrt(square / (1 - 0.99**step)) + 1e-12
-        current = current - _LEARNING_RATE * mean / (1 - 0.9**step) / scale
+        scale = np.sqrt(square / (1 - 0.99**epoch)) + 1e-12
+        current = current - _LEARNING_RATE * mean / (1 - 0.9**epoch) / scale
         current[:-1] = np.maximum(current[:-1], 0)
-    return best
+        averaged = 0.97 * averaged + 0.03 * current
+    return averaged
 
 
 def _sample(docs: DataFrame, size: int, is_confirmed: bool) -> DataFrame:
     """The distinct texts with the lowest hashes. Only the hashes are sorted."""
     text = F.make_valid_utf8(text_or_empty())
     texts = docs.select(uniform(text).alias("draw"), text.alias("text"))
-    (cutoff,) = texts.select("draw").distinct().orderBy("draw").limit(size).agg(F.max("draw")).first()
+    lowest = texts.select("draw").distinct().orderBy("draw").limit(size)
+    (cutoff,) = lowest.agg(F.max("draw")).first()
     chosen = texts.where(F.col("draw") <= (cutoff or 0.0)).distinct()
     return chosen.withColumn("is_confirmed", F.lit(is_confirmed))
 
@@ -163,7 +169,8 @@ def _telling_features(sample: DataFrame, n_confirmed: int, n_texts: int, most: i
         .groupBy("feature")
         .agg(F.count_if("is_confirmed").alias("confirmed"), F.count("*").alias("everywhere"))
         .withColumn("evidence", apart - fit(everywhere, n_texts))
-        .where((confirmed * n_texts > everywhere * n_confirmed) & (F.col("evidence") >= MIN_EVIDENCE))
+        .where(confirmed * n_texts > everywhere * n_confirmed)
+        .where(F.col("evidence") >= MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "feature")
         .limit(most)
     )
@@ -171,7 +178,7 @@ def _telling_features(sample: DataFrame, n_confirmed: int, n_texts: int, most: i
 
 
 def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A row of feature hashes per distinct word, the word at each position, and the texts' bounds."""
+    """The feature hashes of each distinct word, the word at each position, and the texts' bounds."""
     data, bounds = arrays.flat(pc.utf8_lower(texts))
     _, lengths, firsts = arrays.word_spans(data, bounds, arrays.LETTERS)
     letters = data[arrays.is_in(data, arrays.LETTERS)]
