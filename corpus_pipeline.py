@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tierwell.llm import language, minhash, mixing, queries, repeats
 from tierwell.llm.columns import unwrapped
-from tierwell.tables.scratch import stored
+from tierwell.tables.scratch import new_folder, scratch_scope, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document zero to two times, under its own id, so that sources meet their weights."""
+    """Give each document up to twice, under its own id, so that sources meet their weights."""
     weights = mixing.cyclic_weights(docs, queries.SOURCE_WEIGHTS)
     return mixing.mix(docs, weights, queries.MIX_BUDGET, queries.MAX_COPIES)
 
@@ -57,8 +57,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, with Parquet in the shared folder between."""
+    """Apply the stages to the folder's ``documents``, with Parquet in the shared folder between.
+
+    A stage's own scratch data is released as soon as its output is stored.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        output = new_folder(spark)
+        with scratch_scope(spark):
+            docs = stored(stage(spark, docs, sf_dir), output)
     return docs

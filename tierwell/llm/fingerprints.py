@@ -90,7 +90,7 @@ def likeness(left: Column, right: Column) -> Column:
 
     @F.arrow_udf("double")
     def syncmer_likeness(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        return pa.array([compare(a.as_py(), b.as_py()) for a, b in zip(lefts, rights)], pa.float64())
+        return pa.array(map(compare, lefts.to_pylist(), rights.to_pylist()), pa.float64())
 
     return syncmer_likeness(left, right)
 

@@ -163,8 +163,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
     A model without languages has no ground to reject a text that has a letter.
     """
-    has_letter = docs.where(F.col("text").rlike(_LETTER))
-    return has_letter.where(_verdict(model)["score"] >= min_score) if model.languages else has_letter
+    readable = docs.where(F.col("text").rlike(_LETTER))
+    return readable.where(_verdict(model)["score"] >= min_score) if model.languages else readable
 
 
 def _verdict(model: LanguageModel) -> Column:

@@ -124,7 +124,8 @@ def _repeated_words(words: Column) -> Column:
 
     hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
     exact = let(let(F.sort_array(F.transform(starts, placed)), repeated_starts), covered)
-    return F.when((F.size(words) > REPEAT_WINDOW) & (_surplus(hashes) > 0), exact).otherwise(0)
+    may_repeat = (F.size(words) > REPEAT_WINDOW) & (let(hashes, _surplus) > 0)
+    return F.when(may_repeat, exact).otherwise(0)
 
 
 def _hashed(host: Column, line: Column) -> Column:
@@ -139,7 +140,7 @@ def _hashed(host: Column, line: Column) -> Column:
 
 
 def _losses(pages: DataFrame, rules: QualityRules) -> DataFrame:
-    """For each ``key`` with a frequent line: the ``removed`` line numbers and its ``kept_share``."""
+    """Per ``key`` with a frequent line: the ``removed`` line numbers and its ``kept_share``."""
     pages = pages.dropDuplicates(["key"])
     total = F.aggregate("lines.size", F.lit(0), lambda so_far, size: so_far + size).alias("total")
     lines = (

@@ -81,7 +81,8 @@ def train(
     )
     order = [F.xxhash64("url"), "url", "label"]
     labelled = parsed.withColumn("label", blocked.cast("double")).drop("row").dropna(subset="label")
-    sample = join_lookup(labelled.distinct().orderBy(order).limit(max_examples), suffixes, ["suffix"])
+    sample = labelled.distinct().orderBy(order).limit(max_examples)
+    sample = join_lookup(sample, suffixes, ["suffix"])
     # One sorted file makes the trees independent of how the input was partitioned.
     examples = sample.repartition(1).sortWithinPartitions(order).select(_features(), "label")
     with scratch_folder(spark) as folder:
