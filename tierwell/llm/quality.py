@@ -52,7 +52,8 @@ def apply_rules(
     text, site = text_or_empty(), null_safe_key(F.col(host))
     key = F.concat(digest(text), site.cast("binary")).alias("key")
     lines = F.transform(F.split(text, "\n"), lambda line: _hashed(site, line))
-    losses = _losses(stored(docs.select(key, site.alias("host"), lines.alias("lines"))), rules)
+    pages = docs.select(key, site.alias("host"), lines.alias("lines")).dropDuplicates(["key"])
+    losses = _losses(stored(pages), rules)
     rows = docs.select(key, text_measures(text).alias("measures"), F.struct("*").alias("row"))
 
     measures, removed = F.col("measures"), F.col("removed")
@@ -141,7 +142,6 @@ def _hashed(host: Column, line: Column) -> Column:
 
 def _losses(pages: DataFrame, rules: QualityRules) -> DataFrame:
     """Per ``key`` with a frequent line: the ``removed`` line numbers and its ``kept_share``."""
-    pages = pages.dropDuplicates(["key"])
     total = F.aggregate("lines.size", F.lit(0), lambda so_far, size: so_far + size).alias("total")
     lines = (
         pages.select("key", "host", total, "lines")
@@ -154,11 +154,11 @@ def _losses(pages: DataFrame, rules: QualityRules) -> DataFrame:
         .groupBy("host", "hash", "size")
         .agg(F.count("*").alias("documents"))
         .where(F.col("documents") >= min(rules.min_line_documents, rules.max_line_documents + 1))
-        .join(pages.groupBy("host").agg(F.count("*").alias("host_documents")), "host")
     )
+    hosts = stored(pages.groupBy("host").agg(F.count("*").alias("host_documents")))
     documents = F.col("documents")
     widespread = documents > rules.max_line_share * F.col("host_documents")
-    frequent = counted.where(
+    frequent = join_lookup(counted, hosts, ["host"]).where(
         (documents > rules.max_line_documents)
         | ((documents >= rules.min_line_documents) & widespread)
     )
