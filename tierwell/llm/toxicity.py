@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from tierwell.errors import BadRequest
 from tierwell.llm import arrays
-from tierwell.llm.columns import text_or_empty, uniform
+from tierwell.llm.columns import text_or_empty
+from tierwell.llm.samples import bounded_sample
 from tierwell.tables.scratch import scratch_folder, stored_and_measured
 
 PREFIX_BYTES = (4, 5, 6, 7)
@@ -138,13 +139,8 @@ def minimise_risk(
 
 
 def _sample(docs: DataFrame, size: int, is_confirmed: bool) -> DataFrame:
-    """The distinct texts with the lowest hashes. Only the hashes are sorted."""
-    text = F.make_valid_utf8(text_or_empty())
-    texts = docs.select(uniform(text).alias("draw"), text.alias("text"))
-    lowest = texts.select("draw").distinct().orderBy("draw").limit(size)
-    (cutoff,) = lowest.agg(F.max("draw")).first()
-    chosen = texts.where(F.col("draw") <= (cutoff or 0.0)).distinct()
-    return chosen.withColumn("is_confirmed", F.lit(is_confirmed))
+    texts = docs.select(F.make_valid_utf8(text_or_empty()).alias("text"))
+    return bounded_sample(texts, size).withColumn("is_confirmed", F.lit(is_confirmed))
 
 
 def _telling_features(sample: DataFrame, n_confirmed: int, n_texts: int, most: int) -> np.ndarray:

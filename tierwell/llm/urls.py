@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwell.llm.columns import let, text_or_empty, unwrapped
+from tierwell.llm.samples import bounded_sample
 from tierwell.operators.joins import join_lookup
 from tierwell.tables.scratch import scratch_folder, stored, stored_and_measured
 
@@ -79,12 +80,10 @@ def train(
             ((F.count_if(blocked) + 1) / (F.count(blocked) + 2)).alias("suffix_blocked"),
         )
     )
-    order = [F.xxhash64("url"), "url", "label"]
     labelled = parsed.withColumn("label", blocked.cast("double")).drop("row").dropna(subset="label")
-    sample = labelled.distinct().orderBy(order).limit(max_examples)
-    sample = join_lookup(sample, suffixes, ["suffix"])
+    sample = join_lookup(bounded_sample(labelled, max_examples), suffixes, ["suffix"])
     # One sorted file makes the trees independent of how the input was partitioned.
-    examples = sample.repartition(1).sortWithinPartitions(order).select(_features(), "label")
+    examples = sample.repartition(1).sortWithinPartitions("draw").select(_features(), "label")
     with scratch_folder(spark) as folder:
         examples, share = stored_and_measured(examples, F.avg("label"), folder / "examples")
         if share in (None, 0, 1):
