@@ -38,6 +38,12 @@ def is_in(data: np.ndarray, members: bytes) -> np.ndarray:
     return np.frombuffer(data.tobytes().translate(members), bool)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker would keep its peak, even while it is idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def whole(values: pa.Array | pa.ChunkedArray) -> pa.Array:
     """A table's column as one array."""
     if not isinstance(values, pa.ChunkedArray):
@@ -53,10 +59,9 @@ def lengths_of(values: pa.Array) -> np.ndarray:
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts or lists, each of about ``size`` bytes or elements."""
-    texts = whole(texts)
     begins = bounds_of(lengths_of(texts) + 1)[:-1]
     for begin, end in pairwise(run_bounds(begins // size)):
-        yield texts[begin:end]
+        yield whole(texts[begin:end])
 
 
 def flat(values: pa.Array, dtype: object = np.uint8) -> tuple[np.ndarray, np.ndarray]:

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwell.llm.arrays import binaries, bounds_of, flat, run_bounds, whole
+from tierwell.llm.arrays import binaries, bounds_of, flat, release_memory, run_bounds, whole
 
 BLOCK_BYTES = 4 * 2**20
 PACKS = "block int, pack binary"
@@ -58,7 +58,8 @@ class Blocks:
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield packed(_one_per_key(pa.table(batch)))
+                yield packed(_one_per_key(pa.table(batch)).sort_by("block"))
+            release_memory()
 
         block = F.pmod(F.xxhash64("key"), F.lit(count)).cast("int").alias("block")
         labelled = rows.select(block, "key", "doc_id", "text", F.lit(1).alias("copies"))
@@ -66,18 +67,14 @@ class Blocks:
 
     def map(self, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``work`` to the rows of each block."""
-        return self.packs.groupBy("block").applyInArrow(
-            lambda packs: work(_one_per_key(unpacked(packs))), schema
-        )
+        return self.packs.groupBy("block").applyInArrow(lambda packs: _worked(work, packs), schema)
 
     def join(
         self, answers: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Apply ``work`` to the rows of each block and the ``answers`` with that ``block``."""
         both = self.packs.groupBy("block").cogroup(answers.groupBy("block"))
-        return both.applyInArrow(
-            lambda packs, own: work(_one_per_key(unpacked(packs)), own), schema
-        )
+        return both.applyInArrow(lambda packs, own: _worked(work, packs, own), schema)
 
     def map_with_counts(
         self,
@@ -137,11 +134,19 @@ def unpacked(packs: pa.Table) -> pa.Table:
     )
 
 
+def _worked(work: Callable[..., pa.Table], packs: pa.Table, *more: pa.Table) -> pa.Table:
+    result = work(_one_per_key(unpacked(packs)), *more)
+    release_memory()
+    return result
+
+
 def _one_per_key(rows: pa.Table) -> pa.Table:
-    order = pc.sort_indices(rows, [(name, "ascending") for name in ("block", "key", "doc_id")])
-    firsts = run_bounds(whole(rows["key"]).take(order).dictionary_encode().indices.to_numpy())[:-1]
-    copies = np.add.reduceat(rows["copies"].take(order).to_numpy(), firsts, dtype=np.int64)
-    return rows.drop_columns("copies").take(order.take(firsts)).append_column("copies", [copies])
+    order = pc.sort_indices(rows, [("key", "ascending"), ("doc_id", "ascending")]).to_numpy()
+    firsts = run_bounds(whole(rows["key"]).dictionary_encode().indices.to_numpy()[order])[:-1]
+    copies = np.zeros(len(rows), np.int64)
+    copies[order[firsts]] = np.add.reduceat(rows["copies"].to_numpy()[order], firsts)
+    rows = rows.drop_columns("copies").append_column("copies", [copies])
+    return rows if copies.all() else rows.filter(copies > 0)
 
 
 def _bucketed(hashes: np.ndarray, buckets: int) -> np.ndarray:

@@ -36,7 +36,7 @@ MIX_BUDGET = 1.5
 MAX_COPIES = 2
 
 # Spark's default lets a batch of texts grow to 64 MB, of which a Python worker holds copies.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "16m"
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 
 def size_batches_for_text(spark: SparkSession) -> None:
