@@ -29,6 +29,7 @@ BLOCK_BYTES = 24 * 2**20
 
 _SLICE_BYTES = 2**21
 _ENCODED_AT_ONCE = 2**12
+_COPIES_AT_ONCE = 2**16
 
 _MAY_BEGIN_WORD = arrays.byte_class(b" \t\n\r.,;:!?")
 _ASCII_LETTERS = arrays.byte_class(string.ascii_letters.encode())
@@ -64,8 +65,11 @@ def encode(
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     answers = words.mapInArrow(lambda own: _by_block(_with_ids(own, shared.value)), PACKS)
     encoded = blocks.join(answers, _ids_by_position, "doc_id long, copies long, ids array<int>")
-    every_copy = F.explode(F.sequence(F.lit(1), "copies"))
-    return encoded.select("doc_id", "ids", every_copy).select("doc_id", "ids")
+    # Repeated rows are unfolded in two steps, so that no array is as long as their number.
+    firsts = F.sequence(F.lit(1), "copies", F.lit(_COPIES_AT_ONCE))
+    copies = F.sequence("first", F.least(F.col("first") + _COPIES_AT_ONCE - 1, "copies"))
+    unfolded = encoded.withColumn("first", F.explode(firsts)).withColumn("copy", F.explode(copies))
+    return unfolded.select("doc_id", "ids")
 
 
 def decode(encoded: DataFrame, tokenizer_path: str | os.PathLike) -> DataFrame:
