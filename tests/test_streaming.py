@@ -1,6 +1,7 @@
 """Streams give the same tables whatever the order, the batching and the failures."""
 
 import os
+import random
 from datetime import date
 
 import pytest
@@ -15,6 +16,7 @@ from tests.support import (
     bronze_of,
     contents,
     deliver,
+    deliver_part,
     plan_of,
     trip,
     tuples,
@@ -159,6 +161,24 @@ def test_a_refund_is_matched_once_whichever_side_comes_first(namespace, feed):
     assert tuples(matches.read().select("refunded_amount")) == [(1.0,), (2.0,), (3.0,)]
 
 
+def test_twenty_batches_give_the_records_and_matches_of_one(spark, namespace, landing, tmp_path):
+    rng = random.Random(0)
+    totals = [[rng.randint(-40, 40) for _ in range(5)] for _ in range(20)]
+    for part in totals:
+        rows = [trip(f"2023-0{n % 2 + 1}-1{abs(n) % 5}", total_amount=n) for n in part]
+        deliver_part(landing, "2023-02", rows)
+    stream = layers.bronze_stream(TAXI, landing, StructType.fromDDL(FILE_SCHEMA), T1, 1)
+    records, matches, *seen = (PeriodTable(namespace, f"table_{number}") for number in range(4))
+    writers = trips.distinct_records(records, TAXI.silver.valid(stream))
+    writers |= trips.refund_matches(matches, *seen, valid_trips(stream))
+    drain(spark, writers, tmp_path / "checkpoints")
+    assert len(list(tmp_path.glob("checkpoints/*/commits/19"))) == 2
+    distinct = sorted({total for part in totals for total in part})
+    assert tuples(records.read().select("total_amount")) == [(total,) for total in distinct]
+    refunded = [(total,) for total in distinct if total > 0 and -total in distinct]
+    assert tuples(matches.read().select("refunded_amount")) == refunded
+
+
 def test_closed_days_never_change_and_wrong_clocks_close_nothing(namespace, feed):
     cutoff = DailyCutoff(namespace, grace_days=3)
     files = {

@@ -10,7 +10,6 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tierwell.analytics.trips import valid_trips
 from tierwell.datasets.taxi import SILVER_TYPES, TAXI, TRIP_KEY
