@@ -76,7 +76,8 @@ def test_lexical_features_count_what_they_say(spark):
 
 def test_the_job_judges_every_page_of_the_sample(spark, data_root):
     result = by_id(queries.url_verdicts(spark, str(data_root / "sf0.01")), "page_id")
-    verdicts = {rule.name: {rule.verdict} for rule in queries.URL_RULES} | {None: {"allow", "block"}}
+    verdicts = {rule.name: {rule.verdict} for rule in queries.URL_RULES}
+    verdicts[None] = {"allow", "block"}
     for page in sample_rows(data_root, "pages", "sf0.01"):
         row = result[page["page_id"]]
         assert f"://{row.host}{row.path}" in page["url"]

@@ -174,7 +174,7 @@ def _telling_features(sample: DataFrame, n_confirmed: int, n_texts: int, most: i
 
 
 def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The feature hashes of each distinct word, the word at each position, and the texts' bounds."""
+    """Feature hashes per distinct word, the word at each position, and the texts' bounds."""
     data, bounds = arrays.flat(pc.utf8_lower(texts))
     _, lengths, firsts = arrays.word_spans(data, bounds, arrays.LETTERS)
     letters = data[arrays.is_in(data, arrays.LETTERS)]
