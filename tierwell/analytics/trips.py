@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwell.datasets.taxi import DROPOFF, PICKUP, SILVER_TYPES, TAXI
+from tierwell.functions.casts import truncating_cast
 from tierwell.functions.clock import daypart, month_index, seconds_between, whole_seconds_between
 from tierwell.operators.conform import conform
 from tierwell.operators.joins import fits_broadcast, join_lookup
@@ -14,7 +15,7 @@ from tierwell.periods import PERIOD_COLUMNS, period_index
 
 def valid_trips(bronze: DataFrame) -> DataFrame:
     """The bronze rows that silver keeps, typed as in silver but with all their columns."""
-    return conform(TAXI.silver.valid(bronze), SILVER_TYPES)
+    return conform(TAXI.silver.valid(bronze), SILVER_TYPES, cast=truncating_cast)
 
 
 def pickup_hour() -> Column:
