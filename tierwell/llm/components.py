@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwell.tables.scratch import stored_and_measured
+from tierwell.operators.joins import fits_broadcast, join_lookup
+from tierwell.tables.scratch import stored, stored_and_measured
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -14,13 +15,15 @@ def components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of one orderable type. Each pass hooks every node to its least
     neighbour, halves the chains that result, and moves all other links up to the parents (Liu and
     Tarjan, 2019), so the passes grow with the logarithm of a component's size. They end when only
-    stars are left. A hub's links are combined before each grouping and split by adaptive
-    execution in the joins. Every pass is written to the shared folder.
+    stars are left. A hub's links are combined before each grouping, and salted in the joins unless
+    the parents are few enough to broadcast. Every pass is written to the shared folder.
     """
     edges, moved = _stored_edges(links.toDF("left", "right").withColumn("moved", F.lit(True)))
     while moved:
-        parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
-        both_ends = edges.join(parents, "node").join(parents.toDF("root", "above"), "root", "left")
+        parents = stored(edges.groupBy("node").agg(F.min("root").alias("parent")))
+        are_few = fits_broadcast(parents)
+        hooked = join_lookup(edges, parents, ["node"], "inner", are_few)
+        both_ends = join_lookup(hooked, parents.toDF("root", "above"), ["root"], "left", are_few)
         is_hook = F.col("root") == F.col("parent")
         edges, moved = _stored_edges(
             both_ends.select(
