@@ -143,9 +143,11 @@ def _search(docs: DataFrame, search: RepeatSearch) -> tuple[DataFrame, DataFrame
     pieces, n_pieces = stored_and_measured(pieces, F.count("*"))
     n_arrays = max(1, math.ceil(n_pieces / search.pieces_per_array))
     members = (
-        pieces.groupBy("core", "lead", "piece")
-        .agg(F.min(F.col("places")[0]).alias("first"), F.sum(F.size("places")).alias("count"))
-        .withColumn("array", F.pmod("core", F.lit(n_arrays)))
+        pieces.withColumn("array", F.pmod("core", F.lit(n_arrays)))
+        .selectExpr("array", "core", "lead", "piece", "places[0] AS first", "size(places) AS count")
+        .repartition("array")
+        .groupBy("array", "core", "lead", "piece")
+        .agg(F.min("first").alias("first"), F.sum("count").alias("count"))
         .withColumn("piece_key", digest(F.col("piece")))
         .groupBy("array")
         .applyInArrow(lambda distinct: _groups(distinct, min_length), _MEMBERS)
