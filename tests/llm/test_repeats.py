@@ -75,14 +75,14 @@ def test_a_group_lists_every_occurrence_and_marks_the_earliest(spark):
     passage = prose("passage", 50)
     texts = {n: f"{'-' * n}{n}{passage}{n}" for n in range(5)}
     texts[9] = texts[0]
-    groups, covered = defaultdict(list), defaultdict(set)
-    for row in repeats.repeat_groups(documents(spark, texts.items())).collect():
-        end = row.start + row.length
-        groups[row.group_id].append((row.doc_id, row.is_first, texts[row.doc_id][row.start : end]))
-        covered[row.doc_id].update(range(row.start, end))
-    for members in groups.values():
-        assert sorted(members) == [(n, n == 0, members[0][2]) for n in texts]
-    assert {n: len(places) for n, places in covered.items()} == dict.fromkeys(texts, len(passage))
+    texts[10] = f"{prose('refrain', 40)}|{prose('refrain', 40)}"
+    groups, refrain = defaultdict(set), len(prose("refrain", 40))
+    for group_id, *occurrence in repeats.repeat_groups(documents(spark, texts.items())).collect():
+        groups[group_id].add(tuple(occurrence))
+    assert sorted(groups.values(), key=len) == [
+        {(10, 0, refrain, True), (10, refrain + 1, refrain, False)},
+        {(n, texts[n].index(passage), len(passage), n == 0) for n in (0, 1, 2, 3, 4, 9)},
+    ]
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwell.errors import BadRequest
@@ -63,12 +63,15 @@ class RepeatSearch:
 def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
     """Every occurrence of every maximal repeat: ``group_id``, ``doc_id``, ``start``, ``length``.
 
-    ``is_first`` marks a group's earliest occurrence. A repeat is maximal within the pieces that
-    hold it, so a long passage comes as a chain of overlapping groups that together cover it.
+    ``is_first`` marks a group's earliest occurrence. The suffix arrays find repeats that are
+    maximal within their pieces, and those that continue each other at the same places are joined
+    here. Where part of a passage has further occurrences, that part is a group of its own and the
+    passage's other groups end near it; together they cover every repeated byte.
     """
     texts, pieces, members = _search(docs, search)
+    occurrences = _chained(stored(_occurrences(members, pieces)))
     documents = texts.select("key", "doc_id").distinct()
-    return documents.join(_occurrences(members, pieces), "key").select(
+    return documents.join(occurrences, "key").select(
         "group_id",
         "doc_id",
         "start",
@@ -156,7 +159,10 @@ def _search(docs: DataFrame, search: RepeatSearch) -> tuple[DataFrame, DataFrame
 
 
 def _occurrences(members: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The members at all their places. A common piece has a row per block here, not per place."""
+    """The members at all their places.
+
+    A common piece has a row per block here, not per place, and adaptive execution splits those.
+    """
     places = pieces.select(digest(F.col("piece")).alias("piece_key"), "places")
     return (
         members.join(places, "piece_key")
@@ -172,6 +178,30 @@ def _occurrences(members: DataFrame, pieces: DataFrame) -> DataFrame:
     )
 
 
+def _chained(occurrences: DataFrame) -> DataFrame:
+    """One group for each run of groups that touch and whose places lie the same way apart."""
+    heads = occurrences.where("is_first").selectExpr(
+        "group_id", "key AS head_key", "start AS head", "start + length AS end"
+    )
+    shape = F.bit_xor(F.xxhash64("key", F.col("start") - F.col("head"))).alias("shape")
+    along = Window.partitionBy("head_key", "shape").orderBy("head", "group_id")
+    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    chains = (
+        join_lookup(occurrences, heads, ["group_id"])
+        .groupBy(heads.columns)
+        .agg(shape)
+        .withColumn("opens", F.col("head") > reached)
+        .withColumn("chain", F.count_if("opens").over(along))
+        .groupBy("head_key", "shape", "chain")
+        .agg(
+            F.min_by("group_id", "head").alias("group_id"),
+            (F.max("end") - F.min("head")).alias("length"),
+        )
+    )
+    chains = stored(chains.select("group_id", "length"))
+    return join_lookup(occurrences.drop("length"), chains, ["group_id"])
+
+
 def _anchor_choices(min_length: int) -> int:
     """At how many positions of a window its anchor, about a third as long, can start."""
     return min_length - max(1, min_length // 3 - 1) + 1
