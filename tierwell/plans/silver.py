@@ -57,7 +57,8 @@ def stale_periods(lake: Lake) -> list[Period]:
     """
     if not _has_declared_columns(lake):
         return lake.bronze.periods()
-    return _differing(lake, _changed(lake, lake.bronze.marks()))
+    suspects = _changed(lake, lake.bronze.marks())
+    return sorted(set().union(*(_differing(lake, output, suspects) for output in _outputs(lake))))
 
 
 def catch_up(lake: Lake, reloaded: Sequence[Period] = ()) -> list[Period]:
@@ -70,14 +71,15 @@ def catch_up(lake: Lake, reloaded: Sequence[Period] = ()) -> list[Period]:
     if not _has_declared_columns(lake):
         rebuild(lake)
         return lake.silver.periods()
-    sources = lake.bronze.marks()
+    sources, behind = lake.bronze.marks(), set()
     suspects = sorted(set(_changed(lake, sources)) - set(reloaded))
-    behind = sorted({*reloaded, *_differing(lake, suspects)})
-    if sound := sorted(set(suspects) - set(behind)):
-        note_up_to_date(lake, sources, sound)
-    if behind:
-        refresh(lake, behind)
-    return behind
+    for output in _outputs(lake):
+        periods = sorted({*reloaded, *_differing(lake, output, suspects)})
+        output.refresh(lake.bronze.read(), periods)
+        behind.update(periods)
+    note_up_to_date(lake, sources)
+    log.info("Caught up on %d periods of %s", len(behind), lake.silver.identifier)
+    return sorted(behind)
 
 
 def note_up_to_date(
@@ -107,10 +109,9 @@ def _changed(lake: Lake, sources: Mapping[Period, str]) -> list[Period]:
     return [period for period in states if noted.get(period) != states[period]]
 
 
-def _differing(lake: Lake, periods: Sequence[Period]) -> list[Period]:
-    stale: set[Period] = set()
-    for output in _outputs(lake) if periods else ():
-        held, expected = output.table.read(periods), output.derive(lake.bronze.read(periods))
-        shared = [name for name in expected.columns if name in held.columns]
-        stale.update(differing_periods(held, expected, shared))
-    return sorted(stale)
+def _differing(lake: Lake, output: DerivedTable, periods: Sequence[Period]) -> list[Period]:
+    if not periods:
+        return []
+    held, expected = output.table.read(periods), output.derive(lake.bronze.read(periods))
+    shared = [name for name in expected.columns if name in held.columns]
+    return differing_periods(held, expected, shared)
