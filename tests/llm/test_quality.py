@@ -34,6 +34,8 @@ def test_measures_equal_brute_force_on_odd_and_long_texts(spark):
     rows = [(n, text, None) for n, text in enumerate(texts)]
     result = quality.apply_rules(documents(spark, rows, "source string"))
     assert "Python" not in plan_of(result)
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(result.select("doc_id", "kept")))
+    assert shuffled and not re.search(r"\b(row|text)#", "".join(shuffled))
     assert measured(by_id(result)) == dict(enumerate(map(brute_force, texts)))
 
 

@@ -48,9 +48,10 @@ def unwrapped(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     """The caller's columns, which travelled in the struct ``row``, with the ``added`` ones.
 
     Inside the struct they cannot clash with an operator's working columns. An added column
-    replaces one of the same name.
+    replaces one of the same name. Fields are taken out one by one, which lets Spark leave those
+    that nobody selects out of every shuffle.
     """
-    row = F.col("row")
-    for name, value in added.items():
-        row = row.withField(name, value)
-    return rows.select(row.alias("row")).select("row.*")
+    names = rows.schema["row"].dataType.names
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in names}
+    columns |= {name: value.alias(name) for name, value in added.items()}
+    return rows.select(*columns.values())
