@@ -31,6 +31,8 @@ PREFIX_BYTES = (4, 5, 6, 7)
 
 # A feature needs this log-likelihood ratio for being more common among the confirmed documents.
 MIN_EVIDENCE = 7.0
+# It must also take a text this share of the way from the prior to being certainly toxic.
+MIN_EFFECT = 0.2
 
 _SLICE_BYTES = 2**21
 _LEARNING_RATE = 0.2
@@ -73,7 +75,7 @@ def train(
         sample, (n_confirmed, n_texts) = stored_and_measured(sample, sizes, folder / "sample")
         features = np.empty(0, np.int64)
         if 0 < n_confirmed < n_texts:
-            features = _telling_features(sample, n_confirmed, n_texts, max_features)
+            features = _telling_features(sample, n_confirmed, n_texts, prior, max_features)
         if not len(features):
             return ToxicityModel(features, np.empty(0), _log_odds(prior))
 
@@ -143,8 +145,10 @@ def _sample(docs: DataFrame, size: int, is_confirmed: bool) -> DataFrame:
     return bounded_sample(texts, size).withColumn("is_confirmed", F.lit(is_confirmed))
 
 
-def _telling_features(sample: DataFrame, n_confirmed: int, n_texts: int, most: int) -> np.ndarray:
-    """The features that are most surely more common among confirmed texts than elsewhere."""
+def _telling_features(
+    sample: DataFrame, n_confirmed: int, n_texts: int, prior: float, most: int
+) -> np.ndarray:
+    """The features that are most surely much more common among confirmed texts than elsewhere."""
 
     @F.arrow_udf("array<long>")
     def features_of(texts: pa.Array) -> pa.Array:
@@ -160,12 +164,14 @@ def _telling_features(sample: DataFrame, n_confirmed: int, n_texts: int, most: i
 
     confirmed, everywhere = F.col("confirmed"), F.col("everywhere")
     apart = fit(confirmed, n_confirmed) + fit(everywhere - confirmed, n_texts - n_confirmed)
+    toxic_with_it = prior * confirmed / n_confirmed
+    all_with_it = (everywhere - confirmed) / (n_texts - n_confirmed)
     telling = (
         sample.select("is_confirmed", F.explode(features_of("text")).alias("feature"))
         .groupBy("feature")
         .agg(F.count_if("is_confirmed").alias("confirmed"), F.count("*").alias("everywhere"))
         .withColumn("evidence", apart - fit(everywhere, n_texts))
-        .where(confirmed * n_texts > everywhere * n_confirmed)
+        .where(toxic_with_it > (prior + MIN_EFFECT * (1 - prior)) * all_with_it)
         .where(F.col("evidence") >= MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "feature")
         .limit(most)
