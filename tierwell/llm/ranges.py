@@ -9,10 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwell.llm.columns import unwrapped
+from tierwell.llm.columns import uniform, unwrapped
 
 _LONG = np.iinfo(np.int64)
-_SAMPLES_PER_RANGE = 20
+_SAMPLES_PER_RANGE = 100
 
 
 def range_number(key: Column, boundaries: Sequence[int] | Sequence[str]) -> Column:
@@ -38,9 +38,10 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
 
     wanted = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select("key").orderBy(F.xxhash64("key")).limit(wanted * _SAMPLES_PER_RANGE)
-    cuts = sorted(row.key for row in sample.collect())[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
-    starts = sorted({rows.agg(F.min("key")).first()[0] or "", *cuts})
+    lowest, count = rows.agg(F.min("key"), F.count("*")).first()
+    sample = rows.select("key").where(uniform("key") * count < wanted * _SAMPLES_PER_RANGE)
+    keys = sorted(row.key for row in sample.distinct().collect())
+    starts = [lowest or "", *keys[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]]
 
     visits = F.when(F.col("key").isin(starts), F.lit([False, True])).otherwise(F.lit([False]))
     visited = F.pmod(F.col("home") - F.col("is_guest").cast("int"), F.lit(len(starts)))
