@@ -32,6 +32,16 @@ def test_shards_are_even_although_a_third_of_the_rows_are_copies(spark):
     ]
 
 
+@pytest.mark.parametrize("hot_key", [None, 2**63 - 1])
+def test_a_key_that_half_of_the_rows_share_is_cut_like_any_range(spark, hot_key):
+    rows = [(n, prose(n, 10), n - 1_000 if n % 2 else hot_key) for n in range(6_000)]
+    result = sharding.shard(documents(spark, rows, "site long"), 6, F.col("site")).collect()
+    sizes = shard_bytes(result)
+    assert sizes == pytest.approx(dict.fromkeys(range(6), sum(sizes.values()) / 6), rel=0.004)
+    keys = [row.site or 0 for row in sorted(result, key=lambda row: (row.shard, row.slot))]
+    assert keys == sorted(site or 0 for _, _, site in rows)
+
+
 def test_clustered_keys_are_refined_and_sorted_with_one_exchange(spark):
     ids = [-(2**63), *range(10**15, 10**15 + 998), 2**63 - 1]
     docs = documents(spark, [(n, "text") for n in reversed(ids)])

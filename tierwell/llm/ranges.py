@@ -15,18 +15,6 @@ _LONG = np.iinfo(np.int64)
 _SAMPLES_PER_RANGE = 100
 
 
-def range_number(key: Column, boundaries: Sequence[int] | Sequence[str]) -> Column:
-    """How many of the sorted boundaries are at or below a bigint or ASCII key that is not null."""
-    reachable = [each for each in boundaries if isinstance(each, str) or each <= _LONG.max]
-
-    @F.arrow_udf("int")
-    def number(keys: pa.Array) -> pa.Array:
-        keys = keys.to_numpy(zero_copy_only=False)
-        return pa.array(np.searchsorted(np.array(reachable, keys.dtype), keys, "right"), pa.int32())
-
-    return number(key)
-
-
 def with_next_text(docs: DataFrame) -> DataFrame:
     """Add or replace ``next_text``: that of the next row by id, and for the last row the first's.
 
@@ -47,7 +35,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     visited = F.pmod(F.col("home") - F.col("is_guest").cast("int"), F.lit(len(starts)))
     following = F.lead("row.text").over(Window.partitionBy("range").orderBy("is_guest", "key"))
     paired = (
-        rows.withColumn("home", range_number(F.col("key"), starts[1:]))
+        rows.withColumn("home", _range_number(F.col("key"), starts[1:]))
         .withColumn("is_guest", F.explode(visits))
         .withColumn("range", visited)
         .repartitionById(len(starts), "range")
@@ -57,5 +45,16 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     return unwrapped(paired, {"next_text": F.col("next_text")})
 
 
+def _range_number(key: Column, boundaries: Sequence[str]) -> Column:
+    """How many of the sorted boundaries are at or below an ASCII key that is not null."""
+
+    @F.arrow_udf("int")
+    def number(keys: pa.Array) -> pa.Array:
+        keys = keys.to_numpy(zero_copy_only=False)
+        return pa.array(np.searchsorted(np.array(boundaries, object), keys, "right"), pa.int32())
+
+    return number(key)
+
+
 def _digits(number: Column) -> Column:
     return F.lpad(F.hex(number), 16, "0")

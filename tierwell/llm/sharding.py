@@ -2,31 +2,37 @@
 
 Each pass counts the exact bytes below a set of candidate key boundaries, the probes. Wherever no
 probe is close enough to an ideal cut, the interval around that cut gets new probes. The passes
-read two numbers per document; the documents themselves move once, when the splitters are known.
+read three numbers per document; the documents themselves move once, when the splitters are known.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwell.errors import BadRequest
 from tierwell.llm.columns import text_or_empty, unwrapped
-from tierwell.llm.ranges import range_number
 from tierwell.session import metadata_frame
 from tierwell.tables.scratch import scratch_folder, stored_and_measured
 
 ROW_OVERHEAD = 8
 
 _PROBES_PER_PASS = 2**14
+_TIE_BITS = 31
 
 
 class Splitter(NamedTuple):
-    """A key boundary, and the exact rows and bytes below it."""
+    """A key boundary, and the exact rows and bytes below it.
+
+    The key is a row's sort key followed by the bits of its tie-breaker, so that a boundary can
+    run through the rows of one sort key.
+    """
 
     key: int
     rows_below: int
@@ -47,7 +53,8 @@ def shard(
     Rows are sorted by a bigint ``key``, by default ``content_key``; a null key counts as 0. A row's
     size is the UTF-8 bytes of its text, none if null, plus ``ROW_OVERHEAD``. Each shard begins
     within ``tolerance`` times the mean shard size of its ideal place, or else as near as whole
-    rows allow. Rows with one key, such as repeated rows, share a shard and get slots of their own.
+    rows allow. Rows with one key follow a hash of their id and text, so a common key spreads over
+    shards and tasks. Rows equal in all three share a shard and get slots of their own.
 
     A shard is sorted in several ranges, so all shuffle partitions work however few the shards.
     """
@@ -56,9 +63,10 @@ def shard(
     spark = docs.sparkSession
     key = content_key() if key is None else F.coalesce(key.cast("long"), F.lit(0))
     size = F.octet_length(text_or_empty()).cast("long") + ROW_OVERHEAD
-    rows = docs.select(key.alias("key"), size.alias("size"), F.struct("*").alias("row"))
+    tie = F.shiftrightunsigned(F.xxhash64("text", "doc_id"), 64 - _TIE_BITS).alias("tie")
+    rows = docs.select(key.alias("key"), tie, size.alias("size"), F.struct("*").alias("row"))
     per_shard = math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / shards)
-    starts = splitters(rows.select("key", "size"), shards * per_shard, tolerance)
+    starts = splitters(rows.select("key", "tie", "size"), shards * per_shard, tolerance)
 
     first_rows = [start.rows_below for start in starts]
     places = [
@@ -66,9 +74,9 @@ def shard(
         for number, first in enumerate(first_rows)
     ]
     places = metadata_frame(spark, places, "range int, shard int, first_slot long")
-    position = F.row_number().over(Window.partitionBy("range").orderBy("key", "row.doc_id"))
+    position = F.row_number().over(Window.partitionBy("range").orderBy("key", "tie", "row.doc_id"))
     ordered = (
-        rows.withColumn("range", range_number(F.col("key"), [start.key for start in starts[1:]]))
+        rows.withColumn("range", _range_number([start.key for start in starts[1:]]))
         .repartitionById(len(starts), "range")
         .join(F.broadcast(places), "range")
         .withColumn("slot", F.col("first_slot") + position - 1)
@@ -83,14 +91,15 @@ def write_shards(docs: DataFrame, path: str, shards: int, key: Column | None = N
 
 
 def splitters(sizes: DataFrame, ranges: int, tolerance: float) -> list[Splitter]:
-    """Where each of ``ranges`` ranges of ``key`` begins, so that their sums of ``size`` agree."""
+    """Where each range of ``key`` and ``tie`` begins, so that their sums of ``size`` agree."""
     summary = F.struct(F.min("key"), F.max("key"), F.count("*"), F.sum("size"))
     with scratch_folder(sizes.sparkSession) as folder:
         sizes, (low, high, n_rows, n_bytes) = stored_and_measured(sizes, summary, folder / "sizes")
         if not n_rows:
             return [Splitter(0, 0, 0)] * ranges
         ideals, allowed = np.arange(ranges) * (n_bytes / ranges), tolerance * n_bytes / ranges
-        known = [Splitter(low, 0, 0), Splitter(high + 1, n_rows, n_bytes)]
+        low, high = low << _TIE_BITS, (high + 1) << _TIE_BITS
+        known = [Splitter(low, 0, 0), Splitter(high, n_rows, n_bytes)]
         while True:
             above = np.searchsorted([probe.bytes_below for probe in known], ideals, "right")
             brackets = [(known[number - 1], known[number]) for number in above]
@@ -115,10 +124,26 @@ def _is_divisible(lower: Splitter, upper: Splitter) -> bool:
     return upper.key - lower.key > 1 and upper.rows_below - lower.rows_below > 1
 
 
+def _range_number(boundaries: Sequence[int]) -> Column:
+    """How many of the sorted boundaries are at or below a row's ``key`` and ``tie``."""
+    reachable = [divmod(each, 2**_TIE_BITS) for each in boundaries if each >> _TIE_BITS < 2**63]
+    cut_keys, cut_ties = np.array(reachable, np.int64).reshape(-1, 2).T.copy()
+    # A key's position among the boundaries leaves room for the tie-breaker in one bigint.
+    cuts = (cut_keys.searchsorted(cut_keys) << _TIE_BITS) + cut_ties
+
+    @F.arrow_udf("int")
+    def number(keys: pa.Array, ties: pa.Array) -> pa.Array:
+        below, up_to = (cut_keys.searchsorted(keys.to_numpy(), side) for side in ("left", "right"))
+        among_equals = cuts.searchsorted((below << _TIE_BITS) + ties.to_numpy(), "right")
+        return pa.array(np.minimum(among_equals, up_to), pa.int32())
+
+    return number("key", "tie")
+
+
 def _histogram(sizes: DataFrame, probes: list[int]) -> list[Splitter]:
     """Every partition counts its rows between the probes, and the counts are added up."""
     between = np.zeros((len(probes) + 1, 2), np.int64)
-    counted = sizes.groupBy(range_number(F.col("key"), probes)).agg(F.count("*"), F.sum("size"))
+    counted = sizes.groupBy(_range_number(probes)).agg(F.count("*"), F.sum("size"))
     for number, n_rows, n_bytes in counted.collect():
         between[number] = n_rows, n_bytes
     return [Splitter(key, *below) for key, below in zip(probes, between.cumsum(axis=0).tolist())]
