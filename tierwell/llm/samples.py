@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 from tierwell.llm.columns import uniform
 
-# Leaves enough distinct rows even if three quarters of all rows are copies.
+# One pass finds enough distinct rows unless three quarters of all rows are copies.
 _SURPLUS = 4
 
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` distinct rows: those with the lowest ``draw``, a hash that is added.
+    """The ``size`` distinct rows, or all, with the lowest ``draw``, a hash that is added.
 
-    The rows are thinned where they lie, and only the draws of those that remain are sorted.
+    The rows are thinned where they lie, and only the draws of those that remain are sorted. If
+    copies leave too few, the thinning is relaxed, so the sample does not depend on copies.
     """
     drawn = rows.withColumn("draw", uniform(*rows.columns))
-    thinned = drawn.select("draw").where(F.col("draw") * rows.count() < _SURPLUS * size)
-    (cutoff,) = thinned.distinct().orderBy("draw").limit(size).agg(F.max("draw")).first()
+    share, found, cutoff = size / max(rows.count(), size + 1), 0, None
+    while found < size and share < 1:
+        share *= _SURPLUS
+        lowest = drawn.select("draw").where(F.col("draw") < share).distinct().orderBy("draw")
+        found, cutoff = lowest.limit(size).agg(F.count("*"), F.max("draw")).first()
     return drawn.where(F.col("draw") <= (cutoff or 0.0)).distinct()
