@@ -39,10 +39,11 @@ def test_an_anti_join_spreads_a_hot_null_key(spark, hot_key_is_known):
 
 
 @pytest.mark.parametrize(("name", "is_broadcast"), [("short", True), ("long" * 300, False)])
-def test_a_lookup_is_broadcast_or_salted_by_its_bytes(spark, monkeypatch, name, is_broadcast):
+@pytest.mark.parametrize("join", [joins.join_lookup, joins.join_computed])
+def test_a_lookup_is_broadcast_or_salted_by_its_bytes(spark, monkeypatch, join, name, is_broadcast):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
     lookup = metadata_frame(spark, [(0, "hot"), (1, name), (2, None)], "key int, name string")
-    joined = joins.join_lookup(half_with_key(spark, 0), lookup, ["key"], "left")
+    joined = join(half_with_key(spark, 0), lookup, ["key"], "left")
     assert ("Broadcast" in plan_of(joined)) == is_broadcast
     assert tuples(joined.groupBy("name").count()) == [("hot", 30_000), (name, 1), (None, 29_999)]
     assert max(task_sizes(joined)) < 10_000

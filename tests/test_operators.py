@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, tuples
 from tierwell import Period
-from tierwell.operators import sketches
+from tierwell.operators import distributions, sketches
 from tierwell.operators.clustering import k_means
 from tierwell.operators.distributions import drift_between_periods, exact_percentiles
 from tierwell.operators.graph import page_rank, shortest_paths
@@ -31,7 +31,9 @@ def chance(request):
     return random.Random(request.param)
 
 
-def test_percentiles_are_the_values_at_their_positions(spark, chance):
+@pytest.mark.parametrize("most_ranked", [0, 1_000], ids=["by blocks", "at once"])
+def test_percentiles_are_the_values_at_their_positions(spark, chance, monkeypatch, most_ranked):
+    monkeypatch.setattr(distributions, "MAX_RANKED_VALUES", most_ranked)
     extremes = [0, -1, 2**63 - 1, -(2**63), None]
     groups = {
         size: [chance.choice([chance.randint(-90, 900), *extremes]) for _ in range(size)]
@@ -45,8 +47,10 @@ def test_percentiles_are_the_values_at_their_positions(spark, chance):
         positions = [max(-(-len(ranked) * percent // 100), 1) for percent in percents.values()]
         if len(ranked) >= 2:
             expected.append((key, len(ranked), *(ranked[position - 1] for position in positions)))
-    frame = metadata_frame(spark, rows, "key int, value bigint")
-    assert tuples(exact_percentiles(frame, ["key"], "value", percents, min_count=2)) == expected
+    frame = stored(metadata_frame(spark, [*rows, (None, 1), (None, 2)], "key int, value bigint"))
+    result = exact_percentiles(frame, ["key"], "value", percents, min_count=2)
+    assert tuples(result) == expected
+    assert set(result.inputFiles()).isdisjoint(frame.inputFiles())
 
 
 def test_drift_is_the_largest_gap_between_two_cumulative_shares(spark, chance):

@@ -11,10 +11,9 @@ from tierwell.analytics.trips import month_offset, picked_up_in_period, with_rou
 from tierwell.datasets.taxi import DROPOFF, PICKUP, ROUTE
 from tierwell.functions.money import cents, is_finite, sum_to_cent
 from tierwell.operators.distributions import exact_percentiles
-from tierwell.operators.joins import join_lookup
+from tierwell.operators.joins import join_computed
 from tierwell.operators.timeline import silent_stretches
 from tierwell.periods import PERIOD_COLUMNS, period_columns, period_index
-from tierwell.tables.scratch import stored
 
 # The charges that add up to a trip's total. Files have the last one from 2025 on.
 CHARGES = (
@@ -121,7 +120,7 @@ def amount_outliers(trips: DataFrame, fence: int = 3, min_trips: int = 5) -> Dat
     )
     percents = {"q1_cents": 25, "q3_cents": 75}
     quartiles = exact_percentiles(charges, ROUTE, "amount_cents", percents, min_trips)
-    compared = join_lookup(charges, stored(quartiles.drop("value_count")), ROUTE)
+    compared = join_computed(charges, quartiles.drop("value_count"), ROUTE)
     low, high = F.col("q1_cents"), F.col("q3_cents")
     margin = fence * (high - low)
     return compared.where(~amount.between(low - margin, high + margin))

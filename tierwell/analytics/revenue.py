@@ -10,9 +10,8 @@ from tierwell.datasets.taxi import PICKUP, TRIP_KEY
 from tierwell.functions.clock import month_index
 from tierwell.functions.money import sum_to_cent
 from tierwell.operators.changes import values_hash
-from tierwell.operators.joins import join_lookup
+from tierwell.operators.joins import join_computed
 from tierwell.periods import PERIOD_COLUMNS, period_columns, period_index
-from tierwell.tables.scratch import stored
 
 # A sum this close to zero is amounts that cancel, plus floating-point noise.
 _NO_REVENUE = 1e-9
@@ -94,10 +93,10 @@ def net_of_refunds(trips: DataFrame) -> DataFrame:
     amount = F.col("total_amount")
     trips = trips.withColumn("amount", F.abs(amount))
     trips = trips.withColumn("hash", values_hash([*TRIP_KEY, "amount"]))
-    refunded = stored(trips.where(amount < 0).select("hash", F.lit(True).alias("named")).distinct())
+    refunded = trips.where(amount < 0).select("hash", F.lit(True).alias("named")).distinct()
     key = F.when(F.col("named"), F.struct(*TRIP_KEY, "amount"))
     matches = (
-        join_lookup(trips, refunded, ["hash"], "left")
+        join_computed(trips, refunded, ["hash"], "left")
         .groupBy(*PERIOD_COLUMNS, key)
         .agg(
             F.count("*").alias("records"),

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwell.functions.names import column, quoted
-from tierwell.operators.joins import join_lookup
+from tierwell.operators.joins import join_computed, join_lookup
 from tierwell.periods import Period, period_columns, period_index
-from tierwell.tables.scratch import stored
 
 
 def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -62,8 +61,8 @@ def probably_among(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -
 def split_off_repeats(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows that surely have no copy, and the rest. Only hashes are shuffled to tell."""
     hashed = rows.withColumn("_hash", values_hash(columns))
-    repeated = stored(hashed.groupBy("_hash").agg(F.count("*").alias("_rows")).where("_rows > 1"))
-    marked = join_lookup(hashed, repeated, ["_hash"], "left")
+    repeated = hashed.groupBy("_hash").agg(F.count("*").alias("_rows")).where("_rows > 1")
+    marked = join_computed(hashed, repeated, ["_hash"], "left")
     alone, others = marked.where("_rows IS NULL"), marked.where("_rows IS NOT NULL")
     return alone.drop("_hash", "_rows"), others.drop("_hash", "_rows")
 

@@ -8,15 +8,18 @@ are taken across the blocks' sizes, and within each block on its own.
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwell.operators.joins import join_lookup
+from tierwell.operators.joins import join_computed
 from tierwell.periods import period_columns, period_index
-from tierwell.tables.scratch import stored
+from tierwell.tables.scratch import stored, stored_and_measured
+
+# A task ranks about this many distinct values of one group at most, whatever the group's rows.
+MAX_RANKED_VALUES = 2**18
 
 
 def _block(value: Column) -> Column:
@@ -36,40 +39,51 @@ def exact_percentiles(
     Percentile ``p`` of ``n`` values is the one at position ``ceil(p * n / 100)``; nothing is
     interpolated. Rows with a null key or value are left out.
 
-    A first pass counts the blocks and so finds those in which a percentile lies. A second pass
-    ranks only the values in these blocks. Both count before they shuffle, so the shuffles stop
-    growing once a task sees each block many times; on a small input they hold about a row each.
+    The rows are read once, into a histogram of each group's values. If there are more distinct
+    values than one task should rank, only the blocks in which a percentile lies are ranked.
     """
-    values = rows.select(*keys, value, _block(F.col(value)).alias("_block"))
-    values = values.where(F.col(value).isNotNull())
-    group, size, below = Window.partitionBy(*keys), F.col("count"), F.col("_below")
-
-    def reaches(position: Column, percent: int) -> Column:
-        return position * 100 >= F.greatest(F.col("value_count") * percent, F.lit(1))
-
-    holds_a_percentile = reduce(
-        operator.or_, (reaches(below + size, p) & ~reaches(below, p) for p in percents.values())
+    complete = reduce(operator.and_, (F.col(name).isNotNull() for name in (*keys, value)))
+    histogram, n_values = stored_and_measured(
+        rows.where(complete).groupBy(*keys, value).agg(F.count("*").alias("_rows")),
+        F.approx_count_distinct(value),
     )
-    wanted_blocks = stored(
-        values.groupBy(*keys, "_block")
-        .count()
-        .withColumn("value_count", F.sum(size).over(group))
-        .withColumn("_below", F.sum(size).over(group.orderBy("_block")) - size)
-        .where((F.col("value_count") >= min_count) & holds_a_percentile)
-        .drop("count")
-    )
-    position = below + F.sum(size).over(Window.partitionBy(*keys, "_below").orderBy(value))
+    if n_values <= MAX_RANKED_VALUES:
+        ranked = _ranked(histogram, keys, value)
+    else:
+        ranked = _ranked_near_percentiles(histogram, keys, value, percents.values())
     percentiles = (
-        F.min(F.when(reaches(F.col("_position"), percent), F.col(value))).alias(name)
+        F.min(F.when(_holds(percent), F.col(value))).alias(name)
         for name, percent in percents.items()
     )
+    large_enough = ranked.where(F.col("value_count") >= min_count)
+    return large_enough.groupBy(*keys, "value_count").agg(*percentiles)
+
+
+def _ranked(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add the sum of ``_rows`` in the whole group, and that ``_below`` each entry."""
+    group, size = Window.partitionBy(*keys), F.col("_rows")
+    below = F.sum(size).over(group.orderBy(order)) - size
+    return counts.withColumns({"_below": below, "value_count": F.sum(size).over(group)})
+
+
+def _holds(percent: int) -> Column:
+    """Whether the percentile is among the rows that a ranked entry stands for."""
+    wanted, below = F.greatest(F.col("value_count") * percent, F.lit(1)), F.col("_below")
+    return (below * 100 < wanted) & (wanted <= (below + F.col("_rows")) * 100)
+
+
+def _ranked_near_percentiles(
+    histogram: DataFrame, keys: Sequence[str], value: str, percents: Iterable[int]
+) -> DataFrame:
+    """The entries of the ``_ranked`` histogram that share a block with a percentile."""
+    histogram, size = histogram.withColumn("_block", _block(F.col(value))), F.col("_rows")
+    blocks = histogram.groupBy(*keys, "_block").agg(F.sum(size).alias("_rows"))
+    wanted = _ranked(blocks, keys, "_block").where(reduce(operator.or_, map(_holds, percents)))
+    in_block = F.sum(size).over(Window.partitionBy(*keys, "_block").orderBy(value)) - size
     return (
-        join_lookup(values, wanted_blocks, [*keys, "_block"])
-        .groupBy(*keys, "value_count", "_below", value)
-        .count()
-        .withColumn("_position", position)
-        .groupBy(*keys, "value_count")
-        .agg(*percentiles)
+        join_computed(histogram, wanted.drop("_rows"), [*keys, "_block"])
+        .repartition(*keys)
+        .withColumn("_below", F.col("_below") + in_block)
     )
 
 

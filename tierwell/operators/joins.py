@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tierwell.functions.names import column, quoted
+from tierwell.tables.scratch import stored_and_measured
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -25,14 +26,8 @@ _SALT = "_salt"
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table: a word per row and per value, and the length of all but numbers."""
-    lengths = (
-        f"coalesce(octet_length(CAST({quoted(field.name)} AS STRING)), 0)"
-        for field in table.schema
-        if not isinstance(field.dataType, NumericType)
-    )
-    row_bytes = " + ".join([f"{8 * (len(table.columns) + 1)}L", *lengths])
-    (total,) = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+    """Whether the measured size of a table allows it to be broadcast."""
+    (total,) = table.agg(_total_bytes(table)).first()
     return total <= MAX_BROADCAST_BYTES
 
 
@@ -54,6 +49,14 @@ def join_lookup(
     return rows.join(lookup, [*keys, _SALT], how).drop(_SALT)
 
 
+def join_computed(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``join_lookup`` for a lookup that is costly to compute. One pass stores and measures it."""
+    lookup, total = stored_and_measured(lookup, _total_bytes(lookup))
+    return join_lookup(rows, lookup, keys, how, total <= MAX_BROADCAST_BYTES)
+
+
 def without_key_in(
     rows: DataFrame, others: DataFrame, keys: Sequence[str], spread: Column | None = None
 ) -> DataFrame:
@@ -70,6 +73,17 @@ def without_key_in(
     return rows.join(known, same_key, "left_anti").drop(_SALT)
 
 
+def _total_bytes(table: DataFrame) -> Column:
+    """A word per row and per value, and the length of all but numbers."""
+    lengths = (
+        f"coalesce(octet_length(CAST({quoted(field.name)} AS STRING)), 0)"
+        for field in table.schema
+        if not isinstance(field.dataType, NumericType)
+    )
+    row_bytes = " + ".join([f"{8 * (len(table.columns) + 1)}L", *lengths])
+    return F.expr(f"coalesce(sum({row_bytes}), 0)")
+
+
 def _salted(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: Column
 ) -> tuple[DataFrame, DataFrame]:
