@@ -28,7 +28,7 @@ from tierwell.plans import bronze, merging, silver
 from tierwell.streaming import layers, trips
 from tierwell.streaming.cutoff import DailyCutoff
 from tierwell.streaming.sinks import drain
-from tierwell.tables.table import PeriodTable, Table
+from tierwell.tables.table import PeriodTable, SectionedTable
 
 
 @pytest.fixture
@@ -104,10 +104,10 @@ def test_one_stream_takes_every_further_delivery_of_a_month(spark, lake, landing
 
 
 def test_live_metrics_merge_years_across_restarts(namespace, feed):
-    table = Table(namespace, "metrics")
+    table = SectionedTable(namespace, "metrics", "metric")
     files = {"2023-05": amounts(10, 20), "2022-05": [trip(passenger_count=4, total_amount=-3.0)]}
     feed(lambda stream: trips.business_metrics(table, valid_trips(stream)), files)
-    assert tuples(table.read()) == [
+    assert tuples(table.read().select("metric", "bucket", "trip_count", "metric_value")) == [
         ("daypart_revenue", "Manhã", 3, 27.0),
         ("may_passengers", "08", 3, 2.0),
         ("monthly_amount", "05", 3, 9.0),

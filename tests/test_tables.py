@@ -10,7 +10,7 @@ from tierwell.errors import BadRequest, BadValue
 from tierwell.plans.merging import append_batch, append_unseen
 from tierwell.session import metadata_frame, settings
 from tierwell.tables import scratch
-from tierwell.tables.table import PeriodTable, Table
+from tierwell.tables.table import PeriodTable, SectionedTable, Table
 
 JANUARY, FEBRUARY, MARCH = (Period(2023, month) for month in (1, 2, 3))
 
@@ -50,6 +50,19 @@ def test_a_row_outside_the_listed_periods_fails_the_whole_write(spark, table, mo
     assert (values(table), stored_files(table, "year=2023")) == ("ab", before)
 
 
+def test_sections_keep_their_rows_until_new_ones_are_written(spark, namespace):
+    table = SectionedTable(namespace, "live", "value")
+    table.replace_sections(rows_of(spark, a=1, b=2))
+    failing = scratch.stored(rows_of(spark, a=3)).where("assert_true(value > 'a') IS NULL")
+    with pytest.raises(Exception, match="is not true"):
+        table.replace_sections(failing)
+    assert tuples(table.read().select("value", "month")) == [("a", "01"), ("b", "02")]
+    table.replace_sections(rows_of(spark, a=3, c=3))
+    for _ in ("in this catalog", "in an empty one"):
+        assert dict(table.read().select("value", "month").collect()) == dict(a="03", b="02", c="03")
+        namespace.drop(table.name)
+
+
 def test_a_table_can_be_rewritten_from_its_own_rows(table):
     table.replace_periods(table.read([JANUARY]).withColumn("value", F.upper("value")), [JANUARY])
     assert values(table) == "Ab"

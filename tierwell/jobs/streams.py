@@ -20,7 +20,7 @@ from tierwell.session import in_parallel
 from tierwell.streaming import layers, trips
 from tierwell.streaming.cutoff import DailyCutoff
 from tierwell.streaming.sinks import Writers, drain
-from tierwell.tables.table import Table
+from tierwell.tables.table import SectionedTable
 
 WAVES = 2
 
@@ -74,13 +74,13 @@ def stream_period_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of the three business metrics current as trips arrive."""
     space = Workspace(spark, data_dir)
-    table = Table(space.namespace, "gold_live_metrics")
+    table = SectionedTable(space.namespace, "gold_live_metrics", "metric")
 
     def aggregate(bronze: DataFrame) -> Writers:
         return trips.business_metrics(table, valid_trips(bronze))
 
     replay(space, aggregate, "trips", keeps_state=True)
-    return table.read()
+    return table.read().select("metric", "bucket", "trip_count", "metric_value")
 
 
 def stream_zone_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:

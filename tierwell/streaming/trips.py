@@ -28,7 +28,7 @@ from tierwell.plans.merging import (
 )
 from tierwell.streaming.sinks import Writers
 from tierwell.tables.scratch import scratch_folder, stored
-from tierwell.tables.table import PeriodTable, Table, clustered_by_period
+from tierwell.tables.table import PeriodTable, SectionedTable, clustered_by_period
 
 
 def _by_month_of(rows: DataFrame, time: str) -> DataFrame:
@@ -39,13 +39,16 @@ def _by_pickup_day(rows: DataFrame) -> DataFrame:
     return _by_month_of(rows.withColumn(DAY_COLUMN, F.col(PICKUP).cast("date")), PICKUP)
 
 
-def business_metrics(table: Table, trips: DataFrame) -> Writers:
-    """Keep the three business metrics current. The state is 24 totals per period."""
+def business_metrics(table: SectionedTable, trips: DataFrame) -> Writers:
+    """Keep the three business metrics current, in a table with a section per ``metric``.
+
+    The state is 24 totals per period. Readers keep the old values until the new ones are written.
+    """
     totals = hourly_totals(trips)
     table.create(metrics_from_totals(totals).schema)
 
     def publish(batch: DataFrame, _: int) -> None:
-        table.replace_all(metrics_from_totals(batch))
+        table.replace_sections(metrics_from_totals(batch))
 
     return {"metrics": totals.writeStream.outputMode("complete").foreachBatch(publish)}
 

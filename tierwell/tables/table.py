@@ -166,6 +166,28 @@ class Table:
             raise BadRequest(f"the rows and {self.identifier} differ in {sorted(difference)}")
 
 
+class SectionedTable(Table):
+    """A small table that is rewritten while it is in use, partitioned by one text column."""
+
+    def __init__(self, namespace: Namespace, name: str, section: str) -> None:
+        super().__init__(namespace, name)
+        self.partition_columns = (section,)
+
+    def replace_sections(self, rows: DataFrame) -> None:
+        """Swap in the sections that these rows belong to. A write that fails changes nothing."""
+        self._check_writable(rows)
+        writer = self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.location)
+        self._declare(rows.schema)
+
+    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
+        return super()._writer(rows, mode).partitionBy(*self.partition_columns)
+
+    def _declare(self, schema: StructType) -> None:
+        super()._declare(schema)
+        self.spark.sql(f"REPAIR TABLE {self.identifier} SYNC PARTITIONS")
+
+
 class PeriodTable(Table):
     """A table partitioned by ``year`` and ``month``: numbers, or text if ``padded``."""
 
