@@ -63,6 +63,40 @@ def test_classes_equal_those_of_all_pairs_around_the_threshold(spark):
     assert 1 < len({found[doc_id] for doc_id in range(40)}) < 40
 
 
+def test_pages_from_one_template_are_told_apart_without_comparing_them(spark, monkeypatch):
+    texts = [f"{prose('template', 300)} {prose(n, 8)}" for n in range(270)]
+    texts += [text.upper() for text in texts[:30]]
+    compared, verified = [], minhash._verified
+
+    def counting(tiles, *arguments):
+        compared.append(tiles.select("key").distinct().count())
+        return verified(tiles, *arguments)
+
+    monkeypatch.setattr(minhash, "_verified", counting)
+    found = classes_of(minhash.near_duplicate_classes(documents(spark, enumerate(texts))))
+    assert found == {doc_id: doc_id % 270 for doc_id in range(300)}
+    with_pivots, with_each_other = compared[0], sum(compared[1:])
+    assert with_pivots > 250 and with_each_other <= 60
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_the_prefixes_of_every_similar_pair_meet(threshold):
+    rng, similar = np.random.default_rng(0), 0
+    for _ in range(2_000):
+        frequency, base = rng.integers(2, 6, 20), rng.uniform(1, 9, 20)
+        pair = base * rng.choice([0, 1, 1.7], (2, 20), p=[0.1, 0.8, 0.1])
+        if pair.min(axis=0).sum() >= threshold * pair.max(axis=0).sum():
+            similar += 1
+            prefixes = []
+            for weights in sorted(pair, key=sum):
+                held = np.flatnonzero(weights)
+                places, short = minhash._prefix(frequency[held], weights[held], threshold)
+                prefixes.append((held[places], short))
+            (lighter, short), (heavier, _) = prefixes
+            assert np.isin(lighter[:short], heavier).any()
+    assert similar > 300
+
+
 def test_the_job_equals_all_pairs_on_the_sample(spark, data_root):
     result = queries.near_duplicates(spark, str(data_root / "sf0.001")).collect()
     expected = brute_force_classes({row["doc_id"]: row["text"] for row in sample_rows(data_root)})
