@@ -132,6 +132,21 @@ def test_samples_agree_as_often_as_the_weighted_similarity(scale):
     assert (left == right).mean() == pytest.approx(expected, abs=0.025)
 
 
+@pytest.mark.parametrize("n_shingles", [10, 200])
+def test_the_samples_of_a_pair_agree_independently_of_each_other(n_shingles):
+    rng, weights, own = np.random.default_rng(0), np.full(n_shingles, 3.0), n_shingles // 10
+    agree = np.array(
+        [
+            minhash.weighted_samples(shingles[own:], weights[own:], 100)
+            == minhash.weighted_samples(shingles[:-own], weights[:-own], 100)
+            for shingles in rng.integers(2**63, size=(1_000, n_shingles), dtype=np.uint64)
+        ]
+    )
+    assert agree.mean() == pytest.approx(0.8, abs=0.005)
+    assert agree.sum(axis=1).var() == pytest.approx(100 * 0.8 * 0.2, rel=0.15)
+    assert agree.reshape(-1, 5).all(axis=1).mean() == pytest.approx(0.8**5, abs=0.012)
+
+
 def test_components_of_a_shuffled_path_and_a_hub(spark):
     path = random.Random(0).sample(range(40), 40)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(100, 300)), (500, 500)]
