@@ -3,10 +3,12 @@ import random
 import struct
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_clashes
+from tests.support import plan_of
 from tierwell.errors import BadRequest
 from tierwell.llm import bpe, queries
 from tierwell.llm.vocabularies import tokenizer_file
@@ -45,6 +47,25 @@ def test_every_row_encodes_as_in_the_library_and_decodes_to_its_text(spark, path
     assert found == Counter((n, tuple(ids_of(library, text)), text or "") for n, text in rows)
 
 
+def test_a_word_that_spans_sections_gets_its_ids_in_all_of_them(spark, path, library, monkeypatch):
+    monkeypatch.setattr(bpe, "SECTION_BLOCKS", 2)
+    rows = [(n, f"the {prose(n, 20)} the") for n in range(50)]
+    encoded = bpe.encode(documents(spark, rows), path, block_bytes=500)
+    assert plan_of(encoded).count("hashpartitioning(word") == 1
+    assert sorted(encoded.collect()) == [(n, ids_of(library, text)) for n, text in rows]
+
+
+def test_answers_stay_small_when_every_block_gets_a_single_word():
+    words, ids = [f" word{n}" for n in range(500)], [[n, n + 1] for n in range(500)]
+    numbers = pa.list_(pa.int32())
+    blocks = pa.array([[n] for n in range(500)], numbers)
+    table = pa.record_batch({"word": words, "blocks": blocks, "ids": pa.array(ids, numbers)})
+    answers = pa.table(bpe._answers(table))
+    assert answers["block"].to_pylist() == list(range(500))
+    assert answers.nbytes < 100 * len(words)
+    assert [column.to_pylist() for column in bpe._entries(answers)] == [words, ids]
+
+
 def test_any_ids_decode_as_in_the_library(spark, path, library):
     rng = random.Random(0)
     sequences = [rng.choices(range(300), k=12) for _ in range(300)]

@@ -82,6 +82,19 @@ def binaries(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def compressed(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Like ``binaries``, but as Zstandard frames, which add only nine bytes to a tiny item."""
+    codec = pa.Codec("zstd", 3)
+    frames = [codec.compress(data[a:b], asbytes=True) for a, b in pairwise(bounds.tolist())]
+    return pa.array(frames, pa.binary())
+
+
+def decompressed(frames: pa.Array, dtype: object = np.uint8) -> np.ndarray:
+    """The items of any ``compressed`` frames, laid end to end."""
+    with pa.input_stream(pa.py_buffer(flat(frames)[0]), compression="zstd") as stream:
+        return np.frombuffer(stream.read(), dtype)
+
+
 def lists(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Ragged data as an array of lists."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

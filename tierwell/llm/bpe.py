@@ -1,7 +1,7 @@
 """Byte-level BPE encoding through a table of the corpus's distinct words, and decoding by a join.
 
 Texts are cut into words only where the tokenizer itself always cuts, so the ids of a text are
-those of its words in order. Each distinct word is encoded once for the whole corpus.
+those of its words in order. Only the table's entries are encoded, each of them once.
 """
 
 from __future__ import annotations
@@ -21,11 +21,15 @@ from tokenizers import Tokenizer
 
 from tierwell.errors import BadRequest
 from tierwell.llm import arrays
-from tierwell.llm.blocks import PACKS, Blocks, packed, unpacked
+from tierwell.llm.blocks import Blocks
 from tierwell.llm.columns import digest, document_key, text_or_empty
 
 # Larger blocks repeat fewer words between them.
 BLOCK_BYTES = 24 * 2**20
+# With blocks of that size, a section is 1.5 TB of text.
+SECTION_BLOCKS = 2**16
+
+_ANSWERS = "block int, word_lengths binary, words binary, id_counts binary, ids binary"
 
 _SLICE_BYTES = 2**21
 _ENCODED_AT_ONCE = 2**12
@@ -46,9 +50,10 @@ def encode(
     padding are not applied. A null or empty text has no ids, null ids and repeated rows pass
     through, and other columns are ignored.
 
-    A block of documents names each of its words once, however often it uses it, so the commonest
-    word costs the table one number per block. The table's rows are then joined to the blocks that
-    named them, which put the ids at every position of the word.
+    A block of documents names each of its words once, however often it uses it. The table has one
+    entry per word and section of ``SECTION_BLOCKS`` blocks, which bounds the entry of even the
+    commonest word. The entries are then joined to the blocks that named them, which put the ids
+    at every position of the word.
     """
     definition = _definition(tokenizer_path)
     text, doc_id = text_or_empty(), F.col("doc_id").cast("long").alias("doc_id")
@@ -56,14 +61,16 @@ def encode(
     rows = docs.select(key.alias("key"), doc_id, F.make_valid_utf8(text).alias("text"))
     (n_bytes,) = docs.agg(F.sum(F.octet_length("text"))).first()
     blocks = Blocks.deal(rows, n_bytes or 0, block_bytes)
+    section = F.expr(f"block DIV {SECTION_BLOCKS}")
     words = (
         blocks.map(_distinct_words, "block int, word string")
-        .repartition("word")
-        .groupBy("word")
+        .repartition("word", section)
+        .groupBy("word", section)
         .agg(F.collect_list("block").alias("blocks"))
+        .select("word", "blocks")
     )
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    answers = words.mapInArrow(lambda own: _by_block(_with_ids(own, shared.value)), PACKS)
+    answers = words.mapInArrow(lambda own: _by_block(_with_ids(own, shared.value)), _ANSWERS)
     encoded = blocks.join(answers, _ids_by_position, "doc_id long, copies long, ids array<int>")
     # Repeated rows are unfolded in two steps, so that no array is as long as their number.
     firsts = F.sequence(F.lit(1), "copies", F.lit(_COPIES_AT_ONCE))
@@ -163,7 +170,7 @@ def _with_ids(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa
 
 
 def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each block, packs of the table's rows that it uses."""
+    """For each block, answers with the entries that it uses."""
     waiting = []
     for batch in batches:
         waiting.append(batch)
@@ -176,36 +183,42 @@ def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _answers(table: pa.RecordBatch) -> pa.RecordBatch:
-    """Words and ids travel end to end with their lengths, which compress better than offsets."""
+    """Words and ids travel end to end with their lengths, which compress better than offsets.
+
+    The more blocks a corpus has, the fewer words an answer holds, so answers carry no header.
+    """
     blocks = table["blocks"].flatten().to_numpy()
     order = np.argsort(blocks, kind="stable")
     uses = table.drop_columns("blocks").take(pc.list_parent_indices(table["blocks"]).take(order))
     bounds = arrays.run_bounds(blocks[order])
-    word_lengths, id_counts = (arrays.lengths_of(uses[name]) for name in ("word", "ids"))
-    columns = {
-        "block": blocks[order][bounds[:-1]],
-        "word_lengths": arrays.lists(word_lengths, bounds),
-        "words": arrays.lists(arrays.flat(uses["word"])[0], arrays.bounds_of(word_lengths)[bounds]),
-        "id_counts": arrays.lists(id_counts, bounds),
-        "ids": arrays.lists(uses["ids"].flatten(), arrays.bounds_of(id_counts)[bounds]),
-    }
-    return packed(pa.table(columns))
+    spellings, word_bounds = arrays.flat(uses["word"])
+    ids, id_bounds = uses["ids"].values.to_numpy(), uses["ids"].offsets.to_numpy()
+    return pa.record_batch(
+        {
+            "block": blocks[order][bounds[:-1]],
+            "word_lengths": arrays.compressed(np.diff(word_bounds).astype(np.int32), bounds),
+            "words": arrays.compressed(spellings, word_bounds[bounds]),
+            "id_counts": arrays.compressed(np.diff(id_bounds), bounds),
+            "ids": arrays.compressed(ids, id_bounds[bounds]),
+        }
+    )
+
+
+def _entries(answers: pa.Table) -> tuple[pa.Array, pa.Array]:
+    """The reverse of ``_answers``: the words, and the ids of each."""
+    word_lengths, id_counts, ids = (
+        arrays.decompressed(answers[name], np.int32)
+        for name in ("word_lengths", "id_counts", "ids")
+    )
+    words = arrays.binaries(arrays.decompressed(answers["words"]), arrays.bounds_of(word_lengths))
+    return words.view(pa.string()), arrays.lists(ids, arrays.bounds_of(id_counts))
 
 
 def _ids_by_position(rows: pa.Table, answers: pa.Table) -> pa.Table:
     """Put the ids of a block's distinct words at every position where the word stands."""
-    documents = rows.select(["doc_id", "copies"])
-    if not len(answers):
-        return documents.append_column("ids", pa.array([[]] * len(rows), pa.list_(pa.int32())))
-    table = unpacked(answers)
-    word_lengths, spellings, id_counts, all_ids = (
-        pc.list_flatten(table[name]).to_numpy()
-        for name in ("word_lengths", "words", "id_counts", "ids")
-    )
-    known = arrays.binaries(spellings, arrays.bounds_of(word_lengths)).view(pa.string())
-    ids_of, encoded = arrays.lists(all_ids, arrays.bounds_of(id_counts)), []
+    (known, ids_of), encoded = _entries(answers), []
     for part in arrays.slices(rows["text"], _SLICE_BYTES):
         words, bounds = _words(part)
         ids = ids_of.take(pc.index_in(words, known))
         encoded.append(arrays.lists(ids.values, ids.offsets.to_numpy()[bounds]))
-    return documents.append_column("ids", pa.chunked_array(encoded))
+    return rows.select(["doc_id", "copies"]).append_column("ids", pa.chunked_array(encoded))
