@@ -218,7 +218,17 @@ def _ids_by_position(rows: pa.Table, answers: pa.Table) -> pa.Table:
     """Put the ids of a block's distinct words at every position where the word stands."""
     (known, ids_of), encoded = _entries(answers), []
     for part in arrays.slices(rows["text"], _SLICE_BYTES):
+        arrays.release_memory()
         words, bounds = _words(part)
-        ids = ids_of.take(pc.index_in(words, known))
+        ids = ids_of.take(_places_in(known, words))
         encoded.append(arrays.lists(ids.values, ids.offsets.to_numpy()[bounds]))
     return rows.select(["doc_id", "copies"]).append_column("ids", pa.chunked_array(encoded))
+
+
+def _places_in(known: pa.Array, words: pa.Array) -> np.ndarray:
+    """Where each word stands among the known ones. Only the fewer, used words are hashed."""
+    used = words.dictionary_encode()
+    matches = pc.index_in(known, used.dictionary)
+    places = np.empty(len(used.dictionary), np.int32)
+    places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
+    return places[used.indices.to_numpy()]

@@ -172,6 +172,6 @@ def _in_fold(folds: int, fold: int) -> Column:
 
 
 def _ids_sha256(ids: pa.Array) -> pa.Array:
-    values = ids.values.to_numpy().astype("<u4")
+    values = ids.values.to_numpy().astype("<i4", copy=False)
     spans = pairwise(ids.offsets.to_pylist())
     return pa.array([hashlib.sha256(values[a:b]).hexdigest() for a, b in spans], pa.string())
