@@ -79,13 +79,40 @@ def test_a_group_lists_every_occurrence_and_marks_the_earliest(spark):
     groups, refrain = defaultdict(set), len(prose("refrain", 40))
     for group_id, *occurrence in repeats.repeat_groups(documents(spark, texts.items())).collect():
         groups[group_id].add(tuple(occurrence))
-    assert sorted(groups.values(), key=len) == [
-        {(10, 0, refrain, True), (10, refrain + 1, refrain, False)},
+    assert sorted(groups.values(), key=min) == [
+        {(0, 0, len(texts[0]), True), (9, 0, len(texts[0]), False)},
         {(n, texts[n].index(passage), len(passage), n == 0) for n in (0, 1, 2, 3, 4, 9)},
+        {(10, 0, refrain, True), (10, refrain + 1, refrain, False)},
+    ]
+
+
+def test_exact_copies_form_one_group_and_groups_cover_all_that_is_removed(spark):
+    copied, quoted, shared = prose("copied", 40), prose("quoted", 40), prose("shared", 40)
+    partly, shortest = f"{prose('partly', 40)}[{shared}]", "é" * 50
+    texts = {n: copied for n in range(3, 40)} | {40: quoted, 41: quoted, 42: f"<{quoted}>"}
+    texts |= {50: partly, 51: partly, 52: f"({shared})", 60: shortest, 61: shortest}
+    texts |= {70: "a" * 99, 71: "a" * 99, 72: None, 73: None, 80: prose("alone", 40)}
+    docs = documents(spark, [*texts.items(), (80, texts[80]), (3, copied), (None, copied)])
+    groups, covered = defaultdict(list), defaultdict(set)
+    for group_id, n, start, length, is_first in repeats.repeat_groups(docs).collect():
+        groups[group_id].append((n, start, length, is_first))
+        if not is_first:
+            covered[n].update(range(start, start + length))
+    expected = [
+        [(n, 0, len(copied), n == 3) for n in (*range(3, 40), None)],
+        [(n, texts[n].index(quoted), len(quoted), n == 40) for n in (40, 41, 42)],
+        [(n, texts[n].index(shared), len(shared), n == 50) for n in (50, 51, 52)],
+        [(n, 0, len(partly), n == 50) for n in (50, 51)],
+        [(n, 0, 100, n == 60) for n in (60, 61)],
     ]
+    assert sorted(map(len, groups.values())) == sorted(map(len, expected))
+    assert set(map(frozenset, groups.values())) == set(map(frozenset, expected))
+    for row in repeats.remove_repeats(docs).collect():
+        assert covered[row.doc_id] == {byte for span in row.removed for byte in range(*span)}
 
 
 def test_an_empty_table_stays_empty(spark):
+    assert repeats.repeat_groups(documents(spark, [])).collect() == []
     assert repeats.remove_repeats(documents(spark, [])).collect() == []
 
 

@@ -66,10 +66,12 @@ def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Dat
     ``is_first`` marks a group's earliest occurrence. The suffix arrays find repeats that are
     maximal within their pieces, and those that continue each other at the same places are joined
     here. Where part of a passage has further occurrences, that part is a group of its own and the
-    passage's other groups end near it; together they cover every repeated byte.
+    passage's other groups end near it. A text of at least ``min_length`` bytes that several
+    documents hold is also a group as a whole. Together the groups cover every repeated byte.
     """
     texts, pieces, members = _search(docs, search)
-    occurrences = _chained(stored(_occurrences(members, pieces)))
+    passages = _chained(stored(_occurrences(members, pieces)))
+    occurrences = passages.unionByName(_copied_texts(texts, passages, search.min_length))
     documents = texts.select("key", "doc_id").distinct()
     return documents.join(occurrences, "key").select(
         "group_id",
@@ -202,6 +204,26 @@ def _chained(occurrences: DataFrame) -> DataFrame:
     return join_lookup(occurrences.drop("length"), chains, ["group_id"])
 
 
+def _copied_texts(texts: DataFrame, passages: DataFrame, min_length: int) -> DataFrame:
+    """A group for each text that several documents hold, since the search sees it only once.
+
+    A text that is a whole passage of another has its group already. The ids are negative, unlike
+    those of passages, and are stored so that every reader sees the same.
+    """
+    grouped = passages.where("start = 0").select("key", "length")
+    copied = (
+        texts.where(F.col("bytes") >= min_length)
+        .groupBy("key", F.col("bytes").cast("long").alias("length"))
+        .agg(F.min(_rank()).alias("rank"), F.max(_rank()).alias("last_rank"))
+        .where("rank < last_rank")
+        .join(grouped, ["key", "length"], "left_anti")
+        .withColumn("group_id", -1 - F.monotonically_increasing_id())
+    )
+    return stored(
+        copied.selectExpr("group_id", "key", "rank", "0L AS start", "length", "true AS is_first")
+    )
+
+
 def _anchor_choices(min_length: int) -> int:
     """At how many positions of a window its anchor, about a third as long, can start."""
     return min_length - max(1, min_length // 3 - 1) + 1
