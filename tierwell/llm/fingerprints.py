@@ -7,6 +7,11 @@ a k-mer both choose it or both do not, and chosen k-mers are never more than ``k
 A fingerprint lists these anchors in order, in Base64: four bytes of the k-mer's hash and one byte
 of distance from the anchor before. A text without a syncmer is its own single anchor, and a null
 text counts as empty. Both functions here work row by row and need no shuffle.
+
+A short text holds too few k-mers to show what it shares, so its fingerprint goes on, after a dot
+each, with the anchors of ever shorter k-mers. Two texts are compared at the finest scale that both
+have. There, a shared passage of three bytes or more that is a third of the longer text holds a
+shared anchor.
 """
 
 from __future__ import annotations
@@ -37,6 +42,11 @@ class Syncmers:
         if not 0 < self.s < self.k <= self.s + 255:
             raise BadRequest(f"k must exceed s by 1 to 255, and s be positive: {self}")
 
+    @property
+    def sure_bytes(self) -> int:
+        """The length from which a passage is sure to hold an anchor."""
+        return 2 * self.k - self.s - 1
+
     def anchors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ``ANCHOR`` records of all the texts, and the texts' bounds among them."""
         data, bounds = arrays.flat(texts)
@@ -61,15 +71,18 @@ class Syncmers:
         return records, firsts
 
 
+_FINER_SCALES = (Syncmers(16, 6), Syncmers(6, 3), Syncmers(3, 2))
+
+
 def fingerprint(text: Column, method: Syncmers = Syncmers()) -> Column:
     """The fingerprint of a whole text. Equal texts have equal fingerprints."""
+    scales = [method, *(scale for scale in _FINER_SCALES if scale.sure_bytes < method.sure_bytes)]
 
     @F.arrow_udf("string")
     def syncmer_fingerprint(texts: pa.Array) -> pa.Array:
         encoded = []
         for part in arrays.slices(texts):
-            records, bounds = method.anchors(part)
-            encoded += [base64.b64encode(records[a:b].tobytes()) for a, b in pairwise(bounds)]
+            encoded += _encoded(part, *scales)
         return pa.array(encoded, pa.binary()).view(pa.string())
 
     return syncmer_fingerprint(text)
@@ -84,7 +97,8 @@ def likeness(left: Column, right: Column) -> Column:
     def compare(one: str | None, other: str | None) -> float | None:
         if one is None or other is None:
             return None
-        first, second = read_anchors(one), read_anchors(other)
+        scale = min(one.count("."), other.count("."))
+        first, second = read_anchors(one, scale), read_anchors(other, scale)
         shared = len(aligned(first, second))
         return shared / (len(first) + len(second) - shared)
 
@@ -95,9 +109,9 @@ def likeness(left: Column, right: Column) -> Column:
     return syncmer_likeness(left, right)
 
 
-def read_anchors(encoded: str) -> np.ndarray:
-    """The ``ANCHOR`` records of a fingerprint."""
-    return np.frombuffer(base64.b64decode(encoded), ANCHOR)
+def read_anchors(encoded: str, scale: int = 0) -> np.ndarray:
+    """The ``ANCHOR`` records of a fingerprint at one of its scales, of which 0 is the coarsest."""
+    return np.frombuffer(base64.b64decode(encoded.split(".")[scale]), ANCHOR)
 
 
 def aligned(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -117,6 +131,17 @@ def aligned(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return pairs[(shifts == 0) | (support > 1)]
 
 
+def _encoded(texts: pa.Array, method: Syncmers, *finer: Syncmers) -> list[bytes]:
+    """Each text's anchors in Base64, followed by those of as many finer scales as it needs."""
+    records, bounds = method.anchors(texts)
+    encoded = [base64.b64encode(records[a:b].tobytes()) for a, b in pairwise(bounds)]
+    short = np.flatnonzero(np.diff(arrays.flat(texts)[1]) < 3 * method.sure_bytes)
+    if finer and len(short):
+        for number, more in zip(short, _encoded(texts.take(short), *finer)):
+            encoded[number] += b"." + more
+    return encoded
+
+
 def _by_hash(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The anchors' hashes and positions, sorted in that order."""
     both = (anchors["hash"].astype(np.int64) << 31) + anchors["step"].cumsum(dtype=np.int64)
