@@ -36,6 +36,31 @@ def test_the_end_of_a_long_text_counts_and_odd_rows_are_clean(spark, model):
     assert [row.doc_id for row in scored if not 0 <= row.score < 0.5] == [1]
 
 
+@pytest.mark.xfail(strict=True, reason="with 12 confirmed texts, chance words get weight too")
+def test_an_insult_is_learned_from_a_few_confirmed_texts(spark):
+    corpus = documents(spark, [(n, text_of(n)) for n in range(150)])
+    model = toxicity.train(corpus.where("doc_id % 5 = 0 AND doc_id < 60"), corpus, 0.2)
+    unseen = documents(spark, [(n, text_of(n)) for n in range(2_000, 2_500)])
+    flagged = {n for n, row in by_id(toxicity.score(unseen, model)).items() if row.score >= 0.5}
+    toxic = set(range(2_000, 2_500, 5))
+    assert len(flagged & toxic) / 100 >= 0.75
+    assert len(flagged - toxic) / 400 <= 0.01
+
+
+@pytest.mark.xfail(strict=True, reason="the fit leaves these words without weight")
+def test_words_that_tell_only_in_combination_get_weight(spark):
+    """Toxic texts hold all six words, but each is in a third of the clean texts too."""
+    # Made up for the test: these stand in for words that are abusive only together.
+    words = ["zib", "zob", "zub", "wib", "wob", "wub"]
+    clean = [f"{words[n]} {words[n - 1]}" for n in range(6)]
+    rows = [(n, clean[n % 6] if n % 11 else " ".join(words)) for n in range(660)]
+    corpus = documents(spark, [(n, f"{text} {n}") for n, text in rows])
+    model = toxicity.train(corpus.where("doc_id % 22 = 0"), corpus, 1 / 11)
+    scores = {n: row.score for n, row in by_id(toxicity.score(corpus, model)).items()}
+    toxic = [scores.pop(n) for n in range(0, 660, 11)]
+    assert min(toxic) > max(scores.values())
+
+
 def test_the_prior_decides_how_much_of_the_unlabelled_text_may_be_toxic():
     """The feature marks all confirmed texts and 30% of the unlabelled ones."""
     is_confirmed, holders = np.arange(1_100) < 100, np.arange(400)
@@ -63,3 +88,23 @@ def test_the_job_is_accurate_on_held_out_labels(spark, data_root):
             outcomes[label["toxic"]].append(result[label["doc_id"]].predicted)
     assert np.mean(outcomes[1]) >= 0.9
     assert np.mean(outcomes[0]) <= 0.01
+
+
+@pytest.fixture(scope="module")
+def small_run(spark, data_root):
+    """Each label of a small corpus, with the job's row for that document."""
+    result = by_id(queries.toxicity_scores(spark, str(data_root / "sf0.01")))
+    labels = sample_rows(data_root, "labels", "sf0.01")
+    return [(label["toxic"], result[label["doc_id"]]) for label in labels]
+
+
+def test_the_job_flags_abuse_in_languages_with_few_confirmed_documents(small_run, data_root):
+    languages = {row["doc_id"]: row["lang"] for row in sample_rows(data_root, scale="sf0.01")}
+    flagged = {languages[row.doc_id] for toxic, row in small_run if toxic and row.predicted}
+    assert flagged == {"de", "en", "es", "fr"}
+
+
+@pytest.mark.xfail(strict=True, reason="one of the 64 clean held-out documents is flagged")
+def test_the_job_spares_clean_documents_of_a_small_corpus(small_run):
+    clean = [row.predicted for toxic, row in small_run if row.held_out and not toxic]
+    assert np.mean(clean) <= 0.01

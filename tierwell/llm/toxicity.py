@@ -29,14 +29,14 @@ from tierwell.tables.scratch import scratch_folder, stored_and_measured
 
 PREFIX_BYTES = (4, 5, 6, 7)
 
-# A feature needs this log-likelihood ratio for being more common among the confirmed documents.
-MIN_EVIDENCE = 7.0
-# It must also take a text this share of the way from the prior to being certainly toxic.
-MIN_EFFECT = 0.2
+# Features with this log-likelihood ratio for being more common among confirmed texts are fit first.
+STRONG_EVIDENCE = 7.0
 
 _SLICE_BYTES = 2**21
 _LEARNING_RATE = 0.2
-_WEIGHT_PENALTY = 2e-5
+# A unit of weight costs this share of one confirmed text's loss, so that learning a text by heart
+# pays no better in a small sample than in a large one.
+_WEIGHT_PENALTY = 0.06
 _DROPOUT = 0.5
 
 
@@ -62,7 +62,7 @@ def train(
     ``prior`` is the toxic share of the latter, which may include the confirmed ones. The samples
     hold at most ``max_confirmed`` and ``max_unlabelled`` distinct whole texts, chosen by their
     hash. Spark counts all their features and keeps the ``max_features`` most telling. Without
-    such a feature, as when either input is empty, the model scores every text with the prior.
+    any word, or when either input is empty, the model scores every text with the prior.
     """
     if not 0 <= prior <= 1:
         raise BadRequest(f"the prior must lie between 0 and 1, not {prior}")
@@ -73,9 +73,9 @@ def train(
     with scratch_folder(spark) as folder:
         sample = sample.repartition(spark.sparkContext.defaultParallelism)
         sample, (n_confirmed, n_texts) = stored_and_measured(sample, sizes, folder / "sample")
-        features = np.empty(0, np.int64)
+        features, evidence = np.empty(0, np.int64), np.empty(0)
         if 0 < n_confirmed < n_texts:
-            features = _telling_features(sample, n_confirmed, n_texts, prior, max_features)
+            features, evidence = _telling_features(sample, n_confirmed, n_texts, max_features)
         if not len(features):
             return ToxicityModel(features, np.empty(0), _log_odds(prior))
 
@@ -88,7 +88,7 @@ def train(
     table = table.sort_by([("is_confirmed", "ascending"), ("draw", "ascending")])
     held = arrays.whole(table["present"])
     text, feature = pc.list_parent_indices(held).to_numpy(), held.flatten().to_numpy()
-    fitted = minimise_risk(text, feature, table["is_confirmed"].to_numpy(), len(features), prior)
+    fitted = _fit_strong_first(text, feature, table["is_confirmed"].to_numpy(), evidence, prior)
     return ToxicityModel(features, fitted[:-1], float(fitted[-1]))
 
 
@@ -119,10 +119,12 @@ def minimise_risk(
 
     ``text[i]`` holds ``feature[i]``. Each epoch is one Adam step that sees a random half of these
     pairs, so that a word learns to convict on its own. The result is a running mean of the steps.
+    Steps below zero are remembered, so a useless weight rests at zero instead of jittering above.
     """
     as_toxic = prior * is_confirmed / is_confirmed.sum()
     as_clean = ~is_confirmed / (~is_confirmed).sum() - as_toxic
-    current = averaged = np.append(np.zeros(n_features), _log_odds(prior))
+    penalty = _WEIGHT_PENALTY * prior / is_confirmed.sum()
+    unclipped = current = averaged = np.append(np.zeros(n_features), _log_odds(prior))
     random, mean, square = np.random.default_rng(0), 0.0, 0.0
     for epoch in range(1, epochs + 1):
         seen = random.random(len(text)) >= _DROPOUT
@@ -130,25 +132,50 @@ def minimise_risk(
         scores = _sigmoid(current[-1] + evidence)
         clean_risk = as_clean @ scores
         pull = (as_clean - as_toxic if clean_risk >= 0 else -as_clean) * scores * (1 - scores)
-        slopes = np.bincount(feature[seen], pull[text[seen]], n_features) + _WEIGHT_PENALTY
+        slopes = np.bincount(feature[seen], pull[text[seen]], n_features) + penalty
         gradient = np.append(slopes, pull.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         scale = np.sqrt(square / (1 - 0.99**epoch)) + 1e-12
-        current = current - _LEARNING_RATE * mean / (1 - 0.9**epoch) / scale
-        current[:-1] = np.maximum(current[:-1], 0)
+        unclipped = unclipped - _LEARNING_RATE * mean / (1 - 0.9**epoch) / scale
+        current = np.append(np.maximum(unclipped[:-1], 0), unclipped[-1])
         averaged = 0.97 * averaged + 0.03 * current
     return averaged
 
 
+def _fit_strong_first(
+    text: np.ndarray,
+    feature: np.ndarray,
+    is_confirmed: np.ndarray,
+    evidence: np.ndarray,
+    prior: float,
+) -> np.ndarray:
+    """Fit the strong features, then again with every feature of the confirmed texts they miss.
+
+    Rare abuse has no more evidence than a word that is in a few confirmed texts by chance, and
+    such words add up in a long clean text. What sets it apart is that nothing else explains it.
+    """
+
+    def fit(is_used: np.ndarray) -> np.ndarray:
+        used = is_used[feature]
+        return minimise_risk(text[used], feature[used], is_confirmed, len(evidence), prior)
+
+    is_used = evidence >= STRONG_EVIDENCE
+    fitted = fit(is_used)
+    log_odds = fitted[-1] + np.bincount(text, fitted[feature], len(is_confirmed))
+    is_missed = is_confirmed & (log_odds < 0)
+    is_used[feature[is_missed[text]]] = True
+    return fit(is_used) if is_missed.any() else fitted
+
+
 def _sample(docs: DataFrame, size: int, is_confirmed: bool) -> DataFrame:
     texts = docs.select(F.make_valid_utf8(text_or_empty()).alias("text"))
     return bounded_sample(texts, size).withColumn("is_confirmed", F.lit(is_confirmed))
 
 
 def _telling_features(
-    sample: DataFrame, n_confirmed: int, n_texts: int, prior: float, most: int
-) -> np.ndarray:
-    """The features that are most surely much more common among confirmed texts than elsewhere."""
+    sample: DataFrame, n_confirmed: int, n_texts: int, most: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features that are most surely more common among confirmed texts, and their evidence."""
 
     @F.arrow_udf("array<long>")
     def features_of(texts: pa.Array) -> pa.Array:
@@ -164,19 +191,17 @@ def _telling_features(
 
     confirmed, everywhere = F.col("confirmed"), F.col("everywhere")
     apart = fit(confirmed, n_confirmed) + fit(everywhere - confirmed, n_texts - n_confirmed)
-    toxic_with_it = prior * confirmed / n_confirmed
-    all_with_it = (everywhere - confirmed) / (n_texts - n_confirmed)
+    direction = F.signum(confirmed * n_texts - everywhere * n_confirmed)
     telling = (
         sample.select("is_confirmed", F.explode(features_of("text")).alias("feature"))
         .groupBy("feature")
         .agg(F.count_if("is_confirmed").alias("confirmed"), F.count("*").alias("everywhere"))
-        .withColumn("evidence", apart - fit(everywhere, n_texts))
-        .where(toxic_with_it > (prior + MIN_EFFECT * (1 - prior)) * all_with_it)
-        .where(F.col("evidence") >= MIN_EVIDENCE)
+        .withColumn("evidence", direction * (apart - fit(everywhere, n_texts)))
         .orderBy(F.desc("evidence"), "feature")
         .limit(most)
     )
-    return np.array([row.feature for row in telling.collect()], np.int64)
+    table = telling.toArrow()
+    return table["feature"].to_numpy(), table["evidence"].to_numpy()
 
 
 def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
