@@ -24,7 +24,7 @@ from tierwell.session import metadata_frame
 
 
 def brute_force_classes(texts: dict[int, str | None]) -> dict[int, int]:
-    """The components of all pairs of texts whose weighted Jaccard similarity reaches 0.8."""
+    """The components of all pairs whose weighted Jaccard, with or without rarity, reaches 0.8."""
     counts = {}
     for text in {text or "" for text in texts.values()}:
         words = words_of(text.lower())
@@ -33,14 +33,15 @@ def brute_force_classes(texts: dict[int, str | None]) -> dict[int, int]:
         counts[text] = {shingle: 1 + math.log(n) for shingle, n in found.items()}
     frequency = Counter(shingle for own in counts.values() for shingle in own)
     rarity = {key: 1 + math.log((1 + len(counts)) / (1 + n)) for key, n in frequency.items()}
-    total = {text: sum(n * rarity[key] for key, n in own.items()) for text, own in counts.items()}
     group = {text: {text} for text in counts}
-    for a, b in combinations(counts, 2):
-        shared = counts[a].keys() & counts[b].keys()
-        overlap = sum(min(counts[a][key], counts[b][key]) * rarity[key] for key in shared)
-        if overlap and overlap >= 0.8 * (total[a] + total[b] - overlap):
-            merged = group[a] | group[b]
-            group.update(dict.fromkeys(merged, merged))
+    for factor in (rarity, dict.fromkeys(rarity, 1)):
+        total = {text: sum(n * factor[key] for key, n in counts[text].items()) for text in counts}
+        for a, b in combinations(counts, 2):
+            shared = counts[a].keys() & counts[b].keys()
+            overlap = sum(min(counts[a][key], counts[b][key]) * factor[key] for key in shared)
+            if overlap and overlap >= 0.8 * (total[a] + total[b] - overlap):
+                merged = group[a] | group[b]
+                group.update(dict.fromkeys(merged, merged))
     lowest = {text or "": doc_id for doc_id, text in sorted(texts.items(), reverse=True)}
     return {doc_id: min(map(lowest.get, group[text or ""])) for doc_id, text in texts.items()}
 
@@ -56,16 +57,32 @@ def test_classes_equal_those_of_all_pairs_around_the_threshold(spark):
     texts += [prose(n, 60) for n in range(300)] + [prose(0, 60).upper(), "a b", "A  b", "a b c"]
     texts += [*ODD_TEXTS, *ODD_TEXTS, prose("long", 30_000), edited(prose("long", 30_000), [9])]
     texts += ["spam " * 9, "spam " * 110, "spam " * 200]
+    loose, first_loose = prose("loose", 200), len(texts)
+    texts += [edited(loose, rng.sample(range(200), rng.randint(2, 4)), n) for n in range(40)]
     method = minhash.MinHash(block_bytes=50_000, tile_shingles=3_000)
     found = classes_of(minhash.near_duplicate_classes(documents(spark, enumerate(texts)), method))
     assert found == brute_force_classes(dict(enumerate(texts)))
     assert {found[doc_id] for doc_id in range(40, 50)} == {40}
-    assert 1 < len({found[doc_id] for doc_id in range(40)}) < 40
+    assert {found[doc_id] for doc_id in range(40)} == {0}
+    assert 1 < len({found[first_loose + n] for n in range(40)}) < 40
+
+
+def test_near_copies_stay_together_however_large_their_group(spark):
+    rng, base = random.Random(2), prose("base", 200)
+    copies = [base, *(edited(base, rng.sample(range(200), 3), n) for n in range(499))]
+    texts = copies + [prose(n, 60) for n in range(500)]
+    found = classes_of(minhash.near_duplicate_classes(documents(spark, enumerate(texts))))
+    assert Counter(found.values())[0] == 500
+    assert all(found[doc_id] == doc_id for doc_id in range(500, 1_000))
+
+
+def test_a_common_footer_does_not_hide_a_copy(spark):
+    texts = [*(f"{prose(n, 100)} {prose('footer', 50)}" for n in range(100)), prose(7, 100)]
+    found = classes_of(minhash.near_duplicate_classes(documents(spark, enumerate(texts))))
+    assert found == {**{doc_id: doc_id for doc_id in range(100)}, 100: 7}
 
 
 def test_pages_from_one_template_are_told_apart_without_comparing_them(spark, monkeypatch):
-    texts = [f"{prose('template', 300)} {prose(n, 8)}" for n in range(270)]
-    texts += [text.upper() for text in texts[:30]]
     compared, verified = [], minhash._verified
 
     def counting(tiles, *arguments):
@@ -73,10 +90,15 @@ def test_pages_from_one_template_are_told_apart_without_comparing_them(spark, mo
         return verified(tiles, *arguments)
 
     monkeypatch.setattr(minhash, "_verified", counting)
-    found = classes_of(minhash.near_duplicate_classes(documents(spark, enumerate(texts))))
-    assert found == {doc_id: doc_id % 270 for doc_id in range(300)}
-    with_pivots, with_each_other = compared[0], sum(compared[1:])
-    assert with_pivots > 250 and with_each_other <= 60
+    # Two pages are 0.95 alike with 8 words of their own, and 0.79 alike with 40.
+    for own_words, n_classes in [(8, 1), (40, 270)]:
+        compared.clear()
+        texts = [f"{prose('template', 300)} {prose(n, own_words)}" for n in range(270)]
+        texts += [text.upper() for text in texts[:30]]
+        found = classes_of(minhash.near_duplicate_classes(documents(spark, enumerate(texts))))
+        assert found == {doc_id: doc_id % n_classes for doc_id in range(300)}
+        with_pivots, with_each_other = compared[0], sum(compared[1:])
+        assert with_pivots > 250 and with_each_other <= 60
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
