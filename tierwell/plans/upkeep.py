@@ -12,6 +12,7 @@ from tierwell.errors import BadRequest, LakeError
 from tierwell.operators.changes import row_changes
 from tierwell.operators.sampling import position_hash
 from tierwell.periods import PERIOD_COLUMNS, Period, Periods, parse_periods, per_period
+from tierwell.session import unsorted_writes
 from tierwell.tables.table import PeriodTable
 
 ROWS_PER_TASK = 5_000_000
@@ -97,5 +98,6 @@ def archive_old_periods(
 def export_periods(table: PeriodTable, periods: Periods, folder: object) -> DataFrame:
     """Write some periods to a new Parquet folder and return it. An existing folder is refused."""
     rows = table.read(parse_periods(periods))
-    rows.write.partitionBy(*PERIOD_COLUMNS).parquet(str(folder))
+    with unsorted_writes(table.spark):
+        rows.write.partitionBy(*PERIOD_COLUMNS).parquet(str(folder))
     return table.spark.read.schema(rows.schema).parquet(str(folder))
