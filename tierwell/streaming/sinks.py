@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tierwell.errors import BadRequest, naming_data_faults
 from tierwell.periods import PERIOD_COLUMNS
-from tierwell.session import settings
+from tierwell.session import settings, unsorted_writes
 from tierwell.tables.table import PeriodTable
 
 Writers = Mapping[str, DataStreamWriter]
@@ -42,14 +42,15 @@ def drain(
     """
     queries = []
     sizing = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
-    try:
-        with settings(spark, sizing):
-            for name, writer in writers.items():
-                writer = writer.option("checkpointLocation", f"{checkpoints}/{name}")
-                queries.append(writer.trigger(availableNow=True).start())
-        with naming_data_faults():
+    with unsorted_writes(spark):
+        try:
+            with settings(spark, sizing):
+                for name, writer in writers.items():
+                    writer = writer.option("checkpointLocation", f"{checkpoints}/{name}")
+                    queries.append(writer.trigger(availableNow=True).start())
+            with naming_data_faults():
+                for query in queries:
+                    query.awaitTermination()
+        finally:
             for query in queries:
-                query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+                query.stop()
